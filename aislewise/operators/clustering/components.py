@@ -1,0 +1,51 @@
+"""Connected components of an undirected graph."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislewise.execution import materialize
+from aislewise.operators.joins import join_lookup
+
+EDGES_PER_TASK = 1_000_000
+
+
+def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
+    """Give every ``node`` of the edges ``(left, right)`` a ``component``, which is one of the nodes in it.
+
+    While the graph is too large for a task, every node merges into its neighbour with the lowest hash. That
+    shrinks it by a constant factor whatever its shape, so even a long chain takes only logarithmically many steps.
+    """
+    ends = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    edges = materialize(ends.where(F.col("left") < F.col("right")).distinct())
+    if edges.count() <= EDGES_PER_TASK:
+        return edges.groupBy(F.lit(0).alias("_all")).applyInArrow(_solve, "node long, component long")
+
+    arcs = edges.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
+    lots = [F.struct(F.xxhash64(F.lit(depth), end).alias("lot"), F.col(end).alias("node")) for end in edges.columns]
+    leaders = materialize(arcs.groupBy("node").agg(F.min(F.least(*lots))["node"].alias("leader")))
+    for end in ("left", "right"):
+        merged = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
+        edges = merged.drop(end).withColumnRenamed("leader", end)
+    inner = materialize(connected_components(edges, depth + 1).withColumnRenamed("node", "leader"))
+    resolved = join_lookup(leaders, inner, ["leader"], "left")
+    return resolved.select("node", F.coalesce("component", "leader").alias("component"))
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of ``left[i]`` and ``right[i]``; ``roots`` maps each position to the lowest one in its set."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((grandparents := roots[roots]) != roots).any():
+            roots = grandparents
+    return roots
+
+
+def _solve(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["left"].to_numpy(), edges["right"].to_numpy()], return_inverse=True)
+    return pa.table({"node": nodes, "component": nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]})
