@@ -40,7 +40,7 @@ def mean_shift(points: PointSet, bandwidth: float) -> Partition:
         means = sums[:, 1:] / sums[:, :1]
         steps = np.linalg.norm(means - positions[moving], axis=1)
         positions[moving] = means
-        moving = moving[steps > 0.001 * bandwidth]
+        moving = moving[steps > np.maximum(0.001 * bandwidth, 1e-12 * np.abs(means).max(axis=1))]
         if not len(moving):
             break
 

@@ -59,9 +59,9 @@ def low_information(
     ``lopsided_share`` of the non-null ones. Any of the three marks it ``dropped``, unless it is in ``keep``.
     """
     rows, filled, top, distinct = map(F.col, ("row_count", "value_count", "top_count", "distinct_count"))
-    top_share, top_share_filled = F.greatest(top, rows - filled) / rows, F.try_divide(top, filled)
+    top_share, top_share_filled = F.try_divide(F.greatest(top, rows - filled), rows), F.try_divide(top, filled)
     constant = distinct <= 1
-    semi_constant = top_share >= semi_constant_share
+    semi_constant = (rows > 0) & (top_share >= semi_constant_share)
     lopsided = distinct.between(1, lopsided_values) & (top_share_filled > lopsided_share)
     return value_profile(df, columns, by).select(
         *by,

@@ -17,22 +17,18 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of this package that takes a session and an input folder, grouped by module."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if module.__name__ != f"{plans.__name__}.inputs" and _is_job(name, job) and job.__module__ == module.__name__
-    }
+    topics = [found.name for found in pkgutil.iter_modules(plans.__path__) if found.name != "inputs"]
+    modules = [importlib.import_module(f"{plans.__name__}.{topic}") for topic in topics]
+    return {name: job for module in modules for name, job in vars(module).items() if _is_job(job, module.__name__)}
 
 
 def equivalent_sql() -> dict[str, str]:
     """For each job with one right answer, a DuckDB query over the input tables that returns the same rows."""
-    files = (resources.files(plans) / "sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in sorted(files, key=lambda file: file.name)}
+    files = sorted((resources.files(plans) / "sql").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
 
 
-def _is_job(name: str, candidate: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(candidate):
+def _is_job(candidate: object, module: str) -> bool:
+    if not inspect.isfunction(candidate) or candidate.__module__ != module or candidate.__name__.startswith("_"):
         return False
     return list(inspect.signature(candidate).parameters)[:2] == ["spark", "data_dir"]

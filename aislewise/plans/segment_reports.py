@@ -56,7 +56,8 @@ def characterize_segments(spark: SparkSession, data_dir: str, output_dir: str |
         "centroids": as_matrix(figures, "segment", "column_name", "mean_value", MEASURE_COLUMNS),
         "centroids_transposed": as_matrix(figures, "column_name", "segment", "mean_value"),
     }
-    OutputFolder(spark, output_dir).write(parquet=centroids, csv={"customer_segments": customers.select(KEY, "segment")})
+    members = customers.select(KEY, "segment")
+    OutputFolder(spark, output_dir).write(parquet=centroids, csv={"customer_segments": members})
     return figures.select("segment", "column_name", "customers", "value_count", "mean_value", "min_value", "max_value")
 
 

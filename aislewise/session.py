@@ -23,12 +23,15 @@ SETTINGS = {
 }
 
 
-def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    local_cores: int | None = None, local_memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session on the submitted cluster, or on ``local_cores`` threads of this machine.
 
     No job depends on these settings for its result; any session will do.
     """
     builder = SparkSession.builder.appName("aislewise").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": local_memory}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
