@@ -39,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it can be reused and outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # Once Spark knows that a small result is a single partition, it groups and sorts it without a shuffle.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() <= 1 else stored
 
 
 @contextmanager

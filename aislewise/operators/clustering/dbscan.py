@@ -1,27 +1,32 @@
-"""Exact density clustering (DBSCAN) that never lists the neighbour pairs of dense regions.
+"""Exact density clustering (DBSCAN) that never lists the neighbour pairs of dense areas.
 
-A row that finds enough neighbours in its own block is a core row and looks no further. The other rows have few
-neighbours by definition, so theirs can be listed. Core rows are connected inside each block first, and between
-blocks only one link per pair of those pieces is kept.
+A row that has found enough neighbours is a core row and looks no further. The other rows have few neighbours by
+definition, so theirs can be listed. Core rows are connected inside each region first, and between regions only one
+link per pair of those pieces is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
 from aislewise.operators.clustering.components import connected_components, unite
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.neighbours.index import BlockIndex, Results, with_reach
-from aislewise.operators.ranking import top_per_group, with_position
+from aislewise.operators.neighbours.block import Block, leaf_lists, lists_by_row, stacked
+from aislewise.operators.neighbours.index import RegionIndex
+from aislewise.operators.ranking import with_position
 from aislewise.operators.vectors.distances import true_cells, within
 
 NOISE = -1
-_ROWS_PER_LINKING_STEP = 64
+_ROWS_PER_LINKING_STEP = 16
+_FINDS = "id long, seen long, neighbours array<long>"
 
 
 def point_kinds(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_points: int) -> DataFrame:
@@ -30,7 +35,7 @@ def point_kinds(df: DataFrame, key: str, columns: Sequence[str], radius: float,
     A row is ``core`` with at least ``min_points`` rows, itself included, within ``radius``; else ``border`` if a
     core row is among them; else ``noise``.
     """
-    index = BlockIndex.build(df, key, columns, copies=min_points)
+    index = RegionIndex.build(df, key, columns, copies=min_points)
     sparse = _sparse_rows(index, radius, min_points)
     to_cores = _links(sparse).join(sparse.select(F.col("id").alias("neighbour")), "neighbour", "left_anti")
     borders = to_cores.select("id").distinct().withColumn("_border", F.lit(True))
@@ -45,7 +50,7 @@ def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_p
     Clusters are numbered from 0 by their smallest core key, and a border row between several joins the lowest
     numbered one, so the result does not depend on row order.
     """
-    index = BlockIndex.build(df, key, columns, copies=min_points)
+    index = RegionIndex.build(df, key, columns, copies=min_points)
     sparse = _sparse_rows(index, radius, min_points)
     cores = materialize(_core_clusters(index.without(sparse.select("id")), radius))
     reached = join_lookup(_links(sparse), cores.withColumnRenamed("id", "neighbour"), ["neighbour"], "left")
@@ -58,73 +63,106 @@ def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_p
     return index.with_surplus_copies(everyone).withColumnRenamed("id", key)
 
 
-def _sparse_rows(index: BlockIndex, radius: float, min_points: int) -> DataFrame:
+def _sparse_rows(index: RegionIndex, radius: float, min_points: int) -> DataFrame:
     """The rows that are not core rows, each with the complete list of its ``neighbours``."""
-    router = index.router
-
-    def set_out(block: np.ndarray) -> Results:
-        tiles = within(block["vector"], block["vector"], radius)
-        at_home = np.concatenate([np.count_nonzero(mask, axis=1) for _, mask in tiles])
-        return router.in_reach(with_reach(block[at_home < min_points], radius))
-
-    def meet(block: np.ndarray, visitors: np.ndarray) -> Results:
-        found = []
-        for tile, mask in within(visitors["vector"], block["vector"], radius):
-            visitor, host = true_cells(mask)
-            # Once a row is seen to have min_points neighbours it is a core row, and its list is not needed.
-            decisive = np.arange(len(visitor)) - np.searchsorted(visitor, visitor) < min_points
-            found.append((visitors["id"][tile][visitor[decisive]], block["id"][host[decisive]]))
-        yield dict(zip(("id", "neighbour"), map(np.concatenate, zip(*found))))
-
-    pairs = index.visit(index.scan(set_out), meet, "id long, neighbour long")
-    decisive = top_per_group(pairs, ["id"], ["neighbour"], min_points, "_place")
-    lists = decisive.groupBy("id").agg(F.collect_list("neighbour").alias("neighbours"))
-    return materialize(lists.where(F.size("neighbours") < min_points))
+    extents = index.extents
+
+    def look_at_home(block: Block, rows: pa.Table) -> dict[str, Any]:
+        seen, neighbours = _count_neighbours(block, block.vectors, radius, min_points)
+        unsure = np.flatnonzero(seen < min_points)
+        leaves = leaf_lists(extents, block.vectors[unsure], np.full(len(unsure), radius))
+        passed_on = {name: rows[name].take(unsure) for name in ("id", "vector", "region")}
+        return {**passed_on, "seen": seen[unsure], "neighbours": neighbours.take(unsure), "leaves": leaves}
+
+    def look_further(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        seen, neighbours = _count_neighbours(block, block.vectors_of(visitors), radius, min_points)
+        return {"id": visitors["id"], "seen": seen, "neighbours": neighbours}
+
+    first = materialize(index.at_home(look_at_home, f"{_FINDS}, vector array<double>, region long, leaves array<long>"))
+    further = index.visit(index.onward(first.drop("seen", "neighbours")), look_further, _FINDS).where("seen > 0")
+    finds = further.unionByName(first.select(*further.columns)).groupBy("id")
+    totals = finds.agg(F.sum("seen").alias("seen"), F.flatten(F.collect_list("neighbours")).alias("neighbours"))
+    return materialize(totals.where(F.col("seen") < min_points).drop("seen"))
+
+
+def _count_neighbours(block: Block, vectors: np.ndarray, radius: float, enough: int) -> tuple[np.ndarray, pa.Array]:
+    """How many hosts each row has seen within ``radius`` and, complete only where that is below ``enough``, which."""
+    seen, reach, pairs = np.zeros(len(vectors), np.int64), np.full(len(vectors), float(radius)), []
+    for leaf, guests in block.tour(vectors, reach, block.extents.tree.leaves_of(vectors)):
+        hosts = block.leaves[leaf]
+        for tile, mask in within(vectors[guests], block.vectors[hosts], radius):
+            seen[guests[tile]] += mask.sum(axis=1, dtype=np.int32)
+            unsure = seen[guests[tile]] < enough
+            guest, host = true_cells(mask[unsure])
+            pairs.append((guests[tile][unsure][guest], block.ids[hosts[host]]))
+            reach[guests[tile][~unsure]] = np.nan
+    return seen, lists_by_row(len(vectors), *stacked(pairs, np.int64, np.int64))
 
 
 def _links(sparse: DataFrame) -> DataFrame:
     return sparse.select("id", F.explode("neighbours").alias("neighbour"))
 
 
-def _core_clusters(cores: BlockIndex, radius: float) -> DataFrame:
-    """The ``cluster_no`` of every core row. A *piece* is what hangs together within one block."""
-    router = cores.router
-
-    def pieces_of(block: np.ndarray) -> np.ndarray:
-        each = np.arange(len(block))
-        return block["id"][_connect(block["vector"], each, block["vector"], each, len(block), radius)]
-
-    def set_out(block: np.ndarray) -> Results:
-        home = router.home_of(block)
-        return router.in_reach(with_reach(block, radius), wanted=lambda other: other > home)
-
-    def meet(block: np.ndarray, visitors: np.ndarray) -> Results:
-        pieces, places = np.unique(np.concatenate([block["tag"], visitors["tag"]]), return_inverse=True)
-        hosts, guests = np.split(places, [len(block)])
-        roots = _connect(visitors["vector"], guests, block["vector"], hosts, len(pieces), radius)
-        yield {"left": pieces, "right": pieces[roots]}
-
-    cores = cores.tagged(pieces_of)
-    rows = materialize(cores.scan(lambda block: [{"id": block["id"], "node": block["tag"]}], "id long, node long"))
-    joined = connected_components(cores.visit(cores.scan(set_out), meet, "left long, right long"))
-    pieces = rows.where(F.col("id") == F.col("node")).join(joined, "node", "left")
+def _core_clusters(cores: RegionIndex, radius: float) -> DataFrame:
+    """The ``cluster_no`` of every core row. A *piece* hangs together within one region; its first id is its node."""
+    extents = cores.extents
+
+    def form_pieces(block: Block, rows: pa.Table) -> dict[str, Any]:
+        nodes = block.ids.copy()
+        for hosts in block.leaves.values():
+            each, vectors = np.arange(len(hosts)), block.vectors[hosts]
+            nodes[hosts] = block.ids[hosts[_connect(each, vectors, each, vectors, each, radius)]]
+        fragments, firsts = _link_pieces(block, nodes, block.vectors, nodes, radius)
+        leaves = leaf_lists(extents, block.vectors, np.full(len(rows), radius))
+        passed_on = {name: rows[name] for name in ("id", "vector", "region")}
+        return {**passed_on, "node": firsts[np.searchsorted(fragments, nodes)], "leaves": leaves}
+
+    def link_regions(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        host_nodes, guest_nodes = block.rows["node"].to_numpy(), visitors["node"].to_numpy()
+        nodes, firsts = _link_pieces(block, host_nodes, block.vectors_of(visitors), guest_nodes, radius)
+        return {"left": nodes, "right": firsts}
+
+    schema = "id long, vector array<double>, region long, node long, leaves array<long>"
+    rows = materialize(cores.at_home(form_pieces, schema))
+    envoys = cores.onward(rows).where(F.col("region") > F.col("home"))
+    edges = replace(cores, members=rows.drop("leaves")).visit(envoys, link_regions, "left long, right long")
+    pieces = rows.where(F.col("id") == F.col("node")).join(connected_components(edges), "node", "left")
     pieces = materialize(pieces.select("node", F.coalesce("component", "node").alias("component")))
     clusters = with_position(pieces.groupBy("component").agg(F.min("node").alias("_first")), ["_first"])
     numbers = pieces.join(clusters, "component").select("node", (F.col("position") - 1).cast("int").alias("cluster_no"))
     return rows.join(numbers, "node").select("id", "cluster_no")
 
 
+def _link_pieces(
+    block: Block, host_nodes: np.ndarray, vectors: np.ndarray, guest_nodes: np.ndarray, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The different nodes of hosts and guests, and for each the smallest node that it is linked to."""
+    nodes, places = np.unique(np.concatenate([host_nodes, guest_nodes]), return_inverse=True)
+    (host_sets, guest_sets), roots = np.split(places, [len(host_nodes)]), np.arange(len(nodes))
+    for leaf, guests in block.extents.leaves_in_reach(vectors, np.full(len(vectors), radius)):
+        hosts = block.leaves[leaf]
+        roots = _connect(roots, vectors[guests], guest_sets[guests], block.vectors[hosts], host_sets[hosts], radius)
+        if not roots.any():
+            break
+    return nodes, nodes[roots]
+
+
 def _connect(
-    queries: np.ndarray, query_sets: np.ndarray, targets: np.ndarray, target_sets: np.ndarray, sets: int, radius: float
+    roots: np.ndarray,
+    queries: np.ndarray,
+    query_sets: np.ndarray,
+    targets: np.ndarray,
+    target_sets: np.ndarray,
+    radius: float,
 ) -> np.ndarray:
-    """The roots of the sets after joining all that have a query and a target within ``radius`` of each other.
+    """The ``roots`` of the sets after joining all that have a query and a target within ``radius`` of each other.
 
-    In a dense region one set soon holds nearly all targets. Its own queries then need not be compared with them.
+    In a dense area one set soon holds nearly all targets. Its own queries then need not be compared with them.
     """
-    roots, start, step = np.arange(sets), 0, _ROWS_PER_LINKING_STEP
+    start, step = 0, _ROWS_PER_LINKING_STEP
     order = np.random.default_rng(0).permutation(len(queries))
     while start < len(queries):
-        rows, start, step = order[start : start + step], start + step, 2 * step
+        rows, start, step = order[start : start + step], start + step, 4 * step
         largest = np.bincount(roots[target_sets]).argmax()
         inside = roots[query_sets[rows]] == largest
         outside_targets = np.flatnonzero(roots[target_sets] != largest)

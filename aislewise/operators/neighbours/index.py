@@ -1,152 +1,130 @@
-"""A table partitioned into blocks of rows that lie close together.
+"""A table partitioned into regions of rows that lie close together.
 
-A neighbour join on it has two moves. In its own block, each row learns how far it may have to look. It is then
-sent, in a parcel with its block-mates, to just those blocks whose bounding box lies within that reach. A task
-holds one block at a time and streams the parcels past it, so memory stays bounded and only results leave the task.
+A neighbour join on it has two steps. In its home region, each row finds its neighbours there and so learns how far
+it may still have to look. It is then shuffled to just those other regions whose bounding box lies within that
+reach. No step forms pairs of rows in Spark: only each row's few results leave a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
+from itertools import accumulate
+from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislewise.execution import local_table, materialize, single_row, task_count
+from aislewise.execution import in_parallel, local_table, materialize
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.neighbours.tree import Extents, SplitTree
+from aislewise.operators.neighbours.block import Block
+from aislewise.operators.neighbours.tree import SAMPLE_PER_LEAF, Extents, SplitTree
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.vectors.points import vector_matrix
 
-BLOCK_ROWS = 2048
+FEWEST_ROWS_PER_REGION = 4096
+MOST_ROWS_PER_REGION = 131_072
 
-# Beyond this many blocks they grow instead, which bounds the tree and the sample that it is grown from.
-MOST_BLOCKS = 16_384
-_SAMPLE_PER_BLOCK = 24
+# This bounds the tree and the sample that it is grown from. A table that needs more regions than that has the rows
+# of each leaf dealt out over several regions, which share the leaf's bounding box.
+MOST_LEAVES = 16_384
 _SMALLEST_SAMPLE = 2048
-_BLOCKS_PER_TASK = 16
 
-PARCELS = "lane int, rows binary"
-
-Results = Iterable[dict[str, Sequence]]
+# Takes the rows of one region and some visitors, and returns result columns by name.
+Kernel = Callable[[Block, pa.Table], Mapping[str, Any]]
 
 
 @dataclass(frozen=True)
-class Router:
-    """What tasks need to know about an index: where its blocks lie and how to address them.
-
-    A block that nearly everybody visits is copied to several *lanes*, each served by its own task.
-    """
-
-    spread: np.ndarray
-    extents: Extents
-    lanes: dict[int, range]
-
-    def in_reach(self, rows: np.ndarray, share: float = 1.0, wanted: Callable[[int], bool] | None = None) -> Results:
-        """Parcels that take ``rows`` to all ``wanted`` blocks within ``share`` of their reach."""
-        for block, chosen in self.extents.leaves_in_reach(rows["vector"] / self.spread, rows["reach"] * share):
-            if wanted is None or wanted(block):
-                yield self.parcel(block, rows[chosen])
+class RegionIndex:
+    """The ``members`` of a table as ``id``, ``vector`` and ``region``, and the ``extents`` of the tree behind them.
 
-    def parcel(self, block: int, rows: np.ndarray) -> dict[str, Sequence]:
-        """One parcel that takes ``rows`` to ``block``."""
-        lanes = self.lanes[block]
-        lane = lanes[hash((int(rows["id"][0]),)) % len(lanes)]
-        return {"lane": np.array([lane], np.int32), "rows": [rows.tobytes()]}
-
-    def home_of(self, block: np.ndarray) -> int:
-        """The number of the block that holds these rows."""
-        return int(self.extents.tree.leaves_of(block["vector"][:1] / self.spread)[0])
-
-
-@dataclass(frozen=True)
-class BlockIndex:
-    """The blocks of a table. Kernels see their rows as records of ``id``, ``tag``, ``reach`` and ``vector``.
-
-    Of identical rows only the first few by id are indexed: more of them can change nobody's nearest neighbours
+    Of identical rows only the first few by id are members: more of them can change nobody's nearest neighbours
     or density, and they all share one result, which :meth:`with_surplus_copies` hands back to them.
     """
 
     points: DataFrame
     stand_ins: DataFrame | None
     members: DataFrame
-    blocks: DataFrame
-    router: Router
+    spread: np.ndarray
+    extents: Extents
+    regions_per_leaf: int
 
     @classmethod
     def build(
         cls, df: DataFrame, key: str, columns: Sequence[str], copies: int, spread: Sequence[float] | None = None
-    ) -> BlockIndex:
+    ) -> RegionIndex:
         """Index up to ``copies`` identical rows each, measuring every column in units of its ``spread``."""
         spread = np.ones(len(columns)) if spread is None else np.asarray(spread, float)
         vector = F.array(*columns).cast("array<double>")
         points = df.select(F.col(key).cast("long").alias("id"), vector.alias("vector"))
+        count = points.count()
+        region_rows = _rows_per_task(df, count)
+        regions_per_leaf = max(1, math.ceil(count / region_rows / MOST_LEAVES))
+        tree = _grow_tree(points, count, spread, region_rows * regions_per_leaf)
+
+        @F.arrow_udf("long")
+        def leaf_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(tree.leaves_of(vector_matrix(vectors, len(spread)) / spread))
+
         hashed = points.withColumn("_hash", F.xxhash64("vector"))
-        members = materialize(top_per_group(hashed, ["_hash", "vector"], ["id"], copies, "copy").drop("_hash"))
-        count, most_copies = single_row(members, F.count("*"), F.max("copy"))
-
-        block_rows = max(BLOCK_ROWS, count / MOST_BLOCKS)
-        rate = min(1.0, max(_SAMPLE_PER_BLOCK / block_rows, _SMALLEST_SAMPLE / max(count, 1)))
-        drawn = members.where(F.pmod(F.xxhash64("id"), F.lit(2**40)) < rate * 2**40).select("vector")
-        sample = vector_matrix(drawn.toArrow()["vector"], len(columns)) / spread
-        tree = SplitTree.grow(sample, block_rows * rate)
-
-        blocks, extents = _pack(members, tree, spread)
-        stand_ins = members.where(F.col("copy") == copies).drop("copy") if most_copies == copies else None
-        router = Router(spread, extents, _lanes(extents, sample[:_SMALLEST_SAMPLE]))
-        return cls(points, stand_ins, members, blocks, router)
-
-    def without(self, ids: DataFrame) -> BlockIndex:
-        """The index of the rows whose ``id`` is not in ``ids``."""
-        members = self.members.join(ids, "id", "left_anti")
-        blocks, extents = _pack(members, self.router.extents.tree, self.router.spread)
-        return replace(self, members=members, blocks=blocks, router=replace(self.router, extents=extents))
-
-    def tagged(self, tags: Callable[[np.ndarray], np.ndarray]) -> BlockIndex:
-        """The same index with the ``tag`` of every row set by a function of its block."""
-        router = self.router
-
-        def retag(block: np.ndarray) -> Results:
-            rows = block.copy()
-            rows["tag"] = tags(block)
-            yield {"block": np.array([router.home_of(rows)], np.int32), "rows": [rows.tobytes()]}
-
-        return replace(self, blocks=materialize(self.scan(retag, "block int, rows binary")))
-
-    def scan(self, kernel: Callable[[np.ndarray], Results], schema: str = PARCELS) -> DataFrame:
-        """Run ``kernel(block)`` on every block."""
-        record = _record(len(self.router.spread))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in _unpacked(batches, record):
-                yield from map(pa.record_batch, kernel(block))
-
-        return self.blocks.select("block", "rows").mapInArrow(run, schema)
-
-    def visit(
-        self, parcels: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], Results], schema: str = PARCELS
-    ) -> DataFrame:
-        """Shuffle ``parcels`` to their blocks and run ``kernel(block, visitors)`` there."""
-        record, spark = _record(len(self.router.spread)), parcels.sparkSession
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, arrivals in groupby(_unpacked(batches, record), itemgetter(0)):
-                contents = map(itemgetter(1), arrivals)
-                block = next(contents)
-                for visitors in _merged(contents, BLOCK_ROWS):
-                    yield from map(pa.record_batch, kernel(block, visitors))
-
-        lanes = [(block, lane) for block, numbers in self.router.lanes.items() for lane in numbers]
-        hosts = self.blocks.join(F.broadcast(local_table(spark, lanes, "block int, lane int")), "block")
-        traffic = hosts.select("lane", "rows", F.lit(0).alias("turn")).union(parcels.withColumn("turn", F.lit(1)))
-        queues = traffic.repartitionById(task_count(spark, len(lanes), 1, _BLOCKS_PER_TASK), "lane")
-        return queues.sortWithinPartitions("lane", "turn").mapInArrow(run, schema)
+        kept = top_per_group(hashed, ["_hash", "vector"], ["id"], copies, "copy")
+        kept = materialize(kept.select("id", "vector", "copy", _region_in(leaf_of("vector"), regions_per_leaf)))
+        members, last_copies = kept.drop("copy"), kept.where(F.col("copy") == copies).select("id", "vector")
+        steps = [lambda: _measure(members, tree, spread, regions_per_leaf), last_copies.count]
+        extents, trimmed = in_parallel(df.sparkSession, steps)
+        stand_ins = last_copies if trimmed else None
+        return cls(points, stand_ins, members, spread, extents, regions_per_leaf)
+
+    def without(self, ids: DataFrame) -> RegionIndex:
+        """The index of the members whose ``id`` is not in ``ids``, a materialized table."""
+        members = join_lookup(self.members, ids, ["id"], "left_anti")
+        extents = _measure(members, self.extents.tree, self.spread, self.regions_per_leaf)
+        return replace(self, members=members, extents=extents)
+
+    def region_in(self, leaf: Column) -> Column:
+        """The ``region`` of a ``leaf`` that falls to each row's ``id``."""
+        return _region_in(leaf, self.regions_per_leaf)
+
+    def onward(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every ``region`` of its ``leaves``, except the ``home`` region where it was."""
+        first = F.col("_leaf") * self.regions_per_leaf
+        per_leaf = rows.withColumnRenamed("region", "home").withColumn("_leaf", F.explode("leaves"))
+        copies = per_leaf.withColumn("region", F.explode(F.sequence(first, first + self.regions_per_leaf - 1)))
+        return copies.where(F.col("region") != F.col("home")).drop("leaves", "_leaf")
+
+    def at_home(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Run ``kernel`` on every region, with the region's own rows as the visitors."""
+        spread = self.spread
+
+        def run(rows: pa.Table) -> pa.Table:
+            block = Block(rows, spread)
+            return pa.table(kernel(block, block.rows))
+
+        regions = self.extents.filled_leaves()[:, None] * self.regions_per_leaf + np.arange(self.regions_per_leaf)
+        tasks, count = self._tasks(dict.fromkeys(regions.ravel().tolist(), 1))
+        return _by_task(self.members, tasks, F.col("_first"), count).applyInArrow(run, schema)
+
+    def visit(self, visitors: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Shuffle ``visitors`` to their ``region`` and run ``kernel`` there.
+
+        The visitors are counted first. A region with too many is copied to several tasks, which share them.
+        """
+        spread = self.spread
+
+        def run(rows: pa.Table, guests: pa.Table) -> pa.Table:
+            return pa.table(kernel(Block(rows, spread), guests)) if len(guests) else pa.table({})
+
+        crowds = visitors.groupBy("region").count().collect()
+        capacity = _rows_per_task(visitors, sum(crowd for _, crowd in crowds))
+        tasks, count = self._tasks({region: math.ceil(crowd / capacity) for region, crowd in crowds})
+        first, shares = F.col("_first"), F.col("_shares")
+        hosts = _by_task(self.members, tasks, F.explode(F.sequence(first, first + shares - 1)), count)
+        guests = _by_task(visitors, tasks, first + F.pmod(F.hash("id"), shares), count)
+        return hosts.cogroup(guests).applyInArrow(run, schema)
 
     def with_surplus_copies(self, results: DataFrame) -> DataFrame:
         """Give each copy that was left out of the index the ``results``, keyed by ``id``, of the last one kept."""
@@ -157,66 +135,48 @@ class BlockIndex:
         surplus = join_lookup(self.points, shared, ["vector"]).where(F.col("id") > F.col("_stand_in"))
         return results.union(surplus.select(*results.columns))
 
+    def _tasks(self, shares: Mapping[int, int]) -> tuple[DataFrame, int]:
+        """A row per region with the ``_first`` of its ``_shares`` task numbers, and the number of all tasks."""
+        rows = zip(shares, shares.values(), accumulate(shares.values(), initial=0))
+        tasks = local_table(self.members.sparkSession, rows, "region long, _shares int, _first int")
+        return F.broadcast(tasks), max(sum(shares.values()), 1)
+
+
+def _rows_per_task(df: DataFrame, count: int) -> int:
+    per_core = count // df.sparkSession.sparkContext.defaultParallelism
+    return min(max(per_core, FEWEST_ROWS_PER_REGION), MOST_ROWS_PER_REGION)
+
+
+def _by_task(rows: DataFrame, tasks: DataFrame, task: Column, count: int) -> GroupedData:
+    """Group ``rows`` by their ``task`` number, each group in a partition of its own."""
+    # New aliases let Spark tell the two sides of a cogroup apart although they stem from the same table.
+    numbered = rows.join(tasks, "region").select(*rows.columns, task).toDF(*rows.columns, "_task")
+    return numbered.repartitionById(count, "_task").groupBy("_task")
+
+
+def _region_in(leaf: Column, regions_per_leaf: int) -> Column:
+    return (leaf * regions_per_leaf + F.pmod(F.xxhash64("id"), F.lit(regions_per_leaf))).alias("region")
+
+
+def _grow_tree(rows: DataFrame, count: int, spread: np.ndarray, leaf_rows: int) -> SplitTree:
+    """Choose the borders between regions from a sample, as a range partitioner does. They affect speed only."""
+    rate = min(1.0, max(SAMPLE_PER_LEAF / leaf_rows, _SMALLEST_SAMPLE / max(count, 1)))
+    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(2**40)) < rate * 2**40).select("vector")
+    sample = pd.DataFrame(vector_matrix(drawn.toArrow()["vector"], len(spread))).drop_duplicates()
+    return SplitTree.grow(sample.to_numpy() / spread, leaf_rows * rate)
+
 
-def with_reach(rows: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
-    """A copy of ``rows`` that will look as far as ``reach``."""
-    rows = rows.copy()
-    rows["reach"] = reach
-    return rows
-
-
-def _record(width: int) -> np.dtype:
-    return np.dtype([("id", "<i8"), ("tag", "<i8"), ("reach", "<f8"), ("vector", "<f8", (width,))])
-
-
-def _pack(members: DataFrame, tree: SplitTree, spread: np.ndarray) -> tuple[DataFrame, Extents]:
-    """One row per block, holding its members in id order, and the extents of all blocks."""
-    width, leaves = len(spread), tree.leaves
-
-    @F.arrow_udf("int")
-    def leaf_number(vectors: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(leaves, tree.leaves_of(vector_matrix(vectors, width) / spread)), pa.int32())
-
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        rows = np.zeros(len(table), _record(width))
-        rows["id"], rows["vector"] = table["id"].to_numpy(), vector_matrix(table["vector"], width)
-        block = pa.array([leaves[table["leaf"][0].as_py()]], pa.int32())
-        extent = Extents.measure(rows["vector"] / spread)
-        return pa.table({"block": block, "rows": [rows.tobytes()], "extent": [extent.tobytes()]})
-
-    tasks = task_count(members.sparkSession, len(leaves), 1, _BLOCKS_PER_TASK)
-    placed = members.select("id", "vector", leaf_number("vector").alias("leaf")).repartitionById(tasks, "leaf")
-    blocks = materialize(placed.groupBy("leaf").applyInArrow(pack, "block int, rows binary, extent binary"))
-    measured = blocks.select("block", "extent").collect()
-    return blocks, Extents.gather(tree, {block: np.frombuffer(extent).reshape(-1, width) for block, extent in measured})
-
-
-def _lanes(extents: Extents, probes: np.ndarray) -> dict[int, range]:
-    """Give each block lanes in proportion to the share of rows that lie inside its box and so must visit it."""
-    blocks = [int(leaf) for leaf in extents.tree.leaves if extents.filled[leaf].any()]
-    visitors = {leaf: len(rows) for leaf, rows in extents.leaves_in_reach(probes, np.zeros(len(probes)))}
-    lanes, first = {}, 0
-    for block in blocks:
-        count = max(1, math.floor(visitors.get(block, 0) / max(len(probes), 1) * len(blocks) / 8))
-        lanes[block], first = range(first, first + count), first + count
-    return lanes
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for number, rows in zip(batch.column(0).to_pylist(), batch["rows"]):
-            yield number, np.frombuffer(rows.as_buffer(), record)
-
-
-def _merged(parcels: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
-    """Join small parcels, since kernels work best on many rows at a time."""
-    waiting, count = [], 0
-    for parcel in parcels:
-        waiting.append(parcel)
-        count += len(parcel)
-        if count >= rows:
-            yield np.concatenate(waiting)
-            waiting, count = [], 0
-    if waiting:
-        yield np.concatenate(waiting)
+def _measure(members: DataFrame, tree: SplitTree, spread: np.ndarray, regions_per_leaf: int) -> Extents:
+    """The exact extents of all leaves, from one row of figures per leaf and column."""
+    cells = members.select(F.floor(F.col("region") / regions_per_leaf).alias("leaf"), F.posexplode("vector"))
+    value, complete = F.col("col"), F.count("col") == F.count("*")
+    measured = cells.groupBy("leaf", "pos").agg(
+        F.when(complete, F.min(value)).otherwise(-math.inf).alias("low"),
+        F.when(complete, F.max(value)).otherwise(math.inf).alias("high"),
+        F.count(value).alias("filled"),
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("total"),
+    )
+    leaf, column, low, high, filled, total = (figure.to_numpy() for figure in measured.toArrow().columns)
+    unit, figures = spread[column], Extents.blank(tree)
+    figures[:, leaf, column] = low / unit, high / unit, filled, total / unit
+    return Extents.gather(tree, figures)

@@ -2,47 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislewise.operators.neighbours.index import BlockIndex, Results, with_reach
+from aislewise.execution import materialize
+from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists, lists_by_row, stacked
+from aislewise.operators.neighbours.index import RegionIndex
 from aislewise.operators.ranking import top_per_group
-from aislewise.operators.vectors.distances import ROUNDING, paired_distances, screened, true_cells
+from aislewise.operators.vectors.distances import COARSE_ROUNDING, paired_distances, screened, true_cells
+from aislewise.operators.vectors.points import vector_matrix
 
 EXACT = 1.0
 
-# In many dimensions a neighbour rarely lies in a block whose box is nearly as far away as the neighbour itself.
-# Searching this share of the reach finds about 98 percent of them and visits several times fewer blocks.
+# In many dimensions a neighbour rarely lies in a box that is nearly as far away as the neighbour itself.
+# Searching this share of the reach finds nearly all of them and visits several times fewer boxes.
 APPROXIMATE = 0.6
 
-# Marks with infinity, in a tile of distances from some visitors to a block, the pairs that do not count.
-Exclusion = Callable[[np.ndarray, np.ndarray, np.ndarray], None]
+_FINDS = "id long, column_no int, finds array<struct<neighbour_id: long, value: double, distance: double>>"
+_FIRST_FINDS = f"{_FINDS}, vector array<double>, reach double, region long, leaves array<long>"
 
 
 def nearest_neighbours(
     df: DataFrame, key: str, columns: Sequence[str], count: int, search_share: float = EXACT
 ) -> DataFrame:
-    """Each row's ``count`` nearest other rows: ``neighbour_rank``, ``neighbour_id`` and Euclidean ``distance``.
+    """Each complete row's ``count`` nearest other rows: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
     Ties go to the smaller key. With a ``search_share`` below 1 every row still gets all its neighbours with their
     true distances, but they may be up to ``1 / search_share`` times as far as the nearest ones.
     """
-    index = BlockIndex.build(df, key, columns, copies=count + 1)
-    router = index.router
-
-    def set_out(block: np.ndarray) -> Results:
-        return router.in_reach(_with_bound(block, block, router.spread, count, _exclude_self), search_share)
-
-    def meet(block: np.ndarray, visitors: np.ndarray) -> Results:
-        visitor, host, distance = _closest(block, visitors, router.spread, count, _exclude_self)
-        yield {"id": visitors["id"][visitor], "neighbour_id": block["id"][host], "distance": distance}
-
-    candidates = index.visit(index.scan(set_out), meet, "id long, neighbour_id long, distance double")
-    nearest = top_per_group(candidates, ["id"], ["distance", "neighbour_id"], count, "neighbour_rank")
-    everyone = index.with_surplus_copies(nearest).withColumnRenamed("id", key)
-    return everyone.select(key, "neighbour_rank", "neighbour_id", "distance")
+    index = RegionIndex.build(df, key, columns, copies=count + 1)
+    others = _candidates(index, None, count + 1, search_share).where(F.col("id") != F.col("neighbour_id"))
+    nearest = top_per_group(others, ["id"], ["distance", "neighbour_id"], count, "neighbour_rank")
+    everyone = index.with_surplus_copies(nearest.select("id", "neighbour_rank", "neighbour_id", "distance"))
+    return everyone.withColumnRenamed("id", key)
 
 
 def nearest_donors(
@@ -58,84 +55,110 @@ def nearest_donors(
     The result has the cell's ``key`` and ``column_no``, and the ``donor_id``, ``donor_value`` and ``distance``.
     Distances are taken over the columns both rows have, each divided by its ``spread``; ties go to the smaller key.
     """
-    index = BlockIndex.build(df.dropna(how="all", subset=list(columns)), key, columns, count, spread)
-    router = index.router
-
-    def set_out(block: np.ndarray) -> Results:
-        """A receiver's own block lacks the same columns, so each cell first goes to a block that has donors."""
-        row, column = true_cells(np.isnan(block["vector"]) & (router.extents.filled[0] > 0))
-        cells = block[row]
-        cells["tag"] = column
-        first_stops = router.extents.nearby_leaves_having(cells["vector"] / router.spread, column, count)
-        return (router.parcel(stop, cells[first_stops == stop]) for stop in np.unique(first_stops))
-
-    def go_on(block: np.ndarray, cells: np.ndarray) -> Results:
-        cells, here = _with_bound(block, cells, router.spread, count, _exclude_non_donors), router.home_of(block)
-        yield router.parcel(here, cells)
-        yield from router.in_reach(cells, search_share, wanted=lambda other: other != here)
-
-    def meet(block: np.ndarray, cells: np.ndarray) -> Results:
-        cell, donor, distance = _closest(block, cells, router.spread, count, _exclude_non_donors)
-        column = cells["tag"][cell]
-        yield {
-            "id": cells["id"][cell],
-            "column_no": column.astype(np.int32),
-            "donor_id": block["id"][donor],
-            "donor_value": block["vector"][donor, column],
-            "distance": distance,
-        }
-
-    schema = "id long, column_no int, donor_id long, donor_value double, distance double"
-    candidates = index.visit(index.visit(index.scan(set_out), go_on), meet, schema)
-    nearest = top_per_group(candidates, ["id", "column_no"], ["distance", "donor_id"], count, "_rank").drop("_rank")
-    return index.with_surplus_copies(nearest).withColumnRenamed("id", key)
-
-
-def _exclude_self(squared: np.ndarray, block: np.ndarray, visitors: np.ndarray) -> None:
-    place = np.minimum(np.searchsorted(block["id"], visitors["id"]), len(block) - 1)
-    at_home = np.flatnonzero(block["id"][place] == visitors["id"])
-    squared[at_home, place[at_home]] = np.inf
-
-
-def _exclude_non_donors(squared: np.ndarray, block: np.ndarray, cells: np.ndarray) -> None:
-    columns, column_of_cell = np.unique(cells["tag"], return_inverse=True)
-    lacking = np.isnan(block["vector"][:, columns].T)
-    if lacking.any():
-        np.copyto(squared, np.inf, where=lacking[column_of_cell])
-
-
-def _kth_smallest(squared: np.ndarray, slack: np.ndarray, count: int) -> np.ndarray:
-    """Per row, a value that is surely not below the true squared distance to the ``count``-th nearest target."""
-    if squared.shape[1] < count:
-        return np.full(len(squared), np.inf)
-    return np.maximum(np.partition(squared, count - 1, axis=1)[:, count - 1], 0.0) * (1 + ROUNDING) + slack
-
-
-def _with_bound(block: np.ndarray, rows: np.ndarray, spread: np.ndarray, count: int, exclude: Exclusion) -> np.ndarray:
-    """``rows`` with the distance to their ``count``-th nearest in ``block`` as reach: nothing farther can matter."""
-    bound = np.empty(len(rows))
-    for tile, squared, slack in screened(rows["vector"] / spread, block["vector"] / spread):
-        exclude(squared, block, rows[tile])
-        bound[tile] = _kth_smallest(squared, slack, count)
-    return with_reach(rows, np.sqrt(bound) * (1 + 1e-9))
-
-
-def _closest(
-    block: np.ndarray, visitors: np.ndarray, spread: np.ndarray, count: int, exclude: Exclusion
-) -> tuple[np.ndarray, ...]:
-    """Each visitor's up to ``count`` nearest rows of ``block`` within its reach, as (visitor, row, distance)."""
-    found = []
-    for tile, squared, slack in screened(visitors["vector"] / spread, block["vector"] / spread):
-        exclude(squared, block, visitors[tile])
-        limit = np.minimum(visitors["reach"][tile] ** 2, np.finfo(float).max / 2)
-        mask = squared <= (limit * (1 + 1e-9) + slack)[:, None]
+    index = RegionIndex.build(df.dropna(how="all", subset=list(columns)), key, columns, count, spread)
+    extents, units = index.extents, index.spread
+
+    # A receiver's own region lacks the same columns, so each cell starts in a region that has donors for it.
+    @F.arrow_udf("long")
+    def first_leaf(vectors: pa.Array, needed: pa.Array) -> pa.Array:
+        scaled = vector_matrix(vectors, len(units)) / units
+        return pa.array(extents.nearby_leaves_having(scaled, needed.to_numpy(), count))
+
+    values = index.members.select("id", "vector", F.posexplode("vector").alias("column_no", "value"))
+    fillable = F.col("value").isNull() & F.col("column_no").isin(np.flatnonzero(extents.filled[0]).tolist())
+    region = index.region_in(first_leaf("vector", "column_no"))
+    cells = materialize(values.where(fillable).select("id", "vector", "column_no", region))
+
+    candidates = _candidates(index, cells, count, search_share)
+    nearest = top_per_group(candidates, ["id", "column_no"], ["distance", "neighbour_id"], count, "_rank").drop("_rank")
+    names = {"id": key, "neighbour_id": "donor_id", "value": "donor_value"}
+    return index.with_surplus_copies(nearest).withColumnsRenamed(names)
+
+
+def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, share: float) -> DataFrame:
+    """A few rows for each of ``cells``, or else for each member, among which are its ``count`` nearest."""
+    extents = index.extents
+
+    def search_first(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        finds, reach = _search(block, visitors, np.full(len(visitors), np.inf), count, share)
+        leaves = leaf_lists(extents, block.vectors_of(visitors) / block.spread, reach * share)
+        return {**finds, "vector": visitors["vector"], "reach": reach, "region": visitors["region"], "leaves": leaves}
+
+    def search_on(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        return _search(block, visitors, visitors["reach"].to_numpy(), count, share)[0]
+
+    if cells is None:
+        first = materialize(index.at_home(search_first, _FIRST_FINDS))
+    else:
+        first = materialize(index.visit(cells, search_first, _FIRST_FINDS))
+    further = index.visit(index.onward(first.drop("finds")), search_on, _FINDS)
+    return further.unionByName(first.select(*further.columns)).select("id", "column_no", F.inline("finds"))
+
+
+def _search(
+    block: Block, visitors: pa.Table, reach: np.ndarray, count: int, share: float
+) -> tuple[dict[str, Any], np.ndarray]:
+    """Each visitor's nearest hosts within ``reach`` that have its column, and the reach that is left after them."""
+    vectors = block.vectors_of(visitors)
+    has_column = "column_no" in visitors.column_names
+    needed = visitors["column_no"].to_numpy() if has_column else np.zeros(len(visitors), np.int32)
+    scaled, looking = vectors / block.spread, reach * share
+    first = np.where(np.isinf(reach), block.extents.nearby_leaves_having(scaled, needed, count), NOWHERE)
+
+    # Each row holds a visitor's smallest distances so far, followed by room for those from one more leaf.
+    best, found = np.repeat(reach[:, None], 2 * count, axis=1), []
+    for leaf, guests in block.tour(scaled, looking, first):
+        guests, hosts = guests[block.extents.filled[leaf, needed[guests]] > 0], block.leaves[leaf]
+        host_vectors = block.vectors[hosts] / block.spread
+        guest, host = _screen(scaled[guests], needed[guests], best[guests, count - 1], host_vectors, count)
+        guest, host = guests[guest], hosts[host]
+        distance = paired_distances(vectors[guest], block.vectors[host], block.spread)
+        kept, place = _first_per_guest(guest, host, distance, count)
+        found.append((guest[kept], host[kept], distance[kept]))
+
+        best[guest[kept], count + place] = distance[kept]
+        improved = guest[kept][place == 0]
+        best[improved] = np.sort(best[improved], axis=1)
+        looking[improved] = best[improved, count - 1] * share
+
+    guest, host, distance = stacked(found, np.int64, np.int64, np.float64)
+    reach = best[:, count - 1]
+    near = np.flatnonzero(distance <= reach[guest])
+    kept = near[_first_per_guest(guest[near], host[near], distance[near], count)[0]]
+    fields = [block.ids[host[kept]], block.vectors[host[kept], needed[guest[kept]]], distance[kept]]
+    finds = pa.StructArray.from_arrays(fields, ["neighbour_id", "value", "distance"])
+    return {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest[kept], finds)}, reach
+
+
+def _screen(
+    guests: np.ndarray, needed: np.ndarray, reach: np.ndarray, hosts: np.ndarray, count: int
+) -> list[np.ndarray]:
+    """The (guest, host) pairs that are worth measuring: in reach, and possibly among the guest's ``count`` nearest."""
+    lacking, pairs = np.isnan(hosts.T), []
+    gapped = lacking.any(axis=1)
+    for tile, squared, slack in screened(guests, hosts, coarse=True):
+        limit = _generous(reach[tile] ** 2, slack, squared.dtype)
+        near = np.flatnonzero(squared.min(axis=1) <= limit)
+        squared, slack, limit, near = squared[near], slack[near], limit[near], near + tile.start
+        if gapped[needed[near]].any():
+            squared[lacking[needed[near]]] = np.inf
+        mask = squared <= limit[:, None]
         if np.count_nonzero(mask) > 2 * count * len(mask):
-            mask &= squared <= (_kth_smallest(squared, slack, count) * (1 + 1e-9) + slack)[:, None]
-        visitor, host = true_cells(mask)
-        visitor += tile.start
-        distance = paired_distances(visitors["vector"][visitor], block["vector"][host], spread)
-        # Candidates arrive in id order and the sort is stable, so ties stay with the smaller id.
-        order = np.lexsort((distance, visitor))
-        best = order[np.arange(len(order)) - np.searchsorted(visitor, visitor) < count]
-        found.append((visitor[best], host[best], distance[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+            kth = np.partition(squared, count - 1, axis=1)[:, count - 1]
+            mask &= squared <= _generous(kth, slack, squared.dtype)[:, None]
+        guest, host = true_cells(mask)
+        pairs.append((near[guest], host))
+    return stacked(pairs, np.int64, np.int64)
+
+
+def _generous(limit: np.ndarray, slack: np.ndarray, precision: np.dtype) -> np.ndarray:
+    """Raise a limit for screened values to allow for rounding on both sides, but keep it below infinity."""
+    raised = (np.maximum(limit, 0.0) + 3 * slack) * (1 + 3 * COARSE_ROUNDING)
+    return np.minimum(raised, np.finfo(precision).max).astype(precision)
+
+
+def _first_per_guest(guest: np.ndarray, host: np.ndarray, distance: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The positions of each guest's ``count`` nearest pairs, ties to the earlier host, and their places from 0."""
+    order = np.lexsort((host, distance, guest))
+    place = np.arange(len(order)) - np.searchsorted(guest[order], guest[order])
+    return order[place < count], place[place < count]

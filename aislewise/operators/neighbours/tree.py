@@ -1,4 +1,4 @@
-"""The small tree of axis-parallel splits that decides which block a row belongs to, and which blocks it is near."""
+"""The small tree of axis-parallel splits that decides which rows belong together, and which of them a row is near."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
+SAMPLE_PER_LEAF = 24
 _LEAF = -1
+_ROWS_PER_RUN = 512
 
 
 @dataclass(frozen=True)
 class SplitTree:
     """Node 0 is the root. Node ``i`` sends a row to ``child[i]`` or, if above ``threshold[i]``, to the next node.
 
-    A row's coordinates are its values (with ``fill`` for missing ones), a 0/1 mark for each missing value, and a
-    mark for having any. Rows that lack the same columns are kept together, because a column that is missing
-    anywhere in a block cannot be used to rule that block out.
+    A row's coordinates are its values (with ``fill`` for missing ones), a 0/1 mark for each missing value, and
+    the number of those. Rows that lack the same columns are kept together, because a column that is missing
+    anywhere in a leaf cannot be used to rule that leaf out.
     """
 
     axis: np.ndarray
@@ -30,23 +32,19 @@ class SplitTree:
         width = sample.shape[1]
         fill = np.nansum(sample, axis=0) / np.maximum((~np.isnan(sample)).sum(axis=0), 1)
         coordinates = _coordinates(sample, fill)
+        # Rows with no, one and several gaps are always kept apart, even if the sample has missed the rarer kinds.
+        by_gaps = {0: (2 * width, 0.0), 2: (2 * width, 1.0)}
         members, nodes = [np.arange(len(sample))], []
         for rows in members:
-            if not nodes:
-                split = 2 * width, 0.5
-            else:
-                split = _best_split(coordinates[rows], width, leaf_rows / 4) if len(rows) > leaf_rows else None
+            split = by_gaps.get(len(nodes))
+            if not split and len(rows) > leaf_rows:
+                split = _best_split(coordinates[rows], width, leaf_rows / 4)
             nodes.append((*split, len(members)) if split else (_LEAF, 0.0, _LEAF))
             if split:
                 above = coordinates[rows, split[0]] > split[1]
                 members += [rows[~above], rows[above]]
         return cls(*map(np.array, zip(*nodes)), fill)
 
-    @property
-    def leaves(self) -> np.ndarray:
-        """The numbers of the nodes that have no children."""
-        return np.flatnonzero(self.child == _LEAF)
-
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each row falls into."""
         coordinates, node = _coordinates(vectors, self.fill), np.zeros(len(vectors), np.int64)
@@ -66,37 +64,42 @@ class Extents:
     filled: np.ndarray
     total: np.ndarray
 
+    @staticmethod
+    def blank(tree: SplitTree) -> np.ndarray:
+        """The four figures of every node and column, as they are without any rows."""
+        return np.tile(np.reshape([np.inf, -np.inf, 0.0, 0.0], (4, 1, 1)), (1, len(tree.child), len(tree.fill)))
+
     @staticmethod
     def measure(vectors: np.ndarray) -> np.ndarray:
-        """One block's four figures. A column with a missing value has no bounds."""
+        """One leaf's four figures. A column with a missing value has no bounds."""
         low, high = np.fmax(vectors.min(axis=0), -np.inf), np.fmin(vectors.max(axis=0), np.inf)
         return np.stack([low, high, (~np.isnan(vectors)).sum(axis=0), np.nansum(vectors, axis=0)])
 
     @classmethod
-    def gather(cls, tree: SplitTree, leaves: dict[int, np.ndarray]) -> Extents:
-        """Combine what :meth:`measure` found for the non-empty ``leaves`` up to the root."""
-        figures = np.zeros((4, len(tree.child), len(tree.fill)))
+    def gather(cls, tree: SplitTree, figures: np.ndarray) -> Extents:
+        """Combine the ``figures`` of the leaves up to the root."""
         low, high, filled, total = figures
-        low[:], high[:] = np.inf, -np.inf
-        for node in reversed(range(len(tree.child))):
-            if node in leaves:
-                figures[:, node] = leaves[node]
-            elif tree.child[node] != _LEAF:
-                both = slice(tree.child[node], tree.child[node] + 2)
-                figures[:, node] = low[both].min(0), high[both].max(0), filled[both].sum(0), total[both].sum(0)
+        for node in np.flatnonzero(tree.child != _LEAF)[::-1]:
+            both = slice(tree.child[node], tree.child[node] + 2)
+            figures[:, node] = low[both].min(0), high[both].max(0), filled[both].sum(0), total[both].sum(0)
         return cls(tree, low, high, filled, total)
 
+    def filled_leaves(self) -> np.ndarray:
+        """The numbers of the leaves that hold any rows."""
+        return np.flatnonzero((self.tree.child == _LEAF) & self.filled.any(axis=1))
+
     def leaves_in_reach(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield ``(leaf, rows)`` for each leaf that may hold a point within those rows' ``reach``. None is missed."""
-        budget = reach**2 * (~np.isnan(vectors)).mean(axis=1) * (1 + 1e-9)
+        """Yield ``(leaf, rows)`` for each leaf that may hold a point within those rows' ``reach``. None is missed.
+
+        ``reach`` is read anew at every node. A row whose reach is NaN has stopped looking.
+        """
+        known_share = (~np.isnan(vectors)).mean(axis=1) * (1 + 1e-9)
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
             if not self.filled[node].any():
                 continue
-            near = vectors[rows]
-            gaps = np.fmax(np.maximum(self.low[node] - near, near - self.high[node]), 0.0)
-            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= budget[rows]]
+            rows = rows[self._squared_gaps(node, vectors, rows) <= reach[rows] ** 2 * known_share[rows]]
             child = self.tree.child[node]
             if len(rows) and child == _LEAF:
                 yield node, rows
@@ -119,15 +122,27 @@ class Extents:
             node[rows] = sides[0] + np.where(by_stock, second_stock > first_stock, by_place)
         return node
 
+    def _squared_gaps(self, node: int, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The squared distance of some rows to a node's box, a cache-sized run of them at a time."""
+        squared = np.empty(len(rows))
+        for start in range(0, len(rows), _ROWS_PER_RUN):
+            run = slice(start, start + _ROWS_PER_RUN)
+            near = vectors.take(rows[run], axis=0)
+            gaps = np.fmax(np.maximum(self.low[node] - near, near - self.high[node]), 0.0)
+            squared[run] = np.einsum("ij,ij->i", gaps, gaps)
+        return squared
+
 
 def _coordinates(vectors: np.ndarray, fill: np.ndarray) -> np.ndarray:
     missing = np.isnan(vectors)
-    return np.column_stack([np.where(missing, fill, vectors), missing, missing.any(axis=1)])
+    return np.column_stack([np.where(missing, fill, vectors), missing, missing.sum(axis=1)])
 
 
 def _best_split(coordinates: np.ndarray, width: int, fewest: float) -> tuple[int, float] | None:
-    """Split on a commonly missing column or else where the most variance is removed, which follows natural gaps."""
-    count = len(coordinates)
+    """Split by what is commonly missing or else where the most variance is removed, which follows natural gaps."""
+    count, gaps = len(coordinates), coordinates[:, -1]
+    if np.count_nonzero(gaps > gaps.min()) >= max(fewest / 4, 1):
+        return 2 * width, gaps.min()
     lacking = coordinates[:, width : 2 * width].sum(axis=0)
     minority = np.minimum(lacking, count - lacking)
     if minority.max() >= max(fewest, 1):

@@ -18,47 +18,57 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.vectors.points import vector_matrix
 
-# A generous bound on the relative rounding error of a screened distance.
+# Generous bounds on the relative rounding error of a screened distance, in double and in single precision.
 ROUNDING = 1e-13
+COARSE_ROUNDING = 5e-5
+
+# Squared distances that single precision holds with room to spare.
+_COARSE_RANGE = (1e-30, 1e30)
 
 # Tiles of this many distances stay in the processor's cache.
 _TILE_CELLS = 1 << 17
 _FEWEST_TILE_ROWS = 32
 
 
-def screened(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def screened(
+    queries: np.ndarray, targets: np.ndarray, coarse: bool = False
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Yield ``(rows, squared, slack)``: some queries' squared distances to all targets, and a per-query error.
 
-    Each value is off by at most ``slack + ROUNDING * squared``.
+    Each value is off by at most ``slack + ROUNDING * squared``. A ``coarse`` screening is twice as fast and has
+    ``COARSE_ROUNDING`` in that place. Each tile is overwritten by the next.
     """
-    width = targets.shape[1]
-    origin = np.median(np.nan_to_num(targets[:: len(targets) // 16 + 1]), axis=0)
+    width, origin = targets.shape[1], _middle(targets)
     left, right = queries - origin, targets - origin
     has_left, has_right = ~np.isnan(left), ~np.isnan(right)
-    complete_targets = has_right.all()
-    left, right = np.where(has_left, left, 0.0), np.where(has_right, right, 0.0)
-    norms = np.einsum("ij,ij->i", left, left)
-    slack = ROUNDING * norms
-
-    if complete_targets and has_left.all():
-        left = np.column_stack([-2 * left, np.ones(len(left)), norms])
-        right = np.column_stack([right, np.einsum("ij,ij->i", right, right), np.ones(len(right))])
-    elif complete_targets:
-        left = np.column_stack([-2 * left, has_left, norms]) * (width / has_left.sum(axis=1, keepdims=True))
-        right, slack = np.column_stack([right, right**2, np.ones(len(right))]), slack * width
+    left[~has_left], right[~has_right] = 0.0, 0.0
+    norms, right_norms = np.einsum("ij,ij->i", left, left)[:, None], np.einsum("ij,ij->i", right, right)[:, None]
+    slack = COARSE_ROUNDING * norms[:, 0] + _COARSE_RANGE[0] if coarse else ROUNDING * norms[:, 0]
+    precision = np.float32 if coarse and norms.max(initial=right_norms.max()) < _COARSE_RANGE[1] else np.float64
+
+    same_gaps = (has_right == has_right[0]).all()
+    if has_left.all() and has_right.all():
+        left = np.hstack([left, np.ones_like(norms), norms], dtype=precision)
+        right = [-2 * right, right_norms, np.ones_like(right_norms)]
+    elif same_gaps:
+        shared = has_left.sum(axis=1, keepdims=True)
+        left = np.hstack([left, has_left, norms], dtype=precision)
+        left *= width / np.maximum(shared, 1)
+        left[shared[:, 0] == 0, -1] = np.inf
+        right, slack = [-2 * right, right**2, np.ones_like(right_norms)], slack * width
     else:
-        left = np.column_stack([-2 * left, has_left, left**2]) * width
-        right, slack = np.column_stack([right, right**2, has_right]), slack * width
-        has_left, has_right = has_left.astype(np.float32), has_right.astype(np.float32)
+        left = np.hstack([left, has_left, left**2], dtype=precision) * width
+        right, slack = [-2 * right, right**2, has_right], slack * width
+        has_left, has_right = has_left.astype(precision), has_right.astype(precision)
 
-    right = np.ascontiguousarray(right.T)
+    right, tile = np.ascontiguousarray(np.hstack(right, dtype=precision).T), None
     for rows in tiles(len(queries), len(targets)):
-        squared = left[rows] @ right
-        if not complete_targets:
-            with np.errstate(invalid="ignore"):
-                squared /= has_left[rows] @ has_right.T
-            np.fmin(squared, np.inf, out=squared)
-        yield rows, squared, slack[rows]
+        with np.errstate(invalid="ignore"):
+            tile = np.matmul(left[rows], right, out=None if tile is None else tile[: len(left[rows])])
+            if not same_gaps:
+                tile /= has_left[rows] @ has_right.T
+                np.fmin(tile, np.inf, out=tile)
+        yield rows, tile, slack[rows]
 
 
 def tiles(queries: int, targets: int) -> Iterator[slice]:
@@ -92,11 +102,12 @@ def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def within(queries: np.ndarray, targets: np.ndarray, radius: float) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield ``(rows, mask)`` tile by tile, the mask marking the targets at most ``radius`` from each query."""
-    for rows, squared, slack in screened(queries, targets):
-        doubt = slack.max() + ROUNDING * radius**2
-        mask, certain = squared <= radius**2 + doubt, squared < radius**2 - doubt
+    for rows, squared, slack in screened(queries, targets, coarse=True):
+        doubt = slack.max() + 2 * COARSE_ROUNDING * radius**2
+        mask, certain = squared <= float(radius**2 + doubt), squared < float(radius**2 - doubt)
         query, target = true_cells(mask != certain)
-        mask[query, target] = paired_distances(queries[rows][query], targets[target]) <= radius
+        if len(query):
+            mask[query, target] = paired_distances(queries[rows][query], targets[target]) <= radius
         yield rows, mask
 
 
@@ -152,3 +163,10 @@ def nearest_centre_column(features: Sequence[str], centres: np.ndarray, labels:
         return pa.StructArray.from_arrays([label, distance], ["label", "distance"], mask=pa.array(~usable))
 
     return nearest(F.array(*features).cast("array<double>"))
+
+
+def _middle(matrix: np.ndarray) -> np.ndarray:
+    """A point amid the rows, to measure from with little rounding. It is NaN where a column has no values."""
+    probes = np.sort(matrix[:: len(matrix) // 16 + 1], axis=0)
+    middle = probes[len(probes) // 2]
+    return np.where(np.isnan(middle), np.fmax.reduce(matrix, axis=0), middle) if np.isnan(middle).any() else middle

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs run many short queries. These keep their generated code, and their plan texts short.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # The streams keep state for every key they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +36,10 @@ def build_session(
     """
     builder = SparkSession.builder.appName("aislewise").config(map=SETTINGS)
     if local_cores is not None:
-        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": local_memory}
+        local = {
+            "spark.sql.shuffle.partitions": local_cores,
+            "spark.driver.memory": local_memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        }
         builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,4 +1,4 @@
-"""Neighbour searches and density clustering with many small blocks, against all pairs."""
+"""Neighbour searches and density clustering with many small regions, against all pairs."""
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from aislewise.execution import local_table
 from aislewise.operators.clustering import components
 from aislewise.operators.clustering.dbscan import dbscan, point_kinds
 from aislewise.operators.imputation import impute_from_neighbours
-from aislewise.operators.neighbours import index
+from aislewise.operators.neighbours import block, index
 from aislewise.operators.neighbours.nearest import nearest_neighbours
 from aislewise.plans.imputation import approx_knn_impute
 from aislewise.plans.similarity import approx_nearest_customers
@@ -25,6 +25,7 @@ def shapes():
         "grid_with_ties": random.integers(0, 9, (900, 4)).astype(float),
         "a_third_identical": np.where(random.random((900, 1)) < 1 / 3, blobs[0], blobs),
         "far_from_the_origin": np.vstack([blobs[:300] + 1e9, blobs[:300], [[1e15, 0, 0, 0]]]),
+        "beyond_single_precision": np.vstack([blobs[:200] * 1e-25, blobs[200:400] * 1e25, 1 + blobs[400:600] * 1e-9]),
         "all_identical": np.ones((100, 4)),
         "three_rows": blobs[:3],
     }
@@ -36,8 +37,9 @@ def matrix(request):
 
 
 @pytest.fixture(autouse=True)
-def small_blocks(monkeypatch):
-    monkeypatch.setattr(index, "BLOCK_ROWS", 32)
+def small_regions(monkeypatch):
+    monkeypatch.setattr(index, "MOST_ROWS_PER_REGION", 128)
+    monkeypatch.setattr(block, "LEAF_ROWS", 32)
 
 
 def test_nearest_neighbours_are_exact(spark, matrix):
@@ -75,7 +77,7 @@ def test_density_clusters_are_exact_also_on_the_radius(spark, matrix):
     assert_array_equal(point_kinds(df, "id", columns, 2.0, 14).toPandas().sort_values("id")["point_kind"], kinds)
 
 
-def test_a_chain_through_many_blocks_is_one_cluster(spark, monkeypatch):
+def test_a_chain_through_many_regions_is_one_cluster(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     line = np.random.default_rng(0).permutation(np.r_[0:1500, 1502:2000])[:, None].astype(float)
     df, columns = frame_of(spark, line)
@@ -92,11 +94,25 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     assert groups == {frozenset(range(100)), frozenset(range(100, 200)), frozenset([200, 201])}
 
 
-def test_rows_visit_only_a_small_part_of_the_blocks(spark):
+def test_rows_visit_only_a_small_part_of_the_regions(spark, monkeypatch):
+    monkeypatch.setattr(index, "MOST_ROWS_PER_REGION", 32)
     df, columns = frame_of(spark, shapes()["blobs"])
-    blocks = index.BlockIndex.build(df, "id", columns, copies=1)
-    visits = sum(len(rows) for _, rows in blocks.router.extents.leaves_in_reach(shapes()["blobs"], np.full(900, 1.0)))
-    assert visits < 0.15 * 900 * blocks.blocks.count()
+    extents = index.RegionIndex.build(df, "id", columns, copies=1).extents
+    visits = sum(len(rows) for _, rows in extents.leaves_in_reach(shapes()["blobs"], np.full(900, 1.0)))
+    assert visits < 0.15 * 900 * len(extents.filled_leaves())
+
+
+def test_regions_stay_small_and_results_exact_when_the_tree_is_full(spark, monkeypatch):
+    monkeypatch.setattr(index, "MOST_LEAVES", 2)
+    matrix = shapes()["grid_with_ties"]
+    df, columns = frame_of(spark, matrix)
+    regions = index.RegionIndex.build(df, "id", columns, copies=6)
+    assert regions.regions_per_leaf == 4
+    assert max(row["count"] for row in regions.members.groupBy("region").count().collect()) < 1.25 * 128
+    found = nearest_neighbours(df, "id", columns, 5).toPandas().sort_values(["id", "neighbour_rank"])
+    assert_array_equal(found["neighbour_id"], brute_force.nearest_rows(matrix, 5)[0].ravel())
+    clusters = dbscan(df, "id", columns, 2.0, 14).toPandas().sort_values("id")["cluster_no"]
+    assert_array_equal(clusters, brute_force.dbscan(matrix, 2.0, 14)[1])
 
 
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, medium_dir):
