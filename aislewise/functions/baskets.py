@@ -6,20 +6,24 @@ derive from the same text, so that results built on those names can still be mat
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import strip
 
+_QUOTED = r"""(['"])((?<=')[^']*|(?<=")[^"]*)\1"""
+
 
 def quoted_items(text: Column) -> Column:
     """Every name between a quote and the next quote of the same kind, verbatim; an unclosed quote is skipped."""
-    return _or_no_items(F.regexp_extract_all(text, F.lit(r"""(?s)(['"])(.*?)\1"""), 2))
+    return _or_no_items(F.regexp_extract_all(text, F.lit(_QUOTED), 2))
 
 
 def squeezed_items(text: Column) -> Column:
     """The pieces between commas, once all spaces, single quotes and square brackets are gone."""
-    return _or_no_items(F.split(F.regexp_replace(text, r"[ '\[\]]+", ""), ","))
+    return _or_no_items(F.split(reduce(F.replace, map(F.lit, " '[]"), text), ","))
 
 
 def split_items(text: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize, single_row
@@ -13,15 +13,21 @@ from aislewise.operators.baskets.rules import lift_key
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.ranking import top_per_group
 
+_OFFER = ("offered_item", "trigger_item", "confidence", "lift")
+
 
 def vocabulary(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ``item``: the ``baskets`` that hold it and its ``mentions``, repeats within a basket included."""
-    # Listing the items and then the different items counts both figures in one go.
-    listed = F.posexplode(F.concat("items", F.array_distinct("items"))).alias("_place", "item")
-    mentions = baskets.select(*by, F.size("items").alias("_length"), listed)
-    as_written = F.col("_place") < F.col("_length")
+    # Few baskets repeat an item. Only those are listed twice: once as written and once without the repeats.
+    different = baskets.select(*by, "items", F.array_distinct("items").alias("_different"))
+    repeats = F.size("items") > F.size("_different")
+    listed = F.when(repeats, F.concat("_different", "items")).otherwise(F.col("items"))
+    mentions = different.select(
+        *by, repeats.alias("_repeats"), F.size("_different").alias("_length"), F.posexplode(listed).alias("_at", "item")
+    )
+    once = F.col("_at") < F.col("_length")
     return mentions.groupBy(*by, "item").agg(
-        F.count_if(~as_written).alias("baskets"), F.count_if(as_written).alias("mentions")
+        F.count_if(once).alias("baskets"), F.count_if(once != F.col("_repeats")).alias("mentions")
     )
 
 
@@ -65,23 +71,20 @@ def offers(baskets: DataFrame, customer: str, label: str, pair_rules: DataFrame,
     A rule applies if the customer has bought its ``trigger_item`` but not its ``offered_item``. Each offered item
     is backed by its applying rule of highest lift, and offers are ranked by that lift.
     """
-    rules = materialize(
-        pair_rules.select(
-            label,
-            F.col("consequent")[0].alias("offered_item"),
-            F.col("antecedent")[0].alias("trigger_item"),
-            "confidence",
-            "lift",
-            lift_key().alias("_lift"),
-        )
+    pairs = pair_rules.withColumns({"offered_item": F.col("consequent")[0], "trigger_item": F.col("antecedent")[0]})
+    # One number per rule then stands for its exact lift and both tie-breaks.
+    precedence = F.row_number().over(
+        Window.partitionBy(label).orderBy(lift_key().desc(), "offered_item", "trigger_item")
     )
+    rules = materialize(pairs.select(label, precedence.alias("_rule"), *_OFFER))
+
     # Only items that occur in a rule are remembered, so even the busiest customer has a short list.
-    ruled = rules.select(label, F.explode(F.array("trigger_item", "offered_item")).alias("item"))
+    ruled = rules.select(label, F.explode(F.array("trigger_item", "offered_item")).alias("item")).distinct()
     bought = baskets.select(customer, label, F.explode_outer("items").alias("item"))
-    relevant = join_lookup(bought, ruled, [label, "item"], "left_semi")
-    owned = relevant.groupBy(customer).agg(F.first(label).alias(label), F.collect_set("item").alias("_owned"))
+    relevant = join_lookup(bought, ruled, [label, "item"], "left_semi").distinct().repartition(customer)
+    owned = relevant.groupBy(customer, label).agg(F.collect_list("item").alias("_owned"))
     triggered = join_lookup(owned.withColumn("trigger_item", F.explode("_owned")), rules, [label, "trigger_item"])
     applying = triggered.where(~F.array_contains("_owned", F.col("offered_item")))
-    backed = top_per_group(applying, [customer, "offered_item"], [F.desc("_lift"), "trigger_item"], 1, "_choice")
-    best = top_per_group(backed, [customer], [F.desc("_lift"), "offered_item"], count, "offer_rank")
-    return best.select(customer, "offer_rank", label, "offered_item", "trigger_item", "confidence", "lift")
+    backed = applying.groupBy(customer, label, "offered_item").agg(F.min("_rule").alias("_rule"))
+    best = top_per_group(backed.drop("offered_item"), [customer], ["_rule"], count, "offer_rank")
+    return join_lookup(best, rules, [label, "_rule"]).select(customer, "offer_rank", label, *_OFFER)

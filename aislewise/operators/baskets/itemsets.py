@@ -1,25 +1,34 @@
 """Frequent itemsets of many groups of baskets at once, each group with its own support threshold.
 
 MLlib's FP-growth mines one collection at one threshold, and builds the whole tree of a popular item in a single
-task. Here the baskets are read once and turned into bitmaps: a *word* stands for 64 baskets of one group and has,
-per item, a bit for each basket that holds it. An itemset's count is the number of bits its items have in common.
-Counting a level is then a scan of the words with a partial aggregation. Words are spread evenly however large a
-group is, and a long basket costs no more than a short one.
+task. This is Apriori with distributed counting instead. The baskets are read once and stored, where they lie, as
+*chunks*: some baskets of one group, listed by item. Each level of candidates is counted in every chunk and Spark adds
+the counts up. Baskets are never shuffled, so a huge group is no hot spot, and a long basket adds no candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aislewise.execution import cached, materialize, single_row, table_bytes
+from aislewise.execution import materialize, single_row, table_bytes
 from aislewise.operators.columns import union_all
-from aislewise.operators.joins import join_lookup, join_on
+from aislewise.operators.joins import join_lookup
+
+# A basket's place in its chunk fits in 16 bits.
+BASKETS_PER_CHUNK = 32_768
+BASKETS_IN_MEMORY = 131_072
+CANDIDATES_PER_LIST = 20_000
 
 _ALL = "_all"
+_CANDIDATES_PER_STEP = 256
 
 
 def frequent_itemsets(
@@ -31,104 +40,130 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All combinations of ``items`` that at least ``min_support`` of a group's baskets hold.
 
-    The result has the ``by`` columns, the sorted ``itemset``, the ``baskets`` holding it, the group's
-    ``total_baskets`` (empty ones included) and the ``support``. ``min_support`` may be an expression of the ``by``
-    columns. With a ``taxonomy`` of (item, category) rows, baskets hold their items' categories instead.
+    The result is materialized. It has the ``by`` columns, the sorted ``itemset``, the ``baskets`` holding it, the
+    group's ``total_baskets`` (empty ones included) and the ``support``. ``min_support`` may be an expression of the
+    ``by`` columns. With a ``taxonomy`` of (item, category) rows, baskets hold their items' categories instead.
     """
     if not by:
         grouped = baskets.withColumn(_ALL, F.lit(0))
         return frequent_itemsets(grouped, [_ALL], min_support, max_size, taxonomy).drop(_ALL)
 
-    bitmaps = materialize(_bitmaps(baskets, by, taxonomy))
-    groups = materialize(_frequent_items(bitmaps, by, F.lit(min_support)))
-    numbered = groups.select("*", F.posexplode("_items").alias("_no", "_entry"))
-    items = numbered.select(*by, "_entry.item", "_group", "_no", F.size("_items").alias("_width"))
-    level = numbered.select(
-        "_group",
-        "total_baskets",
-        "_min_support",
-        F.array("_no").alias("_members"),
-        "_entry.baskets",
-        F.array_remove(F.sequence("_no", F.size("_items") - 1), F.col("_no")).alias("_extensions"),
-    )
-
-    levels = [level]
-    with cached(_words(bitmaps, items, by)) as words:
-        while len(levels) != max_size:
-            open_sets = level.where(F.size("_extensions") > 0)
-            size = single_row(open_sets, table_bytes(open_sets))[0]
-            if not size:
-                break
-            level = materialize(_next_level(join_lookup(words, open_sets, ["_group"], lookup_bytes=size), len(levels)))
-            levels.append(level)
-
-    named = join_lookup(union_all(levels), groups.select(*by, "_group", "_items.item"), ["_group"])
-    itemset = F.sort_array(F.transform("_members", lambda number: F.col("item")[number]))
-    return named.select(*by, itemset.alias("itemset"), "baskets", "total_baskets", _support().alias("support"))
-
-
-def _bitmaps(baskets: DataFrame, by: Sequence[str], taxonomy: DataFrame | None) -> DataFrame:
-    """The ``bits`` of each ``item`` in each ``_word``. The null item is in every basket and so counts them."""
-    # Sorting fills the words group by group, and makes a retried task number its baskets the same way again.
-    ordered = baskets.select(*by, "items").sortWithinPartitions(*by, "items")
-    numbered = ordered.withColumn("_serial", F.monotonically_increasing_id())
-    mentions = numbered.select(
-        *by,
-        F.shiftright("_serial", 6).alias("_word"),
-        F.expr("shiftleft(1L, int(_serial & 63))").alias("bits"),
-        F.explode_outer(F.array_append("items", F.lit(None))).alias("item"),
-    )
+    chunks = materialize(_chunks(baskets, by))
     if taxonomy is not None:
-        mapped = join_lookup(mentions, taxonomy.toDF("item", "_category").dropna(), ["item"], "left")
-        known = mapped.where(F.col("item").isNull() | F.col("_category").isNotNull())
-        mentions = known.withColumn("item", F.col("_category"))
-    return mentions.groupBy(*by, "_word", "item").agg(F.bit_or("bits").alias("bits"))
+        chunks = materialize(_by_category(chunks, by, taxonomy))
 
-
-def _frequent_items(bitmaps: DataFrame, by: Sequence[str], min_support: Column) -> DataFrame:
-    """A row per group that lists its frequent items, rarest first. There are at most (basket length / support)."""
-    counts = bitmaps.groupBy(*by, "item").agg(F.sum(F.bit_count("bits")).alias("baskets"))
-    totals = counts.where(F.col("item").isNull()).select(
-        *by, F.col("baskets").alias("total_baskets"), min_support.alias("_min_support")
-    )
-    frequent = join_on(counts.dropna(subset="item"), totals, by, "inner", null_safe=True).where(_is_frequent())
-    listed = frequent.groupBy(*totals.columns).agg(
-        F.sort_array(F.collect_list(F.struct("baskets", "item"))).alias("_items")
+    # A quotient is correctly rounded, so a share of exactly 0.05 equals the literal 0.05; a product would not.
+    support = F.col("baskets") / F.col("total_baskets")
+    levels, counts = [], _single_items(chunks, by)
+    while counts is not None:
+        levels.append(materialize(counts.where(support >= min_support)))
+        counts = None if len(levels) == max_size else _count(chunks, _candidates(levels[-1], by), by)
+    return union_all(levels).select(*by, "itemset", "baskets", "total_baskets", support.alias("support"))
+
+
+def _chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A row per chunk: its number of baskets as ``_size``, its ``_items`` and, for each of them, its ``_holders``."""
+
+    def invert(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        items = table["items"].combine_chunks()
+        numbered = table.select(by).append_column("_row", pa.array(np.arange(len(table))))
+        groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+        for group, rows in enumerate(groups["_row_list"]):
+            for start in range(0, len(rows), BASKETS_PER_CHUNK):
+                chunk = _listed_by_item(items.take(rows.values.slice(start, BASKETS_PER_CHUNK)))
+                yield from pa.table({name: groups[name].slice(group, 1) for name in by} | chunk).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= BASKETS_IN_MEMORY:
+                yield from invert(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            yield from invert(pa.Table.from_batches(waiting))
+
+    content = T.StructType.fromDDL("_size long, _items array<string>, _holders array<array<smallint>>")
+    return baskets.select(*by, "items").mapInArrow(run, T.StructType([*baskets.select(*by).schema, *content]))
+
+
+def _listed_by_item(baskets: pa.ListArray) -> dict[str, Sequence]:
+    mentions, holder = baskets.flatten(), pc.list_parent_indices(baskets)
+    coded, holder = mentions.drop_null().dictionary_encode(), holder.filter(mentions.is_valid())
+    pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(baskets) + holder.to_numpy())
+    item, holder = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(baskets))
+    offsets = np.searchsorted(item, np.arange(len(coded.dictionary) + 1)).astype(np.int32)
+    lists = {"_items": coded.dictionary, "_holders": pa.ListArray.from_arrays(offsets, holder.astype(np.int16))}
+    row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+    return {"_size": [len(baskets)], **row}
+
+
+def _by_category(chunks: DataFrame, by: Sequence[str], taxonomy: DataFrame) -> DataFrame:
+    """The same chunks with each category in place of the items that belong to it."""
+    chunk = [*by, "_size", "_chunk"]
+    # Stored chunks are read back in the same order, so a retried task gives them the same numbers.
+    numbered = chunks.withColumn("_chunk", F.monotonically_increasing_id())
+    entries = numbered.select(*chunk, F.inline_outer(F.arrays_zip("_items", "_holders")).alias("_item", "_holders"))
+    mapped = join_lookup(entries, taxonomy.toDF("_item", "_category"), ["_item"], "left").repartition("_chunk")
+    merged = mapped.groupBy(*chunk, "_category").agg(F.flatten(F.collect_list("_holders")).alias("_holders"))
+    entry = F.struct(F.col("_category").alias("_items"), F.array_distinct("_holders").alias("_holders"))
+    listed = merged.groupBy(*chunk).agg(F.collect_list(F.when(F.col("_category").isNotNull(), entry)).alias("_list"))
+    return listed.select(*by, "_size", "_list._items", "_list._holders")
+
+
+def _single_items(chunks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The counts of all itemsets of one item, which are the lengths of the chunks' lists."""
+    entries = chunks.select(*by, "_size", F.posexplode_outer(F.arrays_zip("_items", "_holders")))
+    # Each chunk's size is credited to its first item, so that one aggregation counts the baskets as well.
+    counts = entries.groupBy(*by, F.col("col._items").alias("_item")).agg(
+        F.sum(F.size("col._holders")).alias("baskets"),
+        F.sum(F.when(F.col("pos") > 0, 0).otherwise(F.col("_size"))).alias("_credited"),
     )
-    return listed.withColumn("_group", F.monotonically_increasing_id())
+    counts = materialize(counts)
+    totals = counts.groupBy(*by).agg(F.sum("_credited").alias("total_baskets"))
+    items = join_lookup(counts.dropna(subset="_item"), totals, by, null_safe=True)
+    return items.select(*by, "total_baskets", F.array("_item").alias("itemset"), "baskets")
 
 
-def _words(bitmaps: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A row per word, with the bits of its group's frequent items in an array indexed by item number."""
-    entries = F.map_from_entries(F.collect_list(F.struct("_no", "bits"))).alias("_entries")
-    words = join_lookup(bitmaps, items, [*by, "item"], null_safe=True).groupBy("_group", "_word", "_width").agg(entries)
-    numbers = F.sequence(F.lit(0), F.col("_width") - 1)
-    bits = F.transform(numbers, lambda number: F.coalesce(F.col("_entries")[number], F.lit(0)))
-    return words.select("_group", bits.alias("_bits"))
+def _candidates(level: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Extend each frequent itemset by the last item of each later one that differs from it in that item only.
 
-
-def _next_level(words_with_sets: DataFrame, size: int) -> DataFrame:
-    """Count each frequent set of ``size`` items together with each of its extensions, and keep the frequent ones.
-
-    A set can only be extended by the last item of a frequent sibling that comes after it.
+    Such siblings are no more than a group's frequent items: the mean basket length divided by the support.
     """
-    bits = F.col("_bits")
-    members = (bits[F.col("_members")[place]] for place in range(size))
-    shared = reduce(lambda left, right: left.bitwiseAND(right), members)
-    parent = ["_group", "total_baskets", "_min_support", "_members"]
-    present = words_with_sets.withColumn("_shared", shared).where(F.col("_shared") != 0)
-    tried = present.withColumn("_next", F.explode("_extensions"))
-    hits = tried.withColumn("baskets", F.bit_count(F.col("_shared").bitwiseAND(bits[F.col("_next")])))
-    counts = hits.where(F.col("baskets") > 0).groupBy(*parent, "_next").agg(F.sum("baskets").alias("baskets"))
-    later = Window.partitionBy(*parent).orderBy(F.desc("_next")).rowsBetween(Window.unboundedPreceding, -1)
-    frequent = counts.where(_is_frequent()).withColumn("_extensions", F.collect_list("_next").over(later))
-    return frequent.withColumn("_members", F.array_append("_members", F.col("_next"))).drop("_next")
-
-
-def _support() -> Column:
-    return F.col("baskets") / F.col("total_baskets")
-
-
-def _is_frequent() -> Column:
-    # A quotient is correctly rounded, so a share of exactly 0.05 equals the literal 0.05; a product would not.
-    return _support() >= F.col("_min_support")
+    last, stem = F.element_at("itemset", -1), F.slice("itemset", 1, F.size("itemset") - 1)
+    later = Window.partitionBy(*by, stem).orderBy(last.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    extended = level.withColumn("_later", F.collect_list(last).over(later)).withColumn("_next", F.explode("_later"))
+    return extended.select(*by, "total_baskets", F.concat("itemset", F.array("_next")).alias("itemset"))
+
+
+def _count(chunks: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The ``baskets`` of the candidates that occur at all, or ``None`` if there are no candidates."""
+    count, size = single_row(candidates, F.count("*"), table_bytes(candidates))
+    if not count:
+        return None
+
+    @F.arrow_udf("array<long>")
+    def count_holders(items: pa.Array, holders: pa.Array, itemsets: pa.Array) -> pa.Array:
+        chunks = zip(items, holders, itemsets)
+        return pa.array([_holders_of(*(part.values for part in chunk)) for chunk in chunks], pa.list_(pa.int64()))
+
+    list_no = F.pmod(F.xxhash64("itemset"), F.lit(math.ceil(count / CANDIDATES_PER_LIST))).alias("_list_no")
+    lists = candidates.groupBy(*by, "total_baskets", list_no).agg(F.collect_list("itemset").alias("itemset"))
+    asked = join_lookup(chunks, lists, by, null_safe=True, lookup_bytes=size)
+    answered = asked.withColumn("baskets", count_holders("_items", "_holders", "itemset"))
+    counts = answered.select(*by, "total_baskets", F.inline_outer(F.arrays_zip("itemset", "baskets")))
+    return counts.where("baskets > 0").groupBy(*by, "total_baskets", "itemset").agg(F.sum("baskets").alias("baskets"))
+
+
+def _holders_of(items: pa.Array, holders: pa.ListArray, itemsets: pa.ListArray) -> np.ndarray:
+    """How many baskets of one chunk hold each itemset: the bits that the bitmaps of its items have in common."""
+    wanted = itemsets.flatten().dictionary_encode()
+    lists = holders.take(pc.index_in(wanted.dictionary, items))
+    item, holder = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    bitmaps = np.zeros((len(lists), holder.max(initial=0) // 64 + 1), np.uint64)
+    np.add.at(bitmaps.ravel(), item * bitmaps.shape[1] + holder // 64, 1 << (holder % 64).astype(np.uint64))
+
+    members = wanted.indices.to_numpy().reshape(len(itemsets), -1)
+    steps = np.array_split(members, math.ceil(len(members) / _CANDIDATES_PER_STEP))
+    shared = (np.bitwise_and.reduce(bitmaps[step], axis=1) for step in steps)
+    return np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in shared])

@@ -24,8 +24,10 @@ SIDES = ("antecedent", "consequent")
 def association_rules(
     itemsets: DataFrame, by: Sequence[str], min_confidence: float = 0.0, min_lift: float = 0.0
 ) -> DataFrame:
-    """The rules of each group, with their ``support``, ``confidence`` and ``lift`` and the counts behind them."""
-    itemsets = materialize(itemsets)
+    """The rules of each group, with their ``support``, ``confidence`` and ``lift`` and the counts behind them.
+
+    ``itemsets`` is read several times, so it should be stored or materialized.
+    """
     masks = F.sequence(F.lit(1), F.expr("shiftleft(1L, size(itemset)) - 2"))
     splits = itemsets.where(F.size("itemset") > 1).withColumn("_mask", F.explode(masks))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.execution import local_table
+from aislewise.operators.baskets import itemsets as mining
 from aislewise.operators.baskets.itemsets import frequent_itemsets
 from aislewise.operators.baskets.rules import association_rules, strongest_rules, with_interest_measures
 from tests.support import brute_force
@@ -16,7 +17,13 @@ def baskets_of(spark, *lists):
     return local_table(spark, [(list(items),) for items in lists], "items array<string>")
 
 
-def test_itemsets_of_every_group_at_its_own_threshold(spark, either_join):
+@pytest.fixture
+def small_chunks(monkeypatch):
+    monkeypatch.setattr(mining, "BASKETS_PER_CHUNK", 100)
+    monkeypatch.setattr(mining, "CANDIDATES_PER_LIST", 150)
+
+
+def test_itemsets_of_every_group_at_its_own_threshold(spark, either_join, small_chunks):
     random, supports = np.random.default_rng(0), {"large": 0.03, None: 0.07, "single": 0.5}
     odds = 1 / np.arange(1, 41)
 
@@ -43,6 +50,22 @@ def test_one_huge_basket_does_not_blow_up_the_search(spark):
     assert frequent_itemsets(baskets, [], 0.004).count() == 400
 
 
+def test_full_chunks_count_every_basket_once(spark):
+    number = F.col("id")
+    items = F.array(*[F.when(number % step == 0, name) for name, step in zip("abca", (1, 2, 3, 5))])
+    baskets = spark.range(300_000, numPartitions=2).select(F.when(number % 7 > 0, items).alias("items"))
+    found = {"".join(row.itemset): row[1:3] for row in frequent_itemsets(baskets, [], 0.1).collect()}
+    steps = {"a": 1, "b": 2, "c": 3, "ab": 2, "ac": 3, "bc": 6, "abc": 6}
+    assert found == {name: (np.count_nonzero(np.arange(0, 300_000, step) % 7), 300_000) for name, step in steps.items()}
+
+
+def test_categories_count_once_and_baskets_without_any_still_count(spark, either_join):
+    rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("c", None)]
+    taxonomy = local_table(spark, rows, "item string, category string")
+    found = frequent_itemsets(baskets_of(spark, "ab", "b", "cd", ""), [], 0.25, taxonomy=taxonomy)
+    assert sorted(found.select("itemset", "support").collect()) == [(["x"], 0.5), (["x", "y"], 0.25), (["y"], 0.25)]
+
+
 def test_itemsets_can_be_limited_in_size(spark):
     assert frequent_itemsets(baskets_of(spark, "abcde"), [], 0.5, max_size=3).count() == 5 + 10 + 10
 
