@@ -6,13 +6,18 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from aislewise.execution import materialize
 from aislewise.operators.clustering.partition import Partition, partitions_around
+from aislewise.operators.columns import union_all
 from aislewise.operators.vectors.distances import plain_distances, within
-from aislewise.operators.vectors.points import Batch, PointSet
+from aislewise.operators.vectors.points import Batch, PointSet, vector_column, vector_matrix
 
 MAX_MOVES = 300
-MAX_SEEDS = 100_000
+SEEDS_PER_PASS = 50_000
 
 _ANCHORS = 512
 _PILOT_ROWS = 2048
@@ -23,35 +28,28 @@ def mean_shift(points: PointSet, bandwidth: float) -> Partition:
     """Clusters around the density peaks, strongest first, no two peaks within ``bandwidth`` of each other.
 
     A seed starts in every occupied cell of a grid and keeps moving to the mean of the rows within ``bandwidth``.
-    All seeds that still move share each pass over the rows.
+    Seeds and their end points are tables. They climb in portions of bounded size, each sharing its passes.
     """
     if not points.count:
         return Partition.empty(points.features)
     if bandwidth < 0:
         raise ValueError("The bandwidth cannot be negative.")
 
-    positions = _grid_seeds(points, bandwidth)
-    strength, moving = np.zeros(len(positions)), np.arange(len(positions))
-    for _ in range(MAX_MOVES):
-        places, place_of_seed = np.unique(positions[moving], axis=0, return_inverse=True)
-        sums = _sums_in_reach(points, places, bandwidth)[place_of_seed]
-        strength[moving] = sums[:, 0]
-        moving, sums = moving[sums[:, 0] > 0], sums[sums[:, 0] > 0]
-        means = sums[:, 1:] / sums[:, :1]
-        steps = np.linalg.norm(means - positions[moving], axis=1)
-        positions[moving] = means
-        moving = moving[steps > np.maximum(0.001 * bandwidth, 1e-12 * np.abs(means).max(axis=1))]
-        if not len(moving):
-            break
-
-    order = np.lexsort((*positions.T[::-1], strength))[::-1]
-    candidates, modes = positions[order[strength[order] > 0]], []
-    while len(candidates):
-        modes.append(candidates[0])
-        candidates = candidates[np.linalg.norm(candidates - modes[-1], axis=1) > bandwidth]
-    if not modes:
+    def cells_of(batch: Batch) -> np.ndarray:
+        return np.unique((np.rint(batch.matrix / bandwidth) * bandwidth if bandwidth else batch.matrix) + 0.0, axis=0)
+
+    seeds = materialize(points.vectors(cells_of).distinct())
+    portions = math.ceil(seeds.count() / SEEDS_PER_PASS)
+    portion = F.pmod(F.xxhash64("vector"), F.lit(portions))
+    peaks = union_all(_climb(points, seeds.where(portion == number), bandwidth) for number in range(portions))
+
+    modes = np.empty((0, len(points.features)))
+    for peak in peaks.orderBy(F.desc("strength"), F.desc("vector")).toLocalIterator():
+        if (np.linalg.norm(modes - peak.vector, axis=1) > bandwidth).all():
+            modes = np.vstack([modes, peak.vector])
+    if not len(modes):
         raise ValueError(f"No seed has a row within the bandwidth of {bandwidth}; choose a wider one.")
-    return partitions_around(points, [np.array(modes)])[0]
+    return partitions_around(points, [modes])[0]
 
 
 def neighbour_count(rows: int, quantile: float) -> int:
@@ -94,17 +92,23 @@ def estimate_bandwidths(points: PointSet, quantiles: Sequence[float], seed: int)
     return [bandwidth(neighbour_count(points.count, quantile)) for quantile in quantiles]
 
 
-def _grid_seeds(points: PointSet, bandwidth: float) -> np.ndarray:
-    def different(*cells: np.ndarray) -> np.ndarray:
-        occupied = np.unique(np.vstack(cells) + 0.0, axis=0)
-        if len(occupied) > MAX_SEEDS:
-            raise ValueError(f"A bandwidth of {bandwidth} leaves over {MAX_SEEDS} seeds; choose a wider one.")
-        return occupied
-
-    def cells_of(batch: Batch) -> np.ndarray:
-        return different(np.rint(batch.matrix / bandwidth) * bandwidth if bandwidth else batch.matrix)
-
-    return points.aggregate(cells_of, different)
+def _climb(points: PointSet, seeds: DataFrame, bandwidth: float) -> DataFrame:
+    """The ``vector`` where each seed comes to rest and its ``strength``. A seed with no row in reach is dropped."""
+    positions = vector_matrix(seeds.toArrow()["vector"], len(points.features)).copy()
+    strength, moving = np.zeros(len(positions)), np.arange(len(positions))
+    for _ in range(MAX_MOVES):
+        if not len(moving):
+            break
+        places, place_of_seed = np.unique(positions[moving], axis=0, return_inverse=True)
+        sums = _sums_in_reach(points, places, bandwidth)[place_of_seed]
+        strength[moving] = sums[:, 0]
+        moving, sums = moving[sums[:, 0] > 0], sums[sums[:, 0] > 0]
+        means = sums[:, 1:] / sums[:, :1]
+        steps = np.linalg.norm(means - positions[moving], axis=1)
+        positions[moving] = means
+        moving = moving[steps > np.maximum(0.001 * bandwidth, 1e-12 * np.abs(means).max(axis=1))]
+    peaks = pa.table({"strength": strength, "vector": vector_column(positions)}).filter(pa.array(strength > 0))
+    return materialize(points.spark.createDataFrame(peaks).coalesce(1))
 
 
 def _sums_in_reach(points: PointSet, places: np.ndarray, bandwidth: float) -> np.ndarray:

@@ -7,6 +7,7 @@ rows take part in every epoch, and any number of maps can share the pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -158,18 +159,31 @@ def _sums_per_node(points: PointSet, grids: Sequence[np.ndarray], origin: np.nda
 
 def _moved(som: SelfOrganizingMap, sums: np.ndarray, progress: float) -> SelfOrganizingMap:
     """One batch update. The width ends at a third of its start and the learning rate at two thirds."""
-    influence = _influence(som.settings, som.settings.sigma / (1 + 2 * progress))
-    felt = influence @ sums
+    rows, cols, sigma, _, neighbourhood = som.settings
+    influence, grid = _influence(neighbourhood, sigma / (1 + 2 * progress), rows, cols), sums.reshape(rows, cols, -1)
+    felt = _spread_over_grid(grid, influence)
     pull = felt[:, 1:] - felt[:, :1] * som.weights
     # The small constant keeps a node that no row comes near from leaping at a vanishing pull.
-    step = pull / (np.abs(influence) @ sums[:, :1] + 1e-3)
+    step = pull / (_spread_over_grid(grid[..., :1], np.abs(influence)) + 1e-3)
     return replace(som, weights=som.weights + som.settings.learning_rate / (1 + progress / 2) * step)
 
 
-def _influence(settings: MapSettings, sigma: float) -> np.ndarray:
-    """How strongly a row that hits one node draws each other node. The Mexican hat pushes its outer ring away."""
-    row_gaps, col_gaps = (np.subtract.outer(np.arange(size), np.arange(size)) ** 2 / sigma**2 for size in settings[:2])
-    down, across = (np.where(gaps < 100, np.exp(-gaps / 2), 0.0) for gaps in (row_gaps, col_gaps))
-    if settings.neighbourhood == "gaussian":
-        return np.kron(down, across)
-    return np.kron(down * (1 - row_gaps), across) - np.kron(down, across * col_gaps)
+def _influence(neighbourhood: str, sigma: float, rows: int, cols: int) -> np.ndarray:
+    """How strongly a hit draws another node, by their distance in rows and their two columns.
+
+    The Mexican hat pushes its outer ring away. Beyond ten widths nothing is felt.
+    """
+    rows_apart = np.arange(min(rows, math.ceil(10 * sigma)))[:, None, None]
+    gaps = (rows_apart**2 + np.subtract.outer(np.arange(cols), np.arange(cols)) ** 2) / sigma**2
+    bell = np.exp(-gaps / 2, out=np.zeros(gaps.shape), where=gaps < 100)
+    return bell if neighbourhood == "gaussian" else bell * (1 - gaps)
+
+
+def _spread_over_grid(grid: np.ndarray, influence: np.ndarray) -> np.ndarray:
+    """For each node, the figures of all nodes weighted by their ``influence`` on it."""
+    felt = influence[0] @ grid
+    for apart in range(1, len(influence)):
+        reaching = influence[apart] @ grid
+        felt[apart:] += reaching[:-apart]
+        felt[:-apart] += reaching[apart:]
+    return felt.reshape(-1, grid.shape[2])

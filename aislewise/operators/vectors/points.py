@@ -88,22 +88,28 @@ class PointSet:
         """Run ``kernel`` on every batch and ``merge`` the results, in a tree if there are many tasks."""
         if not self.count:
             raise ValueError("There are no rows to work on.")
-        views = self.views
+        batches = self._reader()
 
         def merged(results: Iterator[Any]) -> Iterator[pa.RecordBatch]:
             for first in results:
                 yield _boxed(reduce(merge, results, first))
 
-        def seen(stored: tuple) -> Batch:
-            return reduce(lambda batch, view: view(batch), views, Batch(*stored))
-
-        partials = self.packed.mapInArrow(lambda boxes: merged(map(kernel, map(seen, _unboxed(boxes)))), _BOX)
+        partials = self.packed.mapInArrow(lambda boxes: merged(map(kernel, batches(boxes))), _BOX)
         pending = self.tasks
         while pending > RESULTS_PER_MERGE:
             pending = math.ceil(pending / RESULTS_PER_MERGE)
             partials = partials.repartition(pending).mapInArrow(lambda boxes: merged(_unboxed(boxes)), _BOX)
         return reduce(merge, (pickle.loads(row.box) for row in partials.collect()))
 
+    def vectors(self, kernel: Callable[[Batch], np.ndarray]) -> DataFrame:
+        """Run ``kernel`` on every batch and leave the rows of its matrices in Spark, as the column ``vector``."""
+        batches = self._reader()
+
+        def run(boxes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"vector": vector_column(kernel(batch))}) for batch in batches(boxes))
+
+        return self.packed.mapInArrow(run, "vector array<double>")
+
     def sample(self, size: int, seed: int, weight: Callable[[np.ndarray], np.ndarray] | None = None) -> Batch:
         """About ``size`` rows in key order, drawn uniformly or in proportion to ``weight(matrix)``."""
         weigh = weight or (lambda matrix: np.ones(len(matrix)))
@@ -116,6 +122,15 @@ class PointSet:
         parts = self.aggregate(draw, lambda left, right: [np.concatenate(both) for both in zip(left, right)])
         return Batch(*(part[np.argsort(parts[0])] for part in parts))
 
+    def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Batch]]:
+        """A function for tasks, which cannot be sent the set itself, that unpacks batches and applies the views."""
+        views = self.views
+
+        def seen(stored: tuple) -> Batch:
+            return reduce(lambda batch, view: view(batch), views, Batch(*stored))
+
+        return lambda boxes: map(seen, _unboxed(boxes))
+
     def _viewed(self, view: Callable[[Batch], Batch]) -> PointSet:
         return replace(self, views=(*self.views, view))
 
@@ -126,6 +141,11 @@ def vector_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
+def vector_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of ``array<double>``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def _boxed(value: Any) -> pa.RecordBatch:
     return pa.record_batch({"box": [pickle.dumps(value)]})
 

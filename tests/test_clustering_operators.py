@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import PythonException
 
+from aislewise.operators.clustering import mean_shift as peaks
 from aislewise.operators.clustering import silhouette, silhouette_exact
 from aislewise.operators.clustering.hierarchy import build_hierarchy
 from aislewise.operators.clustering.importance import feature_importances
@@ -103,6 +104,12 @@ def test_bandwidth_is_not_thrown_off_by_copies_or_extremes(spark, lopsided):
             assert_allclose(estimate_bandwidths(points, [0.2, 0.3], seed), ordered[:, [899, 1349]].mean(axis=0), rtol=0.03)
 
 
+def test_seeds_that_climb_in_portions_find_the_same_modes(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(peaks, "SEEDS_PER_PASS", 20)
+    with points_of(spark, lopsided) as points:
+        assert_allclose(mean_shift(points, 3.0).centres, brute_force.mean_shift_modes(lopsided, 3.0))
+
+
 def test_silhouettes_of_a_case_worked_by_hand(spark):
     df, columns = frame_of(spark, np.array([[0.0], [1.0], [10.0], [12.0], [50.0]]), group=[0, 0, 1, 1, None])
     found = sorted(silhouette_exact.exact_silhouettes(df, "id", columns, "group").collect())
