@@ -13,6 +13,11 @@ from aislewise.functions.numeric import clamp
 EARTH_RADIUS_KM = 6371.0088
 
 
+def on_globe(latitude: Column, longitude: Column) -> Column:
+    """Whether two coordinates in degrees name a real place."""
+    return latitude.between(-90, 90) & longitude.between(-180, 180)
+
+
 class Circle(NamedTuple):
     """An area around a centre given in degrees."""
 
@@ -25,8 +30,7 @@ class Circle(NamedTuple):
         north, east = F.col(latitude), F.col(longitude)
         along, across = F.sin(F.radians(north - self.latitude) / 2), F.sin(F.radians(east - self.longitude) / 2)
         haversine = along * along + math.cos(math.radians(self.latitude)) * F.cos(F.radians(north)) * across * across
-        on_globe = north.between(-90, 90) & east.between(-180, 180)
-        return F.when(on_globe, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(haversine, high=1.0))))
+        return F.when(on_globe(north, east), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(haversine, high=1.0))))
 
     def contains(self, latitude: str = "latitude", longitude: str = "longitude") -> Column:
         """Whether a place is known to be nearer to the centre than the radius; never null."""

@@ -1,0 +1,128 @@
+"""Two-dimensional pictures of a table that keep neighbours together, by the objectives of t-SNE and UMAP.
+
+Both methods take hundreds of small steps over all their points, which would be hundreds of shuffles. Instead the
+table's micro-clusters are laid out as landmarks, and one more pass places every row among its nearest landmarks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from aislewise.operators.clustering.partition import Partition
+from aislewise.operators.vectors.distances import nearest_centres
+from aislewise.operators.vectors.points import vector_matrix
+
+METHODS = ("tsne", "umap")
+LANDMARKS = 512
+
+_STEPS = 300
+_LANDMARKS_PER_ROW = 5
+
+# The a and b of UMAP's similarity 1 / (1 + a * distance ** (2 * b)) for a minimum distance of 0.1.
+_UMAP_CURVE = (1.577, 0.895)
+_REPULSIONS_PER_EDGE = 5
+
+
+@dataclass(frozen=True)
+class Embedding:
+    """Some ``landmarks`` in feature space and their ``places`` in the picture."""
+
+    features: tuple[str, ...]
+    landmarks: np.ndarray
+    places: np.ndarray
+
+    def coordinates(self) -> Column:
+        """A struct of a complete row's ``x`` and ``y``."""
+
+        @F.arrow_udf("x double, y double")
+        def locate(vectors: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(self._locate(vector_matrix(vectors, len(self.features))).T, ["x", "y"])
+
+        return locate(F.array(*self.features).cast("array<double>"))
+
+    def _locate(self, matrix: np.ndarray) -> np.ndarray:
+        nearest = nearest_centres(matrix, self.landmarks, min(_LANDMARKS_PER_ROW, len(self.landmarks)))
+        squared = ((matrix[:, None] - self.landmarks[nearest]) ** 2).sum(axis=2) + np.finfo(float).tiny
+        places = self.places[nearest]
+        # A landmark on another island than the nearest one hardly counts, so no row is stranded between the two.
+        weights = (squared[:, :1] / squared) ** 2 / (1 + ((places - places[:, :1]) ** 2).sum(axis=2))
+        return np.einsum("ij,ijk->ik", weights, places) / weights.sum(axis=1, keepdims=True)
+
+
+def embed(summary: Partition, method: str, perplexity: float = 30.0, neighbours: int = 15) -> Embedding:
+    """Lay out the micro-clusters of ``summary``: for ``tsne`` at a ``perplexity``, for ``umap`` with ``neighbours``."""
+    if method not in METHODS:
+        raise ValueError(f"Unknown embedding {method!r}; choose from {METHODS}.")
+    places = np.zeros((len(summary), 2))
+    if len(summary) < 2:
+        return Embedding(summary.features, summary.means, places)
+
+    directions, strengths, _ = np.linalg.svd(summary.means - summary.means.mean(axis=0), full_matrices=False)
+    places[:, : len(strengths)] = (directions * strengths)[:, :2]
+    places /= np.abs(places).max()
+    apart = np.array([np.linalg.norm(summary.means - mean, axis=1) for mean in summary.means])
+    np.fill_diagonal(apart, np.inf)
+    places = _tsne(apart, places * 1e-4, perplexity) if method == "tsne" else _umap(apart, places * 5, neighbours)
+    return Embedding(summary.features, summary.means, places)
+
+
+def _tsne(apart: np.ndarray, places: np.ndarray, perplexity: float) -> np.ndarray:
+    """Gradient descent with momentum; attraction is exaggerated during the first third, to let groups form."""
+
+    def entropy(weights: np.ndarray) -> np.ndarray:
+        shares = weights / weights.sum(axis=1, keepdims=True)
+        return -(shares * np.log(shares + np.finfo(float).tiny)).sum(axis=1)
+
+    weights = _calibrated(apart**2, entropy, np.log(min(perplexity, len(apart) / 3 + 1)))
+    shares = weights / weights.sum(axis=1, keepdims=True)
+    wanted, velocity = (shares + shares.T) / (2 * len(shares)), np.zeros_like(places)
+    for step in range(_STEPS):
+        exaggeration, momentum = (12.0, 0.5) if step < _STEPS / 3 else (1.0, 0.8)
+        closeness = 1 / (1 + _squared_gaps(places))
+        pull = (exaggeration * wanted - closeness / (closeness.sum() - len(places))) * closeness
+        velocity = momentum * velocity + len(places) / exaggeration * _net_force(pull, places)
+        places = places + velocity
+    return places
+
+
+def _umap(apart: np.ndarray, places: np.ndarray, neighbours: int) -> np.ndarray:
+    """Follow the forces that UMAP's random updates exert on average, in ever smaller steps."""
+    others = min(neighbours, len(apart)) - 1
+    near = np.where(apart <= np.sort(apart, axis=1)[:, [others - 1]], apart, np.inf)
+    weights = _calibrated(near, lambda rows: rows.sum(axis=1), np.log2(others + 1))
+    edges = weights + weights.T - weights * weights.T
+    degree, (a, b) = edges.sum(axis=1, keepdims=True), _UMAP_CURVE
+    repulsion = degree * _REPULSIONS_PER_EDGE / (2 * len(places))
+    for step in range(_STEPS):
+        squared = _squared_gaps(places) + 1e-3
+        curved = a * squared**b
+        pull = 2 * b * (edges * curved - repulsion) / (squared * (1 + curved))
+        places = places + (1 - step / _STEPS) * np.clip(_net_force(pull, places) / degree, -1.0, 1.0)
+    return places
+
+
+def _calibrated(gaps: np.ndarray, breadth: Callable[[np.ndarray], np.ndarray], target: float) -> np.ndarray:
+    """Weights that fall from 1 at a row's smallest gap, at the rate that gives the row the ``target`` breadth."""
+    excess = gaps - gaps.min(axis=1, keepdims=True)
+    excess /= excess[np.isfinite(excess)].mean() or 1.0
+    log_rate = np.zeros((len(gaps), 1))
+    for stride in 16 / 2.0 ** np.arange(20):
+        weights = np.exp(-np.minimum(excess * np.exp(log_rate), 200.0))
+        log_rate += stride * np.sign(breadth(weights) - target)[:, None]
+    return weights
+
+
+def _squared_gaps(places: np.ndarray) -> np.ndarray:
+    across, upward = (np.subtract.outer(axis, axis) for axis in places.T.astype(np.float32))
+    return across * across + upward * upward
+
+
+def _net_force(pull: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The sum of the forces on each place, where ``pull[i, j]`` draws place ``i`` towards place ``j``."""
+    return pull @ places - pull.sum(axis=1, keepdims=True) * places

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from aislewise.functions.numeric import clamp, percent
 from aislewise.operators.clustering.dbscan import point_kinds
 from aislewise.operators.clustering.som import MapSettings, train_maps
 from aislewise.operators.columns import melt
-from aislewise.operators.quantiles import column_quartiles, exact_quantiles
+from aislewise.operators.quantiles import QUARTILES, Quartiles, column_quartiles, exact_quantiles
 from aislewise.operators.scaling import fit_scaler
 from aislewise.operators.vectors.points import PointSet
 
@@ -50,28 +50,48 @@ def outside_fences(df: DataFrame, columns: Sequence[str], multiple: float) -> Co
     return F.coalesce(reduce(or_, breaches, F.lit(False)), F.lit(False))
 
 
-def filter_by_iqr_in_turn(df: DataFrame, columns: Sequence[str], multiple: float) -> Filtered:
+def filter_by_iqr_in_turn(df: DataFrame, columns: Sequence[str], multiples: Sequence[float]) -> list[Filtered]:
     """Column after column, keep only the rows strictly inside the fences of the rows that are still left.
 
-    A null drops its row. No intermediate table is written: each step adds a range predicate to the scan.
+    There is one filter for each of ``multiples``, and they share every scan. A null drops its row. No intermediate
+    table is written: each step adds a range predicate to the scan.
     """
-    survivors, tests, quartiles = df, [], []
+    filters = [_RunningFilter(multiple) for multiple in multiples]
     for name in columns:
-        found = column_quartiles(survivors, [name]).get(name) if all(quartiles) else None
-        low, high = found.fences(multiple) if found else (0.0, 0.0)
-        quartiles.append(found)
-        tests.append((F.col(name) > low) & (F.col(name) < high))
-        survivors = survivors.where(tests[-1])
-
-    first_failure = first_match((flag(test) == 0, step) for step, test in enumerate(tests))
-    dropped_at = dict(df.groupBy(first_failure).count().collect())
-    total = left = sum(dropped_at.values())
-    rows = []
-    for step, (name, found) in enumerate(zip(columns, quartiles)):
-        left -= dropped_at.get(step, 0)
-        rows.append((step + 1, name, found and found.q1, found and found.q3, left))
-    steps = local_table(df.sparkSession, rows, "step_no int, column_name string, q1 double, q3 double, rows_left long")
-    return Filtered(survivors, steps.withColumn("percent_left", F.bround(percent(F.col("rows_left"), F.lit(total)), 2)))
+        left = F.array(*[F.when(running.passes, F.col(name)) for running in filters])
+        values = df.select(F.posexplode(left).alias("filter_no", "value"))
+        rows = exact_quantiles(values, ["filter_no"], QUARTILES, bits=14).collect()
+        found = {number: Quartiles(*quartiles) for number, *quartiles in rows}
+        for number, running in enumerate(filters):
+            running.add_step(name, found.get(number))
+    return in_parallel(df.sparkSession, [partial(running.apply, df) for running in filters])
+
+
+class _RunningFilter:
+    """The steps that a filter has taken so far, and whether a row ``passes`` them all."""
+
+    def __init__(self, multiple: float) -> None:
+        self.passes = F.lit(True)
+        self._multiple, self._steps, self._tests = multiple, [], []
+
+    def add_step(self, name: str, quartiles: Quartiles | None) -> None:
+        low, high = quartiles.fences(self._multiple) if quartiles else (0.0, 0.0)
+        self._steps.append((name, quartiles.q1, quartiles.q3) if quartiles else (name, None, None))
+        self._tests.append((F.col(name) > low) & (F.col(name) < high))
+        self.passes &= self._tests[-1]
+
+    def apply(self, df: DataFrame) -> Filtered:
+        first_failure = first_match((flag(test) == 0, step_no) for step_no, test in enumerate(self._tests, start=1))
+        dropped_at = dict(df.groupBy(first_failure).count().collect())
+        total = left = sum(dropped_at.values())
+        rows = []
+        for step_no, step in enumerate(self._steps, start=1):
+            left -= dropped_at.get(step_no, 0)
+            rows.append((step_no, *step, left))
+        schema = "step_no int, column_name string, q1 double, q3 double, rows_left long"
+        share = F.bround(percent(F.col("rows_left"), F.lit(total)), 2)
+        steps = local_table(df.sparkSession, rows, schema).withColumn("percent_left", share)
+        return Filtered(df.where(self.passes), steps)
 
 
 def consensus_flags(

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import local_table, materialize
+from aislewise.execution import local_table
 from aislewise.functions.numeric import percent
 from aislewise.operators.columns import melt, pick_columns, stack, union_all
-from aislewise.operators.joins import join_lookup, join_on
+from aislewise.operators.joins import join_on
 from aislewise.operators.quantiles import QUARTILES, exact_quantiles
 from aislewise.operators.ranking import with_position
 
@@ -118,50 +118,6 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """The ``rows`` in each of ``bins`` equal parts of every column's range, empty bins included.
-
-    The last bin includes its upper edge. A constant column gets a range of width 1 around its value.
-    """
-    ranges = [
-        (name, low, high) if low < high else (name, low - 0.5, high + 0.5)
-        for name, (_, _, low, high) in column_moments(df, columns).items()
-    ]
-    ranges = local_table(df.sparkSession, ranges, "column_name string, _low double, _high double")
-    low, width = F.col("_low"), F.col("_high") - F.col("_low")
-    bin_no = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(bins - 1)).cast("int")
-    binned = melt(df, [], columns).dropna().join(F.broadcast(ranges), "column_name")
-    counts = binned.groupBy("column_name", bin_no.alias("bin_no")).count()
-
-    def edge(number: Column) -> Column:
-        return F.when(number == bins, F.col("_high")).otherwise(low + width * number / bins)
-
-    every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return every_bin.join(F.broadcast(counts), ["column_name", "bin_no"], "left").select(
-        "column_name",
-        "bin_no",
-        edge(F.col("bin_no")).alias("bin_low"),
-        edge(F.col("bin_no") + 1).alias("bin_high"),
-        F.coalesce("count", F.lit(0)).alias("rows"),
-    )
-
-
-def box_plots(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), reach: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and the number of ``fliers`` beyond ``reach`` interquartile ranges, per group and column."""
-    keys = [*by, "column_name"]
-    values = melt(df, by, columns).dropna(subset="value")
-    quartiles = materialize(exact_quantiles(values, keys, QUARTILES))
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    low_fence, high_fence = q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
-    boxes = join_lookup(values, quartiles, keys, null_safe=True).groupBy(*keys, *QUARTILES).agg(
-        F.count("*").alias("value_count"),
-        F.least(F.min(F.when(value >= low_fence, value)), q1).alias("whisker_low"),
-        F.greatest(F.max(F.when(value <= high_fence, value)), q3).alias("whisker_high"),
-        F.count_if(~value.between(low_fence, high_fence)).alias("fliers"),
-    )
-    return boxes.select(*keys, "value_count", *QUARTILES, "whisker_low", "whisker_high", "fliers")
-
-
 def column_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The group's ``rows`` and each column's count, mean, minimum and maximum, from a single scan."""
     figures = {"value_count": F.count, "mean_value": F.avg, "min_value": F.min, "max_value": F.max}

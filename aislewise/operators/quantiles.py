@@ -43,14 +43,17 @@ def column_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartil
     return {name: Quartiles(*quartiles) for name, *quartiles in rows}
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], wanted: Mapping[str, float], value: str = "value") -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], wanted: Mapping[str, float], value: str = "value", bits: int = 9
+) -> DataFrame:
     """One row per group that has values, with a column for each named probability in ``wanted``.
 
     The quantile ``p`` lies at position ``p * (n - 1)`` of a group's ``n`` sorted non-null values and is
-    interpolated linearly between the two values beside that position.
+    interpolated linearly between the two values beside that position. The first pass tells values apart by their
+    leading ``bits``; more of them make more buckets but can save a pass, which pays when groups are few.
     """
     values = df.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    spans = _wanted_spans(values.withColumn("_base", F.lit(0)), by, _coarse_bucket(), wanted, first_pass=True)
+    spans = _wanted_spans(values.withColumn("_base", F.lit(0)), by, _coarse_bucket(bits), wanted, first_pass=True)
     while True:
         spans = materialize(spans)
         unsettled = F.max(F.when(F.col("_low") < F.col("_high"), F.col("_rows")))
@@ -65,10 +68,10 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], wanted: Mapping[str, float
     return spans.groupBy(*by).agg(*[_interpolate(share).alias(name) for name, share in wanted.items()])
 
 
-def _coarse_bucket() -> Column:
-    """The value rounded to nine significant bits (Veltkamp's splitting), which needs no knowledge of its range."""
+def _coarse_bucket(bits: int) -> Column:
+    """The value rounded to some significant bits (Veltkamp's splitting), which needs no knowledge of its range."""
     value = clamp(F.col("_value"), -1e290, 1e290)
-    stretched = value * (2.0**44 + 1)
+    stretched = value * (2.0 ** (53 - bits) + 1)
     return stretched - (stretched - value)
 
 

@@ -13,6 +13,7 @@ from aislewise.execution import collect_bounded, materialize, single_row
 from aislewise.functions.numeric import percent
 from aislewise.operators.columns import MAX_CATEGORIES, categories, melt, require_columns
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.ranking import top_per_group
 from aislewise.operators.vectors.distances import nearest_centre_column
 
 
@@ -38,6 +39,23 @@ def extreme_features(df: DataFrame, label: str, features: Sequence[str], count:
     return group_means(df, label, features).groupBy(label).agg(*ends)
 
 
+def signature_features(df: DataFrame, label: str, features: Sequence[str], count: int) -> DataFrame:
+    """Per group, the ``count`` features whose ``group_mean`` lies the most deviations from the ``overall_mean``."""
+    values = melt(df.dropna(subset=label), [label], features, "feature")
+    deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("_deviation")
+    means = materialize(
+        values.groupingSets([["feature", label], ["feature"]], "feature", label).agg(
+            F.avg("value").alias("group_mean"), deviation
+        )
+    )
+    overall = means.where(F.col(label).isNull()).drop(label).dropna().withColumnRenamed("group_mean", "overall_mean")
+    compared = means.dropna(subset=label).drop("_deviation").join(F.broadcast(overall), "feature")
+    scored = compared.withColumn("z_score", (F.col("group_mean") - F.col("overall_mean")) / F.col("_deviation"))
+    # Rounding keeps the last digits of a sum from deciding between features that stand out equally.
+    best = top_per_group(scored, [label], [F.round(F.abs("z_score"), 9).desc(), "feature"], count, "feature_rank")
+    return best.select(label, "feature_rank", "feature", "group_mean", "overall_mean", "z_score")
+
+
 def compare_centroids(df: DataFrame, label: str, columns: Sequence[str], mean_label: str | None = "mean") -> DataFrame:
     """The centroids with a ``scaled_value`` that runs from the lowest (0) to the highest (1) group of each column.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import in_parallel, local_table, materialize
@@ -23,6 +25,7 @@ from aislewise.sources.outputs import OutputFolder
 from aislewise.sources.schemas import BEHAVIOUR_COLUMNS, CUSTOMER_FEATURES, CUSTOMERS, FEATURES
 
 DENDROGRAM_LEAVES = 50
+_LABEL_PAIR = "struct<model_a: string, model_b: string, cluster_a: int, cluster_b: int>"
 
 
 def scaler_contest(
@@ -143,6 +146,28 @@ def compare_clustering_models(
     return labels.join(F.broadcast(comparison), "model").select("model", KEY, "cluster_no", "clusters", "silhouette")
 
 
+def clustering_agreement(
+    spark: SparkSession, data_dir: str, fine: int = 9, coarse: int = 7, seed: int = SEED
+) -> DataFrame:
+    """Follow customers between a fine k-means, a coarse one and a Ward cut, to find the clusters they agree on.
+
+    A cluster with a ``share_of_a`` and a ``share_of_b`` near 1 is found by both models and safe to accept.
+    """
+    labelled = read_table(spark, data_dir, CUSTOMER_FEATURES)
+    with PointSet.of(labelled, KEY, FEATURES) as points:
+        summary = micro_clusters(points, seed)
+        fitted = [*fit_kmeans(points, [fine, coarse], seed, summary=summary), build_hierarchy(summary).cut(coarse)]
+    models = ("kmeans_fine", "kmeans_coarse", "ward")
+    for name, model in zip(models, fitted):
+        labelled = model.by_size().assign(labelled, name)
+
+    pairs = F.array(*[F.struct(F.lit(a), F.lit(b), a, b).cast(_LABEL_PAIR) for a, b in combinations(models, 2)])
+    both = labelled.select(F.inline(pairs))
+    counts = both.groupBy(*both.columns).agg(F.count("*").alias("customers"))
+    sizes = {side: F.sum("customers").over(Window.partitionBy("model_a", "model_b", f"cluster_{side}")) for side in "ab"}
+    return counts.withColumns({f"share_of_{side}": F.col("customers") / size for side, size in sizes.items()})
+
+
 def _by_centres(features: DataFrame, seed: int) -> tuple[DataFrame, dict[str, Score]]:
     """A label column and a score for each method whose clusters are defined by centres."""
     with PointSet.of(features, KEY, FEATURES) as points:

@@ -1,14 +1,15 @@
-"""Telling the customers who live in town from those who come from farther away."""
+"""Where the customers live, and how those in town differ from those who come from farther away."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.codes import flag
 from aislewise.functions.customers import is_trade
-from aislewise.functions.geo import Circle
+from aislewise.functions.geo import Circle, on_globe
 from aislewise.operators.profile import describe
+from aislewise.plans.inputs import segment_labels
 from aislewise.plans.settings import COORDINATES, KEY, TOWN
 from aislewise.sources.files import read_table
 from aislewise.sources.outputs import OutputFolder
@@ -46,3 +47,19 @@ def geo_region_comparison(spark: SparkSession, data_dir: str, town: Circle = TOW
     figures = describe(customers, BEHAVIOUR_COLUMNS, ["area"]).drop("skewness")
     compared = figures.join(F.broadcast(sides), "area")
     return compared.select("area", "column_name", "customers", "trade_share", *figures.columns[2:])
+
+
+def segment_home_map(spark: SparkSession, data_dir: str, cells_per_degree: int = 100) -> DataFrame:
+    """Count each segment's customers and trade buyers per cell of a map, to see which live close together.
+
+    A cell is named by its ``south`` and ``west`` edge. Customers without a usable address are on no map.
+    """
+    homes = read_table(spark, data_dir, CUSTOMERS).where(on_globe(*map(F.col, COORDINATES)))
+    south, west = (F.floor(F.col(name) * cells_per_degree) / cells_per_degree for name in COORDINATES)
+    counts = (
+        homes.join(segment_labels(spark, data_dir), KEY, "left")
+        .groupBy(south.alias("south"), west.alias("west"), "segment")
+        .agg(F.count("*").alias("customers"), F.count_if(is_trade()).alias("trade_buyers"))
+    )
+    in_cell = F.sum("customers").over(Window.partitionBy("south", "west"))
+    return counts.withColumn("cell_share", F.col("customers") / in_cell)

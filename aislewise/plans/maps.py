@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import local_table, materialize, spread
 from aislewise.operators.clustering.som import NEIGHBOURHOODS, MapSettings, map_errors, train_maps, training_history
-from aislewise.operators.profile import describe, histograms
+from aislewise.operators.distributions import histograms
+from aislewise.operators.profile import describe
 from aislewise.operators.quantiles import exact_quantiles
 from aislewise.operators.vectors.distances import nearest_centre_column
 from aislewise.operators.vectors.points import PointSet

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.execution import in_parallel, local_table, materialize, single_row
+from aislewise.execution import local_table, materialize, single_row
 from aislewise.operators.clustering.dbscan import point_kinds
 from aislewise.operators.columns import union_all
 from aislewise.operators.neighbours.nearest import nearest_neighbours
@@ -39,8 +38,7 @@ def iqr_sequential_filter(spark: SparkSession, data_dir: str, output_dir: str |
     Given an ``output_dir``, it also writes them, as ``normal_survivors`` and ``extreme_survivors``.
     """
     customers = read_table(spark, data_dir, CUSTOMERS)
-    runs = [partial(filter_by_iqr_in_turn, customers, BEHAVIOUR_COLUMNS, multiple) for multiple in STRICTNESS.values()]
-    results = dict(zip(STRICTNESS, in_parallel(spark, runs)))
+    results = dict(zip(STRICTNESS, filter_by_iqr_in_turn(customers, BEHAVIOUR_COLUMNS, list(STRICTNESS.values()))))
     if output_dir:
         survivors = {f"{name}_survivors": result.survivors for name, result in results.items()}
         OutputFolder(spark, output_dir).write(parquet=survivors)

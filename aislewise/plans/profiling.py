@@ -1,4 +1,4 @@
-"""First looks at the customer table: what its columns hold and how they are distributed."""
+"""First looks at the customer table: what its columns hold."""
 
 from __future__ import annotations
 
@@ -94,12 +94,6 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def column_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Give an equal-width histogram of every customer measure."""
-    counts = profile.histograms(read_table(spark, data_dir, CUSTOMERS), MEASURE_COLUMNS, bins)
-    return counts.withColumnRenamed("rows", "customers")
-
-
 def spend_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the spend categories by lifetime revenue, for trade buyers and for households."""
     sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(spend_category(name)) for name in SPEND_COLUMNS]

@@ -9,9 +9,17 @@ from aislewise.execution import materialize
 from aislewise.functions.customers import has_loyalty_card, share_or_zero
 from aislewise.functions.numeric import row_total
 from aislewise.operators.columns import melt
+from aislewise.operators.distributions import box_plots
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.profile import box_plots, column_ranges
-from aislewise.operators.segments import as_matrix, compare_centroids, extreme_features, group_profile, value_shares
+from aislewise.operators.profile import column_ranges
+from aislewise.operators.segments import (
+    as_matrix,
+    compare_centroids,
+    extreme_features,
+    group_profile,
+    signature_features,
+    value_shares,
+)
 from aislewise.plans.inputs import segmented
 from aislewise.plans.settings import KEY
 from aislewise.sources.outputs import OutputFolder
@@ -66,6 +74,12 @@ def segment_top_features(spark: SparkSession, data_dir: str, count: int = 5) ->
     return extreme_features(segmented(spark, data_dir, CUSTOMER_FEATURES), "segment", FEATURES, count)
 
 
+def segment_signature_features(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Find the features in which each segment differs most from all customers, whatever their scales."""
+    signatures = signature_features(segmented(spark, data_dir, CUSTOMER_FEATURES), "segment", FEATURES, count)
+    return signatures.withColumnRenamed("group_mean", "segment_mean")
+
+
 def segment_centroid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the segments' centroids on a common scale from 0 to 1 per column, beside the average segment."""
     return compare_centroids(segmented(spark, data_dir, CUSTOMERS), "segment", BEHAVIOUR_COLUMNS)
@@ -83,7 +97,8 @@ def segment_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures per segment and column: quartiles, whiskers and the number of points beyond them."""
-    return box_plots(segmented(spark, data_dir, CUSTOMERS), BEHAVIOUR_COLUMNS, ["segment"])
+    members = materialize(segmented(spark, data_dir, CUSTOMERS).select("segment", *BEHAVIOUR_COLUMNS))
+    return box_plots(members, BEHAVIOUR_COLUMNS, ["segment"])
 
 
 def segment_heavy_complainers(spark: SparkSession, data_dir: str, complaints: int = 4) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Which customers resemble each other, as neighbour lists and as a two-dimensional picture."""
+"""Which customers resemble each other, as neighbour lists and as two-dimensional pictures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.execution import materialize
+from aislewise.execution import materialize, spread
+from aislewise.operators.clustering.embedding import LANDMARKS, METHODS, embed
+from aislewise.operators.clustering.partition import micro_clusters
 from aislewise.operators.clustering.pca import principal_axes
+from aislewise.operators.columns import stack
 from aislewise.operators.neighbours.nearest import APPROXIMATE, nearest_neighbours
 from aislewise.operators.sampling import sample_per_group
 from aislewise.operators.vectors.points import PointSet
@@ -35,6 +38,18 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(KEY, *axes.coordinates(2), *explained)
 
 
+def neighbour_embedding(
+    spark: SparkSession, data_dir: str, methods: tuple[str, ...] = METHODS, seed: int = SEED
+) -> DataFrame:
+    """Place all customers in t-SNE and UMAP pictures, which show groups that a flat projection lets overlap."""
+    features = read_table(spark, data_dir, CUSTOMER_FEATURES)
+    with PointSet.of(features, KEY, FEATURES) as points:
+        summary = micro_clusters(points, seed, LANDMARKS)
+    placed = spread(features).select(KEY, *[embed(summary, method).coordinates().alias(method) for method in methods])
+    places = {method: {axis: F.col(method)[axis] for axis in "xy"} for method in methods}
+    return stack(placed, [KEY], places, "method")
+
+
 def embedding_region_sample(
     spark: SparkSession,
     data_dir: str,

@@ -84,6 +84,12 @@ def test_profile_and_agreement_exports(run, table):
     assert run("labeling_agreement")["customers"].sum() == table("agreement_matrix").iloc[:, 1:].to_numpy().sum()
 
 
+def test_silhouette_curves_rise_within_each_segment(run, table):
+    assert len(run("silhouette_per_customer")) == len(table("silhouette_curves"))
+    for _, curve in table("silhouette_curves").sort_values("position").groupby("segment"):
+        assert curve["silhouette"].is_monotonic_increasing and curve["position"].iloc[-1] == len(curve)
+
+
 def test_assigning_again_changes_nothing(run, table):
     result = run("assign_unlabelled_customers").sort_values("customer_id")
     first = table("customer_segments").sort_values("customer_id", ignore_index=True)

@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from aislewise.execution import local_table
 from aislewise.operators import correlation, inversions, quality, quantiles
 from aislewise.operators.columns import MissingColumnsError, melt, pick_columns
+from aislewise.operators.distributions import histograms
 from aislewise.operators.imputation import fill_with_medians, imputation_issues
 from aislewise.operators.outliers import cap_by_iqr, filter_by_iqr_in_turn
-from aislewise.operators.profile import describe, histograms, missing_values
+from aislewise.operators.profile import describe, missing_values
 from aislewise.operators.scaling import METHODS, Scaler, fit_scaler
 from tests.support.tables import frame_of
 
@@ -81,7 +82,7 @@ def test_equal_quartiles_flatten_a_cap_and_empty_a_filter(spark):
     df, columns = frame_of(spark, np.array([[2, 1], [2, 2], [2, 3], [2, 4], [9, 5], [NAN, 6]], float))
     assert [row.c0 for row in cap_by_iqr(df, ["c0"]).collect()] == [2, 2, 2, 2, 2, None]
     assert [row.c0 for row in fill_with_medians(df, ["c0"]).collect()] == [2, 2, 2, 2, 9, 2]
-    filtered = filter_by_iqr_in_turn(df, columns, 1.5)
+    (filtered,) = filter_by_iqr_in_turn(df, columns, [1.5])
     assert filtered.steps.collect() == [(1, "c0", 2.0, 2.0, 0, 0.0), (2, "c1", None, None, 0, 0.0)]
     assert filtered.survivors.isEmpty()
 
