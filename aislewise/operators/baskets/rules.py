@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import materialize, single_row, table_bytes
+from aislewise.execution import single_row, table_bytes
 from aislewise.functions.numeric import exact_product, fraction_key
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.ranking import top_per_group

@@ -54,8 +54,8 @@ def joint_histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFr
         bin_no = _bin_no(F.col(name), *ranges.get(name, (0.0, 1.0)), bins)
         return [F.lit(name).alias(f"column_{suffix}"), bin_no.alias(f"bin_{suffix}"), F.col(name).alias(suffix)]
 
-    points = df.select(F.inline(F.array(*[F.struct(*axis(x, "x"), *axis(y, "y")) for x, y in combinations(columns, 2)])))
-    cells = points.dropna(subset=["x", "y"]).groupBy("column_x", "column_y", "bin_x", "bin_y")
+    pairs = F.array(*[F.struct(*axis(x, "x"), *axis(y, "y")) for x, y in combinations(columns, 2)])
+    cells = df.select(F.inline(pairs)).dropna(subset=["x", "y"]).groupBy("column_x", "column_y", "bin_x", "bin_y")
     return cells.agg(F.count("*").alias("rows"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
 
 
@@ -83,7 +83,8 @@ def density_curves(
     last = F.least(F.ceil((value + _KERNEL_REACH * bandwidth - start) / step), F.lit(points - 1))
     place = start + F.col("point_no") * step
     gap = (place - value) / bandwidth
-    reached = join_lookup(values, curves, keys, null_safe=True).withColumn("point_no", F.explode(F.sequence(first, last)))
+    on_curves = join_lookup(values, curves, keys, null_safe=True)
+    reached = on_curves.withColumn("point_no", F.explode(F.sequence(first, last)))
     sums = reached.groupBy(*keys, "point_no").agg(F.sum(F.exp(-gap * gap / 2)).alias("_sum"))
 
     every_point = curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

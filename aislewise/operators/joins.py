@@ -38,7 +38,7 @@ def join_lookup(
     hot = F.broadcast(_hot_keys(rows, keys))
     lanes = F.coalesce("_lanes", F.lit(1))
     # The input partition tells exact copies apart and, unlike a random number, is the same when a task is retried.
-    lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lanes)
+    lane = F.spark_partition_id() % lanes
     dealt = join_on(rows, hot, keys, "left", null_safe=True).withColumn("_lane", lane).drop("_lanes")
     copied = join_on(lookup, hot, keys, "left", null_safe=True)
     copied = copied.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")

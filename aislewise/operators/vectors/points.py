@@ -1,7 +1,7 @@
 """Feature rows held by the executors for algorithms that pass over them many times.
 
 Every such pass has the same shape: send a small model to the tasks, let each turn its rows into a result of
-fixed size, and merge those results. No rows are shuffled after the first packing.
+fixed size, and merge those results. No pass shuffles rows.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ class PointSet:
     def of(cls, df: DataFrame, key: str, features: Sequence[str], labels: Sequence[str] = ()) -> Iterator[PointSet]:
         """Cache the ``features`` and integer ``labels`` of ``df`` for the length of a ``with`` block.
 
-        Rows are laid out by their unique ``key``, so results do not depend on how the input was stored.
+        A table with more than a task for every core stays where it is. A smaller one is dealt out evenly by its
+        unique ``key``, which also makes the last digits of its results independent of how it was stored.
         """
         require_columns(df, [key, *features, *labels])
         count = df.count()
@@ -65,7 +66,9 @@ class PointSet:
                     raise ValueError("Features must be filled and finite; impute or drop the other rows first.")
                 yield _boxed((rows[key].to_numpy(), matrix, _side_by_side(rows, labels, np.int64)))
 
-        rows = df.select(F.col(key).cast("long"), *features, *labels).repartition(tasks, key).sortWithinPartitions(key)
+        rows = df.select(F.col(key).cast("long"), *features, *labels)
+        is_large = tasks > df.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(tasks) if is_large else rows.repartition(tasks, key).sortWithinPartitions(key)
         with cached(rows.mapInArrow(pack, _BOX)) as packed:
             yield cls(packed, tasks, count, tuple(features))
 

@@ -164,8 +164,10 @@ def clustering_agreement(
     pairs = F.array(*[F.struct(F.lit(a), F.lit(b), a, b).cast(_LABEL_PAIR) for a, b in combinations(models, 2)])
     both = labelled.select(F.inline(pairs))
     counts = both.groupBy(*both.columns).agg(F.count("*").alias("customers"))
-    sizes = {side: F.sum("customers").over(Window.partitionBy("model_a", "model_b", f"cluster_{side}")) for side in "ab"}
-    return counts.withColumns({f"share_of_{side}": F.col("customers") / size for side, size in sizes.items()})
+    for side in "ab":
+        size = F.sum("customers").over(Window.partitionBy("model_a", "model_b", f"cluster_{side}"))
+        counts = counts.withColumn(f"share_of_{side}", F.col("customers") / size)
+    return counts
 
 
 def _by_centres(features: DataFrame, seed: int) -> tuple[DataFrame, dict[str, Score]]:

@@ -19,7 +19,6 @@ from aislewise.sources.outputs import OutputFolder
 from aislewise.sources.schemas import (
     COUNT_COLUMNS,
     CUSTOMERS,
-    MEASURE_COLUMNS,
     NUMERIC_COLUMNS,
     SPEND_COLUMNS,
     TEXT_COLUMNS,

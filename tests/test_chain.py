@@ -21,7 +21,8 @@ def unbroken(spark, small_dir, tmp_path_factory):
 
 
 def best_lift(lists):
-    common = {item for item, count in Counter(item for items in lists for item in items).items() if count * 20 >= len(lists)}
+    holders = Counter(item for items in lists for item in items)
+    common = {item for item, count in holders.items() if count * 20 >= len(lists)}
     counts = brute_force.frequent_itemsets([items & common for items in lists], 0.05)
     lifts = [
         counts[whole] * len(lists) / (counts[part] * counts[tuple(sorted(set(whole) - set(part)))])

@@ -137,7 +137,8 @@ def test_bandwidth_is_within_two_percent(spark, medium_dir, apart):
 
 
 def test_model_comparison_scores_the_labels_it_returns(spark, medium_dir, matrix, apart, exact_ward, tmp_path):
-    models = dict(list(by_customer(clustering.compare_clustering_models(spark, medium_dir, str(tmp_path))).groupby("model")))
+    result = by_customer(clustering.compare_clustering_models(spark, medium_dir, str(tmp_path)))
+    models = dict(list(result.groupby("model")))
     found = {name: rows["cluster_no"].to_numpy() for name, rows in models.items()}
     for name, rows in models.items():
         assert set(rows["clusters"]) == {len(set(found[name]) - {-1})}
@@ -188,7 +189,8 @@ def test_segments_place_everyone_at_the_nearest_settled_centroid(spark, medium_d
 
 
 def test_segments_ignore_row_order_and_go_on_without_held_out_rows(spark, medium_dir, tmp_path, caplog):
-    write_tables(tmp_path, {table: read_rows(medium_dir, table)[::-1] for table in (CUSTOMER_FEATURES, SEGMENT_CATALOG)})
+    backwards = {table: read_rows(medium_dir, table)[::-1] for table in (CUSTOMER_FEATURES, SEGMENT_CATALOG)}
+    write_tables(tmp_path, backwards)
     expected = by_customer(segmentation.segment_customers(spark, medium_dir).where("origin = 'main'"))
     pd.testing.assert_frame_equal(by_customer(segmentation.segment_customers(spark, str(tmp_path))), expected)
     assert "not found" in caplog.text
@@ -217,7 +219,8 @@ def test_two_levels_merge_the_micro_means_by_ward(spark, medium_dir, ids, tmp_pa
 
     held_ids, held = new_held_out(medium_dir, ids, CONTINUOUS_FEATURES)
     assert_array_equal(held_out["customer_id"], held_ids)
-    assert_array_equal(held_out["flat_cluster"], brute_force.distances(brute_force.group_means(points, flat), held).argmin(0))
+    to_means = brute_force.distances(brute_force.group_means(points, flat), held)
+    assert_array_equal(held_out["flat_cluster"], to_means.argmin(axis=0))
     assert held_out[["micro_cluster", "macro_cluster"]].isna().all(axis=None)
     assert len(delivered(tmp_path, "micro_merges")) == 39
 

@@ -101,7 +101,8 @@ def test_bandwidth_is_not_thrown_off_by_copies_or_extremes(spark, lopsided):
     ordered = np.sort(brute_force.distances(lopsided, lopsided), axis=1)
     with points_of(spark, lopsided) as points:
         for seed in range(3):
-            assert_allclose(estimate_bandwidths(points, [0.2, 0.3], seed), ordered[:, [899, 1349]].mean(axis=0), rtol=0.03)
+            widths = estimate_bandwidths(points, [0.2, 0.3], seed)
+            assert_allclose(widths, ordered[:, [899, 1349]].mean(axis=0), rtol=0.03)
 
 
 def test_seeds_that_climb_in_portions_find_the_same_modes(spark, lopsided, monkeypatch):
@@ -130,7 +131,8 @@ def test_silhouettes_in_many_shards_and_passes(spark, lopsided, monkeypatch, gro
     expected = brute_force.silhouettes(lopsided, labels)
     found = silhouette_exact.exact_silhouettes(df, "id", columns, "group").toPandas().sort_values("id")
     assert_allclose(found["silhouette"], expected, atol=1e-9)
-    assert silhouette.score_labeling(df, "id", columns, "group", 0).silhouette == pytest.approx(expected.mean(), abs=0.005)
+    estimate = silhouette.score_labeling(df, "id", columns, "group", 0).silhouette
+    assert estimate == pytest.approx(expected.mean(), abs=0.005)
 
 
 def test_a_forest_ignores_constant_features_and_needs_two_groups(spark):

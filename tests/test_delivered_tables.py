@@ -42,7 +42,8 @@ def test_customers_who_drop_out_are_accounted_for(run, table, awkward_dir):
 def test_filling_leaves_known_values_alone(run, table, awkward_dir):
     cells = run("knn_impute_customers")
     ids, expected = read_matrix(awkward_dir, CUSTOMERS, MEASURE_COLUMNS)
-    expected[ids.searchsorted(cells["customer_id"]), cells["column_name"].map(MEASURE_COLUMNS.index)] = cells["imputed_value"]
+    gaps = ids.searchsorted(cells["customer_id"]), cells["column_name"].map(MEASURE_COLUMNS.index)
+    expected[gaps] = cells["imputed_value"]
     assert_allclose(table("customers_filled").sort_values("customer_id")[list(MEASURE_COLUMNS)], expected)
 
 

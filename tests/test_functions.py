@@ -78,7 +78,8 @@ def test_the_three_readings_of_a_basket(check):
 
 def test_distances_cross_the_date_line_and_refuse_impossible_places(spark):
     area = Circle(0.0, 179.5, radius_km=200.0)
-    places = local_table(spark, [(0, -179.5), (0, -0.5), (0, 180.5), (None, 179.5)], "latitude double, longitude double")
+    rows = [(0, -179.5), (0, -0.5), (0, 180.5), (None, 179.5)]
+    places = local_table(spark, rows, "latitude double, longitude double")
     assert places.select(F.round(area.distance_km()), area.contains()).collect() == [
         (111.0, True),
         (20015.0, False),

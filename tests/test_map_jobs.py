@@ -40,7 +40,8 @@ def test_trained_map_fits_and_keeps_neighbours_together(spark, data_dir, tmp_pat
 
     summary = delivered(tmp_path, "error_summary").iloc[0]
     assert (summary["mean_value"], summary["median_value"]) == pytest.approx((errors.mean(), np.median(errors)))
-    assert_array_equal(delivered(tmp_path, "error_histogram").sort_values("bin_no")["rows"], np.histogram(errors, 40)[0])
+    histogram = delivered(tmp_path, "error_histogram").sort_values("bin_no")
+    assert_array_equal(histogram["rows"], np.histogram(errors, 40)[0])
     assert len(delivered(tmp_path, "component_planes")) == 144 * 22
 
 

@@ -32,7 +32,8 @@ def expected_model_features(clean):
 
     counts = ["distinct_stores_visited", "lifetime_total_distinct_products"]
     clean[counts] = clean[counts].round()
-    clean["lifetime_spend_technology"] = clean.pop("lifetime_spend_electronics") + clean.pop("lifetime_spend_videogames")
+    technology = clean.pop("lifetime_spend_electronics") + clean.pop("lifetime_spend_videogames")
+    clean["lifetime_spend_technology"] = technology
     spends = [name for name in clean if name.startswith("lifetime_spend_")]
     for name in [*spends, "customer_age", *counts]:
         clean[name] = clean[name].clip(*fences(clean[name], 3))
@@ -63,8 +64,8 @@ def test_clustering_features_are_imputed_capped_and_scaled_by_the_winner(spark,
 def test_sequential_filter_recomputes_the_quartiles_at_every_step(spark, medium_dir, customers, tmp_path):
     steps = outliers.iqr_sequential_filter(spark, medium_dir, str(tmp_path)).collect()
     for strictness, multiple in outliers.STRICTNESS.items():
-        left = customers
-        for step, name in zip(sorted(row for row in steps if row.strictness == strictness), BEHAVIOUR_COLUMNS, strict=True):
+        left, own_steps = customers, sorted(row for row in steps if row.strictness == strictness)
+        for step, name in zip(own_steps, BEHAVIOUR_COLUMNS, strict=True):
             quartiles = left[name].quantile([0.25, 0.75]).tolist() if left[name].count() else [None, None]
             left = left[left[name].between(*fences(left[name], multiple), inclusive="neither")]
             percent = round(100 * len(left) / len(customers), 2)

@@ -89,7 +89,8 @@ def test_some_jobs_go_on_without_input(spark, tmp_path, caplog, job):
 
 
 def test_an_absent_column_is_named(spark, small_dir, tmp_path):
-    pd.DataFrame(read_rows(small_dir, CUSTOMERS)).drop(columns="typical_hour").to_parquet(tmp_path / "customer_info.parquet")
+    customers = pd.DataFrame(read_rows(small_dir, CUSTOMERS))
+    customers.drop(columns="typical_hour").to_parquet(tmp_path / "customer_info.parquet")
     with pytest.raises(MissingColumnsError, match="customer_info lacks the columns: typical_hour"):
         features.clean_customer_records(spark, str(tmp_path))
 

@@ -40,7 +40,8 @@ def test_quantiles_are_exact_however_the_values_are_bunched(spark, monkeypatch,
     wanted = {"least": 0.0, "q1": 0.25, "middle": 0.5, "high": 0.9, "most": 1.0}
     found = sorted(quantiles.exact_quantiles(melt(df, [], columns), ["column_name"], wanted).collect())
     assert [row.column_name for row in found] == columns[:-1]
-    assert_allclose([row[1:] for row in found], np.nanquantile(matrix[:, :-1], [*wanted.values()], axis=0).T, rtol=1e-13)
+    expected = np.nanquantile(matrix[:, :-1], [*wanted.values()], axis=0).T
+    assert_allclose([row[1:] for row in found], expected, rtol=1e-13)
 
 
 def test_quantiles_of_a_null_group(spark, either_join):
@@ -50,7 +51,8 @@ def test_quantiles_of_a_null_group(spark, either_join):
 
 
 def test_summaries_of_constant_short_and_empty_columns(spark):
-    df, columns = frame_of(spark, np.array([[1, 0.1, 4, NAN], [2, 0.1, NAN, NAN], [3, 0.1, NAN, NAN], [10, 0.1, NAN, NAN]]))
+    matrix = np.array([[1, 0.1, 4, NAN], [2, 0.1, NAN, NAN], [3, 0.1, NAN, NAN], [10, 0.1, NAN, NAN]])
+    df, columns = frame_of(spark, matrix)
     skewed, constant, single, empty = sorted(describe(df, columns).collect())
     assert (skewed.q1, skewed.q3, skewed.skewness) == pytest.approx((1.75, 4.75, 1.7636), abs=1e-4)
     assert (constant.std_value, constant.skewness) == (0.0, 0.0)

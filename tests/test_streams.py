@@ -78,7 +78,8 @@ def test_withdrawn_invoices_move_from_the_accepted_baskets_to_the_quarantine(spa
 
     expected = run_sql(equivalent_sql()["basket_intake"], awkward_dir).drop_columns("item_count")
     assert_same_rows(intake.accepted.read().select(*expected.column_names).toArrow(), expected)
-    repeats = {invoice: count for invoice, count in Counter(row["invoice_id"] for row in feed.rows).items() if count > 1}
+    claims = Counter(row["invoice_id"] for row in feed.rows)
+    repeats = {invoice: count for invoice, count in claims.items() if count > 1}
     assert Counter(row.invoice_id for row in intake.quarantine.read().collect()) == repeats
     assert any("snapshots" in file for file in intake.accepted.read().inputFiles())
 
