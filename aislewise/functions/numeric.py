@@ -45,6 +45,11 @@ def row_total(columns: Iterable[str]) -> Column:
     return reduce(add, (F.coalesce(name, zero) for name in columns))
 
 
+def as_vector(columns: Iterable[str]) -> Column:
+    """Several numeric columns of a row as one array of doubles, in which nulls stay null."""
+    return F.array(*columns).cast("array<double>")
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
     return F.try_divide(part * 100.0, whole)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import as_vector
 from aislewise.operators.clustering.partition import Partition
 from aislewise.operators.vectors.distances import nearest_centres
 from aislewise.operators.vectors.points import vector_matrix
@@ -44,7 +45,7 @@ class Embedding:
         def locate(vectors: pa.Array) -> pa.Array:
             return pa.StructArray.from_arrays(self._locate(vector_matrix(vectors, len(self.features))).T, ["x", "y"])
 
-        return locate(F.array(*self.features).cast("array<double>"))
+        return locate(as_vector(self.features))
 
     def _locate(self, matrix: np.ndarray) -> np.ndarray:
         nearest = nearest_centres(matrix, self.landmarks, min(_LANDMARKS_PER_ROW, len(self.landmarks)))

@@ -37,6 +37,8 @@ def feature_importances(
         maxDepth=max_depth,
         featureSubsetStrategy=str(math.isqrt(len(features))),
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
     with cached(vectors.select("features", F.col("_group").cast("double").alias("label", metadata=classes))) as rows:
         return dict(zip(features, forest.fit(rows).featureImportances.toArray().tolist()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislewise.execution import collect_bounded
+from aislewise.functions.numeric import as_vector
 
 MAX_CATEGORIES = 65_536
 
@@ -57,6 +58,11 @@ def melt(
     return df.unpivot(list(keep), list(columns), name, value)
 
 
+def numbered_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`melt` for numbers, with a ``column_no`` from 0, which is quicker to group by than a name."""
+    return df.select(*keep, F.posexplode(as_vector(columns)).alias("column_no", "value"))
+
+
 def stack(
     df: DataFrame, keep: Sequence[str], rows: Mapping[str, Mapping[str, Column]], name: str = "column_name"
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import local_table, materialize, single_row
-from aislewise.functions.numeric import clamp, exact_product
-from aislewise.operators.columns import melt
+from aislewise.functions.numeric import as_vector, clamp, exact_product
+from aislewise.operators.columns import melt, numbered_values
 from aislewise.operators.inversions import discordant_pairs
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.ranking import with_position
@@ -40,7 +40,7 @@ def spearman(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """
     rows, *filled = single_row(df, F.count("*"), *map(F.count, columns))
     if all(count == rows for count in filled):
-        values = df.select(key, F.posexplode(F.array(*columns)).alias("_series", "_value"))
+        values = numbered_values(df, columns, [key]).toDF(key, "_series", "_value")
         ranks = [F.max(F.when(F.col("_series") == place, F.col("_rank"))) for place in range(len(columns))]
         return pearson(_mean_ranks(values).groupBy(key).agg(*ranks).toDF(key, *columns), columns)
 
@@ -77,7 +77,7 @@ def kendall(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _value_pairs(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The values ``x`` and ``y`` of each numbered ``pair`` of columns that a row has filled."""
-    values = df.select(*keep, F.array(*columns).cast("array<double>").alias("_values"))
+    values = df.select(*keep, as_vector(columns).alias("_values"))
     first = values.select("*", F.posexplode("_values").alias("_a", "x")).where(F.col("x").isNotNull())
     both = first.select("*", F.posexplode("_values").alias("_b", "y"))
     both = both.where((F.col("_a") < F.col("_b")) & F.col("y").isNotNull())

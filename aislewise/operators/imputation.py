@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import local_table
+from aislewise.operators.columns import numbered_values
 from aislewise.operators.neighbours.nearest import EXACT, nearest_donors
 from aislewise.operators.profile import column_moments
 from aislewise.operators.quantiles import column_quartiles
@@ -47,7 +48,7 @@ def impute_from_neighbours(
         F.least(F.greatest(estimate, F.min(value)), F.max(value)).alias("_estimate"),
     )
 
-    cells = df.select(key, F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
+    cells = numbered_values(df, columns, [key])
     means = cells.groupBy("column_no").agg(F.avg("value").alias("_mean"))
     gaps = cells.where(F.col("value").isNull()).join(F.broadcast(means), "column_no")
     return gaps.join(estimates, [key, "column_no"], "left").select(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.execution import in_parallel, local_table, materialize
+from aislewise.functions.numeric import as_vector
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.neighbours.block import Block
 from aislewise.operators.neighbours.tree import SAMPLE_PER_LEAF, Extents, SplitTree
@@ -59,8 +60,7 @@ class RegionIndex:
     ) -> RegionIndex:
         """Index up to ``copies`` identical rows each, measuring every column in units of its ``spread``."""
         spread = np.ones(len(columns)) if spread is None else np.asarray(spread, float)
-        vector = F.array(*columns).cast("array<double>")
-        points = df.select(F.col(key).cast("long").alias("id"), vector.alias("vector"))
+        points = df.select(F.col(key).cast("long").alias("id"), as_vector(columns).alias("vector"))
         count = points.count()
         region_rows = _rows_per_task(df, count)
         regions_per_leaf = max(1, math.ceil(count / region_rows / MOST_LEAVES))
@@ -119,6 +119,8 @@ class RegionIndex:
             return pa.table(kernel(Block(rows, spread), guests)) if len(guests) else pa.table({})
 
         crowds = visitors.groupBy("region").count().collect()
+        if not crowds:
+            return local_table(visitors.sparkSession, [], schema)
         capacity = _rows_per_task(visitors, sum(crowd for _, crowd in crowds))
         tasks, count = self._tasks({region: math.ceil(crowd / capacity) for region, crowd in crowds})
         first, shares = F.col("_first"), F.col("_shares")

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from aislewise.execution import local_table
 from aislewise.functions.numeric import percent
-from aislewise.operators.columns import melt, pick_columns, stack, union_all
+from aislewise.operators.columns import melt, numbered_values, pick_columns, stack, union_all
 from aislewise.operators.joins import join_on
 from aislewise.operators.quantiles import QUARTILES, exact_quantiles
 from aislewise.operators.ranking import with_position
@@ -29,11 +29,11 @@ class Moments(NamedTuple):
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each column that has any values. Those of a constant column are exact."""
-    values = melt(df, [], columns).withColumn("value", F.col("value").cast("double")).dropna()
-    rows = values.groupBy("column_name").agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
+    values = numbered_values(df, columns).dropna()
+    rows = values.groupBy("column_no").agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
     return {
-        name: Moments(mean, deviation, low, high) if low < high else Moments(low, 0.0, low, high)
-        for name, mean, deviation, low, high in rows.collect()
+        columns[number]: Moments(mean, deviation, low, high) if low < high else Moments(low, 0.0, low, high)
+        for number, mean, deviation, low, high in sorted(rows.collect())
     }
 
 

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all different values of a group in one task. Here the values never move: each
 pass counts them into ordered buckets, keeps the few buckets that hold a wanted rank, and splits only those in
-the next pass. Two passes settle a million values and four settle a million million.
+the next pass. Two passes usually settle a hundred million values, and four any table.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import materialize, single_row, table_bytes
 from aislewise.functions.numeric import clamp
-from aislewise.operators.columns import melt
+from aislewise.operators.columns import numbered_values
 from aislewise.operators.joins import join_lookup
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 BUCKETS_PER_SPLIT = 4096
 
+# A bucket with no more rows than this is not split any further but sorted.
+ROWS_PER_SORT = 262_144
+
 
 class Quartiles(NamedTuple):
     """The quartiles of one column."""
@@ -39,8 +42,8 @@ class Quartiles(NamedTuple):
 
 def column_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
     """The exact quartiles of each column that has any values."""
-    rows = exact_quantiles(melt(df, [], columns), ["column_name"], QUARTILES).collect()
-    return {name: Quartiles(*quartiles) for name, *quartiles in rows}
+    rows = exact_quantiles(numbered_values(df, columns), ["column_no"], QUARTILES).collect()
+    return {columns[number]: Quartiles(*quartiles) for number, *quartiles in sorted(rows)}
 
 
 def exact_quantiles(
@@ -63,7 +66,7 @@ def exact_quantiles(
         inside = join_lookup(values, spans, by, null_safe=True, lookup_bytes=size)
         inside = inside.where(F.col("_value").between(F.col("_low"), F.col("_high")))
         spans = _wanted_spans(inside.withColumnRenamed("_below", "_base"), by, _fine_bucket(), wanted)
-        if largest <= BUCKETS_PER_SPLIT:
+        if largest <= ROWS_PER_SORT:
             break
     return spans.groupBy(*by).agg(*[_interpolate(share).alias(name) for name, share in wanted.items()])
 
@@ -79,7 +82,7 @@ def _fine_bucket() -> Column:
     """One of the equal parts of the value's span or, once a span holds few rows, the value itself."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     part = F.when(value > low, F.rint((value - low) / (high - low) * BUCKETS_PER_SPLIT))
-    return F.when(F.col("_rows") <= BUCKETS_PER_SPLIT, value).otherwise(part)
+    return F.when(F.col("_rows") <= ROWS_PER_SORT, value).otherwise(part)
 
 
 def _wanted_spans(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import collect_bounded, local_table
+from aislewise.execution import collect_bounded, in_parallel, local_table
 from aislewise.operators.columns import MAX_CATEGORIES, melt
 from aislewise.operators.profile import column_moments
 from aislewise.operators.quantiles import column_quartiles
@@ -79,8 +79,11 @@ def fit_scalers(df: DataFrame, columns: Sequence[str], methods: Sequence[str] =
     unknown = set(methods) - set(METHODS)
     if unknown:
         raise ValueError(f"Unknown scaling {sorted(unknown)}; choose from {METHODS}.")
-    moments = column_moments(df, columns) if set(methods) - {"robust"} else {}
-    quartiles = column_quartiles(df, columns) if "robust" in methods else {}
+    scans = [
+        lambda: column_moments(df, columns) if set(methods) - {"robust"} else {},
+        lambda: column_quartiles(df, columns) if "robust" in methods else {},
+    ]
+    moments, quartiles = in_parallel(df.sparkSession, scans)
     fitted = {
         "standard": {name: (found.mean, found.deviation or 1.0) for name, found in moments.items()},
         "minmax": {name: (found.low, found.high - found.low or 1.0) for name, found in moments.items()},

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import as_vector
 from aislewise.operators.vectors.points import vector_matrix
 
 # Generous bounds on the relative rounding error of a screened distance, in double and in single precision.
@@ -162,7 +163,7 @@ def nearest_centre_column(features: Sequence[str], centres: np.ndarray, labels:
             label[usable] = names[position]
         return pa.StructArray.from_arrays([label, distance], ["label", "distance"], mask=pa.array(~usable))
 
-    return nearest(F.array(*features).cast("array<double>"))
+    return nearest(as_vector(features))
 
 
 def _middle(matrix: np.ndarray) -> np.ndarray:

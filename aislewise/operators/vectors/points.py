@@ -102,7 +102,7 @@ class PointSet:
         while pending > RESULTS_PER_MERGE:
             pending = math.ceil(pending / RESULTS_PER_MERGE)
             partials = partials.repartition(pending).mapInArrow(lambda boxes: merged(_unboxed(boxes)), _BOX)
-        return reduce(merge, (pickle.loads(row.box) for row in partials.collect()))
+        return reduce(merge, _unboxed(partials.toArrow().to_batches()))
 
     def vectors(self, kernel: Callable[[Batch], np.ndarray]) -> DataFrame:
         """Run ``kernel`` on every batch and leave the rows of its matrices in Spark, as the column ``vector``."""

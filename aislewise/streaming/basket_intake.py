@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.execution import in_parallel, materialize, single_row
+from aislewise.execution import in_parallel, materialize, single_row, table_bytes
 from aislewise.functions.baskets import item_set, quoted_items
 from aislewise.functions.dates import utc_date
 from aislewise.operators.columns import union_all
@@ -43,9 +43,15 @@ class BasketIntake:
 
     def take_in(self, baskets: DataFrame, batch: int) -> None:
         """Admit the new invoices of one batch, and quarantine all rows of the invoices that it repeats."""
-        # Invoice numbers mostly rise, so this range lets Parquet statistics skip nearly all earlier files.
-        in_range = F.col("invoice_id").between(*single_row(baskets, F.min("invoice_id"), F.max("invoice_id")))
-        held, barred = (table.read(before=batch).where(in_range) for table in (self.accepted, self.quarantine))
+        invoices = baskets.select("invoice_id")
+        lowest, highest, size = single_row(invoices, F.min("invoice_id"), F.max("invoice_id"), table_bytes(invoices))
+
+        def claimed_before(table: BatchTable) -> DataFrame:
+            # Invoice numbers mostly rise, so their range lets Parquet statistics skip many earlier files.
+            in_range = table.read(before=batch).where(F.col("invoice_id").between(lowest, highest))
+            return join_lookup(in_range, invoices.distinct(), ["invoice_id"], "left_semi", lookup_bytes=size)
+
+        held, barred = claimed_before(self.accepted), claimed_before(self.quarantine)
         claims = union_all(rows.select("invoice_id") for rows in (baskets, held, barred))
         repeated = RepeatedKeys(claims, ["invoice_id"]).groups
 

@@ -25,6 +25,7 @@ NAN = np.nan
 @pytest.mark.parametrize("buckets", [4096, 8])
 def test_quantiles_are_exact_however_the_values_are_bunched(spark, monkeypatch, buckets):
     monkeypatch.setattr(quantiles, "BUCKETS_PER_SPLIT", buckets)
+    monkeypatch.setattr(quantiles, "ROWS_PER_SORT", buckets)
     random, count = np.random.default_rng(0), 6002
     matrix = np.column_stack(
         [
