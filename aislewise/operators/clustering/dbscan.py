@@ -1,14 +1,12 @@
 """Exact density clustering (DBSCAN) that never lists the neighbour pairs of dense areas.
 
 A row that has found enough neighbours is a core row and looks no further. The other rows have few neighbours by
-definition, so theirs can be listed. Core rows are connected inside each region first, and between regions only one
-link per pair of those pieces is kept.
+definition, so theirs can be listed. The clusters are the groups that chains of core rows hold together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Any
 
 import numpy as np
@@ -17,15 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
-from aislewise.operators.clustering.components import connected_components, unite
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.neighbours.block import Block, leaf_lists, lists_by_row, stacked
+from aislewise.operators.neighbours.chains import chained_groups
 from aislewise.operators.neighbours.index import RegionIndex
-from aislewise.operators.ranking import with_position
 from aislewise.operators.vectors.distances import true_cells, within
 
 NOISE = -1
-_ROWS_PER_LINKING_STEP = 16
 _FINDS = "id long, seen long, neighbours array<long>"
 
 
@@ -52,7 +48,7 @@ def dbscan(df: DataFrame, key: str, columns: Sequence[str], radius: float, min_p
     """
     index = RegionIndex.build(df, key, columns, copies=min_points)
     sparse = _sparse_rows(index, radius, min_points)
-    cores = materialize(_core_clusters(index.without(sparse.select("id")), radius))
+    cores = materialize(chained_groups(index.without(sparse.select("id")), radius, "cluster_no"))
     reached = join_lookup(_links(sparse), cores.withColumnRenamed("id", "neighbour"), ["neighbour"], "left")
     lowest = F.min("cluster_no")
     others = reached.groupBy("id").agg(
@@ -101,74 +97,3 @@ def _count_neighbours(block: Block, vectors: np.ndarray, radius: float, enough:
 
 def _links(sparse: DataFrame) -> DataFrame:
     return sparse.select("id", F.explode("neighbours").alias("neighbour"))
-
-
-def _core_clusters(cores: RegionIndex, radius: float) -> DataFrame:
-    """The ``cluster_no`` of every core row. A *piece* hangs together within one region; its first id is its node."""
-    extents = cores.extents
-
-    def form_pieces(block: Block, rows: pa.Table) -> dict[str, Any]:
-        nodes = block.ids.copy()
-        for hosts in block.leaves.values():
-            each, vectors = np.arange(len(hosts)), block.vectors[hosts]
-            nodes[hosts] = block.ids[hosts[_connect(each, vectors, each, vectors, each, radius)]]
-        fragments, firsts = _link_pieces(block, nodes, block.vectors, nodes, radius)
-        leaves = leaf_lists(extents, block.vectors, np.full(len(rows), radius))
-        passed_on = {name: rows[name] for name in ("id", "vector", "region")}
-        return {**passed_on, "node": firsts[np.searchsorted(fragments, nodes)], "leaves": leaves}
-
-    def link_regions(block: Block, visitors: pa.Table) -> dict[str, Any]:
-        host_nodes, guest_nodes = block.rows["node"].to_numpy(), visitors["node"].to_numpy()
-        nodes, firsts = _link_pieces(block, host_nodes, block.vectors_of(visitors), guest_nodes, radius)
-        return {"left": nodes, "right": firsts}
-
-    schema = "id long, vector array<double>, region long, node long, leaves array<long>"
-    rows = materialize(cores.at_home(form_pieces, schema))
-    envoys = cores.onward(rows).where(F.col("region") > F.col("home"))
-    edges = replace(cores, members=rows.drop("leaves")).visit(envoys, link_regions, "left long, right long")
-    pieces = rows.where(F.col("id") == F.col("node")).join(connected_components(edges), "node", "left")
-    pieces = materialize(pieces.select("node", F.coalesce("component", "node").alias("component")))
-    clusters = with_position(pieces.groupBy("component").agg(F.min("node").alias("_first")), ["_first"])
-    numbers = pieces.join(clusters, "component").select("node", (F.col("position") - 1).cast("int").alias("cluster_no"))
-    return rows.join(numbers, "node").select("id", "cluster_no")
-
-
-def _link_pieces(
-    block: Block, host_nodes: np.ndarray, vectors: np.ndarray, guest_nodes: np.ndarray, radius: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The different nodes of hosts and guests, and for each the smallest node that it is linked to."""
-    nodes, places = np.unique(np.concatenate([host_nodes, guest_nodes]), return_inverse=True)
-    (host_sets, guest_sets), roots = np.split(places, [len(host_nodes)]), np.arange(len(nodes))
-    for leaf, guests in block.extents.leaves_in_reach(vectors, np.full(len(vectors), radius)):
-        hosts = block.leaves[leaf]
-        roots = _connect(roots, vectors[guests], guest_sets[guests], block.vectors[hosts], host_sets[hosts], radius)
-        if not roots.any():
-            break
-    return nodes, nodes[roots]
-
-
-def _connect(
-    roots: np.ndarray,
-    queries: np.ndarray,
-    query_sets: np.ndarray,
-    targets: np.ndarray,
-    target_sets: np.ndarray,
-    radius: float,
-) -> np.ndarray:
-    """The ``roots`` of the sets after joining all that have a query and a target within ``radius`` of each other.
-
-    In a dense area one set soon holds nearly all targets. Its own queries then need not be compared with them.
-    """
-    start, step = 0, _ROWS_PER_LINKING_STEP
-    order = np.random.default_rng(0).permutation(len(queries))
-    while start < len(queries):
-        rows, start, step = order[start : start + step], start + step, 4 * step
-        largest = np.bincount(roots[target_sets]).argmax()
-        inside = roots[query_sets[rows]] == largest
-        outside_targets = np.flatnonzero(roots[target_sets] != largest)
-        for group, hosts in ((rows[inside], outside_targets), (rows[~inside], np.arange(len(targets)))):
-            if len(group) and len(hosts):
-                for tile, mask in within(queries[group], targets[hosts], radius):
-                    query, host = true_cells(mask)
-                    roots = unite(roots, query_sets[group[tile]][query], target_sets[hosts][host])
-    return roots

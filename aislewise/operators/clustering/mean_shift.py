@@ -118,4 +118,4 @@ def _sums_in_reach(points: PointSet, places: np.ndarray, bandwidth: float) -> np
         figures = np.column_stack([np.ones(len(batch.matrix)), batch.matrix])
         return np.vstack([mask @ figures for _, mask in within(places, batch.matrix, bandwidth)])
 
-    return points.aggregate(tally)
+    return points.aggregate(tally, result_bytes=places.nbytes)

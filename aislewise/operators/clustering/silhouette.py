@@ -113,8 +113,8 @@ def _anchor_silhouettes(points: PointSet, anchors: Batch, labelings: Sequence[_G
             totals[present] += membership @ distances
         return totals
 
-    scores = []
-    for totals, labels, groups in zip(np.split(points.aggregate(tally), starts[1:-1]), anchors.labels.T, labelings):
+    scores, sums = [], points.aggregate(tally, result_bytes=8 * starts[-1] * len(matrix))
+    for totals, labels, groups in zip(np.split(sums, starts[1:-1]), anchors.labels.T, labelings):
         own = totals[labels, np.arange(len(labels))] / np.maximum(groups.sizes[labels] - 1, 1)
         scores.append(_silhouettes(own, totals.T / np.maximum(groups.sizes, 1), labels, groups.sizes))
     return np.array(scores)

@@ -140,21 +140,22 @@ def _flat_sheet(plane: PrincipalAxes, settings: MapSettings, seed: int) -> np.nd
 def _sums_per_node(points: PointSet, grids: Sequence[np.ndarray], origin: np.ndarray) -> list[np.ndarray]:
     """For each map and node, the number of rows nearest to it followed by the sums of their features.
 
-    Single precision is enough to pick a row's node during training and halves the time.
+    Measured from ``origin``, single precision is enough for training, and it halves both time and traffic.
     """
     centred = [weights - origin for weights in grids]
     scorers = [np.vstack([(nodes**2).sum(axis=1), -2 * nodes.T]).astype(np.float32) for nodes in centred]
 
     def tally(batch: Batch) -> np.ndarray:
-        figures = np.column_stack([np.ones(len(batch.matrix)), batch.matrix])
-        probes, sums = (figures - np.append(0.0, origin)).astype(np.float32), []
+        probes, sums = np.hstack([np.ones((len(batch.ids), 1)), batch.matrix - origin], dtype=np.float32), []
         for scorer in scorers:
             nodes = scorer.shape[1]
             nearest = np.concatenate([(probes[rows] @ scorer).argmin(axis=1) for rows in tiles(len(probes), nodes)])
-            sums.append(sums_by_label(nearest, figures, nodes))
-        return np.vstack(sums)
+            sums.append(sums_by_label(nearest, probes, nodes))
+        return np.vstack(sums, dtype=np.float32)
 
-    return np.split(points.aggregate(tally), np.cumsum([len(weights) for weights in grids])[:-1])
+    sums = points.aggregate(tally, result_bytes=sum(scorer.nbytes for scorer in scorers)).astype(np.float64)
+    sums[:, 1:] += sums[:, :1] * origin
+    return np.split(sums, np.cumsum([len(weights) for weights in grids])[:-1])
 
 
 def _moved(som: SelfOrganizingMap, sums: np.ndarray, progress: float) -> SelfOrganizingMap:

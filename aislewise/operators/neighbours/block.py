@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from aislewise.operators.neighbours.tree import SAMPLE_PER_LEAF, Extents, SplitTree
+from aislewise.operators.neighbours.tree import SAMPLE_PER_LEAF, Extents, SplitTree, Wanted
 from aislewise.operators.vectors.points import vector_matrix
 
 LEAF_ROWS = 1024
@@ -42,9 +42,9 @@ class Block:
             yield leaf, visitors[first[visitors] != leaf]
 
 
-def leaf_lists(extents: Extents, scaled: np.ndarray, reach: np.ndarray) -> pa.Array:
-    """For each row, the list of the leaves within its ``reach``."""
-    found = ((rows, np.full(len(rows), leaf)) for leaf, rows in extents.leaves_in_reach(scaled, reach))
+def leaf_lists(extents: Extents, scaled: np.ndarray, reach: np.ndarray, wanted: Wanted | None = None) -> pa.Array:
+    """For each row, the list of the ``wanted`` leaves within its ``reach``."""
+    found = ((rows, np.full(len(rows), leaf)) for leaf, rows in extents.leaves_in_reach(scaled, reach, wanted))
     return lists_by_row(len(scaled), *stacked(found, np.int64, np.int64))
 
 

@@ -85,6 +85,11 @@ class RegionIndex:
         extents = _measure(members, self.extents.tree, self.spread, self.regions_per_leaf)
         return replace(self, members=members, extents=extents)
 
+    def regions(self) -> np.ndarray:
+        """The numbers of the regions of all leaves that have members."""
+        firsts = self.extents.filled_leaves() * self.regions_per_leaf
+        return np.add.outer(firsts, np.arange(self.regions_per_leaf)).ravel()
+
     def region_in(self, leaf: Column) -> Column:
         """The ``region`` of a ``leaf`` that falls to each row's ``id``."""
         return _region_in(leaf, self.regions_per_leaf)
@@ -104,8 +109,7 @@ class RegionIndex:
             block = Block(rows, spread)
             return pa.table(kernel(block, block.rows))
 
-        regions = self.extents.filled_leaves()[:, None] * self.regions_per_leaf + np.arange(self.regions_per_leaf)
-        tasks, count = self._tasks(dict.fromkeys(regions.ravel().tolist(), 1))
+        tasks, count = self._tasks(dict.fromkeys(self.regions().tolist(), 1))
         return _by_task(self.members, tasks, F.col("_first"), count).applyInArrow(run, schema)
 
     def visit(self, visitors: DataFrame, kernel: Kernel, schema: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,9 @@ SAMPLE_PER_LEAF = 24
 _LEAF = -1
 _ROWS_PER_RUN = 512
 
+# Takes a node and some row numbers, and marks the rows that have any interest in the leaves below that node.
+Wanted = Callable[[int, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SplitTree:
@@ -53,6 +56,21 @@ class SplitTree:
             node[rows] = self.child[at] + (coordinates[rows, self.axis[at]] > self.threshold[at])
         return node
 
+    def ranges(self, leaves: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the lowest and the highest of the whole ``numbers`` that lie in ``leaves`` below it."""
+        limits = np.iinfo(np.int64)
+        lowest, highest = np.full(len(self.child), limits.max), np.full(len(self.child), limits.min)
+        np.minimum.at(lowest, leaves, numbers)
+        np.maximum.at(highest, leaves, numbers)
+        for node, children in self.branches_upward():
+            lowest[node], highest[node] = lowest[children].min(), highest[children].max()
+        return lowest, highest
+
+    def branches_upward(self) -> Iterator[tuple[int, slice]]:
+        """Yield each node that has children, with those children, and only after them."""
+        for node in np.flatnonzero(self.child != _LEAF)[::-1]:
+            yield node, slice(self.child[node], self.child[node] + 2)
+
 
 @dataclass(frozen=True)
 class Extents:
@@ -79,8 +97,7 @@ class Extents:
     def gather(cls, tree: SplitTree, figures: np.ndarray) -> Extents:
         """Combine the ``figures`` of the leaves up to the root."""
         low, high, filled, total = figures
-        for node in np.flatnonzero(tree.child != _LEAF)[::-1]:
-            both = slice(tree.child[node], tree.child[node] + 2)
+        for node, both in tree.branches_upward():
             figures[:, node] = low[both].min(0), high[both].max(0), filled[both].sum(0), total[both].sum(0)
         return cls(tree, low, high, filled, total)
 
@@ -88,7 +105,9 @@ class Extents:
         """The numbers of the leaves that hold any rows."""
         return np.flatnonzero((self.tree.child == _LEAF) & self.filled.any(axis=1))
 
-    def leaves_in_reach(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def leaves_in_reach(
+        self, vectors: np.ndarray, reach: np.ndarray, wanted: Wanted | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Yield ``(leaf, rows)`` for each leaf that may hold a point within those rows' ``reach``. None is missed.
 
         ``reach`` is read anew at every node. A row whose reach is NaN has stopped looking.
@@ -99,6 +118,8 @@ class Extents:
             node, rows = pending.pop()
             if not self.filled[node].any():
                 continue
+            if wanted:
+                rows = rows[wanted(node, rows)]
             rows = rows[self._squared_gaps(node, vectors, rows) <= reach[rows] ** 2 * known_share[rows]]
             child = self.tree.child[node]
             if len(rows) and child == _LEAF:

@@ -25,6 +25,7 @@ from aislewise.operators.columns import require_columns
 FEWEST_ROWS_PER_TASK = 1_000
 MOST_ROWS_PER_TASK = 500_000
 RESULTS_PER_MERGE = 32
+BYTES_PER_FETCH = 16 << 20
 
 _BOX = "box binary"
 
@@ -87,8 +88,13 @@ class PointSet:
             lambda batch: batch._replace(labels=np.column_stack([label(batch.matrix) for label in labellers]))
         )
 
-    def aggregate(self, kernel: Callable[[Batch], Any], merge: Callable[[Any, Any], Any] = np.add) -> Any:
-        """Run ``kernel`` on every batch and ``merge`` the results, in a tree if there are many tasks."""
+    def aggregate(
+        self, kernel: Callable[[Batch], Any], merge: Callable[[Any, Any], Any] = np.add, result_bytes: int = 1
+    ) -> Any:
+        """Run ``kernel`` on every batch and ``merge`` the results.
+
+        They are merged in a tree of tasks until few enough are left to fetch, given the ``result_bytes`` of each.
+        """
         if not self.count:
             raise ValueError("There are no rows to work on.")
         batches = self._reader()
@@ -98,8 +104,8 @@ class PointSet:
                 yield _boxed(reduce(merge, results, first))
 
         partials = self.packed.mapInArrow(lambda boxes: merged(map(kernel, batches(boxes))), _BOX)
-        pending = self.tasks
-        while pending > RESULTS_PER_MERGE:
+        pending, fetchable = self.tasks, min(RESULTS_PER_MERGE, max(1, BYTES_PER_FETCH // result_bytes))
+        while pending > fetchable:
             pending = math.ceil(pending / RESULTS_PER_MERGE)
             partials = partials.repartition(pending).mapInArrow(lambda boxes: merged(_unboxed(boxes)), _BOX)
         return reduce(merge, _unboxed(partials.toArrow().to_batches()))

@@ -5,10 +5,10 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from aislewise.execution import local_table
-from aislewise.operators.clustering import components
+from aislewise.operators import components
 from aislewise.operators.clustering.dbscan import dbscan, point_kinds
 from aislewise.operators.imputation import impute_from_neighbours
-from aislewise.operators.neighbours import block, index
+from aislewise.operators.neighbours import block, chains, index
 from aislewise.operators.neighbours.nearest import nearest_neighbours
 from aislewise.plans.imputation import approx_knn_impute
 from aislewise.plans.similarity import approx_nearest_customers
@@ -86,6 +86,31 @@ def test_a_chain_through_many_regions_is_one_cluster(spark, monkeypatch):
     assert found["cluster_no"].nunique() == 2
 
 
+@pytest.mark.parametrize("most_leaves", [16_384, 3])
+def test_scouting_misses_no_link_between_many_small_clusters(spark, monkeypatch, most_leaves):
+    monkeypatch.setattr(chains, "REGIONS_WITHOUT_SCOUTS", 0)
+    monkeypatch.setattr(index, "MOST_LEAVES", most_leaves)
+    scattered = np.random.default_rng(0).random((1500, 2)) * 33
+    df, columns = frame_of(spark, scattered)
+    found = dbscan(df, "id", columns, 1.0, 2).toPandas().sort_values("id")
+    assert_array_equal(found["cluster_no"], brute_force.dbscan(scattered, 1.0, 2)[1])
+
+
+def test_a_dense_cluster_over_many_regions_is_linked_by_its_scouts_alone(spark, monkeypatch):
+    monkeypatch.setattr(chains, "REGIONS_WITHOUT_SCOUTS", 0)
+    visit, crowds = index.RegionIndex.visit, []
+
+    def counted_visit(regions, visitors, *arguments):
+        crowds.append(visitors.count())
+        return visit(regions, visitors, *arguments)
+
+    monkeypatch.setattr(index.RegionIndex, "visit", counted_visit)
+    df, columns = frame_of(spark, np.random.default_rng(0).random((1200, 3)))
+    groups = chains.chained_groups(index.RegionIndex.build(df, "id", columns, copies=1), 1.0, "group")
+    assert groups.groupBy("group").count().collect() == [(0, 1200)]
+    assert 0 < crowds[0] < 1200 and crowds[1] == 0
+
+
 def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
     chain, star = [(node, node + 1) for node in range(99)], [(100, node) for node in range(101, 200)]
