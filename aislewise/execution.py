@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 BROADCAST_BYTES = 32 << 20
 CONCURRENT_ACTIONS = 8
+HELD_RESULT_BYTES = 256 << 20
+
+ArrowBatches = Iterator[pa.RecordBatch]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,6 +76,27 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
         return [future.result() for future in futures]
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[ArrowBatches], ArrowBatches], schema: str | T.StructType
+) -> DataFrame:
+    """``mapInArrow`` for bulky results, which a task holds back until it has read its input or they grow too large.
+
+    Bulk traffic in both directions at once can stall the TCP connection between an executor and its Python worker.
+    """
+
+    def run(batches: ArrowBatches) -> ArrowBatches:
+        held, size = [], 0
+        for result in function(batches):
+            held.append(result)
+            size += result.nbytes
+            if size > HELD_RESULT_BYTES:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return df.mapInArrow(run, schema)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | T.StructType) -> DataFrame:
     """Turn model parameters or settings into a DataFrame that Spark can read without starting Python workers."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -99,6 +123,11 @@ def table_bytes(df: DataFrame) -> Column:
     return F.coalesce(F.sum(row), F.lit(0))
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Scan ``df`` for its :func:`table_bytes`."""
+    return single_row(df, table_bytes(df))[0]
+
+
 def fits_broadcast(size: int) -> bool:
     """Whether a table of ``size`` bytes, as measured by :func:`table_bytes`, may be sent to every executor."""
     return size <= BROADCAST_BYTES

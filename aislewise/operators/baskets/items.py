@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import materialize, single_row
+from aislewise.execution import materialize, measured_bytes, single_row
 from aislewise.functions.numeric import fraction_key
 from aislewise.operators.baskets.rules import lift_key
 from aislewise.operators.joins import join_lookup
@@ -65,12 +66,13 @@ def distinctive_items(baskets: DataFrame, label: str, min_support: float, count:
     )
 
 
-def offers(baskets: DataFrame, customer: str, label: str, pair_rules: DataFrame, count: int) -> DataFrame:
+def offers(baskets: DataFrame, labels: DataFrame, pair_rules: DataFrame, count: int) -> DataFrame:
     """Offer each customer up to ``count`` items they have never bought, by the one-to-one rules of their group.
 
-    A rule applies if the customer has bought its ``trigger_item`` but not its ``offered_item``. Each offered item
-    is backed by its applying rule of highest lift, and offers are ranked by that lift.
+    ``labels`` holds (customer, label) rows. A rule applies if the customer has bought its ``trigger_item`` but not
+    its ``offered_item``. Each offered item is backed by its applying rule of highest lift, which also ranks it.
     """
+    customer, label = labels.columns
     pairs = pair_rules.withColumns({"offered_item": F.col("consequent")[0], "trigger_item": F.col("antecedent")[0]})
     # One number per rule then stands for its exact lift and both tie-breaks.
     precedence = F.row_number().over(
@@ -79,12 +81,12 @@ def offers(baskets: DataFrame, customer: str, label: str, pair_rules: DataFrame,
     rules = materialize(pairs.select(label, precedence.alias("_rule"), *_OFFER))
 
     # Only items that occur in a rule are remembered, so even the busiest customer has a short list.
-    ruled = rules.select(label, F.explode(F.array("trigger_item", "offered_item")).alias("item")).distinct()
-    bought = baskets.select(customer, label, F.explode_outer("items").alias("item"))
-    relevant = join_lookup(bought, ruled, [label, "item"], "left_semi").distinct().repartition(customer)
-    owned = relevant.groupBy(customer, label).agg(F.collect_list("item").alias("_owned"))
-    triggered = join_lookup(owned.withColumn("trigger_item", F.explode("_owned")), rules, [label, "trigger_item"])
+    join = partial(join_lookup, lookup_bytes=measured_bytes(rules))
+    ruled = rules.select(F.explode(F.array("trigger_item", "offered_item")).alias("item")).distinct()
+    relevant = join(baskets.select(customer, F.explode_outer("items").alias("item")), ruled, ["item"], "left_semi")
+    owned = relevant.groupBy(customer).agg(F.collect_set("item").alias("_owned")).join(labels, customer)
+    triggered = join(owned.withColumn("trigger_item", F.explode("_owned")), rules, [label, "trigger_item"])
     applying = triggered.where(~F.array_contains("_owned", F.col("offered_item")))
     backed = applying.groupBy(customer, label, "offered_item").agg(F.min("_rule").alias("_rule"))
     best = top_per_group(backed.drop("offered_item"), [customer], ["_rule"], count, "offer_rank")
-    return join_lookup(best, rules, [label, "_rule"]).select(customer, "offer_rank", label, *_OFFER)
+    return join(best, rules, [label, "_rule"]).select(customer, "offer_rank", label, *_OFFER)

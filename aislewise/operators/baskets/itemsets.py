@@ -3,13 +3,13 @@
 MLlib's FP-growth mines one collection at one threshold, and builds the whole tree of a popular item in a single
 task. This is Apriori with distributed counting instead. The baskets are read once and stored, where they lie, as
 *chunks*: some baskets of one group, listed by item. Each level of candidates is counted in every chunk and Spark adds
-the counts up. Baskets are never shuffled, so a huge group is no hot spot, and a long basket adds no candidates.
+the counts up. No basket is shuffled, so a huge group is no hot spot, and a long basket adds no candidates.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import materialize, single_row, table_bytes
+from aislewise.execution import ArrowBatches, map_batches, materialize, single_row, table_bytes
 from aislewise.operators.columns import union_all
 from aislewise.operators.joins import join_lookup
 
@@ -64,7 +64,7 @@ def frequent_itemsets(
 def _chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """A row per chunk: its number of baskets as ``_size``, its ``_items`` and, for each of them, its ``_holders``."""
 
-    def invert(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def invert(table: pa.Table) -> ArrowBatches:
         items = table["items"].combine_chunks()
         numbered = table.select(by).append_column("_row", pa.array(np.arange(len(table))))
         groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
@@ -73,7 +73,7 @@ def _chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
                 chunk = _listed_by_item(items.take(rows.values.slice(start, BASKETS_PER_CHUNK)))
                 yield from pa.table({name: groups[name].slice(group, 1) for name in by} | chunk).to_batches()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: ArrowBatches) -> ArrowBatches:
         waiting = []
         for batch in batches:
             waiting.append(batch)
@@ -84,7 +84,7 @@ def _chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
             yield from invert(pa.Table.from_batches(waiting))
 
     content = T.StructType.fromDDL("_size long, _items array<string>, _holders array<array<smallint>>")
-    return baskets.select(*by, "items").mapInArrow(run, T.StructType([*baskets.select(*by).schema, *content]))
+    return map_batches(baskets.select(*by, "items"), run, T.StructType([*baskets.select(*by).schema, *content]))
 
 
 def _listed_by_item(baskets: pa.ListArray) -> dict[str, Sequence]:

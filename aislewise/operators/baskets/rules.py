@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import single_row, table_bytes
+from aislewise.execution import measured_bytes
 from aislewise.functions.numeric import exact_product, fraction_key
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.ranking import top_per_group
@@ -35,7 +35,7 @@ def association_rules(
         return F.filter("itemset", lambda _, place: F.getbit(F.col("_mask"), place) == bit)
 
     rules = splits.select(*by, side(1).alias("antecedent"), side(0).alias("consequent"), "baskets", "total_baskets")
-    size = single_row(itemsets, table_bytes(itemsets))[0]
+    size = measured_bytes(itemsets)
     for name in SIDES:
         counts = itemsets.select(*by, F.col("itemset").alias(name), F.col("baskets").alias(f"{name}_baskets"))
         rules = join_lookup(rules, counts, [*by, name], null_safe=True, lookup_bytes=size)

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import fits_broadcast, materialize, single_row, table_bytes
+from aislewise.execution import fits_broadcast, materialize, measured_bytes, single_row
 
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -31,7 +31,7 @@ def join_lookup(
     tasks as their share deserves, and that key's lookup rows are copied to each of them.
     """
     if lookup_bytes is None:
-        lookup_bytes = single_row(lookup, table_bytes(lookup))[0]
+        lookup_bytes = measured_bytes(lookup)
     if fits_broadcast(lookup_bytes):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.execution import cached, task_count
+from aislewise.execution import ArrowBatches, cached, map_batches, task_count
 from aislewise.operators.columns import require_columns
 
 FEWEST_ROWS_PER_TASK = 1_000
@@ -60,7 +60,7 @@ class PointSet:
         count = df.count()
         tasks = task_count(df.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack(batches: ArrowBatches) -> ArrowBatches:
             for rows in batches:
                 matrix = _side_by_side(rows, features, np.float64)
                 if not np.isfinite(matrix).all():
@@ -70,7 +70,7 @@ class PointSet:
         rows = df.select(F.col(key).cast("long"), *features, *labels)
         is_large = tasks > df.sparkSession.sparkContext.defaultParallelism
         rows = rows.coalesce(tasks) if is_large else rows.repartition(tasks, key).sortWithinPartitions(key)
-        with cached(rows.mapInArrow(pack, _BOX)) as packed:
+        with cached(map_batches(rows, pack, _BOX)) as packed:
             yield cls(packed, tasks, count, tuple(features))
 
     @property
@@ -99,7 +99,7 @@ class PointSet:
             raise ValueError("There are no rows to work on.")
         batches = self._reader()
 
-        def merged(results: Iterator[Any]) -> Iterator[pa.RecordBatch]:
+        def merged(results: Iterator[Any]) -> ArrowBatches:
             for first in results:
                 yield _boxed(reduce(merge, results, first))
 
@@ -114,10 +114,10 @@ class PointSet:
         """Run ``kernel`` on every batch and leave the rows of its matrices in Spark, as the column ``vector``."""
         batches = self._reader()
 
-        def run(boxes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(boxes: ArrowBatches) -> ArrowBatches:
             return (pa.record_batch({"vector": vector_column(kernel(batch))}) for batch in batches(boxes))
 
-        return self.packed.mapInArrow(run, "vector array<double>")
+        return map_batches(self.packed, run, "vector array<double>")
 
     def sample(self, size: int, seed: int, weight: Callable[[np.ndarray], np.ndarray] | None = None) -> Batch:
         """About ``size`` rows in key order, drawn uniformly or in proportion to ``weight(matrix)``."""

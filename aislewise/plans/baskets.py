@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.execution import in_parallel, local_table, materialize
 from aislewise.functions.baskets import ITEM_PARSERS
 from aislewise.functions.codes import recode
+from aislewise.operators.baskets.holdout import split_by_time
 from aislewise.operators.baskets.items import distinctive_items, offers, vocabulary
 from aislewise.operators.baskets.itemsets import frequent_itemsets
 from aislewise.operators.baskets.rules import (
@@ -23,7 +24,6 @@ from aislewise.operators.columns import stack, union_all
 from aislewise.operators.duplicates import RepeatedKeys
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.quality import verify_unique
-from aislewise.operators.ranking import with_group_position
 from aislewise.plans.inputs import raw_baskets, segment_baskets, segment_labels, with_items
 from aislewise.plans.settings import KEY
 from aislewise.sources.files import read_table
@@ -110,9 +110,9 @@ def customer_rule_offers(
     spark: SparkSession, data_dir: str, min_support: float = 0.02, min_confidence: float = 0.2, count: int = 3
 ) -> DataFrame:
     """Turn each segment's one-to-one rules into targeted offers of products that a customer has not yet bought."""
-    baskets = segment_baskets(spark, data_dir)
-    pairs = frequent_itemsets(baskets, ["segment"], min_support, max_size=2)
-    return offers(baskets, KEY, "segment", association_rules(pairs, ["segment"], min_confidence, min_lift=1.0), count)
+    pairs = frequent_itemsets(segment_baskets(spark, data_dir), ["segment"], min_support, max_size=2)
+    rules = association_rules(pairs, ["segment"], min_confidence, min_lift=1.0)
+    return offers(with_items(raw_baskets(spark, data_dir)), segment_labels(spark, data_dir), rules, count)
 
 
 def segment_campaign_rules(
@@ -151,10 +151,9 @@ def rule_stability_holdout(
     Writes the ``training_itemsets`` and ``training_rules`` that reach the test threshold, and the ``top_rules`` of
     both parts. Without input the result is empty.
     """
-    labelled = join_lookup(raw_baskets(spark, data_dir, "empty"), segment_labels(spark, data_dir, "empty"), [KEY])
-    ordered = with_group_position(labelled.drop(KEY), ["segment"], ["purchased_at", "invoice_id", "list_of_goods"])
-    is_early = F.col("position") * TRAINING_SHARE.denominator <= F.col("group_size") * TRAINING_SHARE.numerator
-    baskets = with_items(ordered).withColumn("part", F.when(is_early, "train").otherwise("test"))
+    labels, order = segment_labels(spark, data_dir, "empty"), ["purchased_at", "invoice_id", "list_of_goods"]
+    split = split_by_time(raw_baskets(spark, data_dir, "empty"), labels, order, TRAINING_SHARE)
+    baskets = with_items(split.baskets).withColumn("part", F.when(F.col("is_early"), "train").otherwise("test"))
 
     by, in_training = ["segment", "part"], F.col("part") == "train"
     itemsets = frequent_itemsets(baskets, by, recode(F.col("part"), HOLDOUT_SUPPORTS))
@@ -167,8 +166,6 @@ def rule_stability_holdout(
     }
     OutputFolder(spark, output_dir).write(parquet=tables)
 
-    sizes = baskets.groupBy("segment").agg(
-        F.count_if(in_training).alias("train_baskets"), F.count_if(~in_training).alias("test_baskets")
-    )
+    sizes = split.sizes.toDF("segment", "train_baskets", "test_baskets")
     stability = compare_rules(rules.where(in_training), rules.where(~in_training), ["segment"])
     return sizes.join(stability, "segment", "left").fillna(0, ["train_rules", "test_rules", "shared_rules"])

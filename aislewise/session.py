@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,7 @@ def build_session(
             "spark.sql.shuffle.partitions": local_cores,
             "spark.driver.memory": local_memory,
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.python.unix.domain.socket.enabled": os.name == "posix",
         }
         builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,6 +1,8 @@
 """Itemsets and rules against enumeration and against cases worked by hand."""
 
 import math
+from datetime import datetime, timedelta, timezone
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import local_table
 from aislewise.operators.baskets import itemsets as mining
+from aislewise.operators.baskets.holdout import split_by_time
 from aislewise.operators.baskets.itemsets import frequent_itemsets
 from aislewise.operators.baskets.rules import association_rules, strongest_rules, with_interest_measures
 from tests.support import brute_force
@@ -70,6 +73,21 @@ def test_itemsets_can_be_limited_in_size(spark):
     assert frequent_itemsets(baskets_of(spark, "abcde"), [], 0.5, max_size=3).count() == 5 + 10 + 10
 
 
+def test_the_time_split_is_exact_within_a_day_and_among_copies(spark, either_join):
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    hours = {1: list(range(0, 700, 7)), 2: [5] * 11, 3: [5], 4: [0, 1, 2, 3, 24], 5: [9]}
+    rows = [(customer, start + timedelta(hours=hour), hour) for customer in hours for hour in hours[customer]]
+    baskets = local_table(spark, rows, "customer long, moment timestamp, hour int")
+    labels = local_table(spark, [(customer, -customer) for customer in (1, 2, 3, 4)], "customer long, label long")
+    split = split_by_time(baskets, labels, ["moment"], Fraction(4, 5))
+    assert sorted(split.sizes.collect()) == [(-4, 4, 1), (-3, 0, 1), (-2, 8, 3), (-1, 80, 20)]
+    assert sorted(split.baskets.select("customer", "hour", "is_early").collect()) == sorted(
+        (customer, hour, place < len(hours[customer]) * 4 // 5)
+        for customer in (1, 2, 3, 4)
+        for place, hour in enumerate(hours[customer])
+    )
+
+
 def test_rules_have_all_splits_and_measures(spark, either_join):
     itemsets = frequent_itemsets(baskets_of(spark, "abc", "cba", "aab", "c"), [], 0.5)
     rules = with_interest_measures(association_rules(itemsets, []))

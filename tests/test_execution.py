@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise import execution
 from aislewise.execution import collect_bounded, local_table, shared_folder, single_row, table_bytes, task_count
 from aislewise.plans.catalog import all_jobs
 from aislewise.sources.outputs import OutputFolder
@@ -41,6 +42,13 @@ def test_sizes_include_long_texts_inside_lists(spark):
         assert 5000 < single_row(measured, table_bytes(measured))[0] < 5200
 
 
+@pytest.mark.parametrize("held_bytes", [100_000, 1 << 30])
+def test_results_that_a_task_holds_back_all_arrive_in_order(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(execution, "HELD_RESULT_BYTES", held_bytes)
+    passed = execution.map_batches(spark.range(55_000, numPartitions=1), iter, "id long")
+    assert passed.toArrow()["id"].to_pylist() == list(range(55_000))
+
+
 def test_tasks_grow_with_the_work(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [task_count(spark, units, 10, 1000) for units in (0, 25, 1000, 10**6)] == [1, 2, cores, 1000]
