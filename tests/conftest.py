@@ -12,7 +12,9 @@ from tests.support import tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, local_memory="4g")
+    # Tiny tables are done before the JVM's optimizing compiler could pay for itself.
+    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    session = build_session(local_cores=4, local_memory="4g", settings=quick_start)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
