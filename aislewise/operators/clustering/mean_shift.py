@@ -35,20 +35,10 @@ def mean_shift(points: PointSet, bandwidth: float) -> Partition:
     if bandwidth < 0:
         raise ValueError("The bandwidth cannot be negative.")
 
-    def cells_of(batch: Batch) -> np.ndarray:
-        return np.unique((np.rint(batch.matrix / bandwidth) * bandwidth if bandwidth else batch.matrix) + 0.0, axis=0)
-
-    seeds = materialize(points.vectors(cells_of).distinct())
-    portions = math.ceil(seeds.count() / SEEDS_PER_PASS)
-    portion = F.pmod(F.xxhash64("vector"), F.lit(portions))
-    peaks = union_all(_climb(points, seeds.where(portion == number), bandwidth) for number in range(portions))
-
-    modes = np.empty((0, len(points.features)))
-    for peak in peaks.orderBy(F.desc("strength"), F.desc("vector")).toLocalIterator():
-        if (np.linalg.norm(modes - peak.vector, axis=1) > bandwidth).all():
-            modes = np.vstack([modes, peak.vector])
+    modes = _modes(points, bandwidth, cell_width=bandwidth)
     if not len(modes):
-        raise ValueError(f"No seed has a row within the bandwidth of {bandwidth}; choose a wider one.")
+        # In many dimensions a cell's centre can be out of reach of all its rows. The rows themselves never are.
+        modes = _modes(points, bandwidth, cell_width=0.0)
     return partitions_around(points, [modes])[0]
 
 
@@ -92,6 +82,23 @@ def estimate_bandwidths(points: PointSet, quantiles: Sequence[float], seed: int)
     return [bandwidth(neighbour_count(points.count, quantile)) for quantile in quantiles]
 
 
+def _modes(points: PointSet, bandwidth: float, cell_width: float) -> np.ndarray:
+    def cells_of(batch: Batch) -> np.ndarray:
+        cells = np.rint(batch.matrix / cell_width) * cell_width if cell_width else batch.matrix
+        return np.unique(cells + 0.0, axis=0)
+
+    seeds = materialize(points.vectors(cells_of).distinct())
+    portions = math.ceil(seeds.count() / SEEDS_PER_PASS)
+    portion = F.pmod(F.xxhash64("vector"), F.lit(portions))
+    peaks = union_all(_climb(points, seeds.where(portion == number), bandwidth) for number in range(portions))
+
+    modes = np.empty((0, len(points.features)))
+    for peak in peaks.orderBy(F.desc("strength"), F.desc("vector")).toLocalIterator():
+        if (np.linalg.norm(modes - peak.vector, axis=1) > bandwidth).all():
+            modes = np.vstack([modes, peak.vector])
+    return modes
+
+
 def _climb(points: PointSet, seeds: DataFrame, bandwidth: float) -> DataFrame:
     """The ``vector`` where each seed comes to rest and its ``strength``. A seed with no row in reach is dropped."""
     positions = vector_matrix(seeds.toArrow()["vector"], len(points.features)).copy()
@@ -107,8 +114,8 @@ def _climb(points: PointSet, seeds: DataFrame, bandwidth: float) -> DataFrame:
         steps = np.linalg.norm(means - positions[moving], axis=1)
         positions[moving] = means
         moving = moving[steps > np.maximum(0.001 * bandwidth, 1e-12 * np.abs(means).max(axis=1))]
-    peaks = pa.table({"strength": strength, "vector": vector_column(positions)}).filter(pa.array(strength > 0))
-    return materialize(points.spark.createDataFrame(peaks).coalesce(1))
+    peaks = pa.table({"strength": strength, "vector": vector_column(positions)})
+    return materialize(points.spark.createDataFrame(peaks).where(F.col("strength") > 0).coalesce(1))
 
 
 def _sums_in_reach(points: PointSet, places: np.ndarray, bandwidth: float) -> np.ndarray:

@@ -18,6 +18,7 @@ from aislewise.operators.baskets.itemsets import frequent_itemsets
 from aislewise.operators.baskets.rules import association_rules
 from aislewise.operators.duplicates import RepeatedKeys
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.quality import complete_columns
 from aislewise.operators.segments import group_profile
 from aislewise.plans.geography import split_by_distance
 from aislewise.plans.inputs import raw_baskets, with_items
@@ -92,7 +93,9 @@ class SegmentationChain:
     def _cluster(self) -> Tables:
         scaled = self.table("preparation", "customers_scaled")
         sides = self.table("geography", "customers_located").select(KEY, (~F.col("in_town")).alias("out_of_town"))
-        peeled = peel_off_customers(materialize(scaled.join(sides, KEY)), scaled.drop(KEY).columns, self._seed)
+        # A feature that nobody has could not be imputed, and tells no customers apart.
+        features = complete_columns(scaled, scaled.drop(KEY).columns)
+        peeled = peel_off_customers(materialize(scaled.join(sides, KEY)), features, self._seed)
         return {"classified_customers": peeled.assignments, "cluster_centroids": peeled.centroids}
 
     def _profile(self) -> Tables:

@@ -4,7 +4,8 @@ WITH members AS (
     WHERE segment IS NOT NULL
 ),
 centroids AS (
-    SELECT segment, false AS is_mean_row, column_name, avg(value) AS centroid
+    -- The mean of a constant is that constant, although its computed average may be a hair off.
+    SELECT segment, false AS is_mean_row, column_name, if(min(value) = max(value), min(value), avg(value)) AS centroid
     FROM members UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (COLUMNS('_home$|complaints|stores|hour|^lifetime_|promotion'))
     )

@@ -1,4 +1,4 @@
-"""One Spark session and three folders of input tables for all tests."""
+"""One Spark session and the folders of input tables for all tests."""
 
 import os
 from pathlib import Path
@@ -57,6 +57,11 @@ def awkward_dir(small_dir, tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("awkward"), tables.awkward_rows(small_dir))
 
 
+@pytest.fixture(scope="session")
+def meagre_dir(small_dir, tmp_path_factory):
+    return tables.write_tables(tmp_path_factory.mktemp("meagre"), tables.meagre_rows(small_dir))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in tables.ALL_TABLES})

@@ -95,6 +95,23 @@ def frame_of(spark, matrix, **more):
     return spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), **columns, **more})), list(columns)
 
 
+def meagre_rows(data_dir):
+    """A dozen customers with extreme ids and a few short baskets. Some columns are constant and some all null."""
+    rows = {table: read_rows(data_dir, table) for table in ALL_TABLES}
+    rows[schemas.BASKETS] = [row for row in rows[schemas.BASKETS] if (row["list_of_goods"] or "").count(",") < 5]
+    linked = (schemas.CUSTOMERS, schemas.CUSTOMER_FEATURES, schemas.SEGMENTS, schemas.BASKETS)
+    everywhere = set.intersection(*({row["customer_id"] for row in rows[table]} for table in linked))
+    ids = {old: (2**63 - 1 - place) * (-1) ** place for place, old in enumerate(sorted(everywhere)[-12:])}
+    for table in linked:
+        kept = (row for row in rows[table] if row["customer_id"] in ids)
+        rows[table] = [row | {"customer_id": ids[row["customer_id"]]} for row in kept]
+    for row in rows[schemas.CUSTOMERS]:
+        row.update(customer_gender=None, typical_hour=None, lifetime_spend_petfood=None, teens_home=0.1)
+    for row in rows[schemas.CUSTOMER_FEATURES]:
+        row.update(tenure=0.1, is_male=1.0)
+    return rows
+
+
 def awkward_rows(data_dir):
     """The tables of a folder, with a third of the rows made copies of one row and with edge cases added."""
     rows = {table: read_rows(data_dir, table) for table in ALL_TABLES}

@@ -111,6 +111,12 @@ def test_seeds_that_climb_in_portions_find_the_same_modes(spark, lopsided, monke
         assert_allclose(mean_shift(points, 3.0).centres, brute_force.mean_shift_modes(lopsided, 3.0))
 
 
+def test_rows_are_the_seeds_when_no_grid_cell_is_in_reach(spark):
+    matrix = np.repeat([[0.4], [0.42], [5.4]], 20, axis=1)
+    with points_of(spark, matrix) as points:
+        assert mean_shift(points, 1.0).labels(matrix).tolist() == [0, 0, 1]
+
+
 def test_silhouettes_of_a_case_worked_by_hand(spark):
     df, columns = frame_of(spark, np.array([[0.0], [1.0], [10.0], [12.0], [50.0]]), group=[0, 0, 1, 1, None])
     found = sorted(silhouette_exact.exact_silhouettes(df, "id", columns, "group").collect())

@@ -1,4 +1,4 @@
-"""Every job that has one right answer returns the rows of its SQL, on ordinary, awkward and empty tables."""
+"""Every job that has one right answer returns the rows of its SQL, on ordinary, awkward, meagre and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, run_sql
 JOBS, SQL = all_jobs(), equivalent_sql()
 
 
-@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "meagre_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -34,7 +34,10 @@ def test_job_returns_the_rows_of_its_sql(results, data_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
-def test_job_without_sql_gives_a_typed_result(results, data_dir, empty_dir, name):
+def test_job_without_sql_gives_a_typed_result(results, data_dir, meagre_dir, empty_dir, name):
     result = results[name].result()
     assert "null" not in map(str, result.schema.types)
-    assert result.num_rows > 0 or data_dir == empty_dir
+    if (name, data_dir) == ("scaler_contest", meagre_dir):
+        assert result.num_rows == 0, "only customers without a missing value take part"
+    else:
+        assert result.num_rows > 0 or data_dir == empty_dir
