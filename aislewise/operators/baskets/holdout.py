@@ -23,10 +23,10 @@ class Split(NamedTuple):
 
 
 def split_by_time(baskets: DataFrame, labels: DataFrame, order: Sequence[str], share: Fraction) -> Split:
-    """Mark exactly the first ``share``, rounded down, of each label's baskets. ``order`` starts with a timestamp.
+    """Mark exactly the first ``share``, rounded down, of each label's baskets in the given ``order``.
 
-    ``labels`` holds (customer, label) rows; baskets of other customers drop out. Counting by day shows on which day
-    each label's cut falls, and only the baskets of that day are put in order.
+    ``order`` starts with a timestamp that is never null. ``labels`` holds (customer, label) rows; baskets of other
+    customers drop out. Counting by day shows on which day each label's cut falls, and only that day is sorted.
     """
     customer, label = labels.columns
     label_bytes = measured_bytes(labels)

@@ -35,7 +35,7 @@ class CustomerUpsert:
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = 20) -> None:
         self._folder, self._compact_every = folder, compact_every
         self.customers = BatchTable(spark, f"{folder}/customers", _RECORD_SCHEMA, _newest_records)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _REJECT_SCHEMA)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _REJECT_SCHEMA, lambda rows: rows.distinct())
 
     def start(self, snapshot: DataFrame, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Apply a stream of export lines. On the very first start the table is a copy of ``snapshot``."""

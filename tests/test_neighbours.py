@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
 from aislewise.execution import local_table
 from aislewise.operators import components
@@ -140,6 +141,20 @@ def test_regions_stay_small_and_results_exact_when_the_tree_is_full(spark, monke
     assert_array_equal(clusters, brute_force.dbscan(matrix, 2.0, 14)[1])
 
 
+def test_a_crowd_of_visitors_is_shared_out_and_a_region_may_be_empty(spark):
+    df, columns = frame_of(spark, shapes()["blobs"])
+    regions = index.RegionIndex.build(df, "id", columns, copies=1)
+    crowded, residents = regions.members.groupBy("region").count().first()
+    visitors = regions.members.withColumn("region", F.when(F.col("id") > 0, crowded).otherwise(-1).cast("long"))
+
+    def attendance(hosts, guests):
+        return {"hosts": [len(hosts.ids)], "guests": [len(guests)]}
+
+    deserted, *shares = sorted(regions.visit(visitors, attendance, "hosts long, guests long").collect())
+    assert deserted == (0, 1) and sum(share.guests for share in shares) == 899
+    assert all(share.hosts == residents and share.guests < 1.25 * 128 for share in shares)
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, medium_dir):
     ids, features = read_matrix(medium_dir)
     found = approx_nearest_customers(spark, medium_dir).toPandas().sort_values(["customer_id", "neighbour_rank"])

@@ -84,7 +84,7 @@ def test_withdrawn_invoices_move_from_the_accepted_baskets_to_the_quarantine(spa
     assert any("snapshots" in file for file in intake.accepted.read().inputFiles())
 
 
-def test_lines_that_are_sent_again_change_no_customer(spark, awkward_dir, tmp_path):
+def test_lines_that_are_sent_again_change_nothing(spark, awkward_dir, tmp_path):
     feed = Feed(awkward_dir, tmp_path / "in", CUSTOMER_CSV_LINES)
     feed.deliver(0, 1, 2, 3)
     upsert = CustomerUpsert(spark, str(tmp_path / "out"), compact_every=2)
@@ -95,7 +95,7 @@ def test_lines_that_are_sent_again_change_no_customer(spark, awkward_dir, tmp_pa
     assert_same_rows(upsert.customers.read().drop("exported_at").toArrow(), expected)
     statuses = run_sql(equivalent_sql()["customer_csv_ingest"], awkward_dir).to_pylist()
     rejected = {row["line_id"]: row["status"] for row in statuses if row["status"] != "ok"}
-    assert {row.line_id: row.reason for row in upsert.quarantine.read().collect()} == rejected
+    assert sorted(upsert.quarantine.read().select("line_id", "reason").collect()) == sorted(rejected.items())
 
 
 def test_scoring_lists_the_features_that_a_stream_lacks(spark, small_dir, tmp_path):
