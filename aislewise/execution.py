@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+BROADCAST_SETTING = "spark.aislewise.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 CONCURRENT_ACTIONS = 8
 HELD_RESULT_BYTES = 256 << 20
@@ -128,9 +129,9 @@ def measured_bytes(df: DataFrame) -> int:
     return single_row(df, table_bytes(df))[0]
 
 
-def fits_broadcast(size: int) -> bool:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a table of ``size`` bytes, as measured by :func:`table_bytes`, may be sent to every executor."""
-    return size <= BROADCAST_BYTES
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column | int:

@@ -14,7 +14,7 @@ from aislewise.execution import in_parallel
 from aislewise.operators.clustering.kmeans import fit_kmeans
 from aislewise.operators.clustering.partition import Partition
 from aislewise.operators.clustering.silhouette import score_partitions
-from aislewise.operators.scaling import Scaler, fit_scalers
+from aislewise.operators.scaling import METHODS, Scaler, fit_scalers
 from aislewise.operators.vectors.points import PointSet
 
 
@@ -27,9 +27,11 @@ class Trial(NamedTuple):
     silhouette: float | None
 
 
-def try_scalers(df: DataFrame, key: str, columns: Sequence[str], clusters: int, seed: int) -> list[Trial]:
-    """Cluster the complete rows of ``df`` under every scaling. All trials read the same cached rows."""
-    scalers = fit_scalers(df, columns)
+def try_scalers(
+    df: DataFrame, key: str, columns: Sequence[str], clusters: int, seed: int, methods: Sequence[str] = METHODS
+) -> list[Trial]:
+    """Cluster the complete rows of ``df`` under each scaling. All trials read the same cached rows."""
+    scalers = fit_scalers(df, columns, methods)
 
     def trial(points: PointSet, method: str) -> Trial:
         centre, spread = np.reshape([scalers[method].parameters[name] for name in columns], (-1, 2)).T

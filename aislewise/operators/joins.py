@@ -32,7 +32,7 @@ def join_lookup(
     """
     if lookup_bytes is None:
         lookup_bytes = measured_bytes(lookup)
-    if fits_broadcast(lookup_bytes):
+    if fits_broadcast(rows.sparkSession, lookup_bytes):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
 
     hot = F.broadcast(_hot_keys(rows, keys))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import in_parallel, local_table, materialize
+from aislewise.functions.codes import presence_flag
 from aislewise.operators.clustering.dbscan import NOISE, dbscan
 from aislewise.operators.clustering.hierarchy import LINKAGES, Hierarchy, build_hierarchy
 from aislewise.operators.clustering.kmeans import fit_kmeans, inertia
 from aislewise.operators.clustering.mean_shift import estimate_bandwidths, mean_shift, neighbour_count
 from aislewise.operators.clustering.partition import Partition, micro_clusters
-from aislewise.operators.clustering.scaler_choice import best_trial, try_scalers
+from aislewise.operators.clustering.scaler_choice import Trial, best_trial, try_scalers
 from aislewise.operators.clustering.silhouette import Score, score_labeling, score_partitions
-from aislewise.operators.columns import melt, union_all
+from aislewise.operators.columns import melt, pick_columns, union_all
 from aislewise.operators.segments import cross_tabulate
 from aislewise.operators.vectors.points import PointSet
 from aislewise.plans.settings import KEY, SEED
@@ -40,17 +42,28 @@ def scaler_contest(
     winner = best_trial(trials)
     OutputFolder(spark, output_dir).write(parquet={"customers_scaled": winner.scaler.apply(customers)})
     return union_all(
-        trial.partition.assign(trial.scaler.apply(customers)).select(
-            F.lit(trial.method).alias("scaler"),
-            KEY,
-            "cluster_no",
-            F.lit(trial.silhouette).cast("double").alias("silhouette"),
-            F.lit(trial is winner).alias("is_best"),
+        _trial_labels(trial, customers).select(
+            F.lit(trial.method).alias("scaler"), "*", F.lit(trial is winner).alias("is_best")
         )
         for trial in trials
     )
 
 
+def household_encoding_trial(spark: SparkSession, data_dir: str, clusters: int = 9, seed: int = SEED) -> DataFrame:
+    """Cluster with kids and teens as counts and again as yes/no flags, since large families can skew the clusters.
+
+    Only customers without missing values take part, and each ``encoding`` is scaled robustly on its own.
+    """
+    counted = read_table(spark, data_dir, CUSTOMERS).select(KEY, *BEHAVIOUR_COLUMNS).dropna()
+    flagged = counted.withColumns({name: presence_flag(F.col(name)) for name in pick_columns(counted, suffix="_home")})
+
+    def cluster(encoding: str, customers: DataFrame) -> DataFrame:
+        (trial,) = try_scalers(customers, KEY, BEHAVIOUR_COLUMNS, clusters, seed, ["robust"])
+        return _trial_labels(trial, customers).select(F.lit(encoding).alias("encoding"), "*")
+
+    return union_all(in_parallel(spark, [partial(cluster, "counts", counted), partial(cluster, "flags", flagged)]))
+
+
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, max_clusters: int = 10, seed: int = SEED) -> DataFrame:
     """Fit k-means for every k from 1 up and report inertia and silhouette, to choose the number of segments."""
     counts = range(1, max_clusters + 1)
@@ -170,6 +183,11 @@ def clustering_agreement(
     return counts
 
 
+def _trial_labels(trial: Trial, customers: DataFrame) -> DataFrame:
+    silhouette = F.lit(trial.silhouette).cast("double").alias("silhouette")
+    return trial.partition.assign(trial.scaler.apply(customers)).select(KEY, "cluster_no", silhouette)
+
+
 def _by_centres(features: DataFrame, seed: int) -> tuple[DataFrame, dict[str, Score]]:
     """A label column and a score for each method whose clusters are defined by centres."""
     with PointSet.of(features, KEY, FEATURES) as points:

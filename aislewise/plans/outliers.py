@@ -12,6 +12,7 @@ from aislewise.operators.clustering.dbscan import point_kinds
 from aislewise.operators.columns import union_all
 from aislewise.operators.neighbours.nearest import nearest_neighbours
 from aislewise.operators.outliers import cap_at, cap_by_iqr, consensus_flags, filter_by_iqr_in_turn
+from aislewise.operators.profile import column_ranges
 from aislewise.operators.ranking import with_position
 from aislewise.plans.inputs import households
 from aislewise.plans.settings import COUNT_CAPS, KEY, SEED
@@ -69,6 +70,15 @@ def density_outlier_screen(spark: SparkSession, data_dir: str, radius: float = 1
     return customers.join(kinds, KEY, "left").select(KEY, status.alias("status"))
 
 
+def density_outlier_profile(spark: SparkSession, data_dir: str, radius: float = 1500.0) -> DataFrame:
+    """Compare the density outliers with the other complete households, column by column, before removing any."""
+    screened = density_outlier_screen(spark, data_dir, radius).where(F.col("status") != "incomplete")
+    marks = screened.select(KEY, (F.col("status") == "outlier").alias("is_outlier"))
+    figures = column_ranges(households(spark, data_dir).join(marks, KEY), BEHAVIOUR_COLUMNS, ["is_outlier"])
+    size = F.col("rows").alias("customers")
+    return figures.select("is_outlier", "column_name", size, "mean_value", "min_value", "max_value")
+
+
 def consensus_outlier_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_percent: float = 5.0, seed: int = SEED
 ) -> DataFrame:

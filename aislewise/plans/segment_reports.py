@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
 from aislewise.functions.customers import has_loyalty_card, share_or_zero
+from aislewise.functions.dates import decode_cyclic
 from aislewise.functions.numeric import row_total
 from aislewise.operators.columns import melt
 from aislewise.operators.distributions import box_plots
@@ -95,6 +96,14 @@ def segment_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumnsRenamed({"value": "flag_value", "rows": "customers"})
 
 
+def segment_shopping_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which hours, from 0 to 23, each segment's customers usually shop, to time its campaigns."""
+    hour = F.rint(decode_cyclic(F.col("hour_sin"), F.col("hour_cos"))).cast("int") % 24
+    hours = segmented(spark, data_dir, CUSTOMER_FEATURES).groupBy("segment", hour.alias("typical_hour"))
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy("segment"))
+    return hours.agg(F.count("*").alias("customers")).withColumn("share", share)
+
+
 def segment_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures per segment and column: quartiles, whiskers and the number of points beyond them."""
     members = materialize(segmented(spark, data_dir, CUSTOMERS).select("segment", *BEHAVIOUR_COLUMNS))

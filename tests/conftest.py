@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from aislewise import execution
+from aislewise.execution import BROADCAST_SETTING
 from aislewise.session import build_session
 from tests.support import tables
 
@@ -20,12 +20,13 @@ def spark():
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request, spark, monkeypatch):
+def either_join(request, spark):
     """Run a test as usual, and again as if no lookup table were small enough to broadcast."""
     if request.param == "shuffle":
-        monkeypatch.setattr(execution, "BROADCAST_BYTES", -1)
+        spark.conf.set(BROADCAST_SETTING, -1)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield request.param
+    spark.conf.unset(BROADCAST_SETTING)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 

@@ -164,6 +164,17 @@ def test_scaler_contest_picks_the_best_silhouette(spark, medium_dir, tmp_path):
     assert_allclose(written[list(BEHAVIOUR_COLUMNS)], spaces[result[result["is_best"]]["scaler"].iloc[0]], atol=1e-9)
 
 
+def test_each_household_encoding_is_clustered_and_scored_in_its_own_space(spark, medium_dir):
+    raw = read_matrix(medium_dir, CUSTOMERS, BEHAVIOUR_COLUMNS)[1]
+    counts = raw[~np.isnan(raw).any(axis=1)]
+    trials = by_customer(clustering.household_encoding_trial(spark, medium_dir)).groupby("encoding")
+    for encoding, values in {"counts": counts, "flags": np.column_stack([counts[:, :2] != 0, counts[:, 2:]])}.items():
+        rows, scaled = trials.get_group(encoding), brute_force.scalings(values)["robust"]
+        found = rows["cluster_no"].to_numpy()
+        assert brute_force.within_squares(scaled, found) <= 1.02 * brute_force.best_inertia(scaled, 9, runs=10)
+        assert_allclose(rows["silhouette"], brute_force.silhouettes(scaled, found).mean(), atol=0.005)
+
+
 def test_segments_place_everyone_at_the_nearest_settled_centroid(spark, medium_dir, ids, matrix, tmp_path):
     result = by_customer(segmentation.segment_customers(spark, medium_dir, str(tmp_path)))
     main, held_out = (result[result["origin"] == origin] for origin in ("main", "held_out"))

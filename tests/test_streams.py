@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -45,8 +46,11 @@ class Feed:
         random.Random(0).shuffle(self.rows)
 
     def deliver(self, *parts):
+        """Write each file under a hidden name first, so that a running stream never sees half of it."""
+        folder = Path(self.dir) / f"{self.table.name}.parquet"
         for part in parts:
-            write_file(f"{self.dir}/{self.table.name}.parquet/{part}.parquet", self.table, self.rows[part % 3 :: 3])
+            write_file(folder / "_arriving", self.table, self.rows[part % 3 :: 3])
+            (folder / "_arriving").rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMED)
@@ -98,6 +102,20 @@ def test_lines_that_are_sent_again_change_nothing(spark, awkward_dir, tmp_path):
     assert sorted(upsert.quarantine.read().select("line_id", "reason").collect()) == sorted(rejected.items())
 
 
+def test_a_stream_that_is_left_running_takes_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    feed, intake = Feed(awkward_dir, tmp_path / "in", BASKETS), BasketIntake(spark, str(tmp_path / "out"))
+    feed.deliver(0)
+    running = intake.start(stream_table(spark, feed.dir, BASKETS), interval="1 second")
+    try:
+        running.processAllAvailable()
+        feed.deliver(1, 2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    expected = run_sql(equivalent_sql()["stream_basket_intake"], awkward_dir)
+    assert_same_rows(intake.daily_totals.read().toArrow(), expected)
+
+
 def test_scoring_lists_the_features_that_a_stream_lacks(spark, small_dir, tmp_path):
     centroids = Centroids.fit(segmented(spark, small_dir, CUSTOMER_FEATURES), "segment", FEATURES)
     scoring = SegmentScoring(centroids, read_table(spark, small_dir, SEGMENT_CATALOG), str(tmp_path))
