@@ -10,13 +10,15 @@ from pyspark.sql import types as T
 
 from aislewise.execution import local_table
 from aislewise.operators.columns import categories
+from aislewise.operators.joins import join_lookup
 
 
 def with_category_index(df: DataFrame, column: str, values: Sequence, index: str) -> DataFrame:
     """Add the position from 0 of each row's ``column`` among ``values``; null for any other value."""
     schema = T.StructType([df.schema[column], T.StructField(index, T.IntegerType())])
     positions = local_table(df.sparkSession, [(value, place) for place, value in enumerate(values)], schema)
-    return df.join(F.broadcast(positions), column, "left").select(*df.columns, index)
+    size = sum(24 + len(str(value).encode()) for value in values)
+    return join_lookup(df, positions, [column], "left", lookup_bytes=size).select(*df.columns, index)
 
 
 def one_hot(df: DataFrame, column: str, index: str, dummies: str) -> DataFrame:

@@ -109,8 +109,8 @@ class RegionIndex:
             block = Block(rows, spread)
             return pa.table(kernel(block, block.rows))
 
-        tasks, count = self._tasks(dict.fromkeys(self.regions().tolist(), 1))
-        return _by_task(self.members, tasks, F.col("_first"), count).applyInArrow(run, schema)
+        shares = dict.fromkeys(self.regions().tolist(), 1)
+        return _by_task(self.members, shares, F.col("_first")).applyInArrow(run, schema)
 
     def visit(self, visitors: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Shuffle ``visitors`` to their ``region`` and run ``kernel`` there.
@@ -126,10 +126,10 @@ class RegionIndex:
         if not crowds:
             return local_table(visitors.sparkSession, [], schema)
         capacity = _rows_per_task(visitors, sum(crowd for _, crowd in crowds))
-        tasks, count = self._tasks({region: math.ceil(crowd / capacity) for region, crowd in crowds})
-        first, shares = F.col("_first"), F.col("_shares")
-        hosts = _by_task(self.members, tasks, F.explode(F.sequence(first, first + shares - 1)), count)
-        guests = _by_task(visitors, tasks, first + F.pmod(F.hash("id"), shares), count)
+        shares = {region: math.ceil(crowd / capacity) for region, crowd in crowds}
+        first, count = F.col("_first"), F.col("_shares")
+        hosts = _by_task(self.members, shares, F.explode(F.sequence(first, first + count - 1)))
+        guests = _by_task(visitors, shares, first + F.pmod(F.hash("id"), count))
         return hosts.cogroup(guests).applyInArrow(run, schema)
 
     def with_surplus_copies(self, results: DataFrame) -> DataFrame:
@@ -141,23 +141,23 @@ class RegionIndex:
         surplus = join_lookup(self.points, shared, ["vector"]).where(F.col("id") > F.col("_stand_in"))
         return results.union(surplus.select(*results.columns))
 
-    def _tasks(self, shares: Mapping[int, int]) -> tuple[DataFrame, int]:
-        """A row per region with the ``_first`` of its ``_shares`` task numbers, and the number of all tasks."""
-        rows = zip(shares, shares.values(), accumulate(shares.values(), initial=0))
-        tasks = local_table(self.members.sparkSession, rows, "region long, _shares int, _first int")
-        return F.broadcast(tasks), max(sum(shares.values()), 1)
-
 
 def _rows_per_task(df: DataFrame, count: int) -> int:
     per_core = count // df.sparkSession.sparkContext.defaultParallelism
     return min(max(per_core, FEWEST_ROWS_PER_REGION), MOST_ROWS_PER_REGION)
 
 
-def _by_task(rows: DataFrame, tasks: DataFrame, task: Column, count: int) -> GroupedData:
-    """Group ``rows`` by their ``task`` number, each group in a partition of its own."""
+def _by_task(rows: DataFrame, shares: Mapping[int, int], task: Column) -> GroupedData:
+    """Group ``rows`` by ``task``, each group in a partition of its own.
+
+    Every region in ``shares`` gets that many task numbers. ``task`` picks among them by ``_first`` and ``_shares``.
+    """
+    ranges = zip(shares, shares.values(), accumulate(shares.values(), initial=0))
+    tasks = local_table(rows.sparkSession, ranges, "region long, _shares int, _first int")
+    placed = join_lookup(rows, tasks, ["region"], lookup_bytes=32 * len(shares))
     # New aliases let Spark tell the two sides of a cogroup apart although they stem from the same table.
-    numbered = rows.join(tasks, "region").select(*rows.columns, task).toDF(*rows.columns, "_task")
-    return numbered.repartitionById(count, "_task").groupBy("_task")
+    numbered = placed.select(*rows.columns, task).toDF(*rows.columns, "_task")
+    return numbered.repartitionById(max(sum(shares.values()), 1), "_task").groupBy("_task")
 
 
 def _region_in(leaf: Column, regions_per_leaf: int) -> Column:

@@ -80,12 +80,12 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, share:
     extents = index.extents
 
     def search_first(block: Block, visitors: pa.Table) -> dict[str, Any]:
-        finds, reach = _search(block, visitors, np.full(len(visitors), np.inf), count, share)
+        finds, reach = search_block(block, visitors, np.full(len(visitors), np.inf), count, share)
         leaves = leaf_lists(extents, block.vectors_of(visitors) / block.spread, reach * share)
         return {**finds, "vector": visitors["vector"], "reach": reach, "region": visitors["region"], "leaves": leaves}
 
     def search_on(block: Block, visitors: pa.Table) -> dict[str, Any]:
-        return _search(block, visitors, visitors["reach"].to_numpy(), count, share)[0]
+        return search_block(block, visitors, visitors["reach"].to_numpy(), count, share)[0]
 
     if cells is None:
         first = materialize(index.at_home(search_first, _FIRST_FINDS))
@@ -95,7 +95,7 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, share:
     return further.unionByName(first.select(*further.columns)).select("id", "column_no", F.inline("finds"))
 
 
-def _search(
+def search_block(
     block: Block, visitors: pa.Table, reach: np.ndarray, count: int, share: float
 ) -> tuple[dict[str, Any], np.ndarray]:
     """Each visitor's nearest hosts within ``reach`` that have its column, and the reach that is left after them."""

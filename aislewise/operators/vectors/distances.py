@@ -10,6 +10,7 @@ to the full width; rows with no column in common are infinitely far apart.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,35 +40,22 @@ def screened(
     Each value is off by at most ``slack + ROUNDING * squared``. A ``coarse`` screening is twice as fast and has
     ``COARSE_ROUNDING`` in that place. Each tile is overwritten by the next.
     """
-    width, origin = targets.shape[1], _middle(targets)
-    left, right = queries - origin, targets - origin
-    has_left, has_right = ~np.isnan(left), ~np.isnan(right)
-    left[~has_left], right[~has_right] = 0.0, 0.0
-    norms, right_norms = np.einsum("ij,ij->i", left, left)[:, None], np.einsum("ij,ij->i", right, right)[:, None]
-    slack = COARSE_ROUNDING * norms[:, 0] + _COARSE_RANGE[0] if coarse else ROUNDING * norms[:, 0]
-    precision = np.float32 if coarse and norms.max(initial=right_norms.max()) < _COARSE_RANGE[1] else np.float64
-
-    same_gaps = (has_right == has_right[0]).all()
-    if has_left.all() and has_right.all():
-        left = np.hstack([left, np.ones_like(norms), norms], dtype=precision)
-        right = [-2 * right, right_norms, np.ones_like(right_norms)]
-    elif same_gaps:
-        shared = has_left.sum(axis=1, keepdims=True)
-        left = np.hstack([left, has_left, norms], dtype=precision)
-        left *= width / np.maximum(shared, 1)
-        left[shared[:, 0] == 0, -1] = np.inf
-        right, slack = [-2 * right, right**2, np.ones_like(right_norms)], slack * width
-    else:
-        left = np.hstack([left, has_left, left**2], dtype=precision) * width
-        right, slack = [-2 * right, right**2, has_right], slack * width
-        has_left, has_right = has_left.astype(precision), has_right.astype(precision)
-
-    right, tile = np.ascontiguousarray(np.hstack(right, dtype=precision).T), None
+    origin = _middle(targets)
+    query, target = _Centred.of(queries, origin), _Centred.of(targets, origin)
+    fits_single = query.norms.max(initial=target.norms.max()) < _COARSE_RANGE[1]
+    precision = np.float32 if coarse and fits_single else np.float64
+    slack = COARSE_ROUNDING * query.norms[:, 0] + _COARSE_RANGE[0] if coarse else ROUNDING * query.norms[:, 0]
+
+    complete, same_gaps = query.known.all() and target.known.all(), (target.known == target.known[0]).all()
+    factors = _complete_factors if complete else _same_gap_factors if same_gaps else _mixed_gap_factors
+    left, right = (np.hstack(parts, dtype=precision) for parts in factors(query, target))
+    right, slack, tile = np.ascontiguousarray(right.T), slack if complete else slack * len(origin), None
+    known_to_targets = None if same_gaps else target.known.T.astype(precision)
     for rows in tiles(len(queries), len(targets)):
         with np.errstate(invalid="ignore"):
             tile = np.matmul(left[rows], right, out=None if tile is None else tile[: len(left[rows])])
             if not same_gaps:
-                tile /= has_left[rows] @ has_right.T
+                tile /= query.known[rows] @ known_to_targets
                 np.fmin(tile, np.inf, out=tile)
         yield rows, tile, slack[rows]
 
@@ -166,6 +154,41 @@ def nearest_centre_column(features: Sequence[str], centres: np.ndarray, labels:
     return nearest(as_vector(features))
 
 
+class _Centred(NamedTuple):
+    """Rows measured from an origin: their ``values`` (0 where missing), which are ``known``, and squared ``norms``."""
+
+    values: np.ndarray
+    known: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray, origin: np.ndarray) -> _Centred:
+        values = matrix - origin
+        missing = np.isnan(values)
+        values[missing] = 0.0
+        return cls(values, ~missing, np.einsum("ij,ij->i", values, values)[:, None])
+
+
+def _complete_factors(query: _Centred, target: _Centred) -> tuple[list, list]:
+    """The columns of two matrices whose product is ``-2 q.t + t.t + q.q``, the squared distance."""
+    left = [query.values, np.ones_like(query.norms), query.norms]
+    return left, [-2 * target.values, target.norms, np.ones_like(target.norms)]
+
+
+def _same_gap_factors(query: _Centred, target: _Centred) -> tuple[list, list]:
+    """The same over shared columns, scaled up to the full width, when all targets have the same columns."""
+    shared = query.known.sum(axis=1, keepdims=True)
+    scale = query.known.shape[1] / np.maximum(shared, 1)
+    left = [query.values * scale, query.known * scale, np.where(shared, query.norms * scale, np.inf)]
+    return left, [-2 * target.values, target.values**2, np.ones_like(target.norms)]
+
+
+def _mixed_gap_factors(query: _Centred, target: _Centred) -> tuple[list, list]:
+    """The same for any gaps. The product has yet to be divided by each pair's number of shared columns."""
+    left = [part * query.known.shape[1] for part in (query.values, query.known, query.values**2)]
+    return left, [-2 * target.values, target.values**2, target.known]
+
+
 def _middle(matrix: np.ndarray) -> np.ndarray:
     """A point amid the rows, to measure from with little rounding. It is NaN where a column has no values."""
     probes = np.sort(matrix[:: len(matrix) // 16 + 1], axis=0)
