@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import in_parallel, materialize
+from aislewise.execution import in_parallel, materialize, task_count
 from aislewise.llm.documents import map_texts
 from aislewise.llm.markov import MarkovModel, fit_markov_model
 
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 
+_URLS_PER_TASK = (10_000, 1_000_000)
 _CALIBRATION_FOLDS = 5
 # Smoothing bounds the ratios, so there are few different ones at this precision however many URLs there are.
 _RATIO_DECIMALS = 2
@@ -96,6 +97,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 def fit_url_model(judged: DataFrame, order: int = 4) -> UrlModel:
     """Learn from every different ``url`` that has a ``verdict``. Without examples of both, nothing gets blocked."""
     examples = materialize(judged.select("url", "verdict").dropna().distinct())
+    # A task's counts are smaller than its URLs only if it has many of them.
+    examples = examples.coalesce(task_count(judged.sparkSession, examples.count(), *_URLS_PER_TASK))
     held_out = F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0
     training = [examples.where(~held_out & (F.col("verdict") == verdict)) for verdict in (ALLOW, BLOCK)]
     fits = [partial(fit_markov_model, urls, "url", order) for urls in training]
