@@ -46,7 +46,7 @@ NOTICES = (
     Template("isc", "{Permission to use, copy, modify, and/or distribute this software} for any purpose"),
     Template("lgpl", "under the terms of the {GNU Lesser General Public License}"),
     Template("mit", "Released {under the MIT License}"),
-    Template("mit", "{Permission is hereby granted}, {free of charge}, to any person obtaining a copy of this software"),
+    Template("mit", "{Permission is hereby granted}, {free of charge}, to any person obtaining a copy"),
     Template("mit", "{SPDX-License-Identifier: MIT}"),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),

@@ -150,7 +150,7 @@ def train_quality_classifier(
         .sortWithinPartitions("shard", F.xxhash64("doc_id"), text_hash())
         .select("shard", "doc_id", "label", _feature_vector(features).alias("vector"))
         .select("shard", "doc_id", "label", "vector.*")
-    )
+    ).coalesce(shards)
     for _ in range(epochs):
         state = _after_epoch(examples, ftrl, state)
     return QualityClassifier(features, ftrl.weights(*state))
