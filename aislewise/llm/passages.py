@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from aislewise.execution import ArrowBatches, materialize, single_row
 from aislewise.llm.arrays import PADDING, find_sorted, group_bounds, group_numbers, portions, ranges
 from aislewise.llm.documents import text_bytes, text_portions
-from aislewise.llm.parcels import FAN_OUT, PARCEL_TYPE, Exchange, Records
+from aislewise.llm.parcels import FAN_OUT, PARCEL_TYPE, Exchange, Records, concatenate
 from aislewise.llm.spans import (
     DOCUMENT_SPANS_TYPE,
     SPAN,
@@ -70,20 +70,20 @@ def repeated_passages(
     sort = _SuffixSort(width, max(1, tasks, math.ceil(size / bucket_bytes)), fan_out)
 
     # A row without an id gets a variant that no text has. The joins then see no null keys, which they would filter
-    # out on one side only, and so both read the same shuffle of the documents.
+    # out on one side only, and so both can read the same shuffle of the documents.
     variant = F.crc32(text_bytes()) - F.when(F.isnull("doc_id"), 1 << 32).otherwise(0)
-    rows = docs.drop("spans").select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
-        variant.alias("variant"),
-        F.struct("*").alias("row"),
-    )
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(text_bytes("row.text")).alias("length")))
-    everything = rows.withColumn("spans", F.when(F.col("variant") >= 0, whole))
-
-    shared, crowded = sort.shared_anchors(_with_bytes(everything), _CROWDED_SHARE * size / sort.buckets)
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), variant.alias("variant")]
+    others = docs.drop("doc_id", "text", "spans")
+    rows = docs.select(*key, "text", F.struct(*others).alias("others"))
+    named = F.col("variant") >= 0
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(text_bytes()).alias("length")))
+
+    crowd = _CROWDED_SHARE * size / sort.buckets
+    shared, crowded = sort.shared_anchors(_with_bytes(rows.withColumn("spans", F.when(named, whole))), crowd)
     repeated = sort.repeated_windows(_with_bytes(rows.join(shared, _DOCUMENT, "left")), crowded)
-    spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
-    return rows.join(repeated, _DOCUMENT, "left").select("row.*", spans.alias("spans"))
+    doc_id = F.when(named, F.col("doc_id")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    spans = F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans")
+    return rows.join(repeated, _DOCUMENT, "left").select(doc_id, "text", "others.*", spans)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_BYTES) -> DataFrame:
@@ -92,11 +92,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_BYTES) -> Data
     A character that loses some of its bytes goes entirely, so texts stay valid UTF-8. Other texts, empty and null
     ones included, are left as they are.
     """
-    marked = repeated_passages(docs.select("doc_id", "text", _other_columns()), width)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    marked = repeated_passages(docs.select("doc_id", "text", without_text), width)
     cut = F.size("spans") > 0
     rest = _outside_spans(lambda part: part.decode(errors="ignore").encode()).cast("string")
-    result = marked.select("others", cut.alias("cut"), F.when(cut, rest).otherwise(F.col("text")).alias("text"))
-    restored = F.col("others").withField("text", F.col("text"))
+    result = marked.select("row", cut.alias("cut"), F.when(cut, rest).otherwise(F.col("text")).alias("text"))
+    restored = F.col("row").withField("text", F.col("text"))
     return result.where("NOT cut OR text != ''").select(restored.alias("row")).select("row.*")
 
 
@@ -130,7 +131,10 @@ class _SuffixSort:
             yield _padded([pa.nulls(len(busy), pa.int64()), pa.nulls(len(busy), pa.binary())], counts)
 
         parcels = docs.mapInArrow(send, PARCEL_TYPE)
-        found = materialize(anchors.receive(parcels, judge, f"{PARCEL_TYPE}, digit long, windows long"))
+        judged = anchors.receive(parcels, judge, f"{PARCEL_TYPE}, digit long, windows long")
+        found = materialize(judged)
+        # The next pass needs the disk, and Spark would keep this shuffle until it happens to collect its garbage.
+        judged.rdd.cleanShuffleDependencies()
         busiest = found.where("digit IS NOT NULL").orderBy(F.desc("windows"), "digit").limit(_MAX_CROWDED_ANCHORS)
         crowded = np.sort(busiest.select("digit").toArrow()["digit"].to_numpy().astype(np.uint64))
         return self._by_document(found.where("digit IS NULL").select("bucket", "parcel")), crowded
@@ -146,11 +150,12 @@ class _SuffixSort:
 
         def repeats(records: Records) -> Iterator[Records]:
             yield as_layout(records[records["state"] == _REPEATED], SPAN)
-            order = np.flatnonzero(records["state"] != _REPEATED)
-            order = order[np.argsort(records["digit"][order])]
+            order = _in_digit_order(records, records["state"] != _REPEATED)
             bounds = group_bounds(records["digit"][order])
             for groups in portions(np.add.reduceat(self._windows(records)[order], bounds[:-1]), _WINDOWS_AT_ONCE):
-                yield self._sorted(records.take(order[bounds[groups.start] : bounds[groups.stop]]))[0]
+                copies, rest = _split_off_copies(records.take(order[bounds[groups.start] : bounds[groups.stop]]))
+                yield copies
+                yield self._sorted(_of_several_documents(rest))[0]
 
         parcels = docs.mapInArrow(lambda batches: pieces.send(with_text(batches)), PARCEL_TYPE)
         return self._by_document(pieces.receive(parcels, lambda got: self._returns.send(repeats(got)), PARCEL_TYPE))
@@ -196,12 +201,11 @@ class _SuffixSort:
 
     def _thin_out_crowds(self, pieces: Records) -> Iterator[Records]:
         yield pieces.take(np.flatnonzero(pieces["state"] != _CROWDED))
-        order = np.flatnonzero(pieces["state"] == _CROWDED)
-        order = order[np.argsort(pieces["digit"][order], kind="stable")]
+        order = _in_digit_order(pieces, pieces["state"] == _CROWDED)
         for portion in portions(self._windows(pieces)[order], _WINDOWS_AT_ONCE):
-            some = pieces.take(order[portion])
+            copies, some = _split_off_copies(pieces.take(order[portion]))
             repeats, piece, offset = self._sorted(some)
-            repeats = merge_spans(repeats)
+            repeats = merge_spans(concatenate([copies, repeats]))
             yield as_layout(repeats, self._piece, state=_REPEATED, digit=repeats["variant"] + repeats["doc_id"])
 
             data, positions = some["text"].tobytes() + PADDING, piece * some["text"].shape[1] + offset
@@ -224,6 +228,26 @@ def _combine_anchors(records: Records) -> tuple[Records, Records]:
     return _counted(leaders, totals), as_layout(shared, _ANCHOR, digit=shared["variant"] + shared["doc_id"])
 
 
+def _in_digit_order(pieces: Records, wanted: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(wanted)
+    return places[np.argsort(pieces["digit"][places] << 16 | pieces["length"][places].astype(np.uint16), kind="stable")]
+
+
+def _split_off_copies(pieces: Records) -> tuple[Records, Records]:
+    """Sort whole runs first: one that equals an earlier run settles all its windows at once. Returns those apart."""
+    room = pieces["text"].shape[1]
+    groups = group_numbers(np.diff(group_bounds(pieces["digit"], pieces["length"])))
+    data, positions = pieces["text"].tobytes() + PADDING, room * np.arange(len(pieces))
+    copied = repeats_of_earlier(data, positions, groups, pieces["doc_id"], room)
+    return as_layout(pieces.compress(copied), SPAN), pieces.compress(~copied)
+
+
+def _of_several_documents(pieces: Records) -> Records:
+    bounds, ids = group_bounds(pieces["digit"]), pieces["doc_id"]
+    mixed = np.minimum.reduceat(ids, bounds[:-1]) < np.maximum.reduceat(ids, bounds[:-1])
+    return pieces.compress(np.repeat(mixed, np.diff(bounds)))
+
+
 def _counted(records: Records, windows: np.ndarray) -> Records:
     records["windows"] = np.minimum(windows, np.iinfo(np.uint32).max)
     return records
@@ -242,15 +266,10 @@ def _padded(parcels: list[pa.Array], counts: list[pa.Array]) -> pa.RecordBatch:
 
 def _with_bytes(rows: DataFrame) -> DataFrame:
     # In a fixed order, a task that is run again combines the same records and so sends the same parcels.
-    text = F.when(F.isnotnull("spans"), text_bytes("row.text")).alias("text")
+    text = F.when(F.isnotnull("spans"), text_bytes()).alias("text")
     return rows.sortWithinPartitions(*_DOCUMENT).select(*_DOCUMENT, "spans", text)
 
 
-def _other_columns() -> Column:
-    """All columns as the struct ``others``, with a placeholder for the text."""
-    return F.struct("*").withField("text", F.lit("")).alias("others")
-
-
 def _outside_spans(tidy: Callable[[bytes], bytes]) -> Column:
     """What lies between the spans, each part passed through ``tidy``. Texts without spans stay in the JVM."""
 
