@@ -23,7 +23,7 @@ from aislewise.llm.documents import map_texts
 from aislewise.llm.pretokenizer import Pretokenizer, token_bytes
 
 # Each different word of so many bytes of text is encoded once.
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 5 << 20
 _SYMBOLS_AT_ONCE = 1 << 18
 _TOKENS_AT_ONCE = 1 << 20
 
@@ -124,7 +124,7 @@ def round_trip(codec: BytePairCodec, text: Column | str = "text") -> Column:
         ids = codec.encode_batch(texts)
         return pa.StructArray.from_arrays([ids, codec.decode_batch(ids)], ["ids", "decoded"])
 
-    return map_texts(kernel, "struct<ids: array<int>, decoded: string>", text, ENCODING_BYTES // 2)
+    return map_texts(kernel, "struct<ids: array<int>, decoded: string>", text, ENCODING_BYTES)
 
 
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aislewise.execution import materialize
+from aislewise.execution import ArrowBatches, materialize
 from aislewise.llm.arrays import portions
 from aislewise.operators.joins import join_lookup
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Result = TypeVar("Result")
 
 
 def text_bytes(column: Column | str = "text") -> Column:
@@ -37,13 +43,27 @@ def map_texts(
     """A column of type ``kind``, which ``kernel`` computes from the bytes of many texts at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for portion in text_portions(texts, limit):
-                yield kernel(texts[portion])
+        return then_release(kernel(texts[portion]) for texts in batches for portion in text_portions(texts, limit))
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(run, kind)(text_bytes(column))
 
 
+def map_text_batches(
+    df: DataFrame, function: Callable[[ArrowBatches], ArrowBatches], schema: str | T.StructType
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(lambda batches: then_release(function(batches)), schema)
+
+
+def then_release(results: Iterator[Result]) -> Iterator[Result]:
+    """Pass on a task's results and then return its memory, since a reused worker would hold on to its peak."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept`` in ``verdicts``, which has a ``doc_id`` and a ``text_hash`` for each row.
 
@@ -59,3 +79,9 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         kept = kept.unionByName(join_lookup(rows, repeated, keys, "left_semi", null_safe=True).dropDuplicates(keys))
     return kept.select("row.*")
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in small batches: each is held several times over."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

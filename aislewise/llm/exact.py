@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislewise.execution import ArrowBatches, materialize, measured_bytes
-from aislewise.llm.documents import keep_rows, text_bytes, text_hash
+from aislewise.llm.documents import keep_rows, map_text_batches, text_bytes, text_hash
 from aislewise.llm.patricia import PatriciaTrie
 from aislewise.operators.columns import union_all
 
@@ -79,14 +79,15 @@ def exact_duplicate_groups(docs: DataFrame, keep: Keep = "smallest", trie_bytes:
     schema = from_arrow_schema(_RECORD)
     rows = docs.select(text_bytes().alias("text"), text_hash(), ranked(F.col("doc_id").cast("long")).alias("rank"))
     # Sorting brings copies together, and makes a task that is run again issue the same tickets.
-    records = rows.sortWithinPartitions("text_hash", "rank").mapInArrow(partial(_issue, budget=trie_bytes), schema)
+    rows = rows.sortWithinPartitions("text_hash", "rank")
+    records = map_text_batches(rows, partial(_issue, budget=trie_bytes), schema)
 
     place = [F.length("text"), F.coalesce("text_hash", "ticket")]
     settle = partial(_settle, budget=trie_bytes)
-    rounds = [materialize(records.repartition(*place).mapInArrow(settle, schema))]
+    rounds = [materialize(map_text_batches(records.repartition(*place), settle, schema))]
     while size := measured_bytes(spilled := rounds[-1].where("text IS NOT NULL")):
         spilled = spilled.repartition(math.ceil(2 * size / trie_bytes), *place, F.lit(len(rounds)))
-        rounds.append(materialize(spilled.mapInArrow(settle, schema)))
+        rounds.append(materialize(map_text_batches(spilled, settle, schema)))
 
     done = union_all(rounds).where("text IS NULL")
     rolls = done.where("text_sha256 IS NULL").select(F.col("ticket").alias("holder"), F.col("members").alias("ranks"))

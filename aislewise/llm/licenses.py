@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import ArrowBatches
 from aislewise.llm.arrays import Texts, binary_array, bounds_of, byte_table, list_array, ranges
-from aislewise.llm.documents import map_texts, text_bytes, text_portions
+from aislewise.llm.documents import map_text_batches, map_texts, text_bytes, text_portions
 from aislewise.llm.license_templates import BASE_PHRASES, NOTICES, Template
 
 POSTINGS_PER_TEMPLATE = 2
@@ -162,7 +162,7 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
         yield pa.record_batch({"word": np.arange(size + 1), "documents": totals})
 
     # The entry after the last word counts all documents.
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, "word long, documents long")
+    partial = map_text_batches(docs.select(text_bytes().alias("text")), count, "word long, documents long")
     documents = np.zeros(size + 1)
     for word, total in partial.groupBy("word").sum("documents").collect():
         documents[word] = total

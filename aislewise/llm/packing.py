@@ -19,7 +19,7 @@ from aislewise.execution import ArrowBatches, collect_bounded, local_table, mate
 from aislewise.llm.arrays import binary_array, bounds_of, group_numbers, ranges
 from aislewise.llm.bin_plan import plan_bins
 from aislewise.llm.bpe import ENCODING_BYTES, BytePairCodec
-from aislewise.llm.documents import text_bytes, text_portions
+from aislewise.llm.documents import map_text_batches, text_bytes, text_portions
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.ranking import with_position
 
@@ -52,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, codec: BytePairCodec, capacity: int, end_id
                 yield cut(doc_ids[portion], texts[portion])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    return map_text_batches(rows, run, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

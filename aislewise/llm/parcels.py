@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import ArrowBatches
 from aislewise.llm.arrays import group_bounds, scramble
+from aislewise.llm.documents import then_release
 
 PARCEL_TYPE = "bucket long, parcel binary"
 
@@ -72,7 +74,7 @@ class Exchange:
 
     def _parcels(self, records: Iterable[Records], stride: int) -> ArrowBatches:
         compressor = zstandard.ZstdCompressor(level=1)
-        for pile in _piles(combined for pile in _piles(records) for combined in self.combine(pile)):
+        for pile in _piles(chain.from_iterable(map(self.combine, _piles(records, HELD_BYTES))), HELD_BYTES // 2):
             buckets = (scramble(pile[self.key]) % self.buckets // stride).view(np.int64)
             order = np.argsort((buckets % self.fan_out).astype(np.uint16), kind="stable")
             buckets, table = buckets[order], pile.view(np.uint8).reshape(len(pile), -1)
@@ -103,12 +105,12 @@ def concatenate(parts: list[Records]) -> Records:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
-def _piles(records: Iterable[Records]) -> Iterator[Records]:
+def _piles(records: Iterable[Records], enough: int) -> Iterator[Records]:
     held, size = [], 0
     for part in records:
         held.append(part)
         size += part.nbytes
-        if size >= HELD_BYTES:
+        if size >= enough:
             pile, held, size = concatenate(held), [], 0
             yield pile
     if size:
@@ -119,6 +121,6 @@ def _streaming(function: Callable[[ArrowBatches], ArrowBatches]) -> Callable[[Ar
     """Give ``function`` the type hints that make Spark hand it a group batch by batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
+        return then_release(function(batches))
 
     return run

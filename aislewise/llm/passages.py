@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import ArrowBatches, materialize, single_row
 from aislewise.llm.arrays import PADDING, find_sorted, group_bounds, group_numbers, portions, ranges
-from aislewise.llm.documents import text_bytes, text_portions
+from aislewise.llm.documents import map_text_batches, text_bytes, text_portions
 from aislewise.llm.parcels import FAN_OUT, PARCEL_TYPE, Exchange, Records, concatenate
 from aislewise.llm.spans import (
     DOCUMENT_SPANS_TYPE,
@@ -130,7 +130,7 @@ class _SuffixSort:
             counts = [busy[name].astype(np.int64) for name in ("digit", "windows")]
             yield _padded([pa.nulls(len(busy), pa.int64()), pa.nulls(len(busy), pa.binary())], counts)
 
-        parcels = docs.mapInArrow(send, PARCEL_TYPE)
+        parcels = map_text_batches(docs, send, PARCEL_TYPE)
         judged = anchors.receive(parcels, judge, f"{PARCEL_TYPE}, digit long, windows long")
         found = materialize(judged)
         # The next pass needs the disk, and Spark would keep this shuffle until it happens to collect its garbage.
@@ -157,7 +157,7 @@ class _SuffixSort:
                 yield copies
                 yield self._sorted(_of_several_documents(rest))[0]
 
-        parcels = docs.mapInArrow(lambda batches: pieces.send(with_text(batches)), PARCEL_TYPE)
+        parcels = map_text_batches(docs, lambda batches: pieces.send(with_text(batches)), PARCEL_TYPE)
         return self._by_document(pieces.receive(parcels, lambda got: self._returns.send(repeats(got)), PARCEL_TYPE))
 
     @property

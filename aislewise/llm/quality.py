@@ -178,10 +178,16 @@ def _after_epoch(examples: DataFrame, ftrl: Ftrl, state: np.ndarray) -> np.ndarr
             own = state.copy()
             for _, _, label, columns, values in rows:
                 ftrl.learn(own, np.append(columns.values, intercept), np.append(values.values, 1.0), label.as_py())
-            yield pa.record_batch({"shard": [shard], "state": [own.tobytes()]})
+            yield pa.record_batch({"shard": [shard], "state": [own.astype(np.float32).tobytes()]})
 
-    ends = sorted(examples.mapInArrow(train, "shard long, state binary").collect())
-    return sum(np.frombuffer(end.state) for end in ends).reshape(state.shape) / len(ends)
+    ends = examples.mapInArrow(train, "shard long, state binary")
+    (mean,) = ends.groupBy(F.lit(0).alias("epoch")).applyInArrow(_mean_state, "state binary").collect()
+    return np.frombuffer(mean.state, np.float32).astype(float).reshape(state.shape)
+
+
+def _mean_state(ends: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(end.as_buffer(), np.float32) for end in ends.sort_by("shard")["state"])
+    return pa.table({"state": [(total / len(ends)).tobytes()]})
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
