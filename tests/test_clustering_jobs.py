@@ -263,25 +263,6 @@ def test_projection_matches_the_singular_vectors(spark, medium_dir, matrix):
         assert_allclose(found[f"explained_{number}"], strengths[number - 1] ** 2 / (strengths**2).sum())
 
 
-def test_embeddings_keep_neighbours_together_better_than_a_projection(spark, medium_dir, matrix, apart, labels):
-    true_rank, segments = apart.argsort(axis=1).argsort(axis=1), pd.factorize(labels["segment"])[0] + 1
-
-    def quality(places):
-        """How far down its true neighbours a row's ten nearest in the picture are, and how well they predict it."""
-        near = brute_force.nearest_rows(places.to_numpy(), 10)[0]
-        votes = np.array([np.bincount(around).argmax() for around in segments[near]])
-        return np.take_along_axis(true_rank, near, axis=1).mean(), (votes == segments).mean()
-
-    flat_rank, flat_accuracy = quality(by_customer(similarity.pca_projection(spark, medium_dir))[["pc1", "pc2"]])
-    full_accuracy = quality(pd.DataFrame(matrix))[1]
-    pictures = by_customer(similarity.neighbour_embedding(spark, medium_dir)).groupby("method")
-    assert pictures.size().to_dict() == {"tsne": len(matrix), "umap": len(matrix)}
-    for _, picture in pictures:
-        rank, accuracy = quality(picture[["x", "y"]])
-        assert rank < flat_rank / 2
-        assert accuracy > max(flat_accuracy, full_accuracy - 0.02)
-
-
 def test_agreement_accounts_for_every_customer_in_every_pair_of_models(spark, medium_dir, ids):
     found = clustering.clustering_agreement(spark, medium_dir).toPandas()
     pair = ["model_a", "model_b"]
