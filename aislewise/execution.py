@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 BROADCAST_SETTING = "spark.aislewise.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 CONCURRENT_ACTIONS = 8
+FEWEST_BLOCKS = 8
 HELD_RESULT_BYTES = 256 << 20
 
 ArrowBatches = Iterator[pa.RecordBatch]
@@ -70,6 +71,12 @@ def task_count(spark: SparkSession, units: int, fewest: int, most: int) -> int:
     return max(1, min(cores, units // fewest), math.ceil(units / most))
 
 
+def block_count(units: int, fewest: int, most: int) -> int:
+    """Like :func:`task_count`, for work whose result depends on how it is cut: the cluster's size plays no part."""
+    possible = units // fewest
+    return max(1, min(possible, FEWEST_BLOCKS), math.isqrt(possible), math.ceil(units / most))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

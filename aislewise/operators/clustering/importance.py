@@ -10,35 +10,38 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import cached, task_count
+from aislewise.execution import block_count, cached, shared_folder
 from aislewise.operators.columns import categories
 from aislewise.operators.encoding import with_category_index
 
+_DEEPEST_TREE_IN_MLLIB = 30
+
 
 def feature_importances(
-    df: DataFrame, key: str, features: Sequence[str], label: str, seed: int, trees: int = 100, max_depth: int = 10
+    df: DataFrame, key: str, features: Sequence[str], label: str, seed: int, trees: int = 100
 ) -> dict[str, float]:
     """Each feature's share of the decrease in Gini impurity, averaged over the trees; all 0 with a single group.
 
-    Every tree grows on a bootstrap sample of all labelled rows and tries the square root of the number of features,
-    rounded down, at each split. Rows are laid out by ``key`` first, so that a seed always grows the same forest.
+    Every tree grows fully on a bootstrap sample of all labelled rows, and tries the square root of the number of
+    features, rounded down, at each split. Rows are laid out by ``key``, so that a seed always grows the same forest.
     """
     labelled = df.dropna(subset=label)
     names = categories(labelled, label)
     if len(names) < 2:
         return dict.fromkeys(features, 0.0)
 
-    tasks = task_count(df.sparkSession, labelled.count(), 2_000, 500_000)
+    tasks = block_count(labelled.count(), 2_000, 500_000)
     indexed = with_category_index(labelled, label, names, "_group").repartition(tasks, key).sortWithinPartitions(key)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(indexed)
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
+    shared_folder(df.sparkSession)
     forest = RandomForestClassifier(
         numTrees=trees,
-        maxDepth=max_depth,
+        maxDepth=_DEEPEST_TREE_IN_MLLIB,
         featureSubsetStrategy=str(math.isqrt(len(features))),
         seed=seed,
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=10,
     )
     with cached(vectors.select("features", F.col("_group").cast("double").alias("label", metadata=classes))) as rows:
         return dict(zip(features, forest.fit(rows).featureImportances.toArray().tolist()))

@@ -140,7 +140,7 @@ def _flat_sheet(plane: PrincipalAxes, settings: MapSettings, seed: int) -> np.nd
 def _sums_per_node(points: PointSet, grids: Sequence[np.ndarray], origin: np.ndarray) -> list[np.ndarray]:
     """For each map and node, the number of rows nearest to it followed by the sums of their features.
 
-    Measured from ``origin``, single precision is enough for training, and it halves both time and traffic.
+    Measured from ``origin``, single precision is enough to find the nearest node. The sums are in double precision.
     """
     centred = [weights - origin for weights in grids]
     scorers = [np.vstack([(nodes**2).sum(axis=1), -2 * nodes.T]).astype(np.float32) for nodes in centred]
@@ -151,9 +151,9 @@ def _sums_per_node(points: PointSet, grids: Sequence[np.ndarray], origin: np.nda
             nodes = scorer.shape[1]
             nearest = np.concatenate([(probes[rows] @ scorer).argmin(axis=1) for rows in tiles(len(probes), nodes)])
             sums.append(sums_by_label(nearest, probes, nodes))
-        return np.vstack(sums, dtype=np.float32)
+        return np.vstack(sums)
 
-    sums = points.aggregate(tally, result_bytes=sum(scorer.nbytes for scorer in scorers)).astype(np.float64)
+    sums = points.aggregate(tally, result_bytes=2 * sum(scorer.nbytes for scorer in scorers)).copy()
     sums[:, 1:] += sums[:, :1] * origin
     return np.split(sums, np.cumsum([len(weights) for weights in grids])[:-1])
 

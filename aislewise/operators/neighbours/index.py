@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislewise.execution import in_parallel, local_table, materialize
+from aislewise.execution import block_count, in_parallel, local_table, materialize
 from aislewise.functions.numeric import as_vector
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.neighbours.block import Block
@@ -62,7 +62,7 @@ class RegionIndex:
         spread = np.ones(len(columns)) if spread is None else np.asarray(spread, float)
         points = df.select(F.col(key).cast("long").alias("id"), as_vector(columns).alias("vector"))
         count = points.count()
-        region_rows = _rows_per_task(df, count)
+        region_rows = _rows_per_task(count)
         regions_per_leaf = max(1, math.ceil(count / region_rows / MOST_LEAVES))
         tree = _grow_tree(points, count, spread, region_rows * regions_per_leaf)
 
@@ -125,7 +125,7 @@ class RegionIndex:
         crowds = visitors.groupBy("region").count().collect()
         if not crowds:
             return local_table(visitors.sparkSession, [], schema)
-        capacity = _rows_per_task(visitors, sum(crowd for _, crowd in crowds))
+        capacity = _rows_per_task(sum(crowd for _, crowd in crowds))
         shares = {region: math.ceil(crowd / capacity) for region, crowd in crowds}
         first, count = F.col("_first"), F.col("_shares")
         hosts = _by_task(self.members, shares, F.explode(F.sequence(first, first + count - 1)))
@@ -142,9 +142,9 @@ class RegionIndex:
         return results.union(surplus.select(*results.columns))
 
 
-def _rows_per_task(df: DataFrame, count: int) -> int:
-    per_core = count // df.sparkSession.sparkContext.defaultParallelism
-    return min(max(per_core, FEWEST_ROWS_PER_REGION), MOST_ROWS_PER_REGION)
+def _rows_per_task(count: int) -> int:
+    share = count // block_count(count, FEWEST_ROWS_PER_REGION, MOST_ROWS_PER_REGION)
+    return min(max(share, FEWEST_ROWS_PER_REGION), MOST_ROWS_PER_REGION)
 
 
 def _by_task(rows: DataFrame, shares: Mapping[int, int], task: Column) -> GroupedData:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.execution import ArrowBatches, cached, map_batches, task_count
+from aislewise.execution import ArrowBatches, block_count, cached, map_batches
 from aislewise.operators.columns import require_columns
 
 FEWEST_ROWS_PER_TASK = 1_000
@@ -53,12 +53,12 @@ class PointSet:
     def of(cls, df: DataFrame, key: str, features: Sequence[str], labels: Sequence[str] = ()) -> Iterator[PointSet]:
         """Cache the ``features`` and integer ``labels`` of ``df`` for the length of a ``with`` block.
 
-        A table with more than a task for every core stays where it is. A smaller one is dealt out evenly by its
-        unique ``key``, which also makes the last digits of its results independent of how it was stored.
+        Rows are dealt into blocks by their number and their unique ``key``, and results are merged in block order.
+        So not even their last digits depend on how the table was stored or on how many cores there are.
         """
         require_columns(df, [key, *features, *labels])
         count = df.count()
-        tasks = task_count(df.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        tasks = block_count(count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
 
         def pack(batches: ArrowBatches) -> ArrowBatches:
             for rows in batches:
@@ -68,8 +68,7 @@ class PointSet:
                 yield _boxed((rows[key].to_numpy(), matrix, _side_by_side(rows, labels, np.int64)))
 
         rows = df.select(F.col(key).cast("long"), *features, *labels)
-        is_large = tasks > df.sparkSession.sparkContext.defaultParallelism
-        rows = rows.coalesce(tasks) if is_large else rows.repartition(tasks, key).sortWithinPartitions(key)
+        rows = rows.repartition(tasks, key).sortWithinPartitions(key)
         with cached(map_batches(rows, pack, _BOX)) as packed:
             yield cls(packed, tasks, count, tuple(features))
 
@@ -107,7 +106,9 @@ class PointSet:
         pending, fetchable = self.tasks, min(RESULTS_PER_MERGE, max(1, BYTES_PER_FETCH // result_bytes))
         while pending > fetchable:
             pending = math.ceil(pending / RESULTS_PER_MERGE)
-            partials = partials.repartition(pending).mapInArrow(lambda boxes: merged(_unboxed(boxes)), _BOX)
+            numbered = partials.withColumn("block", F.spark_partition_id())
+            dealt = numbered.repartitionById(pending, F.col("block") % pending).sortWithinPartitions("block")
+            partials = dealt.mapInArrow(lambda boxes: merged(_unboxed(boxes)), _BOX)
         return reduce(merge, _unboxed(partials.toArrow().to_batches()))
 
     def vectors(self, kernel: Callable[[Batch], np.ndarray]) -> DataFrame:
