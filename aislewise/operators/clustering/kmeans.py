@@ -7,7 +7,6 @@ all values of k share each pass.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,9 +14,7 @@ import numpy as np
 from aislewise.operators.clustering.partition import Partition, micro_clusters, partitions_around
 from aislewise.operators.vectors.points import PointSet
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 300
+MAX_PASSES = 10_000
 
 
 def fit_kmeans(
@@ -45,7 +42,7 @@ def fit_kmeans(
         if not moving:
             break
     else:
-        log.warning("k-means for k=%s was still moving after %d passes.", list(moving), MAX_PASSES)
+        raise RuntimeError(f"k-means for k={list(moving)} was still moving after {MAX_PASSES} passes.")
     return [fitted[k] for k in cluster_counts]
 
 

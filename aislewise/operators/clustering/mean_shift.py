@@ -35,10 +35,9 @@ def mean_shift(points: PointSet, bandwidth: float) -> Partition:
     if bandwidth < 0:
         raise ValueError("The bandwidth cannot be negative.")
 
-    modes = _modes(points, bandwidth, cell_width=bandwidth)
+    modes = _modes(points, bandwidth)
     if not len(modes):
-        # In many dimensions a cell's centre can be out of reach of all its rows. The rows themselves never are.
-        modes = _modes(points, bandwidth, cell_width=0.0)
+        raise ValueError(f"No seed has a row within {bandwidth}; in so many dimensions the bandwidth must be larger.")
     return partitions_around(points, [modes])[0]
 
 
@@ -82,9 +81,9 @@ def estimate_bandwidths(points: PointSet, quantiles: Sequence[float], seed: int)
     return [bandwidth(neighbour_count(points.count, quantile)) for quantile in quantiles]
 
 
-def _modes(points: PointSet, bandwidth: float, cell_width: float) -> np.ndarray:
+def _modes(points: PointSet, bandwidth: float) -> np.ndarray:
     def cells_of(batch: Batch) -> np.ndarray:
-        cells = np.rint(batch.matrix / cell_width) * cell_width if cell_width else batch.matrix
+        cells = np.rint(batch.matrix / bandwidth) * bandwidth if bandwidth else batch.matrix
         return np.unique(cells + 0.0, axis=0)
 
     seeds = materialize(points.vectors(cells_of).distinct())
@@ -93,7 +92,7 @@ def _modes(points: PointSet, bandwidth: float, cell_width: float) -> np.ndarray:
     peaks = union_all(_climb(points, seeds.where(portion == number), bandwidth) for number in range(portions))
 
     modes = np.empty((0, len(points.features)))
-    for peak in peaks.orderBy(F.desc("strength"), F.desc("vector")).toLocalIterator():
+    for peak in peaks.distinct().orderBy(F.desc("strength"), F.desc("vector")).toLocalIterator():
         if (np.linalg.norm(modes - peak.vector, axis=1) > bandwidth).all():
             modes = np.vstack([modes, peak.vector])
     return modes

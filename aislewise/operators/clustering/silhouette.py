@@ -8,19 +8,22 @@ the mean in linear time; :mod:`~aislewise.operators.clustering.silhouette_exact`
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aislewise.operators.clustering.partition import Partition
-from aislewise.operators.columns import categories
+from aislewise.operators.clustering.silhouette_rows import many_group_scorer
 from aislewise.operators.encoding import with_category_index
 from aislewise.operators.vectors.distances import plain_distances, screened, sums_by_label
 from aislewise.operators.vectors.points import Batch, PointSet
 
 ANCHORS = 2048
+TOLERANCE = 0.01
+GROUPS_IN_MEMORY = 65_536
 SUMS_PER_PASS = 1 << 21
 
 
@@ -39,30 +42,47 @@ class _Groups(NamedTuple):
 
 
 def score_labeling(
-    df: DataFrame, key: str, features: Sequence[str], label: str, seed: int, noise: object = None
+    df: DataFrame,
+    key: str,
+    features: Sequence[str],
+    label: str,
+    seed: int,
+    noise: object = None,
+    tolerance: float = TOLERANCE,
 ) -> Score:
-    """Estimate the mean silhouette of the rows with a non-null ``label``.
+    """Estimate the mean silhouette of the rows with a non-null ``label``, to ``tolerance`` at three standard errors.
 
     Rows labelled ``noise`` take part as one more group but do not count as a cluster. With fewer than two clusters
-    there is no silhouette.
+    there is no silhouette. There may be any number of groups.
     """
     labelled = df.dropna(subset=label)
-    names = categories(labelled, label)
+    groups = labelled.select(label).distinct()
+    names = sorted(row[0] for row in groups.take(GROUPS_IN_MEMORY + 1))
+    if len(names) > GROUPS_IN_MEMORY:
+        clusters = groups.where(F.col(label) != noise) if isinstance(noise, type(names[0])) else groups
+        with PointSet.of(labelled.withColumn("_group", F.xxhash64(label)), key, features, ["_group"]) as points:
+            exact = many_group_scorer(labelled, key, features, F.xxhash64(label))
+            (mean,) = _until_precise(points, lambda anchors: [exact(anchors)], seed, tolerance)
+        return Score(points.count, clusters.count(), mean)
+
     clusters = len(names) - (noise in names)
     with PointSet.of(with_category_index(labelled, label, names, "_group"), key, features, ["_group"]) as points:
         if clusters < 2:
             return Score(points.count, clusters, None)
-        return Score(points.count, clusters, _estimate(points, [_describe_groups(points, len(names))], seed)[0])
+        (mean,) = _estimate(points, [_describe_groups(points, len(names))], seed, tolerance)
+    return Score(points.count, clusters, mean)
 
 
-def score_partitions(points: PointSet, partitions: Sequence[Partition], seed: int) -> list[float | None]:
+def score_partitions(
+    points: PointSet, partitions: Sequence[Partition], seed: int, tolerance: float = TOLERANCE
+) -> list[float | None]:
     """Estimate the mean silhouettes of several partitions fitted on ``points``, sharing the distances between them."""
     scorable = [np.count_nonzero(partition.sizes) > 1 for partition in partitions]
     chosen = [partition for partition, wanted in zip(partitions, scorable) if wanted]
     if not chosen:
         return [None for _ in partitions]
     labelled = points.labelled([partition.labels for partition in chosen])
-    scores = iter(_estimate(labelled, [_Groups(one.sizes, one.means, one.scatter) for one in chosen], seed))
+    scores = iter(_estimate(labelled, [_Groups(one.sizes, one.means, one.scatter) for one in chosen], seed, tolerance))
     return [next(scores) if wanted else None for wanted in scorable]
 
 
@@ -76,29 +96,41 @@ def _describe_groups(points: PointSet, count: int) -> _Groups:
     return _Groups(sizes, means, np.maximum(sums[:, 1] - sizes * (means**2).sum(axis=1), 0.0))
 
 
-def _estimate(points: PointSet, labelings: Sequence[_Groups], seed: int) -> list[float]:
-    """A regression estimate of each labeling's mean silhouette, with a standard error of about 0.001.
+def _estimate(points: PointSet, labelings: Sequence[_Groups], seed: int, tolerance: float) -> list[float]:
+    """A regression estimate of each labeling's mean silhouette.
 
     Some anchor rows get their exact silhouettes, measured against all rows. All rows get a rough one from
     root-mean-square distances, which follow from the groups' means and scatter. The two are so closely related that
-    the anchors' luck of the draw can be read off the rough values and taken out. A table with no more rows than
-    anchors is scored exactly.
+    the anchors' luck of the draw can be read off the rough values and taken out.
     """
-    anchors = points.sample(ANCHORS, seed)
-    passes = math.ceil(len(anchors.ids) * sum(len(groups.sizes) for groups in labelings) / SUMS_PER_PASS)
-    portions = (Batch(*parts) for parts in zip(*(np.array_split(part, passes) for part in anchors)))
-    exact = np.hstack([_anchor_silhouettes(points, portion, labelings) for portion in portions])
 
     def rough(batch: Batch) -> np.ndarray:
         return np.array([_rough_silhouettes(batch.matrix, *labeling) for labeling in zip(batch.labels.T, labelings)])
 
-    estimates = []
+    def regress(anchors: Batch) -> Iterator[np.ndarray]:
+        passes = math.ceil(len(anchors.ids) * sum(len(groups.sizes) for groups in labelings) / SUMS_PER_PASS)
+        portions = (Batch(*parts) for parts in zip(*(np.array_split(part, passes) for part in anchors)))
+        exact = np.hstack([_anchor_silhouettes(points, portion, labelings) for portion in portions])
+        for scores, guesses, rough_mean in zip(exact, rough(anchors), rough_means):
+            offsets = guesses - guesses.mean()
+            slope = np.clip(offsets @ scores / (offsets @ offsets or 1.0), 0.0, 2.0)
+            yield scores + slope * (rough_mean - guesses)
+
     rough_means = points.aggregate(lambda batch: rough(batch).sum(axis=1)) / points.count
-    for scores, guesses, rough_mean in zip(exact, rough(anchors), rough_means):
-        offsets = guesses - guesses.mean()
-        slope = np.clip(offsets @ scores / (offsets @ offsets or 1.0), 0.0, 2.0)
-        estimates.append(float(np.clip(scores.mean() + slope * (rough_mean - guesses.mean()), -1.0, 1.0)))
-    return estimates
+    return _until_precise(points, regress, seed, tolerance)
+
+
+def _until_precise(
+    points: PointSet, estimate: Callable[[Batch], Iterable[np.ndarray]], seed: int, tolerance: float
+) -> list[float]:
+    """The means of ``estimate`` over so many anchors that three standard errors are within ``tolerance``."""
+    wanted = ANCHORS
+    while True:
+        anchors = points.sample(wanted, seed)
+        scores = np.array(list(estimate(anchors)))
+        if 9 * scores.var(axis=1).max() * (1 / len(anchors.ids) - 1 / points.count) <= tolerance**2:
+            return np.clip(scores.mean(axis=1), -1.0, 1.0).tolist()
+        wanted *= 4
 
 
 def _anchor_silhouettes(points: PointSet, anchors: Batch, labelings: Sequence[_Groups]) -> np.ndarray:

@@ -19,6 +19,7 @@ from aislewise.operators.clustering.partition import Partition, micro_clusters
 from aislewise.operators.clustering.scaler_choice import Trial, best_trial, try_scalers
 from aislewise.operators.clustering.silhouette import Score, score_labeling, score_partitions
 from aislewise.operators.columns import melt, pick_columns, union_all
+from aislewise.operators.imputation import fill_with_medians
 from aislewise.operators.segments import cross_tabulate
 from aislewise.operators.vectors.points import PointSet
 from aislewise.plans.settings import KEY, SEED
@@ -52,9 +53,10 @@ def scaler_contest(
 def household_encoding_trial(spark: SparkSession, data_dir: str, clusters: int = 9, seed: int = SEED) -> DataFrame:
     """Cluster with kids and teens as counts and again as yes/no flags, since large families can skew the clusters.
 
-    Only customers without missing values take part, and each ``encoding`` is scaled robustly on its own.
+    Missing values take their column's median, and each ``encoding`` is scaled robustly on its own.
     """
-    counted = read_table(spark, data_dir, CUSTOMERS).select(KEY, *BEHAVIOUR_COLUMNS).dropna()
+    given = read_table(spark, data_dir, CUSTOMERS).select(KEY, *BEHAVIOUR_COLUMNS)
+    counted = fill_with_medians(given, BEHAVIOUR_COLUMNS).fillna(0.0, list(BEHAVIOUR_COLUMNS))
     flagged = counted.withColumns({name: presence_flag(F.col(name)) for name in pick_columns(counted, suffix="_home")})
 
     def cluster(encoding: str, customers: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def ward_segments(
     return tree.leaves.assign(features, "leaf").join(F.broadcast(clusters), "leaf", "left").select(KEY, *names)
 
 
-def dendrogram_merge_table(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Give the top of the customers' Ward dendrogram as a table of fifty groups and their merges."""
+def dendrogram_merge_table(spark: SparkSession, data_dir: str, linkage: str = "ward", seed: int = SEED) -> DataFrame:
+    """Give the top of the customers' dendrogram: fifty Ward groups, and how ``linkage`` merges their means."""
     tree = _ward_hierarchy(read_table(spark, data_dir, CUSTOMER_FEATURES), seed)
-    return build_hierarchy(tree.cut(DENDROGRAM_LEAVES).by_size()).merge_table(spark)
+    return build_hierarchy(tree.cut(DENDROGRAM_LEAVES).by_size(), linkage).merge_table(spark)
 
 
 def linkage_r_squared_curves(spark: SparkSession, data_dir: str, max_clusters: int = 6, seed: int = SEED) -> DataFrame:

@@ -166,7 +166,7 @@ def test_scaler_contest_picks_the_best_silhouette(spark, medium_dir, tmp_path):
 
 def test_each_household_encoding_is_clustered_and_scored_in_its_own_space(spark, medium_dir):
     raw = read_matrix(medium_dir, CUSTOMERS, BEHAVIOUR_COLUMNS)[1]
-    counts = raw[~np.isnan(raw).any(axis=1)]
+    counts = np.where(np.isnan(raw), np.nanmedian(raw, axis=0), raw)
     trials = by_customer(clustering.household_encoding_trial(spark, medium_dir)).groupby("encoding")
     for encoding, values in {"counts": counts, "flags": np.column_stack([counts[:, :2] != 0, counts[:, 2:]])}.items():
         rows, scaled = trials.get_group(encoding), brute_force.scalings(values)["robust"]

@@ -111,10 +111,36 @@ def test_seeds_that_climb_in_portions_find_the_same_modes(spark, lopsided, monke
         assert_allclose(mean_shift(points, 3.0).centres, brute_force.mean_shift_modes(lopsided, 3.0))
 
 
-def test_rows_are_the_seeds_when_no_grid_cell_is_in_reach(spark):
+def test_mean_shift_fails_when_no_seed_has_a_row_in_reach(spark):
     matrix = np.repeat([[0.4], [0.42], [5.4]], 20, axis=1)
-    with points_of(spark, matrix) as points:
-        assert mean_shift(points, 1.0).labels(matrix).tolist() == [0, 0, 1]
+    with points_of(spark, matrix) as points, pytest.raises(ValueError, match="bandwidth must be larger"):
+        mean_shift(points, 1.0)
+
+
+def test_seeded_models_ignore_the_cores_and_the_layout(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(point_sets, "MOST_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(point_sets, "RESULTS_PER_MERGE", 3)
+    df, columns = frame_of(spark, lopsided, group=lopsided[:, 0] > lopsided[:, 1])
+
+    def models(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        stored = df.repartition(cores)
+        with PointSet.of(stored, "id", columns) as points:
+            (som,), (kmeans,) = train_maps(points, [MapSettings(4, 4, 1.0)], 2, 0), fit_kmeans(points, [4], 0)
+        forest = feature_importances(stored, "id", columns, "group", seed=0, trees=2)
+        return som.weights.tolist(), kmeans.centres.tolist(), forest
+
+    assert models(1) == models(7)
+
+
+def test_silhouette_estimates_add_anchors_and_take_any_number_of_groups(spark, lopsided, monkeypatch):
+    labels = np.where(lopsided[:, 0] == -6, -1, np.floor(lopsided[:, 0] * 3) % 40).astype(int)
+    df, columns = frame_of(spark, lopsided, group=labels)
+    expected = (4500, 40, pytest.approx(brute_force.silhouettes(lopsided, labels).mean(), abs=0.002))
+    monkeypatch.setattr(silhouette, "ANCHORS", 300)
+    assert silhouette.score_labeling(df, "id", columns, "group", 0, noise=-1, tolerance=0.002) == expected
+    monkeypatch.setattr(silhouette, "GROUPS_IN_MEMORY", 10)
+    assert silhouette.score_labeling(df, "id", columns, "group", 0, noise=-1, tolerance=0.002) == expected
 
 
 def test_silhouettes_of_a_case_worked_by_hand(spark):

@@ -37,7 +37,7 @@ def test_job_returns_the_rows_of_its_sql(results, data_dir, name):
 def test_job_without_sql_gives_a_typed_result(results, data_dir, meagre_dir, empty_dir, name):
     result = results[name].result()
     assert "null" not in map(str, result.schema.types)
-    if data_dir == meagre_dir and name in ("scaler_contest", "household_encoding_trial"):
+    if data_dir == meagre_dir and name == "scaler_contest":
         assert result.num_rows == 0, "only customers without a missing value take part"
     else:
         assert result.num_rows > 0 or data_dir == empty_dir
