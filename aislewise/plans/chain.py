@@ -25,8 +25,8 @@ from aislewise.plans.inputs import raw_baskets, with_items
 from aislewise.plans.preparation import robust_features
 from aislewise.plans.segmentation import peel_off_customers
 from aislewise.plans.settings import KEY, SEED, TOWN
-from aislewise.sources.files import escape_glob, read_table, write_files
-from aislewise.sources.outputs import OutputFolder, complete_versions, new_version
+from aislewise.sources.files import complete_versions, escape_glob, read_table, write_files
+from aislewise.sources.outputs import OutputFolder, new_version
 from aislewise.sources.schemas import CUSTOMERS
 
 log = logging.getLogger(__name__)

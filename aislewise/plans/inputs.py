@@ -23,7 +23,7 @@ def households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_labels(spark: SparkSession, data_dir: str, missing: IfMissing = "error") -> DataFrame:
     """The id and ``segment`` of every customer who has one."""
-    return read_table(spark, data_dir, SEGMENTS, missing).select(KEY, "segment").where(F.col("segment").isNotNull())
+    return read_table(spark, data_dir, SEGMENTS.only(KEY, "segment"), missing).where(F.col("segment").isNotNull())
 
 
 def segmented(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

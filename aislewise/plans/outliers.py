@@ -79,28 +79,35 @@ def density_outlier_profile(spark: SparkSession, data_dir: str, radius: float =
     return figures.select("is_outlier", "column_name", size, "mean_value", "min_value", "max_value")
 
 
+def screen_by_consensus(customers: DataFrame, max_percent: float, seed: int) -> tuple[DataFrame, DataFrame, bool]:
+    """Each customer's flags, a report of how many each test flags, and whether too many are outliers to trust it."""
+    flags = materialize(consensus_flags(cap_at(customers, COUNT_CAPS), KEY, BEHAVIOUR_COLUMNS, seed))
+    tests = ["iqr_flag", "density_flag", "map_flag", "is_outlier"]
+    total, *flagged = single_row(flags, F.count("*"), *map(F.count_if, tests))
+    counts = [(test, count, 100 * count / (total or 1)) for test, count in zip(tests, flagged)]
+    outlier_percent = counts[-1][-1]
+    aborted = outlier_percent > max_percent
+    if aborted:
+        log.warning("%.2f%% of the customers are outliers, over %s%%; none are removed.", outlier_percent, max_percent)
+    report = local_table(customers.sparkSession, counts, "test string, customers long, percent double")
+    return flags, report.withColumn("aborted", F.lit(aborted)), aborted
+
+
 def consensus_outlier_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_percent: float = 5.0, seed: int = SEED
 ) -> DataFrame:
     """Set aside the customers whom a range, a density and a map test all call outliers.
 
     Writes ``inliers`` and ``outliers`` and reports the ``flag_counts``. If more than ``max_percent`` would be set
-    aside, the tests are distrusted: the result is marked ``aborted`` and neither table is written.
+    aside, the tests are distrusted: the result is marked ``aborted`` and neither table is written. An earlier run's
+    tables are withdrawn first, so readers never find a stale one or a pair from two runs.
     """
     customers = cap_at(read_table(spark, data_dir, CUSTOMERS), COUNT_CAPS)
-    flags = materialize(consensus_flags(customers, KEY, BEHAVIOUR_COLUMNS, seed))
-    tests = ["iqr_flag", "density_flag", "map_flag", "is_outlier"]
-    total, *flagged = single_row(flags, F.count("*"), *map(F.count_if, tests))
-    counts = [(test, count, 100 * count / (total or 1)) for test, count in zip(tests, flagged)]
-    outlier_percent = counts[-1][-1]
-
-    aborted, tables = outlier_percent > max_percent, {}
-    if aborted:
-        log.warning("%.2f%% of the customers are outliers, over %s%%; none are removed.", outlier_percent, max_percent)
-    else:
-        outliers = flags.where("is_outlier").select(KEY)
-        tables["inliers"] = customers.join(outliers, KEY, "left_anti")
-        tables["outliers"] = customers.join(outliers, KEY, "left_semi")
-    report = local_table(spark, counts, "test string, customers long, percent double")
-    OutputFolder(spark, output_dir).write(parquet=tables, csv={"flag_counts": report})
+    flags, report, aborted = screen_by_consensus(customers, max_percent, seed)
+    outliers, output = flags.where("is_outlier").select(KEY), OutputFolder(spark, output_dir)
+    sides = {"inliers": "left_anti", "outliers": "left_semi"}
+    for name in sides:
+        output.table(name).withdraw("The split was made again.")
+    tables = {name: customers.join(outliers, KEY, how) for name, how in sides.items() if not aborted}
+    output.write(parquet=tables, csv={"flag_counts": report})
     return flags.withColumn("aborted", F.lit(aborted))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import local_table
+from aislewise.execution import local_table, single_row
 from aislewise.functions.numeric import finite_or_null
 from aislewise.operators.columns import require_columns
 from aislewise.sources.schemas import Table
@@ -21,13 +21,16 @@ log = logging.getLogger(__name__)
 Format = Literal["parquet", "csv"]
 IfMissing = Literal["error", "empty"]
 
-# Standard CSV (quotes are doubled, fields may span lines) that keeps padding and microseconds.
+FOLDER_SEPARATOR = "::"
+MULTI_LINE_SETTING = "spark.aislewise.csvMultiLine"
+WITHDRAWN = "_WITHDRAWN"
+
+# Standard CSV (quotes are doubled) that keeps padding and microseconds.
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -46,6 +49,21 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or ())
 
 
+def complete_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """The version folders under ``path`` that hold ``marker``, by rising version number."""
+    markers = find_paths(spark, f"{escape_glob(path)}/v[0-9]*-*/{marker}")
+    names = [found.removesuffix(f"/{marker}").rpartition("/")[2] for found in markers]
+    return {int(name[1:].partition("-")[0]): f"{path}/{name}" for name in names}
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder under ``path``, unless there is none or it has been withdrawn."""
+    versions = complete_versions(spark, path)
+    if not versions or find_paths(spark, f"{escape_glob(versions[max(versions)])}/{WITHDRAWN}"):
+        return None
+    return versions[max(versions)]
+
+
 def absent_input(spark: SparkSession, path: str, schema: T.StructType, missing: IfMissing) -> DataFrame:
     """Deal with an input that is not there: raise an error, or say so and go on with an empty table."""
     if missing != "empty":
@@ -65,17 +83,19 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None, fi
     reader = spark.read.format(file_format)
     if file_format == "csv":
         # With a null marker that occurs nowhere, only an unquoted empty field is null and "" stays a string.
-        reader = reader.options(**_CSV_DIALECT, lineSep="\n", nullValue=uuid.uuid4().hex, mode="FAILFAST")
+        strict = {"multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+        reader = reader.options(**_CSV_DIALECT, **strict)
     return reader.load(escape_glob(path), schema=schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read CSV files from another system, inferring the types unless ``schema`` declares them.
 
     Declared columns are found by their header, so a leading row index does no harm. A value that does not
-    fit its type, or is not finite, becomes null.
+    fit its type, or is not finite, becomes null. With ``multi_line``, fields may hold line breaks, at the price that
+    a file of any size is read by one task.
     """
-    raw = spark.read.options(**_CSV_DIALECT, inferSchema=schema is None).csv(escape_glob(path))
+    raw = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, inferSchema=schema is None).csv(escape_glob(path))
     if schema is None:
         return raw
     require_columns(raw, schema.names, path)
@@ -85,24 +105,35 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, missing: IfMissing = "error") -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, or else ``<name>.csv``, with the table's declared columns and types.
+    """Read a table with its declared columns and types: what a job wrote as ``<name>``, or ``.parquet``, or ``.csv``.
 
-    A declared column that is absent raises :class:`~aislewise.operators.columns.MissingColumnsError`.
+    ``folder`` may list several folders, as in ``OUTPUT::INPUT``; the first that has the table is used. A declared
+    column that is absent raises :class:`~aislewise.operators.columns.MissingColumnsError`.
     """
-    stem = f"{folder}/{table.name}"
-    if find_paths(spark, escape_glob(f"{stem}.parquet")):
-        stored = spark.read.parquet(escape_glob(f"{stem}.parquet"))
-        require_columns(stored, table.schema.names, table.name)
-        return stored.to(table.schema)
-    if find_paths(spark, escape_glob(f"{stem}.csv")):
-        return read_csv(spark, f"{stem}.csv", table.schema)
-    return absent_input(spark, f"{stem}.parquet", table.schema, missing)
+    for stem in (f"{place}/{table.name}" for place in folder.split(FOLDER_SEPARATOR)):
+        written = current_version(spark, stem)
+        if written and find_paths(spark, f"{escape_glob(written)}/*.csv"):
+            return read_csv(spark, written, table.schema, multi_line=True)
+        if written or find_paths(spark, escape_glob(f"{stem}.parquet")):
+            stored = spark.read.parquet(escape_glob(written or f"{stem}.parquet"))
+            require_columns(stored, table.schema.names, table.name)
+            return stored.to(table.schema)
+        if find_paths(spark, escape_glob(f"{stem}.csv")):
+            return read_csv(spark, f"{stem}.csv", table.schema, spark.conf.get(MULTI_LINE_SETTING, "false") == "true")
+    return absent_input(spark, f"{folder}/{table.name}.parquet", table.schema, missing)
+
+
+def content_digest(df: DataFrame) -> str:
+    """A digest of all values of a table, which does not depend on row order or file layout."""
+    row = F.xxhash64(*(part for name in df.columns for part in (df[name], df[name].isNull())))
+    return "{}:{}".format(*single_row(df, F.count("*"), F.sum(row.cast("decimal(38,0)"))))
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder that keeps receiving files, as a stream."""
     path = escape_glob(f"{folder}/{table.name}.parquet")
-    require_columns(spark.read.parquet(path), table.schema.names, table.name)
+    if find_paths(spark, path) and spark.read.schema(table.schema).parquet(path).inputFiles():
+        require_columns(spark.read.parquet(path), table.schema.names, table.name)
     reader = spark.readStream.schema(table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -16,19 +16,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aislewise.execution import in_parallel, shared_folder
-from aislewise.sources.files import Format, IfMissing, absent_input, escape_glob, find_paths, read_written, write_files
+from aislewise.execution import in_parallel, local_table, shared_folder
+from aislewise.sources.files import (
+    WITHDRAWN,
+    Format,
+    IfMissing,
+    absent_input,
+    complete_versions,
+    current_version,
+    read_written,
+    write_files,
+)
 
 log = logging.getLogger(__name__)
 
 
-def complete_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> dict[int, str]:
-    """The version folders under ``path`` that hold ``marker``, by rising version number."""
-    markers = find_paths(spark, f"{escape_glob(path)}/v[0-9]*-*/{marker}")
-    names = [found.removesuffix(f"/{marker}").rpartition("/")[2] for found in markers]
-    return {int(name[1:].partition("-")[0]): f"{path}/{name}" for name in names}
-
-
 def new_version(path: str, number: int) -> str:
     """A folder for one attempt at writing version ``number``; it cannot clash with an attempt that failed."""
     return f"{path}/v{number:09d}-{uuid.uuid4().hex[:8]}"
@@ -43,8 +45,13 @@ class StoredTable:
     file_format: Format = "parquet"
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(complete_versions(self.spark, self.path))
+        """Whether the table has any current content."""
+        return current_version(self.spark, self.path) is not None
+
+    def withdraw(self, reason: str) -> None:
+        """Mark the current content, if any, as no longer valid. The table is then absent until it is written again."""
+        if folder := current_version(self.spark, self.path):
+            write_files(local_table(self.spark, [[reason]], "reason string"), f"{folder}/{WITHDRAWN}", "csv")
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's content and return it as read from the written files."""
@@ -55,10 +62,10 @@ class StoredTable:
 
     def read(self, schema: T.StructType | None = None, missing: IfMissing = "error") -> DataFrame:
         """The table's current content. Without a ``schema``, all columns of a CSV table are text."""
-        versions = complete_versions(self.spark, self.path)
-        if not versions:
+        folder = current_version(self.spark, self.path)
+        if not folder:
             return absent_input(self.spark, self.path, schema or T.StructType(), missing)
-        return read_written(self.spark, versions[max(versions)], schema, self.file_format)
+        return read_written(self.spark, folder, schema, self.file_format)
 
 
 class OutputFolder:

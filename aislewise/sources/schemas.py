@@ -73,6 +73,10 @@ class Table(NamedTuple):
     name: str
     schema: T.StructType
 
+    def only(self, *columns: str) -> Table:
+        """The same table, for a job that needs no more than these ``columns`` of it."""
+        return Table(self.name, T.StructType([self.schema[name] for name in columns]))
+
 
 def _table(name: str, *groups: tuple[Iterable[str], T.DataType]) -> Table:
     return Table(name, T.StructType([T.StructField(column, kind) for columns, kind in groups for column in columns]))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,10 +46,10 @@ class BasketIntake:
         """Admit the new invoices of one batch, and quarantine all rows of the invoices that it repeats."""
         invoices = baskets.select("invoice_id")
         lowest, highest, size = single_row(invoices, F.min("invoice_id"), F.max("invoice_id"), table_bytes(invoices))
+        nearby = covering_ranges(invoices, "invoice_id", lowest or 0, highest or 0)
 
         def claimed_before(table: BatchTable) -> DataFrame:
-            # Invoice numbers mostly rise, so their range lets Parquet statistics skip many earlier files.
-            in_range = table.read(before=batch).where(F.col("invoice_id").between(lowest, highest))
+            in_range = table.read(before=batch).where(nearby)
             return join_lookup(in_range, invoices.distinct(), ["invoice_id"], "left_semi", lookup_bytes=size)
 
         held, barred = claimed_before(self.accepted), claimed_before(self.quarantine)
@@ -78,6 +79,16 @@ class BasketIntake:
             table.compact(batch, self._compact_every)
 
 
+def covering_ranges(df: DataFrame, column: str, lowest: int, highest: int, ranges: int = 32) -> Column:
+    """A filter of a few tight ranges that hold all values of ``column``, by which Parquet can skip most of a history.
+
+    Invoice numbers mostly rise. An old one that is used again gets a range of its own instead of widening the others'.
+    """
+    cell = F.floor((F.col(column) - float(lowest)) / (highest - lowest + 1.0) * ranges)
+    extents = df.groupBy(cell).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in extents), F.lit(False))
+
+
 def _without_withdrawn(rows: DataFrame) -> DataFrame:
     withdrawn = rows.where(F.col("change") == _WITHDRAWN).select("invoice_id")
     return rows.where(F.col("change") == _ADMITTED).join(withdrawn, "invoice_id", "left_anti")

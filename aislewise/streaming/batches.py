@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.execution import cached, local_table
-from aislewise.sources.files import escape_glob, write_files
-from aislewise.sources.outputs import complete_versions, new_version
+from aislewise.session import SETTINGS, STATE_STORE_SETTING
+from aislewise.sources.files import complete_versions, escape_glob, write_files
+from aislewise.sources.outputs import new_version
 
 # Batches are numbered from 1, which leaves this number for what a table holds before the first of them.
 BEFORE_THE_STREAM = 0
@@ -72,6 +73,9 @@ def start_batches(
             rows.count()
             handle(rows, BEFORE_THE_STREAM + 1 + batch_id)
 
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE_SETTING, None) is None:
+        settings.set(STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING])
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(run).trigger(**trigger).start()
@@ -88,3 +92,14 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*keys).agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"), *others)
     return seen.where("_is_new").select(*stream.columns)
+
+
+def without_resends(stream: DataFrame, lanes: int = 64) -> DataFrame:
+    """Each different row once. The state holds only digests of the rows, however long those are.
+
+    The copies of a row are first thinned out in several ``lanes``, so that no one task has to take them all.
+    """
+    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*stream.columns), exact_times), 256))
+    marked = stream.withColumns({"_digest": digest, "_lane": F.spark_partition_id() % lanes})
+    return marked.dropDuplicates(["_digest", "_lane"]).dropDuplicates(["_digest"]).select(*stream.columns)

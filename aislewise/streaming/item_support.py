@@ -12,7 +12,7 @@ from aislewise.functions.baskets import quoted_items
 from aislewise.functions.dates import utc_date
 from aislewise.operators.baskets.items import item_counts, item_support
 from aislewise.operators.joins import join_lookup
-from aislewise.streaming.batches import BatchTable, first_arrivals, start_batches
+from aislewise.streaming.batches import BatchTable, start_batches, without_resends
 
 _GROUP = ("month_start", "segment")
 _COUNT_SCHEMA = (
@@ -30,7 +30,7 @@ class MonthlyItemSupport:
 
     def start(self, baskets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Count a stream of raw baskets."""
-        return start_batches(first_arrivals(baskets, baskets.columns), self._count, self._folder, interval)
+        return start_batches(without_resends(baskets), self._count, self._folder, interval)
 
     def support(self) -> DataFrame:
         """The ``baskets``, ``total_baskets`` and ``support`` of every item that a segment bought in a month."""

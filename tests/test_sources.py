@@ -100,3 +100,14 @@ def test_an_input_table_may_be_a_csv_file_with_a_row_index(spark, small_dir, tmp
     catalog.iloc[:, ::-1].to_csv(tmp_path / "segment_catalog.csv", lineterminator="\r\n")
     assert_same_rows(*(read_table(spark, folder, SEGMENT_CATALOG).toArrow() for folder in (str(tmp_path), small_dir)))
     assert dict(read_csv(spark, str(tmp_path / "segment_catalog.csv")).dtypes)["strict_support"] == "double"
+
+
+def test_a_written_table_comes_before_an_input_until_it_is_withdrawn(spark, small_dir, tmp_path):
+    catalog = read_table(spark, small_dir, SEGMENT_CATALOG)
+    for rows, file_format in ((2, "parquet"), (3, "csv")):
+        stored = OutputFolder(spark, str(tmp_path)).table(SEGMENT_CATALOG.name, file_format)
+        written = stored.replace(catalog.limit(rows))
+        assert_same_rows(read_table(spark, f"{tmp_path}::{small_dir}", SEGMENT_CATALOG).toArrow(), written.toArrow())
+        stored.withdraw("A made-up reason.")
+        assert not stored.exists()
+    assert read_table(spark, f"{tmp_path}::{small_dir}", SEGMENT_CATALOG).count() == catalog.count()

@@ -22,7 +22,7 @@ from aislewise.sources.schemas import (
     HELD_OUT_FEATURES,
     SEGMENT_CATALOG,
 )
-from aislewise.streaming.basket_intake import BasketIntake
+from aislewise.streaming.basket_intake import BasketIntake, covering_ranges
 from aislewise.streaming.batches import BatchTable
 from aislewise.streaming.customer_upsert import CustomerUpsert
 from aislewise.streaming.scoring import SegmentScoring
@@ -104,9 +104,9 @@ def test_lines_that_are_sent_again_change_nothing(spark, awkward_dir, tmp_path):
 
 def test_a_stream_that_is_left_running_takes_files_as_they_arrive(spark, awkward_dir, tmp_path):
     feed, intake = Feed(awkward_dir, tmp_path / "in", BASKETS), BasketIntake(spark, str(tmp_path / "out"))
-    feed.deliver(0)
     running = intake.start(stream_table(spark, feed.dir, BASKETS), interval="1 second")
     try:
+        feed.deliver(0)
         running.processAllAvailable()
         feed.deliver(1, 2)
         running.processAllAvailable()
@@ -121,3 +121,8 @@ def test_scoring_lists_the_features_that_a_stream_lacks(spark, small_dir, tmp_pa
     scoring = SegmentScoring(centroids, read_table(spark, small_dir, SEGMENT_CATALOG), str(tmp_path))
     with pytest.raises(MissingColumnsError, match="tenure, is_male"):
         scoring.start(stream_table(spark, small_dir, HELD_OUT_FEATURES).drop("tenure", "is_male"))
+
+
+def test_one_old_invoice_does_not_bring_the_history_between_into_range(spark):
+    nearby = covering_ranges(spark.range(9_900, 10_000).union(spark.range(7, 8)), "id", 7, 9_999)
+    assert spark.range(10_000).where(nearby).count() == 101
