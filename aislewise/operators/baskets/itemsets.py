@@ -48,10 +48,16 @@ def frequent_itemsets(
         grouped = baskets.withColumn(_ALL, F.lit(0))
         return frequent_itemsets(grouped, [_ALL], min_support, max_size, taxonomy).drop(_ALL)
 
-    chunks = materialize(_chunks(baskets, by))
+    chunks = stored_chunks(baskets, by)
     if taxonomy is not None:
         chunks = materialize(_by_category(chunks, by, taxonomy))
+    return itemsets_in_chunks(chunks, by, min_support, max_size)
 
+
+def itemsets_in_chunks(
+    chunks: DataFrame, by: Sequence[str], min_support: float | Column, max_size: int | None = None
+) -> DataFrame:
+    """The :func:`frequent_itemsets` of some :func:`stored_chunks`."""
     # A quotient is correctly rounded, so a share of exactly 0.05 equals the literal 0.05; a product would not.
     support = F.col("baskets") / F.col("total_baskets")
     levels, counts = [], _single_items(chunks, by)
@@ -61,7 +67,7 @@ def frequent_itemsets(
     return union_all(levels).select(*by, "itemset", "baskets", "total_baskets", support.alias("support"))
 
 
-def _chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+def stored_chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """A row per chunk: its number of baskets as ``_size``, its ``_items`` and, for each of them, its ``_holders``."""
 
     def invert(table: pa.Table) -> ArrowBatches:
@@ -84,7 +90,8 @@ def _chunks(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
             yield from invert(pa.Table.from_batches(waiting))
 
     content = T.StructType.fromDDL("_size long, _items array<string>, _holders array<array<smallint>>")
-    return map_batches(baskets.select(*by, "items"), run, T.StructType([*baskets.select(*by).schema, *content]))
+    schema = T.StructType([*baskets.select(*by).schema, *content])
+    return materialize(map_batches(baskets.select(*by, "items"), run, schema))
 
 
 def _listed_by_item(baskets: pa.ListArray) -> dict[str, Sequence]:

@@ -39,7 +39,11 @@ def association_rules(
     for name in SIDES:
         counts = itemsets.select(*by, F.col("itemset").alias(name), F.col("baskets").alias(f"{name}_baskets"))
         rules = join_lookup(rules, counts, [*by, name], null_safe=True, lookup_bytes=size)
+    return measured_rules(rules, by, min_confidence, min_lift)
 
+
+def measured_rules(rules: DataFrame, by: Sequence[str], min_confidence: float, min_lift: float) -> DataFrame:
+    """Of rules with their four counts, those that reach both thresholds, with support, confidence and lift."""
     both, total, antecedent, consequent = _counts()
     observed, expected = exact_product(both, total), exact_product(antecedent, consequent)
     numerator, denominator = Fraction(str(min_lift)).as_integer_ratio()

@@ -20,6 +20,7 @@ from aislewise.operators.baskets.rules import (
     strongest_rules,
     with_interest_measures,
 )
+from aislewise.operators.baskets.top_rules import contending_rules
 from aislewise.operators.columns import stack, union_all
 from aislewise.operators.duplicates import RepeatedKeys
 from aislewise.operators.joins import join_lookup
@@ -93,8 +94,12 @@ def association_rule_metrics(
 
 def segment_lift_rules(spark: SparkSession, data_dir: str, min_support: float = 0.2, count: int = 30) -> DataFrame:
     """Find each segment's best rules, of lift 1 or more, among its very common item combinations."""
-    itemsets = frequent_itemsets(segment_baskets(spark, data_dir), ["segment"], min_support)
-    return strongest_rules(association_rules(itemsets, ["segment"], min_lift=1.0), ["segment"], count)
+    return lift_rules(segment_baskets(spark, data_dir), "segment", min_support, count)
+
+
+def lift_rules(baskets: DataFrame, label: str, min_support: float = 0.2, count: int = 30) -> DataFrame:
+    """The ``count`` best rules of lift 1 or more for each ``label`` of baskets with ``items``."""
+    return strongest_rules(contending_rules(baskets, [label], [min_support], count, min_lift=1.0), [label], count)
 
 
 def category_association_rules(
@@ -122,23 +127,26 @@ def segment_campaign_rules(
 
     Each segment is mined once, at its lower threshold. Reports ``dropped_invoices`` and ``segment_baskets``.
     """
-    catalog = read_table(spark, data_dir, SEGMENT_CATALOG).select("segment", *[f"{tier}_support" for tier in TIERS])
+    catalog = read_table(spark, data_dir, SEGMENT_CATALOG)
     invoices = RepeatedKeys(raw_baskets(spark, data_dir), ["invoice_id"])
     trusted = invoices.others()
     labelled = join_lookup(trusted, segment_labels(spark, data_dir), [KEY])
 
-    def mine() -> DataFrame:
-        baskets = with_items(join_lookup(labelled, catalog, ["segment"]))
-        itemsets = frequent_itemsets(baskets, catalog.columns, F.least(*catalog.drop("segment").columns))
-        return association_rules(itemsets, catalog.columns, min_confidence)
-
     def report() -> None:
         verify_unique(trusted, "invoice_id")
         counts = labelled.groupBy("segment").agg(F.count("*").alias("baskets"))
         counts = catalog.select("segment").join(counts, "segment", "left").fillna(0)
         OutputFolder(spark, output_dir).write(csv={"dropped_invoices": invoices.groups, "segment_baskets": counts})
 
-    rules, _ = in_parallel(spark, [mine, report])
+    return in_parallel(spark, [lambda: campaign_rules(labelled, catalog, min_confidence, count), report])[0]
+
+
+def campaign_rules(baskets: DataFrame, catalog: DataFrame, min_confidence: float = 0.5, count: int = 10) -> DataFrame:
+    """The ``count`` best rules per ``segment`` of raw baskets and per tier, at the supports that ``catalog`` gives."""
+    supports = [F.col(f"{tier}_support") for tier in TIERS]
+    catalog = catalog.select("segment", *supports)
+    listed = with_items(join_lookup(baskets, catalog, ["segment"]))
+    rules = contending_rules(listed, catalog.columns, supports, count, min_confidence)
     tiered = stack(rules, rules.columns, {tier: {"_floor": F.col(f"{tier}_support")} for tier in TIERS}, "tier")
     return strongest_rules(tiered.where(F.col("support") >= F.col("_floor")), ["segment", "tier"], count)
 
