@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import local_table
+from aislewise.execution import local_table, materialize
 from aislewise.functions.numeric import percent
 from aislewise.operators.columns import melt, numbered_values, pick_columns, stack, union_all
 from aislewise.operators.joins import join_on
 from aislewise.operators.quantiles import QUARTILES, exact_quantiles
-from aislewise.operators.ranking import with_position
+from aislewise.operators.ranking import with_group_position, with_position
 
 
 class Moments(NamedTuple):
@@ -106,6 +106,24 @@ def value_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return union_all(_profile_of_type(df, names, kind, by) for kind, names in names_by_type.items())
 
 
+def combination_counts(df: DataFrame, key: str, column_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per ``column_set`` and combination of non-null values: ``first_key``, ``rows``, ``share`` and ``count_rank``.
+
+    The values follow, with nulls in the columns that belong to other sets. Ties in rank go to the smaller key.
+    """
+    figures = F.min(key).alias("first_key"), F.count("*").alias("rows")
+    groups = (
+        df.dropna(subset=list(columns)).groupBy(F.lit(name).alias("column_set"), *columns).agg(*figures)
+        for name, columns in column_sets.items()
+    )
+    counts = materialize(union_all(groups))
+    ranked = with_group_position(counts, ["column_set"], [F.desc("rows"), "first_key"], "count_rank")
+    totals = counts.groupBy("column_set").agg(F.sum("rows").alias("_used"))
+    share, values = (F.col("rows") / F.col("_used")).alias("share"), counts.drop("column_set", "first_key", "rows")
+    shared = ranked.join(F.broadcast(totals), "column_set")
+    return shared.select("column_set", "first_key", "rows", share, "count_rank", *values.columns)
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` holding each non-null value of each column, with their ``share`` and ``count_rank``."""
     counts = melt(df, [], columns).dropna().groupBy("column_name", "value").agg(F.count("*").alias("rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislewise.execution import local_table, single_row
-from aislewise.operators.columns import melt, pick_columns, require_columns
+from aislewise.operators.columns import melt, numbered_values, pick_columns, require_columns
 from aislewise.operators.profile import percent_where, value_profile
 
 
@@ -88,6 +88,18 @@ def whole_numbers_as_integers(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.col(name).cast("long") for name, count in zip(doubles, counts) if count == 0})
 
 
+def semi_constant_columns(df: DataFrame, columns: Sequence[str], share: float = 0.99) -> dict[str, float]:
+    """The numeric columns in which one value, or null, fills at least ``share`` (over 0.6) of the rows, by how much.
+
+    Such a value must be the column's rough median, so only that one is counted and no values are shuffled.
+    """
+    values = numbered_values(df, columns)
+    middles = values.groupBy("column_no").agg(F.percentile_approx("value", 0.5, 100).alias("middle"))
+    top = F.greatest(F.count_if(F.col("value") == F.col("middle")), F.count_if(F.isnull("value"))) / F.count("*")
+    shares = values.join(F.broadcast(middles), "column_no").groupBy("column_no").agg(top).collect()
+    return {columns[number]: found for number, found in sorted(shares) if found >= share}
+
+
 def complete_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """Those of ``columns`` that have no null."""
     rows, *filled = single_row(df, F.count("*"), *map(F.count, columns))

@@ -136,6 +136,13 @@ def name_codes(df: DataFrame, code: str, catalog: DataFrame, name: str) -> DataF
     return named.select(*df.columns, F.coalesce(name, F.col(code).cast("string")).alias(name))
 
 
+def name_labels(df: DataFrame, label: str, catalog: DataFrame, name: str) -> DataFrame:
+    """Like :func:`name_codes` for text in which digit strings and names mix. Names and unknown numbers stay."""
+    code = F.when(F.col(label).rlike(r"\A[0-9]+\z"), F.col(label).try_cast("long"))
+    named = join_lookup(df.withColumn("_code", code), catalog.toDF("_code", name), ["_code"], "left")
+    return named.select(*df.columns, F.coalesce(name, label).alias(name))
+
+
 @dataclass(frozen=True)
 class Centroids:
     """The mean features of each named group, in name order, for placing further rows."""

@@ -7,15 +7,15 @@ without a manifest is never read, and a finished stage is reused only while its
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.execution import local_table, materialize, spread
 from aislewise.functions.geo import Circle
-from aislewise.operators.baskets.itemsets import frequent_itemsets
-from aislewise.operators.baskets.rules import association_rules
+from aislewise.operators.baskets.top_rules import contending_rules
 from aislewise.operators.duplicates import RepeatedKeys
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.quality import complete_columns
@@ -25,9 +25,9 @@ from aislewise.plans.inputs import raw_baskets, with_items
 from aislewise.plans.preparation import robust_features
 from aislewise.plans.segmentation import peel_off_customers
 from aislewise.plans.settings import KEY, SEED, TOWN
-from aislewise.sources.files import complete_versions, escape_glob, read_table, write_files
+from aislewise.sources.files import complete_versions, content_digest, escape_glob, read_table, write_files
 from aislewise.sources.outputs import OutputFolder, new_version
-from aislewise.sources.schemas import CUSTOMERS
+from aislewise.sources.schemas import BASKETS, CUSTOMERS, Table
 
 log = logging.getLogger(__name__)
 
@@ -35,24 +35,33 @@ STAGES = ("preparation", "geography", "clustering", "profiling", "rules")
 RULE_SUPPORT = 0.05
 RULE_CONFIDENCE = 0.5
 
-_MANIFEST = "data_dir string, seed long, town array<double>, previous_run string"
+# A segment of a few long baskets has more rules than could ever be stored, so only its strongest are.
+RULES_OF_A_TINY_SEGMENT = 1_000
+
+_MANIFEST = "settings string, input_digests array<string>, previous_run string"
 
 Tables = dict[str, DataFrame]
 
 
-class SegmentationChain:
-    """The :data:`STAGES` for one input folder, output folder and seed."""
+class Stage(NamedTuple):
+    """A function that gives the tables to store, and the input tables that it reads."""
+
+    make: Callable[[], Tables]
+    reads: Sequence[Table] = ()
+
+
+class Chain:
+    """Named ``stages`` in running order, for one input folder, one output folder and one set of ``settings``."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str, seed: int = SEED, town: Circle = TOWN
+        self, spark: SparkSession, data_dir: str, output_dir: str, stages: Mapping[str, Stage], settings: tuple
     ) -> None:
-        self._spark, self._data_dir, self._output_dir, self._seed, self._town = spark, data_dir, output_dir, seed, town
-        steps = (self._prepare, self._locate, self._cluster, self._profile, self._mine)
-        self._steps: dict[str, Callable[[], Tables]] = dict(zip(STAGES, steps))
+        self._spark, self._data_dir, self._output_dir = spark, data_dir, output_dir
+        self._stages, self._settings = stages, f"{type(self).__name__}{settings}"
 
     def resume(self) -> None:
         """Run the stages that have not finished, or that were made from something other than what is there now."""
-        for stage in STAGES:
+        for stage in self._stages:
             if self.is_current(stage):
                 log.info("Reusing the finished stage %s.", stage)
             else:
@@ -60,15 +69,15 @@ class SegmentationChain:
 
     def run(self, stage: str) -> None:
         """Run one stage, finished or not, from the stored tables of the earlier ones."""
-        if stage not in STAGES:
-            raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}.")
+        if stage not in self._stages:
+            raise ValueError(f"Unknown stage {stage!r}; choose from {list(self._stages)}.")
         manifest = local_table(self._spark, [self._made_from(stage)], _MANIFEST)
         folder = new_version(f"{self._output_dir}/{stage}", max(self._runs(stage), default=0) + 1)
-        OutputFolder(self._spark, folder).write(parquet=self._steps[stage]())
+        OutputFolder(self._spark, folder).write(parquet=self._stages[stage].make())
         write_files(manifest, f"{folder}/manifest")
 
     def is_current(self, stage: str) -> bool:
-        """Whether the stage has finished with these settings on the latest run of the stage before it."""
+        """Whether the stage has finished with these settings and inputs, on the latest run of the stage before it."""
         if not self._runs(stage):
             return False
         manifest = self._spark.read.schema(_MANIFEST).parquet(escape_glob(f"{self._latest_run(stage)}/manifest"))
@@ -78,6 +87,36 @@ class SegmentationChain:
         """A table from the latest finished run of a stage."""
         return OutputFolder(self._spark, self._latest_run(stage)).table(name).read()
 
+    def _runs(self, stage: str) -> dict[int, str]:
+        return complete_versions(self._spark, f"{self._output_dir}/{stage}", "manifest/_SUCCESS")
+
+    def _latest_run(self, stage: str) -> str:
+        runs = self._runs(stage)
+        if not runs:
+            raise FileNotFoundError(f"The stage {stage} has not finished in {self._output_dir}.")
+        return runs[max(runs)]
+
+    def _made_from(self, stage: str) -> tuple:
+        names = list(self._stages)
+        place = names.index(stage)
+        previous_run = self._latest_run(names[place - 1]).rpartition("/")[2] if place else None
+        return self._settings, [content_digest(self._input(table)) for table in self._stages[stage].reads], previous_run
+
+    def _input(self, table: Table) -> DataFrame:
+        return read_table(self._spark, self._data_dir, table)
+
+
+class SegmentationChain(Chain):
+    """The :data:`STAGES` from raw customers to peeled-off segments and their rules."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, seed: int = SEED, town: Circle = TOWN
+    ) -> None:
+        between = map(Stage, (self._locate, self._cluster, self._profile))
+        stages = dict(zip(STAGES, [Stage(self._prepare, [CUSTOMERS]), *between, Stage(self._mine, [BASKETS])]))
+        super().__init__(spark, data_dir, output_dir, stages, (seed, town))
+        self._seed, self._town = seed, town
+
     def result(self) -> DataFrame:
         """Every customer's segment, with that segment's number of baskets and the lift of its best rule."""
         segments = self.table("profiling", "customer_segments")
@@ -85,7 +124,7 @@ class SegmentationChain:
         return join_lookup(segments, summary, ["segment_no"]).select(*segments.columns, "segment_baskets", "best_lift")
 
     def _prepare(self) -> Tables:
-        return robust_features(spread(read_table(self._spark, self._data_dir, CUSTOMERS))).tables()
+        return robust_features(spread(self._input(CUSTOMERS))).tables()
 
     def _locate(self) -> Tables:
         return {"customers_located": split_by_distance(self.table("preparation", "customers_unscaled"), self._town)}
@@ -108,8 +147,8 @@ class SegmentationChain:
         segments = self.table("profiling", "customer_segments").select(KEY, "segment_no")
         trusted = RepeatedKeys(raw_baskets(self._spark, self._data_dir), ["invoice_id"]).others()
         baskets = with_items(join_lookup(trusted, segments, [KEY]))
-        itemsets = frequent_itemsets(baskets, ["segment_no"], RULE_SUPPORT)
-        rules = materialize(association_rules(itemsets, ["segment_no"], RULE_CONFIDENCE))
+        rules = contending_rules(baskets, ["segment_no"], [RULE_SUPPORT], RULES_OF_A_TINY_SEGMENT, RULE_CONFIDENCE)
+        rules = materialize(rules)
         summary = (
             self.table("profiling", "segment_profiles")
             .select("segment_no")
@@ -118,20 +157,6 @@ class SegmentationChain:
         )
         return {"segment_rules": rules, "segment_summary": summary.fillna({"segment_baskets": 0})}
 
-    def _runs(self, stage: str) -> dict[int, str]:
-        return complete_versions(self._spark, f"{self._output_dir}/{stage}", "manifest/_SUCCESS")
-
-    def _latest_run(self, stage: str) -> str:
-        runs = self._runs(stage)
-        if not runs:
-            raise FileNotFoundError(f"The stage {stage} has not finished in {self._output_dir}.")
-        return runs[max(runs)]
-
-    def _made_from(self, stage: str) -> tuple:
-        place = STAGES.index(stage)
-        previous_run = self._latest_run(STAGES[place - 1]).rpartition("/")[2] if place else None
-        return self._data_dir, self._seed, list(self._town), previous_run
-
 
 def segmentation_chain_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, redo: str | None = None

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.execution import local_table
 from aislewise.functions import education
 from aislewise.functions.codes import presence_flag
 from aislewise.functions.customers import children, cohort, diet, has_loyalty_card, is_male, smoothed_share
@@ -21,7 +22,7 @@ from aislewise.functions.dates import (
 from aislewise.functions.numeric import clamp, null_outside, row_total
 from aislewise.operators.columns import stack
 from aislewise.operators.encoding import one_hot
-from aislewise.operators.quality import low_information
+from aislewise.operators.quality import semi_constant_columns
 from aislewise.operators.scaling import Scaler, fit_scaler, fit_scalers
 from aislewise.plans.settings import AS_OF, KEY
 from aislewise.sources.files import read_table
@@ -79,10 +80,10 @@ def clean_customer_records(
     customers = read_table(spark, data_dir, CUSTOMERS)
     clean = clean_records(customers, as_of)
     year = F.col("year_first_transaction")
-    variation = low_information(clean, clean.drop(KEY).columns)
+    monotonous = semi_constant_columns(clean, clean.drop(KEY).columns)
     reports = {
         "dropped_for_year": customers.where(year.isNull() | (year > as_of.year)).select(KEY, year),
-        "semi_constant_columns": variation.where("is_semi_constant").select("column_name", "top_share"),
+        "semi_constant_columns": local_table(spark, monotonous.items(), "column_name string, top_share double"),
     }
     OutputFolder(spark, output_dir).write(csv=reports)
     return clean

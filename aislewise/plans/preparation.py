@@ -5,6 +5,7 @@ They differ in their attitude to extreme values: cap them by the data, keep them
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import in_parallel, local_table, materialize, spread
+from aislewise.execution import in_parallel, local_table, materialize, single_row, spread
 from aislewise.functions import education
 from aislewise.functions.customers import children, has_loyalty_card, is_male, share_or_zero
 from aislewise.functions.dates import age_in_calendar_years, age_in_fractional_years, parse_birthdate, years_since
 from aislewise.functions.numeric import clamp, percent, row_total
-from aislewise.operators.clustering.scaler_choice import best_trial, try_scalers
+from aislewise.operators.clustering.scaler_choice import Trial, best_trial, try_scalers
 from aislewise.operators.columns import pick_columns
 from aislewise.operators.correlation import pearson, strong_pairs
 from aislewise.operators.duplicates import repeated_keys
@@ -44,6 +45,7 @@ from aislewise.sources.schemas import (
 
 TECHNOLOGY_SPENDS = ("lifetime_spend_electronics", "lifetime_spend_videogames")
 UNSCALED_FEATURES = ("education_level", *FLAG_FEATURES)
+BOUNDED_FEATURES = (*BEHAVIOUR_COLUMNS, "age", "tenure", "years_education")
 
 # The year up to which the recipe that keeps outliers counts age and tenure.
 ROBUST_YEAR = 2024
@@ -61,15 +63,29 @@ class RobustFeatures(NamedTuple):
         return {"customers_scaled": scaled, "customers_unscaled": self.filled}
 
 
-def prepare_clustering_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, seed: int = SEED
-) -> DataFrame:
-    """Clean, impute and cap the customers, derive spend shares, and scale them the way that clusters best.
+class ClusteringFeatures(NamedTuple):
+    """The ``clean`` and the ``filled`` records, the unscaled model ``features``, and the scalers' ``trials``."""
 
-    Writes ``customer_features`` as CSV, with reports on ``imputation_issues``, ``correlated_features`` and
-    ``scaler_silhouettes``. The result is the same table in long form, before and after scaling.
-    """
-    clean = materialize(clean_records(spread(read_table(spark, data_dir, CUSTOMERS)), as_of))
+    clean: DataFrame
+    filled: DataFrame
+    features: DataFrame
+    trials: list[Trial]
+
+    @property
+    def scaler(self) -> Scaler:
+        """The winning scaler, which passes the features through that it was not fitted on."""
+        winner = best_trial(self.trials).scaler
+        return winner.passing([name for name in FEATURES if name not in winner.parameters])
+
+    def points(self) -> DataFrame:
+        """The scaled features without a null: an unknown gender counts as the mean, and a feature nobody has as 0."""
+        males = single_row(self.features, F.avg("is_male"))[0] or 0.0
+        return self.scaler.apply(self.features).fillna(dict.fromkeys(FEATURES, 0.0) | {"is_male": males})
+
+
+def clustering_features(customers: DataFrame, as_of: date, seed: int) -> ClusteringFeatures:
+    """Clean, impute and cap the customers, derive spend shares, and try which scaling clusters them best."""
+    clean = materialize(clean_records(spread(customers), as_of))
     measures = pick_columns(clean, T.DoubleType)
     cells = impute_from_neighbours(clean, KEY, measures, scaler=fit_scaler(clean, measures, "standard"))
     filled = materialize(fill_cells(clean, KEY, measures, cells))
@@ -78,21 +94,31 @@ def prepare_clustering_features(
     shares = row_total(pick_columns(features, prefix="pct_spend_"))
     verify_none(features, (F.col("total_spend") > 0) & (F.abs(shares - 1) > 1e-6), "share sums other than 1")
     contested = complete_columns(features, [name for name in FEATURES if name not in UNSCALED_FEATURES])
-    trials = try_scalers(features, KEY, contested, clusters=4, seed=seed)
-    winner = best_trial(trials)
-    scaler = winner.scaler.passing([name for name in FEATURES if name not in contested])
+    return ClusteringFeatures(clean, filled, features, try_scalers(features, KEY, contested, clusters=4, seed=seed))
+
+
+def prepare_clustering_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, seed: int = SEED
+) -> DataFrame:
+    """Clean, impute and cap the customers, derive spend shares, and scale them the way that clusters best.
 
+    Writes ``customer_features`` as CSV, ready for the clustering jobs, with reports on ``imputation_issues``,
+    ``correlated_features`` and ``scaler_silhouettes``, which are within 0.01. The result holds the features in long
+    form, before and after scaling.
+    """
+    prepared = clustering_features(read_table(spark, data_dir, CUSTOMERS), as_of, seed)
+    clean, filled, features, trials = prepared
     silhouettes = [(trial.method, trial.silhouette) for trial in trials]
     exports = {
-        "customer_features": scaler.apply(features),
-        "imputation_issues": imputation_issues(clean, filled, measures, signed=COORDINATES),
+        "customer_features": prepared.points(),
+        "imputation_issues": imputation_issues(clean, filled, pick_columns(clean, T.DoubleType), signed=COORDINATES),
         "correlated_features": strong_pairs(pearson(features, FEATURES), 0.7, inclusive=False),
         "scaler_silhouettes": local_table(spark, silhouettes, "scaler string, silhouette double"),
     }
     OutputFolder(spark, output_dir).write(csv=exports)
-    return scaler.apply_long(features, [KEY]).select(
-        KEY, "feature", F.col("value").alias("raw_value"), F.lit(winner.method).alias("scaler"), "scaled_value"
-    )
+    method = F.lit(best_trial(trials).method).alias("scaler")
+    long = prepared.scaler.apply_long(features, [KEY])
+    return long.select(KEY, "feature", F.col("value").alias("raw_value"), method, "scaled_value")
 
 
 def robust_features(customers: DataFrame, year: int = ROBUST_YEAR) -> RobustFeatures:
@@ -143,6 +169,17 @@ def prepare_robust_features(
     return _filled_and_scaled(prepared.filled, prepared.scaler)
 
 
+def bounded_features(customers: DataFrame, as_of: date, keep: Sequence[str] = (KEY,)) -> DataFrame:
+    """The columns to ``keep``, the capped :data:`BOUNDED_FEATURES` with their gaps, and ``has_loyalty_card``."""
+    derived = {
+        "age": age_in_fractional_years(F.col("_birth"), as_of),
+        "tenure": years_since(F.col("year_first_transaction"), as_of.year),
+        "years_education": education.years_of_education(F.col("customer_name")).cast("double"),
+    }
+    capped = cap_at(customers, COUNT_CAPS).withColumn("_birth", parse_birthdate(F.col("customer_birthdate")))
+    return capped.withColumns(derived).select(*keep, *BOUNDED_FEATURES, has_loyalty_card().alias("has_loyalty_card"))
+
+
 def prepare_bounded_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -151,16 +188,8 @@ def prepare_bounded_features(
     Writes ``customer_features`` as CSV and reports the ``clipped_values`` per cap. Without input the result is empty.
     """
     customers = read_table(spark, data_dir, CUSTOMERS, missing="empty")
-    derived = {
-        "age": age_in_fractional_years(F.col("_birth"), as_of),
-        "tenure": years_since(F.col("year_first_transaction"), as_of.year),
-        "years_education": education.years_of_education(F.col("customer_name")).cast("double"),
-    }
-    names = [*BEHAVIOUR_COLUMNS, *derived]
-    capped = cap_at(spread(customers), COUNT_CAPS).withColumn("_birth", parse_birthdate(F.col("customer_birthdate")))
-    features = capped.withColumns(derived).select(KEY, *names, has_loyalty_card().alias("has_loyalty_card"))
-    filled = fill_with_medians(materialize(features), names)
-    scaler = fit_scaler(filled, names, "standard").passing(["has_loyalty_card"])
+    filled = fill_with_medians(materialize(bounded_features(spread(customers), as_of)), BOUNDED_FEATURES)
+    scaler = fit_scaler(filled, BOUNDED_FEATURES, "standard").passing(["has_loyalty_card"])
     exports = {"customer_features": scaler.apply(filled), "clipped_values": count_above(customers, COUNT_CAPS)}
     OutputFolder(spark, output_dir).write(csv=exports)
     return _filled_and_scaled(filled, scaler)

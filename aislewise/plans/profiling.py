@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ from aislewise.sources.schemas import (
     spend_category,
 )
 
+COLUMN_SETS = {"whole_row": (*TEXT_COLUMNS, *NUMERIC_COLUMNS), "family": ("customer_gender", "kids_home", "teens_home")}
+
 _KINDS = {T.LongType(): "integer", T.DoubleType(): "double", T.StringType(): "string"}
 
 
@@ -93,6 +97,14 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_combination_counts(
+    spark: SparkSession, data_dir: str, column_sets: Mapping[str, Sequence[str]] = COLUMN_SETS
+) -> DataFrame:
+    """Count how often each whole customer record, and each combination of chosen columns, occurs."""
+    counts = profile.combination_counts(read_table(spark, data_dir, CUSTOMERS), KEY, column_sets)
+    return counts.withColumnsRenamed({"first_key": "first_customer_id", "rows": "customers"})
+
+
 def spend_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the spend categories by lifetime revenue, for trade buyers and for households."""
     sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(spend_category(name)) for name in SPEND_COLUMNS]

@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from tests.support.tables import ALL_TABLES
-
 
 def by_customer(df):
     """A result as a pandas table in rising customer order."""
@@ -28,8 +26,8 @@ def delivered(output_dir, name):
 def run_sql(sql, data_dir):
     """The result of a DuckDB query over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for table in ALL_TABLES:
-            database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(sql).to_arrow_table()
 
 

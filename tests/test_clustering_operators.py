@@ -136,7 +136,8 @@ def test_seeded_models_ignore_the_cores_and_the_layout(spark, lopsided, monkeypa
 def test_silhouette_estimates_add_anchors_and_take_any_number_of_groups(spark, lopsided, monkeypatch):
     labels = np.where(lopsided[:, 0] == -6, -1, np.floor(lopsided[:, 0] * 3) % 40).astype(int)
     df, columns = frame_of(spark, lopsided, group=labels)
-    expected = (4500, 40, pytest.approx(brute_force.silhouettes(lopsided, labels).mean(), abs=0.002))
+    exact = brute_force.silhouettes(lopsided, labels).mean()
+    expected = (len(labels), len(set(labels) - {-1}), pytest.approx(exact, abs=0.002))
     monkeypatch.setattr(silhouette, "ANCHORS", 300)
     assert silhouette.score_labeling(df, "id", columns, "group", 0, noise=-1, tolerance=0.002) == expected
     monkeypatch.setattr(silhouette, "GROUPS_IN_MEMORY", 10)
