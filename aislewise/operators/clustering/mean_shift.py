@@ -4,31 +4,40 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
 from aislewise.operators.clustering.partition import Partition, partitions_around
 from aislewise.operators.columns import union_all
-from aislewise.operators.vectors.distances import plain_distances, within
+from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists
+from aislewise.operators.neighbours.index import RegionIndex
+from aislewise.operators.vectors.distances import nearest_centre_column, plain_distances, within
 from aislewise.operators.vectors.points import Batch, PointSet, vector_column, vector_matrix
 
 MAX_MOVES = 300
 SEEDS_PER_PASS = 50_000
 
+_REST = 0.001
 _ANCHORS = 512
 _PILOT_ROWS = 2048
 _DISTANCE_BINS = 256
 
 
+class NoModesError(ValueError):
+    """No seed has a row in reach, as happens when a narrow bandwidth meets many dimensions."""
+
+
 def mean_shift(points: PointSet, bandwidth: float) -> Partition:
     """Clusters around the density peaks, strongest first, no two peaks within ``bandwidth`` of each other.
 
     A seed starts in every occupied cell of a grid and keeps moving to the mean of the rows within ``bandwidth``.
-    Seeds and their end points are tables. They climb in portions of bounded size, each sharing its passes.
+    Seeds are a table, and each visits only the regions of rows within its reach. Seeds that meet go on as one; once
+    at most ``SEEDS_PER_PASS`` are left, it is cheaper to send them to all tasks. The result is the same either way.
     """
     if not points.count:
         return Partition.empty(points.features)
@@ -37,7 +46,7 @@ def mean_shift(points: PointSet, bandwidth: float) -> Partition:
 
     modes = _modes(points, bandwidth)
     if not len(modes):
-        raise ValueError(f"No seed has a row within {bandwidth}; in so many dimensions the bandwidth must be larger.")
+        raise NoModesError(f"No seed has a row within {bandwidth}; the bandwidth must be larger.")
     return partitions_around(points, [modes])[0]
 
 
@@ -86,23 +95,70 @@ def _modes(points: PointSet, bandwidth: float) -> np.ndarray:
         cells = np.rint(batch.matrix / bandwidth) * bandwidth if bandwidth else batch.matrix
         return np.unique(cells + 0.0, axis=0)
 
-    seeds = materialize(points.vectors(cells_of).distinct())
-    portions = math.ceil(seeds.count() / SEEDS_PER_PASS)
-    portion = F.pmod(F.xxhash64("vector"), F.lit(portions))
-    peaks = union_all(_climb(points, seeds.where(portion == number), bandwidth) for number in range(portions))
-
-    modes = np.empty((0, len(points.features)))
-    for peak in peaks.distinct().orderBy(F.desc("strength"), F.desc("vector")).toLocalIterator():
-        if (np.linalg.norm(modes - peak.vector, axis=1) > bandwidth).all():
-            modes = np.vstack([modes, peak.vector])
-    return modes
-
-
-def _climb(points: PointSet, seeds: DataFrame, bandwidth: float) -> DataFrame:
-    """The ``vector`` where each seed comes to rest and its ``strength``. A seed with no row in reach is dropped."""
+    seeds, moves, peaks = materialize(points.vectors(cells_of).distinct()), 0, []
+    index = _weighted_index(points) if seeds.count() > SEEDS_PER_PASS else None
+    while index and seeds.count() > SEEDS_PER_PASS:
+        moved, moves = _moved_within_regions(index, seeds, bandwidth), moves + 1
+        goes_on = (F.col("step") > _REST * bandwidth) & F.lit(moves < MAX_MOVES)
+        peaks.append(moved.where(~goes_on).drop("step"))
+        seeds = materialize(moved.where(goes_on).select("vector").distinct())
+    peaks = union_all([*peaks, _climb(points, seeds, bandwidth, MAX_MOVES - moves)])
+    return _strongest_apart(peaks, len(points.features), bandwidth)
+
+
+def _strongest_apart(peaks: DataFrame, width: int, bandwidth: float) -> np.ndarray:
+    """Keep each peak that has no stronger kept one nearby. Spark drops the others, a bounded portion at a time."""
+    modes, axes = np.empty((0, width)), _axes(width)
+    while True:
+        strongest = peaks.orderBy(F.desc("strength"), F.desc("vector")).limit(SEEDS_PER_PASS).toArrow()
+        for peak in vector_matrix(strongest["vector"], width):
+            if (np.linalg.norm(modes - peak, axis=1) > bandwidth).all():
+                modes = np.vstack([modes, peak])
+        if len(strongest) < SEEDS_PER_PASS:
+            return modes
+        is_apart = nearest_centre_column(list(axes), modes)["distance"] > bandwidth
+        peaks = materialize(peaks.withColumns(axes).where(is_apart).select(*peaks.columns))
+
+
+def _axes(width: int) -> dict[str, Column]:
+    return {f"axis_{place}": F.col("vector")[place] for place in range(width)}
+
+
+def _weighted_index(points: PointSet) -> RegionIndex:
+    """The different rows by region, each with its number of copies as ``weight``."""
+    counted = points.vectors(lambda batch: batch.matrix).groupBy("vector").agg(F.count("*").alias("weight"))
+    rows, axes = materialize(counted.withColumn("id", F.monotonically_increasing_id())), _axes(len(points.features))
+    index = RegionIndex.build(rows.withColumns(axes), "id", list(axes), copies=1)
+    return replace(index, members=materialize(index.members.join(rows.drop("vector"), "id")))
+
+
+def _moved_within_regions(index: RegionIndex, seeds: DataFrame, bandwidth: float) -> DataFrame:
+    """Each seed's next ``vector``, its ``strength`` and the ``step`` to it, from the regions within its reach."""
+    extents, width = index.extents, len(index.spread)
+
+    @F.arrow_udf("array<long>")
+    def leaves(vectors: pa.Array) -> pa.Array:
+        return leaf_lists(extents, vector_matrix(vectors, width), np.full(len(vectors), bandwidth))
+
+    def tally(block: Block, visitors: pa.Table) -> dict[str, pa.Array]:
+        figures = np.column_stack([np.ones(len(block.ids)), block.vectors]) * block.rows["weight"].to_numpy()[:, None]
+        sums = [mask @ figures for _, mask in within(block.vectors_of(visitors), block.vectors, bandwidth)]
+        return {"vector": visitors["vector"], "sums": vector_column(np.vstack(sums))}
+
+    routed = seeds.withColumns({"id": F.xxhash64("vector"), "region": F.lit(NOWHERE), "leaves": leaves("vector")})
+    parts = index.visit(index.onward(materialize(routed)), tally, "vector array<double>, sums array<double>")
+    strength, *totals = (F.sum(F.col("sums")[place]) for place in range(width + 1))
+    means = [F.try_divide(total, strength) for total in totals]
+    step = F.sqrt(sum((mean - before) ** 2 for mean, before in zip(means, _axes(width).values())))
+    moved = parts.groupBy("vector").agg(strength, F.array(*means), step).toDF("before", "strength", "vector", "step")
+    return materialize(moved.where(F.col("strength") > 0).drop("before"))
+
+
+def _climb(points: PointSet, seeds: DataFrame, bandwidth: float, moves: int) -> DataFrame:
+    """The ``vector`` where each of a few seeds comes to rest, and its ``strength``. Seeds that reach no row drop."""
     positions = vector_matrix(seeds.toArrow()["vector"], len(points.features)).copy()
     strength, moving = np.zeros(len(positions)), np.arange(len(positions))
-    for _ in range(MAX_MOVES):
+    for _ in range(moves):
         if not len(moving):
             break
         places, place_of_seed = np.unique(positions[moving], axis=0, return_inverse=True)
@@ -112,7 +168,7 @@ def _climb(points: PointSet, seeds: DataFrame, bandwidth: float) -> DataFrame:
         means = sums[:, 1:] / sums[:, :1]
         steps = np.linalg.norm(means - positions[moving], axis=1)
         positions[moving] = means
-        moving = moving[steps > np.maximum(0.001 * bandwidth, 1e-12 * np.abs(means).max(axis=1))]
+        moving = moving[steps > np.maximum(_REST * bandwidth, 1e-12 * np.abs(means).max(axis=1))]
     peaks = pa.table({"strength": strength, "vector": vector_column(positions)})
     return materialize(points.spark.createDataFrame(peaks).where(F.col("strength") > 0).coalesce(1))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from aislewise.functions.codes import presence_flag
 from aislewise.operators.clustering.dbscan import NOISE, dbscan
 from aislewise.operators.clustering.hierarchy import LINKAGES, Hierarchy, build_hierarchy
 from aislewise.operators.clustering.kmeans import fit_kmeans, inertia
-from aislewise.operators.clustering.mean_shift import estimate_bandwidths, mean_shift, neighbour_count
+from aislewise.operators.clustering.mean_shift import NoModesError, estimate_bandwidths, mean_shift, neighbour_count
 from aislewise.operators.clustering.partition import Partition, micro_clusters
 from aislewise.operators.clustering.scaler_choice import Trial, best_trial, try_scalers
 from aislewise.operators.clustering.silhouette import Score, score_labeling, score_partitions
@@ -27,6 +28,8 @@ from aislewise.sources.files import read_table
 from aislewise.sources.outputs import OutputFolder
 from aislewise.sources.schemas import BEHAVIOUR_COLUMNS, CUSTOMER_FEATURES, CUSTOMERS, FEATURES
 
+log = logging.getLogger(__name__)
+
 DENDROGRAM_LEAVES = 50
 _LABEL_PAIR = "struct<model_a: string, model_b: string, cluster_a: int, cluster_b: int>"
 
@@ -139,7 +142,8 @@ def compare_clustering_models(
 ) -> DataFrame:
     """Cluster the same customers by k-means, Ward, DBSCAN and mean shift, and compare the outcomes.
 
-    Writes the ``model_comparison`` and reports ``cluster_sizes`` and the ``kmeans_ward_agreement``.
+    Writes the ``model_comparison`` and reports ``cluster_sizes`` and the ``kmeans_ward_agreement``. If mean shift
+    finds no mode, it is listed with no clusters and null labels.
     """
     features = read_table(spark, data_dir, CUSTOMER_FEATURES)
 
@@ -200,7 +204,11 @@ def _by_centres(features: DataFrame, seed: int) -> tuple[DataFrame, dict[str, Sc
             return {"kmeans": kmeans.by_size(), "ward": build_hierarchy(summary).cut(4).by_size()}
 
         def from_peaks() -> dict[str, Partition]:
-            return {"mean_shift": mean_shift(points, estimate_bandwidths(points, [0.2], seed)[0])}
+            try:
+                return {"mean_shift": mean_shift(points, estimate_bandwidths(points, [0.2], seed)[0])}
+            except NoModesError as problem:
+                log.warning("Mean shift finds no cluster. %s", problem)
+                return {"mean_shift": Partition.empty(points.features)}
 
         summarised, peaked = in_parallel(features.sparkSession, [from_summary, from_peaks])
         models = summarised | peaked

@@ -105,7 +105,7 @@ def test_bandwidth_is_not_thrown_off_by_copies_or_extremes(spark, lopsided):
             assert_allclose(widths, ordered[:, [899, 1349]].mean(axis=0), rtol=0.03)
 
 
-def test_seeds_that_climb_in_portions_find_the_same_modes(spark, lopsided, monkeypatch):
+def test_seeds_that_climb_within_regions_find_the_same_modes(spark, lopsided, monkeypatch):
     monkeypatch.setattr(peaks, "SEEDS_PER_PASS", 20)
     with points_of(spark, lopsided) as points:
         assert_allclose(mean_shift(points, 3.0).centres, brute_force.mean_shift_modes(lopsided, 3.0))
