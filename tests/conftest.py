@@ -10,6 +10,12 @@ from aislewise.session import build_session
 from tests.support import tables
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # Tiny tables are done before the JVM's optimizing compiler could pay for itself.
@@ -44,13 +50,13 @@ def fixed_partitions(spark):
 @pytest.fixture(scope="session")
 def small_dir():
     """About 300 customers and 2,000 baskets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About 3,000 customers: more than any model summarises exactly, and few enough for brute force."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
