@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import Texts, binary_array, bounds_of, list_array, portions, ranges
+from aislewise.llm.arrays import Texts, binary_array, bounds_of, list_array, portions
 from aislewise.llm.automaton import WORD_END, TokenAutomaton
 from aislewise.llm.documents import map_texts
 from aislewise.llm.pretokenizer import Pretokenizer, token_bytes

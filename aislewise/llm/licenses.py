@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from aislewise.execution import ArrowBatches
 from aislewise.llm.arrays import Texts, binary_array, bounds_of, byte_table, list_array, ranges
