@@ -13,7 +13,8 @@ from aislewise.plans.baskets import lift_rules
 
 def few(baskets):
     items = set().union(*baskets)
-    return FewBaskets({item: sum((item in one) << at for at, one in enumerate(baskets)) for item in items}, len(baskets))
+    covers = {item: sum((item in basket) << place for place, basket in enumerate(baskets)) for item in items}
+    return FewBaskets(covers, len(baskets))
 
 
 def enumerated(baskets, min_support, min_confidence):
