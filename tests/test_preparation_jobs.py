@@ -54,7 +54,9 @@ def test_clustering_features_are_imputed_capped_and_scaled_by_the_winner(spark,
     expected[scaled] = brute_force.scalings(expected[scaled].to_numpy())[winner]
     assert_allclose(wide["scaled_value"][list(FEATURES)], expected, atol=1e-9)
     exported = delivered(tmp_path, "customer_features").sort_values("customer_id")
-    assert_allclose(exported[list(FEATURES)], expected, atol=1e-9)
+    # The export feeds the clustering jobs, so an unknown gender has become the mean of the known ones.
+    complete = np.where(np.isnan(expected), np.nanmean(expected, axis=0), expected)
+    assert_allclose(exported[list(FEATURES)], complete, atol=1e-9)
     assert delivered(tmp_path, "scaler_silhouettes").set_index("scaler")["silhouette"].idxmax() == winner
     assert len(delivered(tmp_path, "correlated_features")) == (np.triu(expected.corr().abs(), 1) > 0.7).sum()
     issues = set(delivered(tmp_path, "imputation_issues")["column_name"])
