@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import local_table
 from aislewise.operators.columns import numbered_values
-from aislewise.operators.neighbours.nearest import EXACT, nearest_donors
+from aislewise.operators.neighbours.nearest import Tolerance, nearest_donors
 from aislewise.operators.profile import column_moments
 from aislewise.operators.quantiles import column_quartiles
 from aislewise.operators.scaling import Scaler
@@ -28,7 +28,7 @@ def impute_from_neighbours(
     donors: int = 5,
     scaler: Scaler | None = None,
     weigh_by_distance: bool = False,
-    search_share: float = EXACT,
+    tolerance: Tolerance | None = None,
 ) -> DataFrame:
     """One row per null cell: ``key``, ``column_name``, the sorted ``donor_ids`` and the ``imputed_value``.
 
@@ -42,7 +42,7 @@ def impute_from_neighbours(
     if weigh_by_distance:
         closeness = F.try_divide(F.lit(1.0), distance)
         estimate = F.coalesce(F.avg(F.when(distance == 0, value)), F.sum(closeness * value) / F.sum(closeness))
-    nearest = nearest_donors(df, key, columns, donors, spread, search_share)
+    nearest = nearest_donors(df, key, columns, donors, spread, tolerance)
     estimates = nearest.groupBy(key, "column_no").agg(
         F.sort_array(F.collect_list("donor_id")).alias("donor_ids"),
         F.least(F.greatest(estimate, F.min(value)), F.max(value)).alias("_estimate"),

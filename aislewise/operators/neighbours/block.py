@@ -12,6 +12,7 @@ from aislewise.operators.vectors.points import vector_matrix
 
 LEAF_ROWS = 1024
 NOWHERE = -1
+_LEAVES_AT_ONCE = 256
 
 
 class Block:
@@ -48,6 +49,25 @@ def leaf_lists(extents: Extents, scaled: np.ndarray, reach: np.ndarray, wanted:
     return lists_by_row(len(scaled), *stacked(found, np.int64, np.int64))
 
 
+def likeliest_leaves(
+    extents: Extents, scaled: np.ndarray, reach: np.ndarray, most: np.ndarray, wanted: Wanted | None = None
+) -> pa.Array:
+    """Like :func:`leaf_lists`, but only each row's ``most`` likeliest leaves, in that order."""
+
+    def thinned(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        row, leaf, remoteness = stacked(parts, np.int64, np.int64, np.float64)
+        order = np.lexsort((leaf, remoteness, row))
+        kept = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < most[row[order]]]
+        return row[kept], leaf[kept], remoteness[kept]
+
+    held = []
+    for leaf, rows in extents.leaves_in_reach(scaled, reach, wanted):
+        held.append((rows, np.full(len(rows), leaf), extents.remoteness(leaf, scaled, rows)))
+        if len(held) > _LEAVES_AT_ONCE:
+            held = [thinned(held)]
+    return lists_by_row(len(scaled), *thinned(held)[:2])
+
+
 def lists_by_row(count: int, row: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """One list for each of ``count`` rows, where ``values[i]`` belongs to ``row[i]``."""
     offsets = np.append(0, np.bincount(row, minlength=count).cumsum()).astype(np.int32)

@@ -1,42 +1,59 @@
-"""The k nearest neighbours of every row, and the k nearest donors of every missing value."""
+"""The k nearest neighbours of every row, and the k nearest donors of every missing value.
+
+A row first searches one region, which tells it how far it may have to look. An exact search then visits all regions
+within that reach, the likeliest first, since what they hold shortens it. An approximate search visits only the few
+likeliest. How many that takes is measured, by searching exactly for a pilot of rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any
+import logging
+import math
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
-from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists, lists_by_row, stacked
+from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists, likeliest_leaves, lists_by_row, stacked
 from aislewise.operators.neighbours.index import RegionIndex
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.vectors.distances import COARSE_ROUNDING, paired_distances, screened, true_cells
 from aislewise.operators.vectors.points import vector_matrix
 
-EXACT = 1.0
+log = logging.getLogger(__name__)
+
+PILOT_ROWS = 4_096
+
+# With no more regions than this, a second wave of visits costs more than it saves. The result is the same.
+REGIONS_IN_ONE_WAVE = 24
+_FIRST_WAVE_PROBES = 2
+
+_CELL = ["id", "column_no"]
+_FINDS = "id long, column_no int, finds array<struct<neighbour_id: long, value: double, distance: double>>, region long"
+_FIRST_FINDS = f"{_FINDS}, vector array<double>, reach double"
 
-# In many dimensions a neighbour rarely lies in a box that is nearly as far away as the neighbour itself.
-# Searching this share of the reach finds nearly all of them and visits several times fewer boxes.
-APPROXIMATE = 0.6
 
-_FINDS = "id long, column_no int, finds array<struct<neighbour_id: long, value: double, distance: double>>"
-_FIRST_FINDS = f"{_FINDS}, vector array<double>, reach double, region long, leaves array<long>"
+class Tolerance(NamedTuple):
+    """A share ``recall`` of the rows found must lie within ``stretch`` times the distance of the last true one."""
+
+    recall: float
+    stretch: float = 1.0
 
 
 def nearest_neighbours(
-    df: DataFrame, key: str, columns: Sequence[str], count: int, search_share: float = EXACT
+    df: DataFrame, key: str, columns: Sequence[str], count: int, tolerance: Tolerance | None = None
 ) -> DataFrame:
     """Each complete row's ``count`` nearest other rows: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
-    Ties go to the smaller key. With a ``search_share`` below 1 every row still gets all its neighbours with their
-    true distances, but they may be up to ``1 / search_share`` times as far as the nearest ones.
+    Ties go to the smaller key. With a ``tolerance`` every row still gets ``count`` neighbours with their true
+    distances, but a few are not the nearest ones.
     """
     index = RegionIndex.build(df, key, columns, copies=count + 1)
-    others = _candidates(index, None, count + 1, search_share).where(F.col("id") != F.col("neighbour_id"))
+    others = _candidates(index, None, count + 1, tolerance).where(F.col("id") != F.col("neighbour_id"))
     nearest = top_per_group(others, ["id"], ["distance", "neighbour_id"], count, "neighbour_rank")
     everyone = index.with_surplus_copies(nearest.select("id", "neighbour_rank", "neighbour_id", "distance"))
     return everyone.withColumnRenamed("id", key)
@@ -48,7 +65,7 @@ def nearest_donors(
     columns: Sequence[str],
     count: int,
     spread: Sequence[float] | None = None,
-    search_share: float = EXACT,
+    tolerance: Tolerance | None = None,
 ) -> DataFrame:
     """For each null cell, the ``count`` nearest rows that have its column and share another column with it.
 
@@ -69,40 +86,108 @@ def nearest_donors(
     region = index.region_in(first_leaf("vector", "column_no"))
     cells = materialize(values.where(fillable).select("id", "vector", "column_no", region))
 
-    candidates = _candidates(index, cells, count, search_share)
-    nearest = top_per_group(candidates, ["id", "column_no"], ["distance", "neighbour_id"], count, "_rank").drop("_rank")
+    candidates = _candidates(index, cells, count, tolerance)
+    nearest = top_per_group(candidates, _CELL, ["distance", "neighbour_id"], count, "_rank").drop("_rank")
     names = {"id": key, "neighbour_id": "donor_id", "value": "donor_value"}
     return index.with_surplus_copies(nearest).withColumnsRenamed(names)
 
 
-def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, share: float) -> DataFrame:
+def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, tolerance: Tolerance | None) -> DataFrame:
     """A few rows for each of ``cells``, or else for each member, among which are its ``count`` nearest."""
-    extents = index.extents
 
     def search_first(block: Block, visitors: pa.Table) -> dict[str, Any]:
-        finds, reach = search_block(block, visitors, np.full(len(visitors), np.inf), count, share)
-        leaves = leaf_lists(extents, block.vectors_of(visitors) / block.spread, reach * share)
-        return {**finds, "vector": visitors["vector"], "reach": reach, "region": visitors["region"], "leaves": leaves}
-
-    def search_on(block: Block, visitors: pa.Table) -> dict[str, Any]:
-        return search_block(block, visitors, visitors["reach"].to_numpy(), count, share)[0]
+        finds, reach = search_block(block, visitors, np.full(len(visitors), np.inf), count)
+        return {**finds, "vector": visitors["vector"], "reach": reach}
 
     if cells is None:
-        first = materialize(index.at_home(search_first, _FIRST_FINDS))
+        first = index.at_home(search_first, _FIRST_FINDS)
     else:
-        first = materialize(index.visit(cells, search_first, _FIRST_FINDS))
-    further = index.visit(index.onward(first.drop("finds")), search_on, _FINDS)
-    return further.unionByName(first.select(*further.columns)).select("id", "column_no", F.inline("finds"))
+        first = index.visit(cells, search_first, _FIRST_FINDS)
+
+    in_two_waves = not tolerance and len(index.regions()) > REGIONS_IN_ONE_WAVE
+    probes = _FIRST_WAVE_PROBES if in_two_waves else None
+    if tolerance:
+        first = materialize(first)
+        probes = _probes_needed(index, first, count, tolerance)
+    first = _routed(index, first, probes)
+    found = _finds(index, first, count)
+    if in_two_waves:
+        found = _finds(index, _routed(index, _with_shorter_reach(first, found, count), None), count)
+    return found.drop("region")
+
+
+def _routed(index: RegionIndex, rows: DataFrame, probes: float | None) -> DataFrame:
+    """Store ``rows`` with the ``leaves`` in reach that they have not visited yet, or the ``probes`` likeliest."""
+    leaves = F.arrow_udf(_router(index, probes), "array<long>")("vector", "column_no", "reach", "region")
+    unvisited = F.array_except(leaves, "leaves") if "leaves" in rows.columns else leaves
+    return materialize(rows.withColumn("leaves", unvisited))
+
+
+def _router(index: RegionIndex, probes: float | None) -> Callable[..., pa.Array]:
+    extents, units, leaves_are_shared = index.extents, index.spread, index.regions_per_leaf > 1
+
+    def leaves(vectors: pa.Array, columns: pa.Array, reaches: pa.Array, regions: pa.Array) -> pa.Array:
+        scaled = vector_matrix(vectors, len(units)) / units
+        needed, reach, home = columns.to_numpy(), reaches.to_numpy(), regions.to_numpy()
+
+        def has_more(node: int, rows: np.ndarray) -> np.ndarray:
+            return (extents.filled[node, needed[rows]] > 0) & ((home[rows] != node) | leaves_are_shared)
+
+        if probes is None:
+            return leaf_lists(extents, scaled, reach, has_more)
+        # A row whose reach is still endless lacks neighbours, and must look everywhere.
+        return likeliest_leaves(extents, scaled, reach, np.where(np.isinf(reach), np.inf, probes), has_more)
+
+    return leaves
+
+
+def _finds(index: RegionIndex, routed: DataFrame, count: int) -> DataFrame:
+    """One row for each of the ``finds`` that ``routed`` rows have, and for each that they make in their leaves."""
+
+    def search_on(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        return search_block(block, visitors, visitors["reach"].to_numpy(), count)[0]
+
+    further = index.visit(index.onward(routed.drop("finds")), search_on, _FINDS)
+    return further.unionByName(routed.select(*further.columns)).select(*_CELL, "region", F.inline("finds"))
+
+
+def _with_shorter_reach(rows: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """``rows`` with the best of all that they have ``found`` so far, and the reach that this leaves them."""
+    best = top_per_group(found, _CELL, ["distance", "neighbour_id"], count, "_rank").groupBy(*_CELL).agg(
+        F.collect_list(F.struct("neighbour_id", "value", "distance")).alias("finds"),
+        F.max(F.when(F.col("_rank") == count, F.col("distance"))).alias("reach"),
+    )
+    return rows.drop("finds", "reach").join(best, _CELL, "left").fillna({"reach": math.inf})
+
+
+def _probes_needed(index: RegionIndex, rows: DataFrame, count: int, tolerance: Tolerance) -> int:
+    """The fewest leaves per row, beyond its first, with which a pilot of ``rows`` meets the ``tolerance``."""
+    rate = PILOT_ROWS / max(rows.count(), 1)
+    pilot = _routed(index, rows.where(F.pmod(F.xxhash64(*_CELL), F.lit(2**40)) < rate * 2**40), math.inf)
+
+    by_distance = Window.partitionBy(*_CELL).orderBy("distance")
+    whole = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    limit = F.coalesce(F.nth_value("distance", count).over(whole) * tolerance.stretch, F.lit(math.inf))
+    close = _finds(index, pilot, count).withColumn("_limit", limit).where(F.col("distance") <= F.col("_limit"))
+
+    probe = F.array_position("leaves", F.floor(F.col("region") / index.regions_per_leaf))
+    probed = close.join(pilot.select(*_CELL, "leaves"), _CELL).withColumn("probe", probe).drop("leaves")
+    earliest = top_per_group(probed, _CELL, ["probe", "distance", "neighbour_id"], count, "_rank")
+    tally = sorted(earliest.where(F.col("id") != F.col("neighbour_id")).groupBy("probe").count().collect())
+    if not tally:
+        return 0
+    reached = np.cumsum([finds for _, finds in tally])
+    probes = tally[np.searchsorted(reached, min(tolerance.recall, 1.0) * reached[-1])].probe
+    log.info("Each row visits up to %d more leaves, for a recall of %s in the pilot.", probes, tolerance.recall)
+    return probes
 
 
-def search_block(
-    block: Block, visitors: pa.Table, reach: np.ndarray, count: int, share: float
-) -> tuple[dict[str, Any], np.ndarray]:
+def search_block(block: Block, visitors: pa.Table, reach: np.ndarray, count: int) -> tuple[dict[str, Any], np.ndarray]:
     """Each visitor's nearest hosts within ``reach`` that have its column, and the reach that is left after them."""
     vectors = block.vectors_of(visitors)
     has_column = "column_no" in visitors.column_names
     needed = visitors["column_no"].to_numpy() if has_column else np.zeros(len(visitors), np.int32)
-    scaled, looking = vectors / block.spread, reach * share
+    scaled, looking = vectors / block.spread, reach.copy()
     first = np.where(np.isinf(reach), block.extents.nearby_leaves_having(scaled, needed, count), NOWHERE)
 
     # Each row holds a visitor's smallest distances so far, followed by room for those from one more leaf.
@@ -119,7 +204,7 @@ def search_block(
         best[guest[kept], count + place] = distance[kept]
         improved = guest[kept][place == 0]
         best[improved] = np.sort(best[improved], axis=1)
-        looking[improved] = best[improved, count - 1] * share
+        looking[improved] = best[improved, count - 1]
 
     guest, host, distance = stacked(found, np.int64, np.int64, np.float64)
     reach = best[:, count - 1]
@@ -127,7 +212,8 @@ def search_block(
     kept = near[_first_per_guest(guest[near], host[near], distance[near], count)[0]]
     fields = [block.ids[host[kept]], block.vectors[host[kept], needed[guest[kept]]], distance[kept]]
     finds = pa.StructArray.from_arrays(fields, ["neighbour_id", "value", "distance"])
-    return {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest[kept], finds)}, reach
+    lists = lists_by_row(len(visitors), guest[kept], finds)
+    return {"id": visitors["id"], "column_no": needed, "finds": lists, "region": visitors["region"]}, reach
 
 
 def _screen(

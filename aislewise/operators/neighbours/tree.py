@@ -10,6 +10,7 @@ import numpy as np
 SAMPLE_PER_LEAF = 24
 _LEAF = -1
 _ROWS_PER_RUN = 512
+_CENTRE_WEIGHT = 0.25
 
 # Takes a node and some row numbers, and marks the rows that have any interest in the leaves below that node.
 Wanted = Callable[[int, np.ndarray], np.ndarray]
@@ -143,6 +144,12 @@ class Extents:
             node[rows] = sides[0] + np.where(by_stock, second_stock > first_stock, by_place)
         return node
 
+    def remoteness(self, leaf: int, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """How unlikely a leaf is to hold some rows' neighbours: their distance to its box, and partly to its centre."""
+        centre = self.total[leaf] / np.where(self.filled[leaf], self.filled[leaf], np.nan)
+        to_centre = np.sqrt(np.nansum((vectors[rows] - centre) ** 2, axis=1))
+        return np.sqrt(self._squared_gaps(leaf, vectors, rows)) + _CENTRE_WEIGHT * to_centre
+
     def _squared_gaps(self, node: int, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The squared distance of some rows to a node's box, a cache-sized run of them at a time."""
         squared = np.empty(len(rows))

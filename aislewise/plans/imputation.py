@@ -9,7 +9,7 @@ from aislewise.execution import in_parallel, materialize
 from aislewise.functions.customers import children, smoothed_share
 from aislewise.functions.numeric import row_total
 from aislewise.operators.imputation import fill_cells, imputation_issues, impute_from_neighbours
-from aislewise.operators.neighbours.nearest import APPROXIMATE
+from aislewise.operators.neighbours.nearest import Tolerance
 from aislewise.operators.scaling import fit_scaler
 from aislewise.plans.inputs import households
 from aislewise.plans.settings import COORDINATES, KEY
@@ -57,8 +57,11 @@ def knn_impute_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.drop("donor_ids")
 
 
-def approx_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing values from five nearby donors, at sizes where finding the very nearest costs too much."""
+def approx_knn_impute(spark: SparkSession, data_dir: str, recall: float = 0.998, stretch: float = 1.25) -> DataFrame:
+    """Fill missing values from five nearby donors, at sizes where finding the very nearest costs too much.
+
+    A share ``recall`` of the donors is at most ``stretch`` times as far away as the true fifth-nearest one.
+    """
     customers = read_table(spark, data_dir, CUSTOMERS)
     scaler = fit_scaler(customers, MEASURE_COLUMNS, "standard")
-    return impute_from_neighbours(customers, KEY, MEASURE_COLUMNS, scaler=scaler, search_share=APPROXIMATE)
+    return impute_from_neighbours(customers, KEY, MEASURE_COLUMNS, scaler=scaler, tolerance=Tolerance(recall, stretch))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
 from aislewise.operators.clustering.pca import principal_axes
-from aislewise.operators.neighbours.nearest import APPROXIMATE, nearest_neighbours
+from aislewise.operators.neighbours.nearest import Tolerance, nearest_neighbours
 from aislewise.operators.sampling import sample_per_group
 from aislewise.operators.vectors.points import PointSet
 from aislewise.plans.inputs import segment_labels
@@ -21,9 +21,9 @@ def nearest_customers(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
     return nearest_neighbours(read_table(spark, data_dir, CUSTOMER_FEATURES), KEY, FEATURES, count)
 
 
-def approx_nearest_customers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find similar customers for everyone, at sizes where finding the very nearest costs too much."""
-    return nearest_neighbours(read_table(spark, data_dir, CUSTOMER_FEATURES), KEY, FEATURES, count, APPROXIMATE)
+def approx_nearest_customers(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.95) -> DataFrame:
+    """Find similar customers for everyone, a share ``recall`` of them the very nearest, at much less cost."""
+    return nearest_neighbours(read_table(spark, data_dir, CUSTOMER_FEATURES), KEY, FEATURES, count, Tolerance(recall))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

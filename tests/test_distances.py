@@ -6,7 +6,7 @@ import pytest
 from numpy.testing import assert_array_equal
 
 from aislewise.operators.neighbours import block
-from aislewise.operators.neighbours.nearest import EXACT, search_block
+from aislewise.operators.neighbours.nearest import search_block
 from aislewise.operators.vectors.distances import paired_distances, within
 from aislewise.operators.vectors.points import vector_column
 
@@ -36,7 +36,7 @@ def test_a_search_finds_the_directly_measured_nearest(monkeypatch, missing):
         needed = random.integers(matrix.shape[1], size=len(matrix))
         rows = pa.table({"id": np.arange(len(matrix)), "vector": vector_column(matrix), "column_no": needed})
         hosts = block.Block(rows, np.ones(matrix.shape[1]))
-        found, _ = search_block(hosts, rows, np.full(len(matrix), np.inf), 4, EXACT)
+        found, _ = search_block(hosts, rows, np.full(len(matrix), np.inf), 4)
 
         apart = np.where(np.isnan(matrix[:, needed].T), np.inf, measured(matrix))
         for finds, distances in zip(found["finds"].to_pylist(), apart, strict=True):

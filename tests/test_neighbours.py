@@ -9,8 +9,8 @@ from aislewise.execution import local_table
 from aislewise.operators import components
 from aislewise.operators.clustering.dbscan import dbscan, point_kinds
 from aislewise.operators.imputation import impute_from_neighbours
-from aislewise.operators.neighbours import block, chains, index
-from aislewise.operators.neighbours.nearest import nearest_neighbours
+from aislewise.operators.neighbours import block, chains, index, nearest
+from aislewise.operators.neighbours.nearest import Tolerance, nearest_neighbours
 from aislewise.plans.imputation import approx_knn_impute
 from aislewise.plans.similarity import approx_nearest_customers
 from aislewise.sources.schemas import CUSTOMERS, MEASURE_COLUMNS
@@ -43,6 +43,19 @@ def small_regions(monkeypatch):
     monkeypatch.setattr(block, "LEAF_ROWS", 32)
 
 
+@pytest.fixture
+def crowds(monkeypatch):
+    """The number of visitors in each wave of visits."""
+    visit, counts = index.RegionIndex.visit, []
+
+    def counted_visit(regions, visitors, *arguments):
+        counts.append(visitors.count())
+        return visit(regions, visitors, *arguments)
+
+    monkeypatch.setattr(index.RegionIndex, "visit", counted_visit)
+    return counts
+
+
 def test_nearest_neighbours_are_exact(spark, matrix):
     df, columns = frame_of(spark, matrix)
     found = nearest_neighbours(df, "id", columns, 5).toPandas().sort_values(["id", "neighbour_rank"])
@@ -97,15 +110,8 @@ def test_scouting_misses_no_link_between_many_small_clusters(spark, monkeypatch,
     assert_array_equal(found["cluster_no"], brute_force.dbscan(scattered, 1.0, 2)[1])
 
 
-def test_a_dense_cluster_over_many_regions_is_linked_by_its_scouts_alone(spark, monkeypatch):
+def test_a_dense_cluster_over_many_regions_is_linked_by_its_scouts_alone(spark, monkeypatch, crowds):
     monkeypatch.setattr(chains, "REGIONS_WITHOUT_SCOUTS", 0)
-    visit, crowds = index.RegionIndex.visit, []
-
-    def counted_visit(regions, visitors, *arguments):
-        crowds.append(visitors.count())
-        return visit(regions, visitors, *arguments)
-
-    monkeypatch.setattr(index.RegionIndex, "visit", counted_visit)
     df, columns = frame_of(spark, np.random.default_rng(0).random((1200, 3)))
     groups = chains.chained_groups(index.RegionIndex.build(df, "id", columns, copies=1), 1.0, "group")
     assert groups.groupBy("group").count().collect() == [(0, 1200)]
@@ -155,6 +161,35 @@ def test_a_crowd_of_visitors_is_shared_out_and_a_region_may_be_empty(spark):
     assert all(share.hosts == residents and share.guests < 1.25 * 128 for share in shares)
 
 
+def test_two_waves_find_the_same_donors_with_fewer_visits(spark, monkeypatch, crowds):
+    blobs = shapes()["blobs"]
+    df, columns = frame_of(spark, np.where(np.random.default_rng(1).random(blobs.shape) < 0.25, np.nan, blobs))
+
+    def donors(regions_in_one_wave):
+        monkeypatch.setattr(nearest, "REGIONS_IN_ONE_WAVE", regions_in_one_wave)
+        return sorted(nearest.nearest_donors(df, "id", columns, 3).collect())
+
+    assert donors(1_000) == donors(0)
+    _, at_once, _, *waves = crowds
+    assert len(waves) == 2 and sum(waves) < at_once
+
+
+def test_the_visits_follow_from_the_recall_that_is_asked_for(spark, crowds):
+    cloud = np.random.default_rng(0).normal(size=(1200, 12))
+    (df, columns), fifth = frame_of(spark, cloud), brute_force.nearest_rows(cloud, 5)[1][:, -1]
+    for recall in (0.6, 0.97):
+        found = nearest_neighbours(df, "id", columns, 5, Tolerance(recall)).toPandas()
+        assert len(found) == 5 * len(cloud) and (found["distance"] <= fifth[found["id"]] + 1e-12).mean() >= recall
+    exact, loose, _, strict = crowds
+    assert loose < strict < exact
+
+
+def test_an_approximate_search_leaves_nobody_short_of_neighbours(spark):
+    df, columns = frame_of(spark, shapes()["blobs"][:300])
+    found = nearest_neighbours(df, "id", columns, 150, Tolerance(0.1))
+    assert found.select("id", "neighbour_id").distinct().count() == 300 * 150
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, medium_dir):
     ids, features = read_matrix(medium_dir)
     found = approx_nearest_customers(spark, medium_dir).toPandas().sort_values(["customer_id", "neighbour_rank"])
