@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import ArrowBatches, map_batches, materialize, single_row, table_bytes
+from aislewise.execution import ArrowBatches, fits_broadcast, map_batches, materialize, single_row, table_bytes
 from aislewise.operators.columns import union_all
-from aislewise.operators.joins import join_lookup
+from aislewise.operators.joins import join_lookup, join_on
 
 # A basket's place in its chunk fits in 16 bits.
 BASKETS_PER_CHUNK = 32_768
@@ -63,7 +63,8 @@ def itemsets_in_chunks(
     levels, counts = [], _single_items(chunks, by)
     while counts is not None:
         levels.append(materialize(counts.where(support >= min_support)))
-        counts = None if len(levels) == max_size else _count(chunks, _candidates(levels[-1], by), by)
+        candidates = None if len(levels) == max_size else _candidates(levels[-1], by, len(levels))
+        counts = None if candidates is None else _count(chunks, candidates, by)
     return union_all(levels).select(*by, "itemset", "baskets", "total_baskets", support.alias("support"))
 
 
@@ -132,15 +133,27 @@ def _single_items(chunks: DataFrame, by: Sequence[str]) -> DataFrame:
     return items.select(*by, "total_baskets", F.array("_item").alias("itemset"), "baskets")
 
 
-def _candidates(level: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Extend each frequent itemset by the last item of each later one that differs from it in that item only.
+def _candidates(level: DataFrame, by: Sequence[str], items: int) -> DataFrame | None:
+    """The itemsets of ``items + 1`` items whose subsets are all in ``level``, or ``None`` if it has too few for any.
 
-    Such siblings are no more than a group's frequent items: the mean basket length divided by the support.
+    Each frequent itemset is extended by the last item of each later one that differs from it in that item only. Such
+    siblings are no more than a group's frequent items: the mean basket length divided by the support.
     """
-    last, stem = F.element_at("itemset", -1), F.slice("itemset", 1, F.size("itemset") - 1)
+    count, size = single_row(level, F.count("*"), table_bytes(level))
+    if count <= items:
+        return None
+    last, stem = F.element_at("itemset", -1), F.slice("itemset", 1, items - 1)
     later = Window.partitionBy(*by, stem).orderBy(last.desc()).rowsBetween(Window.unboundedPreceding, -1)
     extended = level.withColumn("_later", F.collect_list(last).over(later)).withColumn("_next", F.explode("_later"))
-    return extended.select(*by, "total_baskets", F.concat("itemset", F.array("_next")).alias("itemset"))
+    candidates = extended.select(*by, "total_baskets", F.concat("itemset", F.array("_next")).alias("itemset"))
+
+    frequent = level.select(*by, F.col("itemset").alias("_subset"))
+    if fits_broadcast(level.sparkSession, size):
+        frequent = F.broadcast(frequent)
+    for left_out in range(items - 1):
+        subset = F.concat(F.slice("itemset", 1, left_out), F.slice("itemset", left_out + 2, items))
+        candidates = join_on(candidates.withColumn("_subset", subset), frequent, frequent.columns, "left_semi", True)
+    return materialize(candidates.drop("_subset"))
 
 
 def _count(chunks: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame | None:

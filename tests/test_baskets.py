@@ -47,6 +47,18 @@ def test_support_exactly_on_the_threshold_counts(spark):
     assert sorted(row.itemset for row in frequent_itemsets(baskets, [], 0.07).collect()) == [["a"], ["a", "b"], ["b"]]
 
 
+def test_a_candidate_with_a_rare_subset_is_never_counted(spark, monkeypatch):
+    count, counted = mining._count, []
+
+    def noted_count(chunks, candidates, by):
+        counted.extend("".join(row.itemset) for row in candidates.collect())
+        return count(chunks, candidates, by)
+
+    monkeypatch.setattr(mining, "_count", noted_count)
+    assert frequent_itemsets(baskets_of(spark, "abc", "ad"), [], 0.5).count() == 9
+    assert sorted(counted) == ["ab", "abc", "ac", "ad", "bc", "bd", "cd"]
+
+
 def test_one_huge_basket_does_not_blow_up_the_search(spark):
     names = [f"item {number}" for number in range(400)]
     baskets = baskets_of(spark, names, *[[name] for name in names])
