@@ -17,12 +17,18 @@ from aislewise.functions.numeric import as_vector, clamp, exact_product
 from aislewise.operators.columns import melt, numbered_values
 from aislewise.operators.inversions import discordant_pairs
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.moments import SUMS, pair_moments
 from aislewise.operators.ranking import with_position
 
 
 def pearson(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``pair_count`` and linear ``correlation``; null with under two rows or a constant column."""
-    return _named(_linear_correlation(_value_pairs(df, columns, by), by), columns, by)
+    rows, x, y, xx, yy, xy = map(F.col, SUMS)
+    scatter_x, scatter_y = xx - x * x / rows, yy - y * y / rows
+    coefficient = F.try_divide(xy - x * y / rows, F.sqrt(scatter_x) * F.sqrt(scatter_y))
+    correlation = F.when((scatter_x > 0) & (scatter_y > 0), clamp(coefficient, -1.0, 1.0)).alias("correlation")
+    figures = pair_moments(df, columns, by).select(*by, "pair", rows.cast("long").alias("pair_count"), correlation)
+    return _named(figures, columns, by)
 
 
 def strong_pairs(correlations: DataFrame, threshold: float, inclusive: bool = True) -> DataFrame:
@@ -48,7 +54,7 @@ def spearman(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     values = sides.select(key, (F.col("pair") * 2 + F.col("pos")).alias("_series"), F.col("col").alias("_value"))
     ranks = [F.max(F.when(F.col("_series") % 2 == side, F.col("_rank"))).alias(name) for side, name in enumerate("xy")]
     paired = _mean_ranks(values).groupBy(key, F.shiftright("_series", 1).alias("pair")).agg(*ranks)
-    return _named(_linear_correlation(paired, ()), columns)
+    return _named(_linear_correlation(paired), columns)
 
 
 def kendall(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,11 +90,11 @@ def _value_pairs(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return both.select(*keep, (F.col("_a") * len(columns) + F.col("_b")).alias("pair"), "x", "y")
 
 
-def _linear_correlation(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+def _linear_correlation(pairs: DataFrame) -> DataFrame:
     # Comparing the extremes detects a constant column exactly; its computed deviation may be a hair above zero.
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return pairs.groupBy(*by, "pair").agg(
+    return pairs.groupBy("pair").agg(
         F.count("*").alias("pair_count"), F.when(both_vary, clamp(coefficient, -1.0, 1.0)).alias("correlation")
     )
 

@@ -23,13 +23,13 @@ from aislewise.sources.schemas import (
 
 def pearson_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of customer measures over the customers who have both values."""
-    return pearson(spread(read_table(spark, data_dir, CUSTOMERS)), MEASURE_COLUMNS)
+    return pearson(read_table(spark, data_dir, CUSTOMERS), MEASURE_COLUMNS)
 
 
 def high_correlation_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """List each cohort's strongly correlated column pairs, of which one column could be dropped."""
     derived = {"cohort": cohort(), "total_spend": row_total(SPEND_COLUMNS)}
-    customers = spread(read_table(spark, data_dir, CUSTOMERS)).withColumns(derived)
+    customers = read_table(spark, data_dir, CUSTOMERS).withColumns(derived)
     columns = [*(name for name in MEASURE_COLUMNS if name != PROMOTION_SHARE), "total_spend"]
     return strong_pairs(pearson(customers, columns, ["cohort"]), threshold).drop("pair_count")
 

@@ -115,6 +115,20 @@ def test_correlations_use_the_rows_that_have_both_values(spark, gappy, method):
         assert coefficient == pytest.approx(expected[a][b], abs=1e-7)
 
 
+def test_pearson_keeps_its_digits_across_batches_tasks_and_groups(spark):
+    random = np.random.default_rng(0)
+    base, noise = random.integers(0, 1000, (2, 45_000)).astype(float)
+    rare, odd = random.random(len(base)) < 0.1, np.arange(len(base)) % 2 == 1
+    # Where the last column is filled, the first lies far from its own middle and the second is constant.
+    matrix = np.column_stack([base + 1e12 * rare, np.where(rare, 0.1, noise), np.where(rare, base + noise, np.nan)])
+    df, columns = frame_of(spark, matrix, group=["odd" if is_odd else None for is_odd in odd])
+    found = {row[:3]: row[3:] for row in correlation.pearson(df.repartition(2), columns, ["group"]).collect()}
+    for group, rows in (("odd", rare & odd), (None, rare & ~odd)):
+        expected = np.corrcoef(base[rows], matrix[rows, 2])[0, 1]
+        assert found[group, "c0", "c2"] == (rows.sum(), pytest.approx(expected, abs=1e-12))
+        assert found[group, "c1", "c2"] == (rows.sum(), None)
+
+
 @pytest.mark.parametrize("cells_per_task", [250_000, 10])
 def test_kendall_counts_equal_those_over_all_row_pairs(spark, gappy, monkeypatch, cells_per_task):
     monkeypatch.setattr(inversions, "CELLS_PER_TASK", cells_per_task)
