@@ -97,7 +97,7 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, toleran
 
     def search_first(block: Block, visitors: pa.Table) -> dict[str, Any]:
         finds, reach = search_block(block, visitors, np.full(len(visitors), np.inf), count)
-        return {**finds, "vector": visitors["vector"], "reach": reach}
+        return {**finds, "region": visitors["region"], "vector": visitors["vector"], "reach": reach}
 
     if cells is None:
         first = index.at_home(search_first, _FIRST_FINDS)
@@ -145,7 +145,8 @@ def _finds(index: RegionIndex, routed: DataFrame, count: int) -> DataFrame:
     """One row for each of the ``finds`` that ``routed`` rows have, and for each that they make in their leaves."""
 
     def search_on(block: Block, visitors: pa.Table) -> dict[str, Any]:
-        return search_block(block, visitors, visitors["reach"].to_numpy(), count)[0]
+        finds, _ = search_block(block, visitors, visitors["reach"].to_numpy(), count)
+        return {**finds, "region": visitors["region"]}
 
     further = index.visit(index.onward(routed.drop("finds")), search_on, _FINDS)
     return further.unionByName(routed.select(*further.columns)).select(*_CELL, "region", F.inline("finds"))
@@ -212,8 +213,7 @@ def search_block(block: Block, visitors: pa.Table, reach: np.ndarray, count: int
     kept = near[_first_per_guest(guest[near], host[near], distance[near], count)[0]]
     fields = [block.ids[host[kept]], block.vectors[host[kept], needed[guest[kept]]], distance[kept]]
     finds = pa.StructArray.from_arrays(fields, ["neighbour_id", "value", "distance"])
-    lists = lists_by_row(len(visitors), guest[kept], finds)
-    return {"id": visitors["id"], "column_no": needed, "finds": lists, "region": visitors["region"]}, reach
+    return {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest[kept], finds)}, reach
 
 
 def _screen(
