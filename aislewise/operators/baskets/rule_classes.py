@@ -1,4 +1,4 @@
-"""The best rules of a few baskets, found without listing the others.
+"""The best rules of a few baskets, and the number of all, found without listing them.
 
 Where one or two baskets make an itemset frequent, a basket of k items holds about 3**k rules. But a rule's measures
 depend only on which baskets hold its antecedent and which its consequent. There are few such *covers*, one for each
@@ -8,7 +8,7 @@ closed itemset. Pairs of covers are ranked by lift, and only the winners are exp
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -29,6 +29,25 @@ class Rule(NamedTuple):
     consequent_baskets: int
 
 
+class Part(NamedTuple):
+    """Some of the baskets, as a cover, and the support that a rule needs among them."""
+
+    cover: int
+    min_support: float
+
+    def supports(self, both: int) -> bool:
+        """Whether an itemset with this cover is frequent here."""
+        return bool(both & self.cover) and (both & self.cover).bit_count() / self.cover.bit_count() >= self.min_support
+
+    def confidence(self, left: int, right: int) -> float:
+        """The confidence here of the rules whose sides have these covers."""
+        return (left & right & self.cover).bit_count() / (left & self.cover).bit_count()
+
+    def lift(self, left: int, right: int) -> float:
+        """The lift here of the rules whose sides have these covers."""
+        return self.confidence(left, right) / self.confidence(self.cover, right)
+
+
 class FewBaskets:
     """``total`` baskets, given as each item's cover: a number with a bit for every basket that holds it."""
 
@@ -37,6 +56,16 @@ class FewBaskets:
         # One more bit than there are baskets tells the empty itemset from items that every basket holds.
         self._no_items = (2 << total) - 1
 
+    @classmethod
+    def of(cls, chunks: Iterable[Mapping]) -> FewBaskets:
+        """The baskets of some stored chunks, numbered in that order."""
+        covers, total = defaultdict(int), 0
+        for chunk in chunks:
+            for item, holders in zip(chunk["_items"], chunk["_holders"]):
+                covers[item] |= sum(1 << total + holder for holder in holders)
+            total += chunk["_size"]
+        return cls(covers, total)
+
     def rules(self, min_support: float, min_confidence: float) -> Iterator[Rule]:
         """All rules by falling lift, then antecedent, then consequent, each found only when it is asked for."""
         by_lift = defaultdict(list)
@@ -48,6 +77,28 @@ class FewBaskets:
         for lift in sorted(by_lift, reverse=True):
             yield from heapq.merge(*(self._expand(left, right) for left, right in by_lift[lift]))
 
+    def rule_counts(self, parts: Sequence[Part], min_confidence: float) -> Iterator[tuple[int, int, int]]:
+        """The rules that hold in all ``parts``, as the covers of the two sides and the number of rules with them."""
+        for basket in (1 << place for place in range(self._total) if parts[0].cover >> place & 1):
+            for (left, right), count in self._splits(basket, parts).items():
+                # Rules are counted at the first basket that holds them.
+                is_new = self._no_items not in (left, right) and not left & right & parts[0].cover & basket - 1
+                if is_new and all(part.confidence(left, right) >= min_confidence for part in parts):
+                    yield left, right, count
+
+    def _splits(self, basket: int, parts: Sequence[Part]) -> Counter[tuple[int, int]]:
+        """In how many ways two separate sets of one basket's items, frequent together, have each pair of covers."""
+        ways = Counter({(self._no_items, self._no_items): 1})
+        for cover, items in Counter(map(self._covers.get, self._items_in(basket))).items():
+            on_one_side, on_both_sides = 2**items - 1, 3**items - 2 * 2**items + 1
+            for (left, right), count in list(ways.items()):
+                if all(part.supports(left & right & cover) for part in parts):
+                    ways[left & cover, right] += count * on_one_side
+                    ways[left, right & cover] += count * on_one_side
+                    if on_both_sides:
+                        ways[left & cover, right & cover] += count * on_both_sides
+        return ways
+
     def _frequent_covers(self, items: Iterable[str], min_support: float) -> set[int]:
         found = set()
         for cover in {self._covers[item] for item in items}:

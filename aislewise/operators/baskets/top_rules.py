@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import islice
 
@@ -37,27 +36,39 @@ def contending_rules(
 
     An ordinary group gives all its rules. A tiny one can have astronomically many, and gives just those strongest.
     """
-    floors, chunks = F.array(*map(F.lit, supports)), stored_chunks(baskets, by)
-    sizes, size = chunks.groupBy(*by).agg(F.sum("_size").alias("_size")), F.col("_size")
-    is_tiny = (size <= TINY_GROUP_BASKETS) & (size * F.array_min(floors) <= TINY_SUPPORT_BASKETS)
-    tiny = materialize(sizes.where(is_tiny).drop("_size"))
-    schema = T.StructType([*tiny.schema, *_RULE])
-
-    def strongest(group: pa.Table) -> pa.Table:
-        covers, total = defaultdict(int), 0
-        for chunk in group.to_pylist():
-            for item, holders in zip(chunk["_items"], chunk["_holders"]):
-                covers[item] |= sum(1 << total + holder for holder in holders)
-            total += chunk["_size"]
-        few, key = FewBaskets(covers, total), group.select(by).to_pylist()[0]
-        found = (islice(few.rules(floor, min_confidence), count) for floor in group["_floors"][0].as_py())
-        return pa.Table.from_pylist([key | rule._asdict() for rule in set().union(*found)], to_arrow_schema(schema))
+    floor, chunks = F.array_min(F.array(*map(F.lit, supports))), stored_chunks(baskets, by)
+    sizes = chunks.groupBy(*by).agg(F.sum("_size").alias("_size"))
+    tiny = materialize(sizes.where(is_tiny(F.col("_size"), floor)).drop("_size"))
 
     def every_rule(ordinary: DataFrame) -> DataFrame:
-        return association_rules(itemsets_in_chunks(ordinary, by, F.array_min(floors)), by, min_confidence, min_lift)
+        return association_rules(itemsets_in_chunks(ordinary, by, floor), by, min_confidence, min_lift)
 
     if tiny.isEmpty():
         return every_rule(chunks)
     few, many = (join_lookup(chunks, tiny, by, how, null_safe=True) for how in ("left_semi", "left_anti"))
-    best = few.withColumn("_floors", floors).groupBy(*by).applyInArrow(strongest, schema)
-    return every_rule(many).unionByName(measured_rules(best, by, min_confidence, min_lift))
+    return every_rule(many).unionByName(strongest_of_tiny_groups(few, by, supports, count, min_confidence, min_lift))
+
+
+def is_tiny(baskets: Column, min_support: float | Column) -> Column:
+    """Whether a group of so many ``baskets`` is better mined in one task, from its closed itemsets."""
+    return (baskets <= TINY_GROUP_BASKETS) & (baskets * min_support <= TINY_SUPPORT_BASKETS)
+
+
+def strongest_of_tiny_groups(
+    chunks: DataFrame,
+    by: Sequence[str],
+    supports: Sequence[float | Column],
+    count: int,
+    min_confidence: float,
+    min_lift: float = 0.0,
+) -> DataFrame:
+    """Each group's ``count`` strongest rules at every one of the ``supports``, from the chunks of tiny groups."""
+    schema = T.StructType([*chunks.select(*by).schema, *_RULE])
+
+    def strongest(group: pa.Table) -> pa.Table:
+        few, key = FewBaskets.of(group.to_pylist()), group.select(by).to_pylist()[0]
+        found = (islice(few.rules(floor, min_confidence), count) for floor in group["_floors"][0].as_py())
+        return pa.Table.from_pylist([key | rule._asdict() for rule in set().union(*found)], to_arrow_schema(schema))
+
+    best = chunks.withColumn("_floors", F.array(*map(F.lit, supports))).groupBy(*by).applyInArrow(strongest, schema)
+    return measured_rules(best, by, min_confidence, min_lift)

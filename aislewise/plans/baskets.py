@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import in_parallel, local_table, materialize
 from aislewise.functions.baskets import ITEM_PARSERS
-from aislewise.functions.codes import recode
 from aislewise.operators.baskets.holdout import split_by_time
 from aislewise.operators.baskets.items import distinctive_items, offers, vocabulary
 from aislewise.operators.baskets.itemsets import frequent_itemsets
-from aislewise.operators.baskets.rules import (
-    SIDES,
-    association_rules,
-    compare_rules,
-    strongest_rules,
-    with_interest_measures,
-)
+from aislewise.operators.baskets.rules import SIDES, association_rules, strongest_rules, with_interest_measures
+from aislewise.operators.baskets.stability import RULE_COUNTS, TEST, TRAIN, rule_stability
 from aislewise.operators.baskets.top_rules import contending_rules
 from aislewise.operators.columns import stack, union_all
 from aislewise.operators.duplicates import RepeatedKeys
@@ -35,7 +29,7 @@ TIERS = ("strict", "loose")
 TRAINING_SHARE = Fraction(4, 5)
 
 # The later baskets are fewer, so their rules need more support to be believed.
-HOLDOUT_SUPPORTS = {"train": 0.02, "test": 0.05}
+HOLDOUT_SUPPORTS = {TRAIN: 0.02, TEST: 0.05}
 
 
 def basket_item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +123,12 @@ def segment_campaign_rules(
     """
     catalog = read_table(spark, data_dir, SEGMENT_CATALOG)
     invoices = RepeatedKeys(raw_baskets(spark, data_dir), ["invoice_id"])
-    trusted = invoices.others()
-    labelled = join_lookup(trusted, segment_labels(spark, data_dir), [KEY])
+    kept = ["invoice_id", "segment", "list_of_goods"]
+    # Both joins may shuffle all baskets, so their result is stored once for the mining and the two checks.
+    labelled = materialize(join_lookup(invoices.others(), segment_labels(spark, data_dir), [KEY], "left").select(*kept))
 
     def report() -> None:
-        verify_unique(trusted, "invoice_id")
+        verify_unique(labelled, "invoice_id")
         counts = labelled.groupBy("segment").agg(F.count("*").alias("baskets"))
         counts = catalog.select("segment").join(counts, "segment", "left").fillna(0)
         OutputFolder(spark, output_dir).write(csv={"dropped_invoices": invoices.groups, "segment_baskets": counts})
@@ -152,28 +147,25 @@ def campaign_rules(baskets: DataFrame, catalog: DataFrame, min_confidence: float
 
 
 def rule_stability_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_confidence: float = 0.2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_confidence: float = 0.2,
+    listed_support: float = HOLDOUT_SUPPORTS[TEST],
 ) -> DataFrame:
     """Mine each segment's earlier four fifths of baskets, and check whether the rules' lift holds on the rest.
 
-    Writes the ``training_itemsets`` and ``training_rules`` that reach the test threshold, and the ``top_rules`` of
-    both parts. Without input the result is empty.
+    Writes the ``training_itemsets`` and ``training_rules`` that reach ``listed_support`` (above 1: none), and the
+    ``top_rules`` of both parts. A number of rules beyond 64 bits is null. Without input the result is empty.
     """
     labels, order = segment_labels(spark, data_dir, "empty"), ["purchased_at", "invoice_id", "list_of_goods"]
     split = split_by_time(raw_baskets(spark, data_dir, "empty"), labels, order, TRAINING_SHARE)
-    baskets = with_items(split.baskets).withColumn("part", F.when(F.col("is_early"), "train").otherwise("test"))
-
-    by, in_training = ["segment", "part"], F.col("part") == "train"
-    itemsets = frequent_itemsets(baskets, by, recode(F.col("part"), HOLDOUT_SUPPORTS))
-    rules = materialize(association_rules(itemsets, by, min_confidence))
-    well_supported = in_training & (F.col("support") >= HOLDOUT_SUPPORTS["test"])
-    tables = {
-        "training_itemsets": itemsets.where(well_supported),
-        "training_rules": rules.where(well_supported),
-        "top_rules": strongest_rules(rules, by, 10),
-    }
+    baskets = with_items(split.baskets).withColumn("part", F.when(F.col("is_early"), TRAIN).otherwise(TEST))
+
+    tables = rule_stability(baskets, "segment", HOLDOUT_SUPPORTS, min_confidence, 10, listed_support)._asdict()
+    comparison = tables.pop("comparison").withColumn("_compared", F.lit(True))
     OutputFolder(spark, output_dir).write(parquet=tables)
 
     sizes = split.sizes.toDF("segment", "train_baskets", "test_baskets")
-    stability = compare_rules(rules.where(in_training), rules.where(~in_training), ["segment"])
-    return sizes.join(stability, "segment", "left").fillna(0, ["train_rules", "test_rules", "shared_rules"])
+    counts = {name: F.when(F.col("_compared"), F.col(name)).otherwise(0) for name in RULE_COUNTS}
+    return sizes.join(comparison, "segment", "left").withColumns(counts).drop("_compared")

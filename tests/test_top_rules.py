@@ -3,11 +3,13 @@
 from fractions import Fraction
 from itertools import islice, product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewise.execution import local_table
-from aislewise.operators.baskets.rule_classes import FewBaskets
+from aislewise.operators.baskets.rule_classes import FewBaskets, Part
+from aislewise.operators.baskets.stability import rule_stability
 from aislewise.plans.baskets import lift_rules
 
 
@@ -33,6 +35,37 @@ def test_rules_come_complete_and_in_order(baskets, min_support, min_confidence):
     assert list(few(baskets).rules(min_support, min_confidence)) == enumerated(baskets, min_support, min_confidence)
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.sets(st.sampled_from("abcde")), min_size=1, max_size=5)] * 2, st.floats(0, 1))
+def test_rules_are_counted_in_one_part_and_in_both(early, late, min_confidence):
+    parts = [Part(2 ** len(early) - 1, 0.2), Part((2 ** len(late) - 1) << len(early), 0.4)]
+    first, second = ({rule[:2] for rule in enumerated(*part, min_confidence)} for part in ((early, 0.2), (late, 0.4)))
+    for chosen, expected in ((parts[:1], first), (parts[1:], second), (parts[::-1], first & second)):
+        assert sum(count for *_, count in few(early + late).rule_counts(chosen, min_confidence)) == len(expected)
+
+
+def test_a_basket_of_twelve_items_against_enumeration():
+    baskets = [set("abcdefghijkl"), set("abcd"), set("cdef"), set("l")]
+    expected = enumerated(baskets, 0.2, 0.4)
+    assert list(islice(few(baskets).rules(0.2, 0.4), 100)) == expected[:100]
+    assert sum(count for *_, count in few(baskets).rule_counts([Part(0b1111, 0.2)], 0.4)) == len(expected)
+
+
+def test_the_stability_of_rules_too_many_to_list(spark):
+    def splits(items):
+        return 3**items - 2 * 2**items + 1
+
+    items = [f"item {number:03}" for number in range(400)]
+    rows = [("long", "train", items[:30]), ("long", "train", []), ("long", "test", items[10:35])]
+    baskets = local_table(spark, [*rows, ("endless", "test", items)], "name string, part string, items array<string>")
+    found = rule_stability(baskets, "name", {"train": 0.02, "test": 0.05}, 0.2, count=10)
+    assert sorted(found.comparison.collect()) == [
+        ("endless", 0, None, 0, None),
+        ("long", splits(30), splits(25), splits(20), pytest.approx(0.5)),
+    ]
+    assert found.top_rules.count() == 30 and found.training_rules.isEmpty()
+
+
 def test_sides_that_need_the_same_last_item_do_not_stall_the_search():
     common = {f"item {number:03}" for number in range(300)}
     best = list(islice(few([common | {"z"}, common]).rules(0.2, 0.0), 2))
