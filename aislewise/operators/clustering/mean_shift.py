@@ -23,7 +23,7 @@ MAX_MOVES = 300
 SEEDS_PER_PASS = 50_000
 
 _REST = 0.001
-_ANCHORS = 512
+_ANCHORS_PER_PASS = 4096
 _PILOT_ROWS = 2048
 _DISTANCE_BINS = 256
 
@@ -55,17 +55,37 @@ def neighbour_count(rows: int, quantile: float) -> int:
     return max(1, math.floor(round(quantile * rows, 6)))
 
 
-def estimate_bandwidths(points: PointSet, quantiles: Sequence[float], seed: int) -> list[float | None]:
+def estimate_bandwidths(
+    points: PointSet, quantiles: Sequence[float], seed: int, tolerance: float = 0.05, anchors: int = 512
+) -> list[float | None]:
     """For each quantile, the mean over all rows of the distance to their :func:`neighbour_count`-th nearest row.
 
     That distance differs from a row's distance to the middle of the table by at most the middle's own. So the
-    latter is averaged over all rows, and only the bounded difference is estimated from some anchor rows, whose
-    distances to all rows are counted into bins. Rare extreme rows therefore cannot throw the estimate off.
+    latter is averaged over all rows, and only the bounded difference is estimated from some ``anchors``. Rare extreme
+    rows therefore cannot throw the estimate off. Anchors are added until three standard errors are within a share
+    ``tolerance`` of each estimate, or every row is one.
     """
     if not points.count:
         return [None for _ in quantiles]
-    anchors, pilot = points.sample(_ANCHORS, seed).matrix, points.sample(_PILOT_ROWS, seed + 1).matrix
+    pilot = points.sample(_PILOT_ROWS, seed + 1).matrix
     middle = np.median(pilot, axis=0)
+    to_middle = points.aggregate(lambda batch: np.linalg.norm(batch.matrix - middle, axis=1).sum()) / points.count
+    while True:
+        drawn = points.sample(anchors, seed).matrix
+        passes = (drawn[start : start + _ANCHORS_PER_PASS] for start in range(0, len(drawn), _ANCHORS_PER_PASS))
+        distances = np.hstack([_neighbour_distances(points, some, pilot, quantiles) for some in passes])
+        differences = distances - np.linalg.norm(drawn - middle, axis=1)
+        estimates = np.maximum(differences.mean(axis=1) + to_middle, 0.0) * distances.any(axis=1)
+        errors = 3 * differences.std(axis=1) * math.sqrt(1 / len(drawn) - 1 / points.count) * distances.any(axis=1)
+        if (errors <= tolerance * estimates).all():
+            return estimates.tolist()
+        anchors *= 4
+
+
+def _neighbour_distances(
+    points: PointSet, anchors: np.ndarray, pilot: np.ndarray, quantiles: Sequence[float]
+) -> np.ndarray:
+    """Each quantile of each anchor's distances to all rows, which are counted into bins scaled to the ``pilot``."""
     safely_above = min(1.0, max(quantiles) + 3 / math.sqrt(len(pilot)))
     tops = [np.quantile(tile, safely_above, axis=1) for _, tile in plain_distances(anchors, pilot)]
     widths = np.maximum(np.concatenate(tops), 1e-12) / _DISTANCE_BINS
@@ -77,17 +97,11 @@ def estimate_bandwidths(points: PointSet, quantiles: Sequence[float], seed: int)
             cells = np.minimum(np.ceil(distances / widths[rows, None]), bins - 1).astype(np.int64)
             cells += np.arange(len(cells))[:, None] * bins
             counts[rows] = np.bincount(cells.ravel(), minlength=len(cells) * bins).reshape(-1, bins)
-        return np.append(counts, np.linalg.norm(batch.matrix - middle, axis=1).sum())
-
-    totals = points.aggregate(tally)
-    at_most = totals[:-1].reshape(-1, bins).cumsum(axis=1)
-    correction = totals[-1] / points.count - np.linalg.norm(anchors - middle, axis=1).mean()
-
-    def bandwidth(rank: int) -> float:
-        distances = np.maximum((at_most < rank).sum(axis=1) - 0.5, 0.0) * widths
-        return max(0.0, float(distances.mean() + correction)) if distances.any() else 0.0
+        return counts
 
-    return [bandwidth(neighbour_count(points.count, quantile)) for quantile in quantiles]
+    at_most = points.aggregate(tally, result_bytes=8 * bins * len(anchors)).cumsum(axis=1)
+    ranks = [neighbour_count(points.count, quantile) for quantile in quantiles]
+    return np.array([np.maximum((at_most < rank).sum(axis=1) - 0.5, 0.0) * widths for rank in ranks])
 
 
 def _modes(points: PointSet, bandwidth: float) -> np.ndarray:

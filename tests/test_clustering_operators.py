@@ -105,6 +105,12 @@ def test_bandwidth_is_not_thrown_off_by_copies_or_extremes(spark, lopsided):
             assert_allclose(widths, ordered[:, [899, 1349]].mean(axis=0), rtol=0.03)
 
 
+def test_bandwidth_anchors_are_added_until_the_tolerance_holds(spark, lopsided):
+    exact = np.sort(brute_force.distances(lopsided, lopsided), axis=1)[:, 899].mean()
+    with points_of(spark, lopsided) as points:
+        assert estimate_bandwidths(points, [0.2], 0, tolerance=0.005, anchors=32) == [pytest.approx(exact, rel=0.005)]
+
+
 def test_seeds_that_climb_within_regions_find_the_same_modes(spark, lopsided, monkeypatch):
     monkeypatch.setattr(peaks, "SEEDS_PER_PASS", 20)
     with points_of(spark, lopsided) as points:
@@ -177,6 +183,15 @@ def test_a_forest_ignores_constant_features_and_needs_two_groups(spark):
     assert set(feature_importances(df.where("group"), "id", columns, "group", seed=0).values()) == {0.0}
 
 
+def test_a_forest_on_noisy_labels_is_close_to_fully_grown_trees(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(800, 4))
+    labels = np.where(random.random(800) < 0.25, random.integers(0, 3, 800), (matrix[:, :2] > 0).sum(axis=1))
+    df, columns = frame_of(spark, matrix, group=labels)
+    found = feature_importances(df, "id", columns, "group", seed=0, trees=20)
+    assert_allclose(list(found.values()), brute_force.forest_importances(matrix, labels, 20, 2), atol=0.05)
+
+
 def test_peeling_must_end_by_accepting_everything(spark):
     with pytest.raises(ValueError, match="last step"):
         peel_off(spark.range(3), "id", ["id"], [Peel("ward", clusters=3, accept=2)], seed=0)
