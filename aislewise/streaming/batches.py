@@ -18,6 +18,7 @@ from aislewise.sources.outputs import new_version
 
 # Batches are numbered from 1, which leaves this number for what a table holds before the first of them.
 BEFORE_THE_STREAM = 0
+_NO_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -43,25 +44,50 @@ class BatchTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that batch ``before`` found when it began."""
-        snapshots = self._versions("snapshots", before)
-        newest = max(snapshots, default=-1)
-        changes = [folder for batch, folder in self._versions("changes", before).items() if batch > newest]
-        folders = [snapshots[newest], *changes] if snapshots else changes
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
-        return self.fold(rows) if self.fold and changes else rows
+        runs = self._runs(before)
+        changes = self._changes(max(runs, default=_NO_BATCH), before)
+        rows = self._scan([*runs.values(), *changes])
+        return self.fold(rows) if self.fold and (changes or len(runs) > 1) else rows
 
     def compact(self, batch: int, every: int) -> None:
-        """After every so many batches, store the current rows, so that readers can skip all earlier changes."""
-        if batch % every == 0:
-            write_files(self.read(before=batch + 1), new_version(f"{self.path}/snapshots", batch))
+        """After every so many batches, merge their changes into one *run*, so that readers open few folders.
+
+        Earlier runs join it only while they are less than twice its size. So each row is rewritten a logarithmic
+        number of times, and a long history stays where it is. A run that starts at the beginning is folded.
+        """
+        if batch % every:
+            return
+        runs = self._runs(before=batch)
+        folders = self._changes(max(runs, default=_NO_BATCH), batch + 1)
+        while runs and self._scan([runs[max(runs)]]).count() < 2 * max(self._scan(folders).count(), 1):
+            folders.append(runs.pop(max(runs)))
+        rows = self.fold(self._scan(folders)) if self.fold and not runs else self._scan(folders)
+        write_files(rows, new_version(f"{self.path}/{_run_kind(max(runs, default=_NO_BATCH))}", batch))
+
+    def _runs(self, before: float) -> dict[int, str]:
+        """The newest runs that follow one another from the beginning, each under its last batch."""
+        runs = {}
+        while versions := self._versions(_run_kind(max(runs, default=_NO_BATCH)), before):
+            runs[max(versions)] = versions[max(versions)]
+        return runs
+
+    def _changes(self, after: int, before: float) -> list[str]:
+        return [folder for batch, folder in self._versions("changes", before).items() if batch > after]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
 
     def _versions(self, kind: str, before: float = math.inf) -> dict[int, str]:
         versions = complete_versions(self.spark, f"{self.path}/{kind}")
         return {batch: folder for batch, folder in versions.items() if batch < before}
 
 
+def _run_kind(after: int) -> str:
+    return "snapshots" if after == _NO_BATCH else f"runs/after-{after}"
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -126,3 +126,20 @@ def test_scoring_lists_the_features_that_a_stream_lacks(spark, small_dir, tmp_pa
 def test_one_old_invoice_does_not_bring_the_history_between_into_range(spark):
     nearby = covering_ranges(spark.range(9_900, 10_000).union(spark.range(7, 8)), "id", 7, 9_999)
     assert spark.range(10_000).where(nearby).count() == 101
+
+
+def test_compaction_leaves_a_long_history_alone_until_the_changes_rival_it(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
+
+    def folders_after(batch, ids):
+        table.record(batch, ids.coalesce(1))
+        table.compact(batch, every=1)
+        return {Path(file).parent for file in table.read().inputFiles()}
+
+    (history,) = folders_after(1, spark.range(100))
+    for batch in (2, 3, 3):
+        folders = folders_after(batch, spark.range(96 + batch, 100 + batch))
+        assert history in folders and len(folders) == 2
+    assert (table.read(before=3).count(), table.read().count()) == (102, 103)
+    (merged,) = folders_after(4, spark.range(90, 150))
+    assert merged != history and table.read().count() == 150
