@@ -27,11 +27,7 @@ class Hierarchy:
 
     def groups(self, count: int) -> np.ndarray:
         """Each leaf's cluster, from 0, at the point where ``count`` clusters remain."""
-        leaves = len(self.leaves)
-        top = np.arange(leaves + max(leaves - count, 0))
-        for node in reversed(range(leaves, len(top))):
-            top[list(self.children[node - leaves])] = top[node]
-        return np.unique(top[:leaves], return_inverse=True)[1]
+        return flat_groups(len(self.leaves), self.children, count)
 
     def cut(self, count: int) -> Partition:
         """The partition into ``count`` clusters. Cuts of one hierarchy are nested."""
@@ -64,8 +60,13 @@ def build_hierarchy(leaves: Partition, linkage: str = "ward", weighted: bool = T
     gaps = np.array([np.linalg.norm(leaves.means - mean, axis=1) for mean in leaves.means])
     if linkage == "ward":
         gaps *= np.sqrt(2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes))
-    np.fill_diagonal(gaps, np.inf)
+    return Hierarchy(leaves, *merge_order(gaps, sizes, linkage))
+
 
+def merge_order(gaps: np.ndarray, sizes: np.ndarray, linkage: str) -> tuple[list[tuple[int, int]], list[float]]:
+    """The children and the height of each merge of groups that have these ``sizes`` and ``gaps`` between them."""
+    count, gaps, sizes = len(sizes), gaps.copy(), sizes.astype(float)
+    np.fill_diagonal(gaps, np.inf)
     slots, nodes, nearest = np.arange(count), list(range(count)), gaps.argmin(axis=1)
     children, heights = [], []
     while len(slots) > 1:
@@ -81,7 +82,15 @@ def build_hierarchy(leaves: Partition, linkage: str = "ward", weighted: bool = T
         nodes[kept], slots = count + len(children) - 1, slots[slots != gone]
         stale = slots[(nearest[slots] == kept) | (nearest[slots] == gone)]
         nearest[stale] = gaps[stale].argmin(axis=1)
-    return Hierarchy(leaves, children, heights)
+    return children, heights
+
+
+def flat_groups(leaves: int, children: list[tuple[int, int]], count: int) -> np.ndarray:
+    """Each leaf's cluster, from 0, after as many of the merges as leave ``count`` clusters."""
+    top = np.arange(leaves + max(leaves - count, 0))
+    for node in reversed(range(leaves, len(top))):
+        top[list(children[node - leaves])] = top[node]
+    return np.unique(top[:leaves], return_inverse=True)[1]
 
 
 def _merged_gaps(linkage: str, gaps: np.ndarray, sizes: np.ndarray, a: int, b: int) -> np.ndarray:

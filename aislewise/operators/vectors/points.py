@@ -87,6 +87,19 @@ class PointSet:
             lambda batch: batch._replace(labels=np.column_stack([label(batch.matrix) for label in labellers]))
         )
 
+    def relabelled(self, label: Callable[[Batch], np.ndarray]) -> PointSet:
+        """The same rows with one labeling, which may follow from their keys and their labels so far."""
+        return self._viewed(lambda batch: batch._replace(labels=label(batch)[:, None]))
+
+    def label_table(self) -> DataFrame:
+        """Each row's ``id`` and its ``label`` in the first labeling."""
+        batches = self._reader()
+
+        def run(boxes: ArrowBatches) -> ArrowBatches:
+            return (pa.record_batch({"id": batch.ids, "label": batch.labels[:, 0]}) for batch in batches(boxes))
+
+        return map_batches(self.packed, run, "id long, label long")
+
     def aggregate(
         self, kernel: Callable[[Batch], Any], merge: Callable[[Any, Any], Any] = np.add, result_bytes: int = 1
     ) -> Any:
@@ -126,7 +139,7 @@ class PointSet:
         total = self.aggregate(lambda batch: weight(batch.matrix).sum()) if weight else self.count
 
         def draw(batch: Batch) -> list[np.ndarray]:
-            drawn = _uniform(batch.ids, seed) * total < size * weigh(batch.matrix)
+            drawn = uniform_draws(batch.ids, seed) * total < size * weigh(batch.matrix)
             return [part[drawn] for part in batch]
 
         parts = self.aggregate(draw, lambda left, right: [np.concatenate(both) for both in zip(left, right)])
@@ -171,7 +184,7 @@ def _side_by_side(rows: pa.RecordBatch, columns: Sequence[str], dtype: type) ->
     return matrix
 
 
-def _uniform(ids: np.ndarray, seed: int) -> np.ndarray:
+def uniform_draws(ids: np.ndarray, seed: int) -> np.ndarray:
     """A number in [0, 1) per id that depends on nothing but the id and the seed (the SplitMix64 finaliser)."""
     bits = ids.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

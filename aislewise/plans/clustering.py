@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aislewise.execution import in_parallel, local_table, materialize
 from aislewise.functions.codes import presence_flag
 from aislewise.operators.clustering.dbscan import NOISE, dbscan
+from aislewise.operators.clustering.dendrogram import Cover, top_of_dendrogram
 from aislewise.operators.clustering.hierarchy import LINKAGES, Hierarchy, build_hierarchy
 from aislewise.operators.clustering.kmeans import fit_kmeans, inertia
 from aislewise.operators.clustering.mean_shift import NoModesError, estimate_bandwidths, mean_shift, neighbour_count
@@ -101,6 +102,29 @@ def dendrogram_merge_table(spark: SparkSession, data_dir: str, linkage: str = "w
     return build_hierarchy(tree.cut(DENDROGRAM_LEAVES).by_size(), linkage).merge_table(spark)
 
 
+def linkage_dendrograms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    linkages: tuple[str, ...] = ("single", "complete", "average"),
+    seed: int = SEED,
+) -> DataFrame:
+    """Give the top of the dendrogram under each of the ``linkages``, and every customer's place in it.
+
+    Heights are distances between the members of groups, not between their means. Writes the ``merge_table``.
+    """
+    with PointSet.of(read_table(spark, data_dir, CUSTOMER_FEATURES), KEY, FEATURES) as points:
+        grow = partial(top_of_dendrogram, points, Cover.of(points, seed), leaves=DENDROGRAM_LEAVES, seed=seed)
+        trees = dict(zip(linkages, in_parallel(spark, [partial(grow, linkage) for linkage in linkages])))
+    nodes = union_all(tree.nodes.select(F.lit(name).alias("linkage"), "*") for name, tree in trees.items())
+    members = union_all(tree.members.withColumn("linkage", F.lit(name)) for name, tree in trees.items())
+    OutputFolder(spark, output_dir).write(csv={"merge_table": nodes.dropna(subset="height").drop("parent_no")})
+
+    groups = nodes.select("linkage", F.lit("node"), "node_no", "parent_no", "size", "height")
+    customers = members.select("linkage", F.lit("customer"), "id", F.col("leaf").cast("int"), F.lit(1), F.lit(None))
+    return groups.union(customers).toDF("linkage", "kind", "node_id", "parent_no", "customers", "height")
+
+
 def linkage_r_squared_curves(spark: SparkSession, data_dir: str, max_clusters: int = 6, seed: int = SEED) -> DataFrame:
     """Compare the four linkages by the variance that their clusters explain, all starting from the same leaves."""
     leaves = _ward_hierarchy(read_table(spark, data_dir, CUSTOMER_FEATURES), seed).cut(2 * DENDROGRAM_LEAVES)

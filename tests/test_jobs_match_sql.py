@@ -39,5 +39,7 @@ def test_job_without_sql_gives_a_typed_result(results, data_dir, meagre_dir, emp
     assert "null" not in map(str, result.schema.types)
     if data_dir == meagre_dir and name == "scaler_contest":
         assert result.num_rows == 0, "only customers without a missing value take part"
+    elif data_dir == meagre_dir and name == "linkage_dendrograms":
+        assert result.num_rows == 0, "there are fewer customers than leaves"
     else:
         assert result.num_rows > 0 or data_dir == empty_dir
