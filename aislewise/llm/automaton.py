@@ -30,6 +30,9 @@ WORD_END = 256
 _SYMBOLS = 512
 _NONE = -1
 
+# With fewer words than this, a step on arrays costs more than a step for each word.
+_FEWEST_WORDS_IN_STEP = 16
+
 
 class TokenAutomaton:
     """The compiled tables. ``symbols`` maps the one-symbol tokens to their symbols; ``merges`` is in rank order."""
@@ -66,13 +69,13 @@ class TokenAutomaton:
 
         All words advance together, each along the longest arc that spells its next symbols. A word that meets a
         dead end takes its last arc back and tries the next shorter one. Only one path leads to any place in a
-        word, so the work is linear in its length.
+        word, so the work is linear in its length. The last few words, however long, finish one by one.
         """
         longest = self._labels.longest_from_each_place(symbols, bounds)
         taken = np.full(len(symbols), _NONE, np.int32)
         starts, ends = bounds[:-1], bounds[1:]
         at, label = starts, longest[starts]
-        while len(at):
+        while len(at) >= _FEWEST_WORDS_IN_STEP:
             previous = np.where(at > starts, taken[at - 1], _NONE)
             stuck = label == _NONE
             follows = self.has_arc(previous, label) & ~stuck
@@ -83,9 +86,25 @@ class TokenAutomaton:
             label = np.where(follows, longest[at], self._labels.shorter[label])
             going = np.flatnonzero(at < ends)
             at, label, starts, ends = at[going], label[going], starts[going], ends[going]
+        for word in np.column_stack([at, label, starts, ends]).tolist():
+            self._finish_word(memoryview(longest), memoryview(taken), *word)
         last_places = np.flatnonzero(taken != _NONE)
         return taken[last_places], np.searchsorted(last_places, bounds)
 
+    def _finish_word(self, longest: memoryview, taken: memoryview, at: int, label: int, start: int, end: int) -> None:
+        tables = self._gaps, self._row_after, self._places, self._lengths, self._labels.shorter
+        gaps, row_after, places, lengths, shorter = map(memoryview, tables)
+        while at < end:
+            previous = taken[at - 1] if at > start else _NONE
+            if label == _NONE:
+                taken[at - 1] = _NONE
+                at, label = at - lengths[previous], shorter[previous]
+            elif bisect_right(gaps, row_after[previous] + places[label]) % 2:
+                label = shorter[label]
+            else:
+                at += lengths[label]
+                taken[at - 1], label = label, longest[at]
+
 
 class _LabelTrie:
     """Finds the labels that fit a text. An edge is a bit of a node-by-symbol table, and its rank is its target."""

@@ -35,8 +35,11 @@ def merged_one_by_one(tokens, merges):
 @given(
     st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=14),
     st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=25), min_size=1, max_size=5),
+    st.sampled_from([1, 6, 16]),
 )
-def test_any_list_of_merges_compiles_to_an_automaton_that_applies_them(picks, words):
+def test_any_list_of_merges_compiles_to_an_automaton_that_applies_them(picks, words, copies):
+    # Few words are walked one by one, and many all together.
+    words = words * copies
     merges = [(left % token, right % token, token) for token, (left, right) in enumerate(picks, start=2)]
     automaton = TokenAutomaton({0: 0, 1: 1}, merges)
     tokens, bounds = automaton.encode(np.concatenate(words), bounds_of(list(map(len, words))))
@@ -53,6 +56,11 @@ def test_encoding_and_decoding_equal_the_library(both, texts):
     assert codec.decode_batch(ids).to_pylist() == [library.decode(one, skip_special_tokens=False) for one in expected]
 
 
+def test_a_very_long_word_equals_the_library(both):
+    (codec, library), word = both, "".join(np.random.default_rng(0).choice(list("acgt"), 200_000))
+    assert codec.encode_batch(pa.array([word])).to_pylist() == [library.encode(word, add_special_tokens=False).ids]
+
+
 def test_any_ids_decode_as_in_the_library(both):
     codec, library = both
     lists = [[158, 10**6, 5], [], [127, 102, 127]]
