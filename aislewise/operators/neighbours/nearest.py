@@ -33,6 +33,7 @@ REGIONS_IN_ONE_WAVE = 24
 _FIRST_WAVE_PROBES = 2
 
 _CELL = ["id", "column_no"]
+_ROUTED_BY = ["vector", "column_no", "reach", "region"]
 _FINDS = "id long, column_no int, finds array<struct<neighbour_id: long, value: double, distance: double>>, region long"
 _FIRST_FINDS = f"{_FINDS}, vector array<double>, reach double"
 
@@ -94,22 +95,21 @@ def nearest_donors(
 
 def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, tolerance: Tolerance | None) -> DataFrame:
     """A few rows for each of ``cells``, or else for each member, among which are its ``count`` nearest."""
+    in_two_waves = not tolerance and len(index.regions()) > REGIONS_IN_ONE_WAVE
+    route = _router(index, _FIRST_WAVE_PROBES if in_two_waves else None)
 
     def search_first(block: Block, visitors: pa.Table) -> dict[str, Any]:
         finds, reach = search_block(block, visitors, np.full(len(visitors), np.inf), count)
         return {**finds, "region": visitors["region"], "vector": visitors["vector"], "reach": reach}
 
-    if cells is None:
-        first = index.at_home(search_first, _FIRST_FINDS)
-    else:
-        first = index.visit(cells, search_first, _FIRST_FINDS)
+    def search_and_route(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        rows = search_first(block, visitors)
+        return {**rows, "leaves": route(*pa.table(rows).select(_ROUTED_BY).columns)}
 
-    in_two_waves = not tolerance and len(index.regions()) > REGIONS_IN_ONE_WAVE
-    probes = _FIRST_WAVE_PROBES if in_two_waves else None
+    step = (search_first, _FIRST_FINDS) if tolerance else (search_and_route, f"{_FIRST_FINDS}, leaves array<long>")
+    first = materialize(index.at_home(*step) if cells is None else index.visit(cells, *step))
     if tolerance:
-        first = materialize(first)
-        probes = _probes_needed(index, first, count, tolerance)
-    first = _routed(index, first, probes)
+        first = _routed(index, first, _probes_needed(index, first, count, tolerance))
     found = _finds(index, first, count)
     if in_two_waves:
         found = _finds(index, _routed(index, _with_shorter_reach(first, found, count), None), count)
@@ -118,7 +118,7 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, toleran
 
 def _routed(index: RegionIndex, rows: DataFrame, probes: float | None) -> DataFrame:
     """Store ``rows`` with the ``leaves`` in reach that they have not visited yet, or the ``probes`` likeliest."""
-    leaves = F.arrow_udf(_router(index, probes), "array<long>")("vector", "column_no", "reach", "region")
+    leaves = F.arrow_udf(_router(index, probes), "array<long>")(*_ROUTED_BY)
     unvisited = F.array_except(leaves, "leaves") if "leaves" in rows.columns else leaves
     return materialize(rows.withColumn("leaves", unvisited))
 
