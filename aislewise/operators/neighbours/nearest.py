@@ -28,8 +28,10 @@ log = logging.getLogger(__name__)
 
 PILOT_ROWS = 4_096
 
-# With no more regions than this, a second wave of visits costs more than it saves. The result is the same.
+# With no more regions than these, a second wave of visits costs more than it saves, and so does gathering a row's
+# gaps before they travel. The result is the same.
 REGIONS_IN_ONE_WAVE = 24
+REGIONS_WITHOUT_GATHERING = 24
 _FIRST_WAVE_PROBES = 2
 
 _CELL = ["id", "column_no"]
@@ -96,6 +98,7 @@ def nearest_donors(
 def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, tolerance: Tolerance | None) -> DataFrame:
     """A few rows for each of ``cells``, or else for each member, among which are its ``count`` nearest."""
     in_two_waves = not tolerance and len(index.regions()) > REGIONS_IN_ONE_WAVE
+    together = cells is not None and len(index.regions()) > REGIONS_WITHOUT_GATHERING
     route = _router(index, _FIRST_WAVE_PROBES if in_two_waves else None)
 
     def search_first(block: Block, visitors: pa.Table) -> dict[str, Any]:
@@ -110,9 +113,9 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, toleran
     first = materialize(index.at_home(*step) if cells is None else index.visit(cells, *step))
     if tolerance:
         first = _routed(index, first, _probes_needed(index, first, count, tolerance))
-    found = _finds(index, first, count)
+    found = _finds(index, first, count, together)
     if in_two_waves:
-        found = _finds(index, _routed(index, _with_shorter_reach(first, found, count), None), count)
+        found = _finds(index, _routed(index, _with_shorter_reach(first, found, count), None), count, together)
     return found.drop("region")
 
 
@@ -141,17 +144,40 @@ def _router(index: RegionIndex, probes: float | None) -> Callable[..., pa.Array]
     return leaves
 
 
-def _finds(index: RegionIndex, routed: DataFrame, count: int) -> DataFrame:
-    """One row for each of the ``finds`` that ``routed`` rows have, and for each that they make in their leaves."""
+def _finds(index: RegionIndex, routed: DataFrame, count: int, together: bool = False) -> DataFrame:
+    """One row for each of the ``finds`` that ``routed`` rows have, and for each that they make in their leaves.
+
+    If the gaps of a row travel ``together``, its vector is sent to a region once, however many of them search there.
+    """
 
     def search_on(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        visitors = _one_row_per_gap(visitors) if together else visitors
         finds, _ = search_block(block, visitors, visitors["reach"].to_numpy(), count)
         return {**finds, "region": visitors["region"]}
 
-    further = index.visit(index.onward(routed.drop("finds")), search_on, _FINDS)
+    visits = _joint_visits(index, routed) if together else index.onward(routed.drop("finds"))
+    further = index.visit(visits, search_on, _FINDS)
     return further.unionByName(routed.select(*further.columns)).select(*_CELL, "region", F.inline("finds"))
 
 
+def _joint_visits(index: RegionIndex, cells: DataFrame) -> DataFrame:
+    """One visit per row and ``region``, with lists of the ``column_no`` and ``reach`` of its cells that go there."""
+    gaps = F.collect_list(F.struct("column_no", "reach", "region", "leaves")).alias("gaps")
+    rows = cells.groupBy("id").agg(F.first("vector").alias("vector"), gaps)
+    rows = rows.withColumns({"leaves": F.array_distinct(F.flatten("gaps.leaves")), "region": F.lit(NOWHERE)})
+    region = F.col("region")
+    leaf = F.floor(region / index.regions_per_leaf)
+    going = F.filter("gaps", lambda gap: F.array_contains(gap["leaves"], leaf) & (gap["region"] != region))
+    visits = index.onward(rows).withColumn("gaps", going).where(F.size("gaps") > 0)
+    return visits.select("id", "vector", "region", "gaps.column_no", "gaps.reach")
+
+
+def _one_row_per_gap(visits: pa.Table) -> pa.Table:
+    columns, reaches = visits["column_no"].combine_chunks(), visits["reach"].combine_chunks()
+    rows = visits.drop_columns(["column_no", "reach"]).take(columns.value_parent_indices())
+    return rows.append_column("column_no", columns.flatten()).append_column("reach", reaches.flatten())
+
+
 def _with_shorter_reach(rows: DataFrame, found: DataFrame, count: int) -> DataFrame:
     """``rows`` with the best of all that they have ``found`` so far, and the reach that this leaves them."""
     best = top_per_group(found, _CELL, ["distance", "neighbour_id"], count, "_rank").groupBy(*_CELL).agg(

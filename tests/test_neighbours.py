@@ -174,6 +174,22 @@ def test_two_waves_find_the_same_donors_with_fewer_visits(spark, monkeypatch, cr
     assert len(waves) == 2 and sum(waves) < at_once
 
 
+@pytest.mark.parametrize("most_leaves, regions_in_one_wave", [(16_384, 0), (3, 1_000)])
+def test_gaps_that_travel_together_find_the_same_donors(spark, monkeypatch, crowds, most_leaves, regions_in_one_wave):
+    monkeypatch.setattr(index, "MOST_LEAVES", most_leaves)
+    monkeypatch.setattr(nearest, "REGIONS_IN_ONE_WAVE", regions_in_one_wave)
+    blobs = shapes()["blobs"]
+    df, columns = frame_of(spark, np.where(np.random.default_rng(1).random(blobs.shape) < 0.4, np.nan, blobs))
+
+    def donors_and_visits(regions_without_gathering):
+        monkeypatch.setattr(nearest, "REGIONS_WITHOUT_GATHERING", regions_without_gathering)
+        crowds.clear()
+        return sorted(nearest.nearest_donors(df, "id", columns, 3).collect()), sum(crowds[1:])
+
+    (apart, single_visits), (together, joint_visits) = donors_and_visits(1_000), donors_and_visits(0)
+    assert together == apart and joint_visits < 0.8 * single_visits
+
+
 def test_the_visits_follow_from_the_recall_that_is_asked_for(spark, crowds):
     cloud = np.random.default_rng(0).normal(size=(1200, 12))
     (df, columns), fifth = frame_of(spark, cloud), brute_force.nearest_rows(cloud, 5)[1][:, -1]
