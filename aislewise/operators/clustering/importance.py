@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import block_count, cached, shared_folder
-from aislewise.operators.columns import categories
-from aislewise.operators.encoding import with_category_index
+from aislewise.operators.encoding import category_index
+from aislewise.operators.joins import join_lookup
 
 _DEEPEST_TREE_IN_MLLIB = 30
 
@@ -26,14 +26,15 @@ def feature_importances(
     features, rounded down, at each split. Rows are laid out by ``key``, so that a seed always grows the same forest.
     """
     labelled = df.dropna(subset=label)
-    names = categories(labelled, label)
-    if len(names) < 2:
+    groups = category_index(labelled, label, "_group")
+    group_count = groups.count()
+    if group_count < 2:
         return dict.fromkeys(features, 0.0)
 
     tasks = block_count(labelled.count(), 2_000, 500_000)
-    indexed = with_category_index(labelled, label, names, "_group").repartition(tasks, key).sortWithinPartitions(key)
+    indexed = join_lookup(labelled, groups, [label]).repartition(tasks, key).sortWithinPartitions(key)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(indexed)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
+    classes = {"ml_attr": {"type": "nominal", "num_vals": group_count}}
     shared_folder(df.sparkSession)
     forest = RandomForestClassifier(
         numTrees=trees,

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import collect_bounded
 from aislewise.functions.numeric import as_vector
 
-MAX_CATEGORIES = 65_536
+MAX_COLUMNS = 65_536
 
 
 class MissingColumnsError(ValueError):
@@ -77,9 +76,3 @@ def stack(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def categories(df: DataFrame, column: str) -> list:
-    """The sorted, different non-null values of a categorical column."""
-    values = df.select(column).dropna().distinct()
-    return sorted(row[0] for row in collect_bounded(values, MAX_CATEGORIES, f"different values of {column}"))

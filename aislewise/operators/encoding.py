@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import local_table
-from aislewise.operators.columns import categories
+from aislewise.execution import local_table, materialize
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.ranking import with_position
+
+
+def category_index(df: DataFrame, column: str, index: str) -> DataFrame:
+    """A stored table of the different non-null values of ``column``, each with its ``index`` from 0 in sorted order."""
+    values = with_position(df.select(F.col(column).alias("value")).dropna().distinct(), ["value"])
+    return materialize(values.select("value", (F.col("position") - 1).cast("int")).toDF(column, index))
 
 
 def with_category_index(df: DataFrame, column: str, values: Sequence, index: str) -> DataFrame:
@@ -23,8 +29,8 @@ def with_category_index(df: DataFrame, column: str, values: Sequence, index: str
 
 def one_hot(df: DataFrame, column: str, index: str, dummies: str) -> DataFrame:
     """Add the ``index`` of each row's value among the column's sorted values, and a 0/1 list that marks it."""
-    values = categories(df, column)
+    values = category_index(df, column, index)
     marks = F.transform(
-        F.array_repeat(F.lit(0), len(values)), lambda _, place: place.eqNullSafe(F.col(index)).cast("int")
+        F.array_repeat(F.lit(0), values.count()), lambda _, place: place.eqNullSafe(F.col(index)).cast("int")
     )
-    return with_category_index(df, column, values, index).withColumn(dummies, marks)
+    return join_lookup(df, values, [column], "left").select(*df.columns, index, marks.alias(dummies))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislewise.execution import collect_bounded, in_parallel, local_table
-from aislewise.operators.columns import MAX_CATEGORIES, melt
+from aislewise.operators.columns import MAX_COLUMNS, melt
 from aislewise.operators.profile import column_moments
 from aislewise.operators.quantiles import column_quartiles
 
@@ -32,7 +32,7 @@ class Scaler:
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaler:
         """Restore a scaler from what :meth:`to_table` gave."""
-        rows = collect_bounded(table, MAX_CATEGORIES, "scaled columns")
+        rows = collect_bounded(table, MAX_COLUMNS, "scaled columns")
         return cls({row.feature: (row.centre, row.spread) for row in rows})
 
     def to_table(self, spark: SparkSession) -> DataFrame:

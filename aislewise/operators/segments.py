@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import collect_bounded, materialize, single_row
+from aislewise.execution import materialize, single_row
 from aislewise.functions.numeric import percent
-from aislewise.operators.columns import MAX_CATEGORIES, categories, melt, require_columns
+from aislewise.operators.columns import MAX_COLUMNS, melt
+from aislewise.operators.encoding import category_index
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.ranking import top_per_group
-from aislewise.operators.vectors.distances import nearest_centre_column
+
+log = logging.getLogger(__name__)
 
 
 def group_profile(df: DataFrame, label: str, features: Sequence[str] = ()) -> DataFrame:
@@ -90,26 +91,31 @@ def value_shares(df: DataFrame, label: str, attributes: Mapping[str, tuple[Colum
 def cross_tabulate(df: DataFrame, row_label: str, column_label: str) -> DataFrame:
     """The ``rows`` and ``row_share`` of every combination of two labelings' values, empty combinations included."""
     counts = materialize(df.select(row_label, column_label).dropna().groupBy(row_label, column_label).count())
-    kind = df.schema[column_label].dataType.simpleString()
-    every_column = F.lit(categories(counts, column_label)).cast(f"array<{kind}>")
-    grid = counts.select(row_label).distinct().withColumn(column_label, F.explode(every_column))
+    columns = category_index(counts, column_label, "_place")
+    totals = counts.groupBy(row_label).agg(F.sum("count").alias("_total"))
+    places = F.explode(F.sequence(F.lit(0), F.lit(columns.count() - 1)))
+    grid = join_lookup(totals.withColumn("_place", places), columns, ["_place"])
     cells = grid.join(counts, [row_label, column_label], "left").withColumn("rows", F.coalesce("count", F.lit(0)))
-    share = F.col("rows") / F.sum("rows").over(Window.partitionBy(row_label))
-    return cells.select(row_label, column_label, "rows", share.alias("row_share"))
+    return cells.select(row_label, column_label, "rows", (F.col("rows") / F.col("_total")).alias("row_share"))
 
 
 def as_matrix(df: DataFrame, rows: str, columns: str, value: str, order: Sequence | None = None) -> DataFrame:
-    """Spread a small long table, with one ``value`` per combination, into a column for each value of ``columns``.
+    """Spread a long table, with one ``value`` per combination, into a column for each value of ``columns``.
 
-    Column names ignore case, so a heading that would clash with an earlier one gets an underscore added.
+    Column names ignore case, so a heading that would clash with an earlier one gets an underscore added. If there
+    are more values than a table can have columns, all cells are returned in the long form.
     """
-    order = categories(df, columns) if order is None else list(order)
+    if order is None:
+        order = sorted(heading for (heading,) in df.select(columns).dropna().distinct().take(MAX_COLUMNS + 1))
+    if len(order) > MAX_COLUMNS:
+        log.warning("%s has over %d values, so its matrix keeps one row per cell.", columns, MAX_COLUMNS)
+        return df.select(rows, columns, value)
     headings = {rows.lower(): rows}
     for heading in map(str, order):
         while heading.lower() in headings or not heading:
             heading += "_"
         headings[heading.lower()] = heading
-    return df.groupBy(rows).pivot(columns, order).agg(F.first(value)).toDF(*headings.values())
+    return df.groupBy(rows).pivot(columns, list(order)).agg(F.first(value)).toDF(*headings.values())
 
 
 def sums_of_squares(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
@@ -141,28 +147,3 @@ def name_labels(df: DataFrame, label: str, catalog: DataFrame, name: str) -> Dat
     code = F.when(F.col(label).rlike(r"\A[0-9]+\z"), F.col(label).try_cast("long"))
     named = join_lookup(df.withColumn("_code", code), catalog.toDF("_code", name), ["_code"], "left")
     return named.select(*df.columns, F.coalesce(name, label).alias(name))
-
-
-@dataclass(frozen=True)
-class Centroids:
-    """The mean features of each named group, in name order, for placing further rows."""
-
-    features: tuple[str, ...]
-    names: list[str]
-    means: np.ndarray
-
-    @classmethod
-    def fit(cls, df: DataFrame, label: str, features: Sequence[str]) -> Centroids:
-        """Average the features of each group."""
-        require_columns(df, [label, *features])
-        means = df.dropna(subset=label).groupBy(label).avg(*features)
-        rows = sorted(collect_bounded(means, MAX_CATEGORIES, f"different values of {label}"))
-        matrix = np.array([row[1:] for row in rows], float).reshape(len(rows), len(features))
-        return cls(tuple(features), [row[0] for row in rows], matrix)
-
-    def assign(self, df: DataFrame, label: str) -> DataFrame:
-        """Add the nearest group's name (ties by name) and the ``distance`` to it; null if a feature is null."""
-        require_columns(df, self.features)
-        placed = df.withColumn("_nearest", nearest_centre_column(self.features, self.means))
-        name = F.get(F.lit(self.names).cast("array<string>"), F.col("_nearest.label"))
-        return placed.select(*df.columns, name.alias(label), "_nearest.distance")

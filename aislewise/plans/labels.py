@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
+from aislewise.operators.centroids import Centroids
 from aislewise.operators.profile import column_ranges
-from aislewise.operators.segments import Centroids, name_codes
+from aislewise.operators.segments import name_codes
 from aislewise.plans.inputs import newcomers, segment_labels, segmented
 from aislewise.plans.settings import KEY
 from aislewise.sources.files import read_table

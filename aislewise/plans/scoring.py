@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.execution import collect_bounded, local_table, materialize, spread
+from aislewise.operators.centroids import Centroids
 from aislewise.operators.columns import require_columns
 from aislewise.operators.quantiles import column_quartiles
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.scaling import Scaler, fit_scaler
-from aislewise.operators.segments import Centroids, group_profile
+from aislewise.operators.segments import group_profile
 from aislewise.plans.inputs import segment_labels
 from aislewise.plans.preparation import BOUNDED_FEATURES, bounded_features
 from aislewise.plans.settings import AS_OF, KEY

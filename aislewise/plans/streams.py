@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators.segments import Centroids
+from aislewise.operators.centroids import Centroids
 from aislewise.plans.inputs import segment_labels, segmented
 from aislewise.sources.files import read_table, stream_table
 from aislewise.sources.outputs import OutputFolder

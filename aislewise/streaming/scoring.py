@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.operators.centroids import Centroids
 from aislewise.operators.columns import require_columns
 from aislewise.operators.joins import join_lookup
-from aislewise.operators.segments import Centroids
 from aislewise.streaming.batches import BatchTable, first_arrivals, start_batches
 
 _SCORE_SCHEMA = (

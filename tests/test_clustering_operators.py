@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import PythonException
 
+from aislewise.operators.centroids import Centroids
 from aislewise.operators.clustering import mean_shift as peaks
 from aislewise.operators.clustering import silhouette, silhouette_exact
 from aislewise.operators.clustering.hierarchy import build_hierarchy
@@ -15,7 +16,6 @@ from aislewise.operators.clustering.partition import micro_clusters
 from aislewise.operators.clustering.pca import principal_axes
 from aislewise.operators.clustering.peel_off import Peel, peel_off
 from aislewise.operators.clustering.som import MapSettings, map_errors, train_maps
-from aislewise.operators.segments import Centroids
 from aislewise.operators.vectors import points as point_sets
 from aislewise.operators.vectors.distances import nearest_centres
 from aislewise.operators.vectors.points import PointSet

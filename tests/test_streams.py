@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aislewise.operators.centroids import Centroids
 from aislewise.operators.columns import MissingColumnsError
-from aislewise.operators.segments import Centroids
 from aislewise.plans import streams
 from aislewise.plans.catalog import equivalent_sql
 from aislewise.plans.inputs import segmented
