@@ -14,7 +14,7 @@ from aislewise.llm.exact import exact_duplicate_groups
 from aislewise.llm.inputs import DOCUMENTS, EMBEDDINGS, PAGES
 from aislewise.llm.license_templates import BASE_PHRASES, NOTICES
 from aislewise.llm.licenses import LicenseIndex
-from aislewise.llm.packing import cut_into_pieces, pack_pieces
+from aislewise.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from aislewise.llm.passages import remaining_bytes, repeated_passages
 from aislewise.llm.search import integer_vector, top_inner_products
 from aislewise.llm.sharding import assign_shards
@@ -67,9 +67,18 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its token ids."""
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, inputs.SEQUENCE_TOKENS)
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of :func:`sequence_layout` as a trainer reads them: one row each, with all its token ``ids``."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), inputs.SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     codec = inputs.load_tokenizer(inputs.PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(docs, codec, inputs.SEQUENCE_TOKENS, inputs.END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), inputs.SEQUENCE_TOKENS)
+    return cut_into_pieces(docs, codec, inputs.SEQUENCE_TOKENS, inputs.END_OF_DOCUMENT_ID)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
