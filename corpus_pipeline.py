@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aislewise.llm.exact import drop_exact_duplicates
 from aislewise.llm.inputs import DOCUMENTS, QUALITY_THRESHOLD, quality_classifier
 from aislewise.llm.passages import remove_repeated_passages
-from aislewise.llm.reports import sequence_layout
+from aislewise.llm.reports import sequence_layout, token_sequences
 from aislewise.llm.simhash import drop_near_duplicates
 from aislewise.session import build_session
 from aislewise.sources.files import read_table
@@ -63,10 +63,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def export_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Write the table ``sequences``: the token ids of each sequence that a finished run in ``output_dir`` laid out."""
+    output, (last_text_stage, _) = OutputFolder(spark, output_dir), STAGES[-2]
+    return output.table("sequences").replace(token_sequences(output.table(last_text_stage).read()))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenize and pack a table of documents.")
     parser.add_argument("input", metavar="INPUT", help="the folder that holds the documents and their labels")
     parser.add_argument("output", metavar="OUTPUT", help="the folder for each stage's table")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    parser.add_argument("--sequences", action="store_true", help="also write the token ids of every sequence")
     options = parser.parse_args()
-    run(build_session(options.local), options.input, options.output)
+    session = build_session(options.local)
+    run(session, options.input, options.output)
+    if options.sequences:
+        export_sequences(session, options.output)
