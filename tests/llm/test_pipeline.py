@@ -1,3 +1,5 @@
+import zlib
+
 import corpus_pipeline
 from aislewise.llm.inputs import DOCUMENTS, LABELS
 from tests.llm.corpora import prose
@@ -24,6 +26,11 @@ def test_every_stage_removes_its_own_kind_of_trouble(spark, tmp_path):
     assert changed == {103: second} and stages[-1]["n_chars"][103] == len(second)
     assert sorted(piece.doc_id for piece in pieces) == sorted(stages[-1].index)
 
+    ids = dict(corpus_pipeline.export_sequences(spark, f"{tmp_path}/out").select("sequence_id", "ids").collect())
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, {DOCUMENTS: [], LABELS: []})).collect() == []
