@@ -1,26 +1,30 @@
 """Exact top-k search by inner product, with a vector-approximation file for each block of the vectors.
 
-Vectors and queries are dealt into blocks of a bounded size, and each block of queries visits each block of vectors.
-There it scans the approximations for bounds on every score, and reads only the few exact vectors that could still
-be among the best. The blocks' results are then merged per query.
+Vectors and queries are dealt into blocks of a bounded size, and each block is packed once: the vectors as their
+file. A task takes a shelf of files and a shelf of query blocks. It scans the approximations for bounds on every
+score, and reads only the few exact vectors that could still beat what the earlier files gave. The shelves' results
+are then merged per query.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from aislewise.execution import materialize, single_row
+from aislewise.execution import materialize, single_row, task_count
 from aislewise.llm.arrays import group_numbers, ranges
-from aislewise.llm.va_file import VaFile
+from aislewise.llm.va_file import VaFile, narrowed
 from aislewise.operators.ranking import top_per_group
 
 BLOCK_COMPONENTS = 1 << 20
+BLOCKS_PER_SHELF = 16
 
 _HITS = pa.schema({"query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -43,38 +47,70 @@ def top_inner_products(
     """
     if count < 1 or not 1 <= bits <= 8:
         raise ValueError("The count must be at least 1, and the bits from 1 to 8.")
-    queries, query_blocks = _in_blocks(queries, "query_block", block_components)
-    vectors, vector_blocks = _in_blocks(vectors, "vector_block", block_components)
 
-    tile = ["query_block", "vector_block"]
-    visitors = queries.withColumn("vector_block", _each_of(vector_blocks)).groupBy(*tile)
-    hosts = vectors.withColumn("query_block", _each_of(query_blocks)).groupBy(*tile)
+    def as_file(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        return tuple(VaFile.build(rows["vec_id"].to_numpy(), _matrix(rows), bits))
+
+    def as_queries(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        return rows["vec_id"].to_numpy(), rows["row_hash"].to_numpy(), narrowed(_matrix(rows))
+
+    queries, query_blocks = _packed_blocks(queries, as_queries, block_components, extra=count * len(_HITS))
+    files, file_count = _packed_blocks(vectors, as_file, block_components, extra=1)
+    file_shelves = task_count(files.sparkSession, file_count, 1, BLOCKS_PER_SHELF)
+    query_shelves = math.ceil(query_blocks / BLOCKS_PER_SHELF)
+
+    def by_task(blocks: DataFrame, first: Column, number: int, step: int) -> GroupedData:
+        tasks = F.explode(F.sequence(first, first + (number - 1) * step, F.lit(step)))
+        return blocks.withColumn("task", tasks).repartitionById(file_shelves * query_shelves, "task").groupBy("task")
+
+    visitors = by_task(queries, F.col("block") % query_shelves * file_shelves, file_shelves, 1)
+    hosts = by_task(files, F.col("block") % file_shelves, query_shelves, file_shelves)
     hits = visitors.cogroup(hosts).applyInArrow(
-        lambda asking, stored: _search_tile(asking, stored, count, bits), from_arrow_schema(_HITS)
+        lambda asking, stored: pa.Table.from_batches(list(_search_shelf(asking, stored, count)), _HITS),
+        from_arrow_schema(_HITS),
     )
     best = top_per_group(hits, ["query_id", "query_hash"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _in_blocks(rows: DataFrame, block: str, components: int) -> tuple[DataFrame, int]:
+def _packed_blocks(
+    rows: DataFrame, pack: Callable[[pa.Table], tuple], components: int, extra: int
+) -> tuple[DataFrame, int]:
+    """One row per ``block``, and their number. A block has about so many ``components``, with ``extra`` per row."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
     rows = materialize(rows.where(~F.exists("vector", lambda component: component.isNull())).distinct())
-    blocks = math.ceil((single_row(rows, F.sum(F.size("vector") + 1))[0] or 1) / components)
+    blocks = math.ceil((single_row(rows, F.sum(F.size("vector") + extra))[0] or 1) / components)
     rows = rows.withColumn("row_hash", F.xxhash64("vec_id", "vector"))
-    return rows.withColumn(block, F.pmod("row_hash", blocks).cast("int")), blocks
+
+    def packed(block: pa.Table) -> pa.Table:
+        return pa.table({"block": block["block"][:1], "packed": [pickle.dumps(pack(block))]})
+
+    dealt = rows.withColumn("block", F.pmod("row_hash", blocks).cast("int")).groupBy("block")
+    return dealt.applyInArrow(packed, "block int, packed binary"), blocks
+
+
+def _search_shelf(query_blocks: pa.Table, files: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    for query_ids, hashes, queries in _unpacked(query_blocks):
+        best, floors = np.zeros((3, 0), np.int64), np.full(len(queries), -np.inf)
+        for file in map(VaFile._make, _unpacked(files)):
+            ids, scores, _ = zip(*file.search(query_ids, queries.astype(np.int64), count, floors))
+            best = np.hstack([best, [group_numbers(list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]])
+            best = _best_per_query(best, count, floors)
+        askers, ids, scores = np.ascontiguousarray(best)
+        yield pa.record_batch([query_ids[askers], hashes[askers], ids, scores], schema=_HITS)
 
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _best_per_query(hits: np.ndarray, count: int, floors: np.ndarray) -> np.ndarray:
+    """Keep each query's ``count`` best columns of (query, id, score), and raise its floor to the last one's score."""
+    hits = hits[:, np.lexsort([hits[1], -hits[2], hits[0]])]
+    askers, _, scores = hits
+    rank = np.arange(1, len(askers) + 1) - np.searchsorted(askers, askers)
+    floors[askers[rank == count]] = scores[rank == count]
+    return hits[:, rank <= count]
 
 
-def _search_tile(queries: pa.Table, vectors: pa.Table, count: int, bits: int) -> pa.Table:
-    if not (len(queries) and len(vectors)):
-        return _HITS.empty_table()
-    file = VaFile.build(vectors["vec_id"].to_numpy(), _matrix(vectors), bits)
-    ids, scores, _ = zip(*file.search(queries["vec_id"].to_numpy(), _matrix(queries), count))
-    askers = queries.select(["vec_id", "row_hash"]).take(group_numbers(list(map(len, ids))))
-    return pa.table([*askers.columns, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
+def _unpacked(blocks: pa.Table) -> Iterator[tuple]:
+    return (pickle.loads(block.as_buffer()) for block in blocks["packed"])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -9,6 +9,14 @@ import numpy as np
 
 _QUERIES_AT_ONCE = 64
 
+# The lower bounds of every so-many-th vector already rule out most others, whose bounds then need no ordering.
+_FIRST_LOOK = slice(None, None, 16)
+
+
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest signed type that holds them."""
+    return vectors.astype(np.min_scalar_type(min(int(vectors.min(initial=0)), ~int(vectors.max(initial=0)))))
+
 
 class Hits(NamedTuple):
     """The best vectors for one query, best first, and how many exact vectors were read to be sure of them."""
@@ -35,10 +43,15 @@ class VaFile(NamedTuple):
         lowest, highest = vectors.min(axis=0), vectors.max(axis=0)
         widths = ((highest - lowest) >> bits) + 1
         marks = lowest + np.arange((1 << bits) + 1)[:, None] * widths
-        return cls(ids, marks, ((vectors - lowest) // widths).astype(np.uint8), vectors)
+        return cls(ids, marks, ((vectors - lowest) // widths).astype(np.uint8), narrowed(vectors))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> Iterator[Hits]:
-        """For each query, the ``count`` highest inner products with vectors of other ids; ties go to smaller ids."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, count: int, floors: np.ndarray | float = -np.inf
+    ) -> Iterator[Hits]:
+        """For each query, the ``count`` highest inner products with vectors of other ids; ties go to smaller ids.
+
+        Hits below a query's score in ``floors``, which it has reached in other files, may be left out.
+        """
         shared = min(queries.shape[1], self.cells.shape[1])
         queries, cells, marks = queries[:, :shared], self.cells[:, :shared], self.marks[:, :shared].astype(float)
         largest = np.abs(queries) @ np.abs(marks).max(axis=0)
@@ -48,17 +61,21 @@ class VaFile(NamedTuple):
         # A cell holds the integers from its mark to just below the next. The margin also covers rounding.
         centres = np.take_along_axis(marks[:-1] + marks[1:] - 1, cells, axis=0) / 2
         margins = np.abs(queries) @ (marks[1] - marks[0] - 1) / 2 + largest * 1e-12
+        floors = np.broadcast_to(floors, len(queries))
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            rows = zip(query_ids[some], queries[some], queries[some].astype(float) @ centres.T, margins[some])
-            for query_id, query, estimates, margin in rows:
-                others = np.flatnonzero(self.ids != query_id)
-                yield self._refine(query, others, estimates[others] - margin, estimates[others] + margin, count)
+            estimates = queries[some].astype(float) @ centres.T
+            seen = np.where(self.ids[_FIRST_LOOK] != query_ids[some, None], estimates[:, _FIRST_LOOK], -np.inf)
+            needed = np.maximum(floors[some], _kth_highest(seen, count) - margins[some]) - margins[some]
+            for query, (estimate, least) in enumerate(zip(estimates, needed), start):
+                rows = np.flatnonzero(estimate >= least)
+                rows = rows[self.ids[rows] != query_ids[query]]
+                middle, margin = estimate[rows], margins[query]
+                yield self._refine(queries[query], rows, middle - margin, middle + margin, count)
 
     def _refine(self, query: np.ndarray, rows: np.ndarray, worst: np.ndarray, best: np.ndarray, count: int) -> Hits:
         """Read exact vectors, the most promising first, until no bound can reach the last of the results."""
-        assured = np.partition(worst, -count)[-count] if len(rows) > count else -np.inf
-        hopeful = np.flatnonzero(best >= assured)
+        hopeful = np.flatnonzero(best >= _kth_highest(worst, count))
         hopeful = hopeful[np.argsort(-best[hopeful])]
         ids, scores, read = self.ids[:0], np.zeros(0, np.int64), 0
         while read < len(hopeful) and (len(ids) < count or best[hopeful[read]] >= scores[-1]):
@@ -68,3 +85,7 @@ class VaFile(NamedTuple):
             order = np.lexsort([ids, -scores])[:count]
             ids, scores, read = ids[order], scores[order], read + len(batch)
         return Hits(ids, scores, read)
+
+
+def _kth_highest(values: np.ndarray, k: int) -> np.ndarray | float:
+    return np.partition(values, -k)[..., -k] if values.shape[-1] >= k else -np.inf

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from aislewise.execution import local_table
+from aislewise.llm import search
 from aislewise.llm.search import integer_vector, top_inner_products
 from aislewise.llm.va_file import VaFile
 
@@ -25,13 +26,23 @@ def test_a_file_finds_the_exact_best_and_reads_few_vectors(bits, spread, most_re
         assert list(zip(hits.ids, hits.scores)) == [row[2:] for row in expected] and hits.vectors_read <= most_read
 
 
+def test_a_score_reached_elsewhere_spares_reading_but_keeps_its_ties():
+    vectors = np.random.default_rng(0).integers(-128, 129, (2_000, 16))
+    file, asked = VaFile.build(np.arange(2_000), vectors, 8), (np.array([-1]), vectors[:1], 5)
+    (alone,) = file.search(*asked)
+    (tied,), (beaten,) = file.search(*asked, floors=alone.scores[0]), file.search(*asked, floors=2 * alone.scores[0])
+    assert tied.ids[0] == alone.ids[0] and beaten.vectors_read == 0 < tied.vectors_read < alone.vectors_read
+
+
 def test_scores_beyond_64_bits_are_refused():
     vectors = np.full((2, 4), 2**40)
     with pytest.raises(OverflowError):
         list(VaFile.build(np.arange(2), vectors, 4).search(np.arange(2), vectors, 1))
 
 
-def test_blocks_with_ties_copies_and_odd_rows_equal_brute_force(spark):
+@pytest.mark.parametrize("shelf", [2, 16])
+def test_blocks_with_ties_copies_and_odd_rows_equal_brute_force(spark, monkeypatch, shelf):
+    monkeypatch.setattr(search, "BLOCKS_PER_SHELF", shelf)
     rows = list(enumerate(np.random.default_rng(1).integers(-3, 4, (120, 4)).tolist()))
     rows += [(vec_id, [3, 3, 3, 3]) for vec_id in range(-60, 0)] + [(200, []), (202, [9]), (204, [1] * 6), (0, [5] * 4)]
     vectors = local_table(spark, [*rows, *rows[:9], (None, [9] * 4), (300, None), (302, [9, None])], VECTORS)
