@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ _ACCEPTED_SCHEMA = T.StructType([*BASKETS.schema]).add("items", T.ArrayType(T.St
 # What a row does to the table of accepted baskets.
 _ADMITTED, _TURNED_AWAY, _WITHDRAWN = 1, 0, -1
 
+_RANGE_CELLS = 16_384
+# A gap of fewer invoices than this is too narrow for Parquet to skip a page.
+_NARROWEST_GAP = 1_000
+
 
 class BasketIntake:
     """Keeps three tables under ``folder``: the ``accepted`` baskets, a ``quarantine`` and ``daily_totals``."""
@@ -79,14 +84,22 @@ class BasketIntake:
             table.compact(batch, self._compact_every)
 
 
-def covering_ranges(df: DataFrame, column: str, lowest: int, highest: int, ranges: int = 32) -> Column:
+def covering_ranges(df: DataFrame, column: str, lowest: int, highest: int, ranges: int = 256) -> Column:
     """A filter of a few tight ranges that hold all values of ``column``, by which Parquet can skip most of a history.
 
-    Invoice numbers mostly rise. An old one that is used again gets a range of its own instead of widening the others'.
+    Invoice numbers mostly rise. The ranges are parted at the widest gaps, so an old number that is used again gets a
+    range of its own instead of widening the others'.
     """
-    cell = F.floor((F.col(column) - float(lowest)) / (highest - lowest + 1.0) * ranges)
-    extents = df.groupBy(cell).agg(F.min(column), F.max(column)).collect()
-    return reduce(or_, (F.col(column).between(low, high) for _, low, high in extents), F.lit(False))
+    cell = F.floor((F.col(column) - float(lowest)) / (highest - lowest + 1.0) * _RANGE_CELLS)
+    cells = df.dropna(subset=column).groupBy(cell).agg(F.min(column), F.max(column)).collect()
+    if not cells:
+        return F.lit(False)
+    _, lows, highs = zip(*sorted(cells))
+    gaps = [(low - high, place) for place, (high, low) in enumerate(zip(highs, lows[1:]), start=1)]
+    cuts = [0, *sorted(place for gap, place in nlargest(ranges - 1, gaps) if gap >= _NARROWEST_GAP), len(cells)]
+    # Spark's parser balances a long chain of alternatives, which a chain of column operators would nest too deeply.
+    tests = (f"(`{column}` >= {lows[start]} AND `{column}` <= {highs[stop - 1]})" for start, stop in pairwise(cuts))
+    return F.expr(" OR ".join(tests))
 
 
 def _without_withdrawn(rows: DataFrame) -> DataFrame:

@@ -128,6 +128,12 @@ def test_one_old_invoice_does_not_bring_the_history_between_into_range(spark):
     assert spark.range(10_000).where(nearby).count() == 101
 
 
+def test_many_scattered_old_invoices_each_get_a_range_of_their_own(spark):
+    invoices = spark.range(999_900, 1_000_000).union(spark.range(7, 999_000, 5_000))
+    assert spark.range(1_000_000).where(covering_ranges(invoices, "id", 7, 999_999)).count() == 300
+    assert invoices.where(covering_ranges(invoices, "id", 7, 999_999, ranges=3)).count() == 300
+
+
 def test_compaction_leaves_a_long_history_alone_until_the_changes_rival_it(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
 
