@@ -41,7 +41,7 @@ class Centroids:
         """Average the features of each group."""
         require_columns(df, [label, *features])
         groups = df.dropna(subset=label).groupBy(F.col(label).cast("string").alias("_name"))
-        means = materialize(groups.agg(F.array(*map(F.avg, features)).alias("_mean")))
+        means = materialize(groups.agg(F.array(*map(F.avg, features)).cast("array<double>").alias("_mean")))
         count, size = single_row(means, F.count("*"), table_bytes(means))
         local = means.toArrow().sort_by("_name") if fits_broadcast(df.sparkSession, size) else None
         return cls(tuple(features), means, count, local)
