@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import ArrowBatches, materialize, single_row
+from aislewise.execution import ArrowBatches, fits_broadcast, materialize, measured_bytes
 from aislewise.llm.arrays import Texts, find_sorted, group_numbers, ranges
-from aislewise.llm.documents import text_bytes, text_portions
+from aislewise.llm.documents import map_texts, text_bytes, text_portions
+from aislewise.operators.joins import join_lookup
 
 MAX_ORDER = 5
 
+# Texts of about so many bytes look their grams up together. It affects a task's memory only, never the result.
+BLOCK_BYTES = 1 << 19
+
 # Symbols are the bytes and a border, which ends a string and fills the context before its start. A context is a
 # number: a leading 1 and then its symbols. A gram is a context followed by one more symbol.
 _BORDER = 256
 _SYMBOL_BITS = 9
 _EMPTY_CONTEXT = 1
+# No text has this symbol. Its gram holds the weight that a context leaves to the next shorter one.
+_ESCAPE = (1 << _SYMBOL_BITS) - 1
 
 
-class MarkovModel(NamedTuple):
-    """``P(symbol | context) = shares[gram] + escapes[context] * P(symbol | shorter context)``, by sorted keys."""
+class GramWeights(NamedTuple):
+    """``P(symbol | context) = weights[gram] + weights[escape] * P(symbol | shorter context)``, by sorted grams."""
 
     order: int
     grams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    escapes: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, order: int, rows: pa.Table) -> GramWeights:
+        """Rows of a model's table: all of them, or those that the texts to be scored need."""
+        rows = rows.sort_by("gram")
+        return cls(order, rows["gram"].to_numpy(), rows["weight"].to_numpy())
 
     def mean_log_likelihood(self, texts: pa.Array) -> np.ndarray:
         """The natural logarithm of each string's probability, divided by its bytes plus one for its end."""
         texts = Texts.of(texts)
         sizes = np.diff(texts.bounds) + 1
         probabilities = np.full(sizes.sum(), 1 / (_BORDER + 1))
-        shares, escapes = np.append(self.shares, 0.0), np.append(self.escapes, 1.0)
+        shares, escapes = np.append(self.weights, 0.0), np.append(self.weights, 1.0)
         for grams in _grams(texts, self.order):
-            passed_on = escapes[find_sorted(self.contexts, grams >> _SYMBOL_BITS)] * probabilities
+            passed_on = escapes[find_sorted(self.grams, grams | _ESCAPE)] * probabilities
             probabilities = shares[find_sorted(self.grams, grams)] + passed_on
         return np.bincount(group_numbers(sizes), np.log(probabilities)) / sizes
 
 
-def fit_markov_model(rows: DataFrame, column: str, order: int = 4, min_share: float = 1e-5) -> MarkovModel:
+class MarkovModel(NamedTuple):
+    """A ``table`` of ``size`` bytes with the ``weight`` of every ``gram`` seen, and of every context's escape."""
+
+    order: int
+    table: DataFrame
+    size: int
+
+    def collected(self) -> GramWeights:
+        """The whole model in memory, for one whose ``size`` allows that."""
+        return GramWeights.of(self.order, self.table.toArrow())
+
+
+def fit_markov_model(rows: DataFrame, column: str, order: int = 4) -> MarkovModel:
     """Count all grams in ``column`` of all rows, with contexts of up to ``order`` bytes.
 
-    The order varies with the evidence: a gram that makes up less than ``min_share`` of all symbols leaves its count
-    to the next shorter context. So the model has at most ``(order + 1) / min_share`` grams for any input. Without
-    rows, all symbols are equally likely.
+    Every gram is kept, however rare, so the model grows with its input and stays in Spark. Without rows, it is empty
+    and all symbols are equally likely.
     """
-    if not 0 <= order <= MAX_ORDER or min_share <= 0:
-        raise ValueError(f"The order must be from 0 to {MAX_ORDER}, and the least share above 0.")
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
 
     def count(batches: ArrowBatches) -> ArrowBatches:
         for (texts,) in batches:
@@ -60,19 +84,56 @@ def fit_markov_model(rows: DataFrame, column: str, order: int = 4, min_share: fl
                 for grams in _grams(Texts.of(texts[portion]), order):
                     yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "seen"])
 
-    partial = rows.select(text_bytes(column).alias("text")).mapInArrow(count, "gram long, seen long")
-    counts = partial.groupBy("gram").agg(F.sum("seen").alias("seen"))
-    counts = materialize(counts.withColumn("context", F.shiftright("gram", _SYMBOL_BITS)))
-    symbols = single_row(counts.where(F.col("context") == _EMPTY_CONTEXT), F.sum("seen"))[0] or 0
-
-    # A context has at most one row for each symbol.
-    followers = Window.partitionBy("context")
-    frequent = F.col("seen") >= min_share * symbols
-    shared = counts.withColumn("share", F.col("seen") / F.sum(F.col("seen") + 1).over(followers)).where(frequent)
-    table = shared.select("gram", "share").toArrow().sort_by("gram")
-    grams, shares = table["gram"].to_numpy(), table["share"].to_numpy()
-    contexts, owners = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-    return MarkovModel(order, grams, shares, contexts, 1 - np.bincount(owners, shares))
+    parts = rows.select(text_bytes(column).alias("text")).mapInArrow(count, "gram long, seen long")
+    counts = parts.groupBy("gram").agg(F.sum("seen").alias("seen"))
+
+    # A context has at most one follower for each symbol, and its escape counts once for each of them.
+    contexts = counts.groupBy(F.col("gram").bitwiseOR(_ESCAPE).alias("escape")).agg(
+        F.collect_list(F.struct("gram", "seen")).alias("followers"), F.sum(F.col("seen") + 1).alias("total")
+    )
+    escape = F.struct(F.col("escape").alias("gram"), F.size("followers").cast("long").alias("seen"))
+    grams = contexts.select("total", F.inline(F.array_append("followers", escape)))
+    table = materialize(grams.select("gram", (F.col("seen") / F.col("total")).alias("weight")))
+    return MarkovModel(order, table, measured_bytes(table))
+
+
+def with_likelihood_ratio(rows: DataFrame, column: str, model: MarkovModel, rival: MarkovModel, name: str) -> DataFrame:
+    """Add as ``name`` how much likelier each byte of ``column`` is under ``model`` than ``rival``, as a logarithm.
+
+    Null counts as empty. The models are broadcast while they fit and joined beyond that, with the same result.
+    """
+    if fits_broadcast(rows.sparkSession, model.size + rival.size):
+        kernel = partial(_ratios, model.collected(), rival.collected())
+        return rows.withColumn(name, map_texts(kernel, "double", column))
+    rows = rows.withColumn("_text", text_bytes(column))
+    ratios = materialize(_ratios_by_join(materialize(rows.select("_text").distinct()), model, rival))
+    return join_lookup(rows, ratios, ["_text"], "left").withColumn(name, F.col("_ratio")).drop("_text", "_ratio")
+
+
+def _ratios_by_join(texts: DataFrame, model: MarkovModel, rival: MarkovModel) -> DataFrame:
+    """The ``_ratio`` of each ``_text``. A block of texts asks once for each of its grams, and is scored in one task."""
+    orders = model.order, rival.order
+
+    def ask(block: pa.Table) -> pa.Table:
+        lengths = _grams(Texts.of(block["_text"].combine_chunks()), max(orders))
+        grams = np.concatenate([np.unique(grams) for grams in lengths])
+        grams = np.concatenate([grams, np.unique(grams | _ESCAPE)])
+        return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        sides = [GramWeights.of(order, found.filter(pc.field("side") == side)) for side, order in enumerate(orders)]
+        return pa.table({"_text": block["_text"], "_ratio": _ratios(*sides, block["_text"].combine_chunks())})
+
+    count = max(1, math.ceil(measured_bytes(texts) / BLOCK_BYTES))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("_text"), count)).groupBy("block")
+    both = model.table.withColumn("side", F.lit(0)).unionByName(rival.table.withColumn("side", F.lit(1)))
+    asked = blocks.applyInArrow(ask, "block long, gram long")
+    answers = join_lookup(asked, both, ["gram"], lookup_bytes=model.size + rival.size)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, "_text binary, _ratio double")
+
+
+def _ratios(model: GramWeights, rival: GramWeights, texts: pa.Array) -> pa.Array:
+    return pa.array(model.mean_log_likelihood(texts) - rival.mean_log_likelihood(texts))
 
 
 def _grams(texts: Texts, order: int) -> Iterator[np.ndarray]:

@@ -15,13 +15,11 @@ from functools import partial
 from typing import Literal, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import in_parallel, materialize, task_count
-from aislewise.llm.documents import map_texts
-from aislewise.llm.markov import MarkovModel, fit_markov_model
+from aislewise.llm.markov import MarkovModel, fit_markov_model, with_likelihood_ratio
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +49,14 @@ class UrlModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def ratio(self, url: Column | str = "url") -> Column:
-        """How much likelier each byte is under the model of blocked URLs, as a logarithm. Null counts as empty."""
+    def with_ratio(self, pages: DataFrame, name: str = "ratio") -> DataFrame:
+        """Add how much likelier each byte of the ``url`` is among blocked URLs, as a logarithm. Null is empty."""
+        return with_likelihood_ratio(pages, "url", self.blocked, self.allowed, name)
 
-        def kernel(urls: pa.Array) -> pa.Array:
-            return pa.array(self.blocked.mean_log_likelihood(urls) - self.allowed.mean_log_likelihood(urls))
-
-        return map_texts(kernel, "double", url)
-
-    def block_probability(self, url: Column | str = "url") -> Column:
-        """The calibrated probability that the rules would block a URL like this."""
-        return 1 / (1 + F.exp(-(self.slope * self.ratio(url) + self.intercept)))
+    def with_block_probability(self, pages: DataFrame, name: str = "block_probability") -> DataFrame:
+        """Add the calibrated probability that the rules would block a ``url`` like this."""
+        log_odds = self.slope * F.col(name) + self.intercept
+        return self.with_ratio(pages, name).withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0.5, order: int = 4) -> DataFrame:
@@ -71,7 +66,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0
     its ``url`` alone, a null one like the empty text.
     """
     ruled = apply_rules(pages, rules)
-    scored = ruled.withColumn("block_probability", fit_url_model(ruled, order).block_probability())
+    scored = fit_url_model(ruled, order).with_block_probability(ruled)
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
@@ -103,13 +98,13 @@ def fit_url_model(judged: DataFrame, order: int = 4) -> UrlModel:
     training = [examples.where(~held_out & (F.col("verdict") == verdict)) for verdict in (ALLOW, BLOCK)]
     fits = [partial(fit_markov_model, urls, "url", order) for urls in training]
     model = UrlModel(*in_parallel(judged.sparkSession, fits))
-    if not (len(model.allowed.grams) and len(model.blocked.grams)):
+    if not (model.allowed.size and model.blocked.size):
         log.warning("The rules must both allow and block some URLs before others can be judged by example.")
         return replace(model, slope=0.0, intercept=-np.inf)
 
     bins = (
-        examples.where(held_out)
-        .groupBy(F.round(model.ratio(), _RATIO_DECIMALS).alias("ratio"))
+        model.with_ratio(examples.where(held_out))
+        .groupBy(F.round("ratio", _RATIO_DECIMALS).alias("ratio"))
         .agg(*[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (BLOCK, ALLOW)])
     )
     ratios, blocked, allowed = (column.to_numpy() for column in bins.toArrow().sort_by("ratio").columns)

@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.execution import local_table
-from aislewise.llm import reports
+from aislewise.execution import BROADCAST_SETTING, local_table
+from aislewise.llm import markov, reports
 from aislewise.llm.inputs import URL_RULES
-from aislewise.llm.markov import fit_markov_model
+from aislewise.llm.markov import fit_markov_model, with_likelihood_ratio
 from aislewise.llm.urls import UrlRule, filter_urls, platt_scaling
 
 # All addresses in this module are made up for the tests.
@@ -52,13 +52,47 @@ def witten_bell(training, text, order):
 
 def test_likelihoods_equal_the_textbook_formula(spark):
     training, texts = ["abcab", "abd", "", "é/ab", "abd"], ["abcd", "", "zé", "abcab"]
-    model = fit_markov_model(pages_of(spark, training), "url", order=3)
+    model = fit_markov_model(pages_of(spark, training), "url", order=3).collected()
     assert model.mean_log_likelihood(pa.array(texts)) == pytest.approx([witten_bell(training, one, 3) for one in texts])
 
 
-def test_rare_grams_leave_their_weight_to_shorter_contexts(spark):
-    model = fit_markov_model(pages_of(spark, ["aaaaaaaab"]), "url", order=1, min_share=0.5)
-    assert model.shares == pytest.approx([8 / 13, 7 / 10]) and model.escapes == pytest.approx([5 / 13, 3 / 10])
+def test_every_gram_and_every_escape_has_its_weight(spark):
+    model = fit_markov_model(pages_of(spark, ["aaaaaaaab"]), "url", order=1).collected()
+    alone, after_a, after_b, at_start = [8 / 13, 1 / 13, 1 / 13, 3 / 13], [0.7, 0.1, 0.2], [0.5, 0.5], [0.5, 0.5]
+    assert model.weights == pytest.approx([*alone, *after_a, *after_b, *at_start])
+
+
+def test_a_word_seen_once_among_a_million_symbols_still_decides(spark):
+    common = [f"http://{site}.test/{'a' * 5_000}/{number}" for site in ("good", "bad") for number in range(200)]
+    rare = {"good": "vwxyz", "bad": "jklmn"}
+    taught = [f"http://{site}.test/{word}" for site, word in rare.items()]
+    unseen = {"vwxyz": "allow", "jklmn": "block"}
+    rules = [UrlRule("allow", "good.test", "/"), UrlRule("block", "bad.test", "/")]
+    rows = filter_urls(pages_of(spark, [*common, *taught, *unseen]), rules).where("rule IS NULL").collect()
+    assert {row.url: row.verdict for row in rows} == unseen
+
+
+@pytest.mark.parametrize("others", [["abd", "zz"], []])
+def test_ratios_equal_the_textbook_formula_whether_broadcast_or_joined(spark, either_join, monkeypatch, others):
+    monkeypatch.setattr(markov, "BLOCK_BYTES", 30)
+    if either_join == "shuffle":
+        monkeypatch.delattr(markov.MarkovModel, "collected")
+    training, texts = ["abcab", "abd", "", "é/ab", "abd"], ["abcd", "", "zé", "abcab", "abcd", None]
+    models = [fit_markov_model(pages_of(spark, urls), "url", order=3) for urls in (training, others)]
+    rows = with_likelihood_ratio(pages_of(spark, texts), "url", *models, "ratio").collect()
+    assert Counter(row.url for row in rows) == Counter(texts)
+    expected = [witten_bell(training, row.url or "", 3) - witten_bell(others, row.url or "", 3) for row in rows]
+    assert [row.ratio for row in rows] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("urls", [[], [*PARSED, *PARSED]], ids=["none", "odd"])
+def test_verdicts_do_not_depend_on_whether_the_models_fit_a_broadcast(spark, urls):
+    expected = filter_urls(pages_of(spark, urls), URL_RULES).collect()
+    spark.conf.set(BROADCAST_SETTING, -1)
+    try:
+        assert Counter(filter_urls(pages_of(spark, urls), URL_RULES).collect()) == Counter(expected)
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
 
 
 def test_platt_scaling_recovers_a_curve_and_stays_finite():
