@@ -86,6 +86,17 @@ class FewBaskets:
                 if is_new and all(part.confidence(left, right) >= min_confidence for part in parts):
                     yield left, right, count
 
+    def classes(self, min_support: float, min_confidence: float) -> Iterator[tuple[Rule, int]]:
+        """Each class of rules, with all the items that either side may hold, and the number of its rules."""
+        for left, right, count in self.rule_counts([Part(2**self._total - 1, min_support)], min_confidence):
+            counts = (left & right).bit_count(), self._total, left.bit_count(), right.bit_count()
+            yield Rule(tuple(self._items_in(left)), tuple(self._items_in(right)), *counts), count
+
+    def holders(self) -> dict[str, list[int]]:
+        """The numbers of the baskets that hold each item."""
+        places = range(self._total)
+        return {item: [place for place in places if cover >> place & 1] for item, cover in self._covers.items()}
+
     def _splits(self, basket: int, parts: Sequence[Part]) -> Counter[tuple[int, int]]:
         """In how many ways two separate sets of one basket's items, frequent together, have each pair of covers."""
         ways = Counter({(self._no_items, self._no_items): 1})

@@ -21,7 +21,9 @@ from aislewise.operators.joins import join_lookup
 TINY_GROUP_BASKETS = 1_024
 TINY_SUPPORT_BASKETS = 3
 
-_RULE = [T.StructField(name, T.ArrayType(T.StringType()) if name in SIDES else T.LongType()) for name in Rule._fields]
+RULE_FIELDS = [
+    T.StructField(name, T.ArrayType(T.StringType()) if name in SIDES else T.LongType()) for name in Rule._fields
+]
 
 
 def contending_rules(
@@ -63,7 +65,7 @@ def strongest_of_tiny_groups(
     min_lift: float = 0.0,
 ) -> DataFrame:
     """Each group's ``count`` strongest rules at every one of the ``supports``, from the chunks of tiny groups."""
-    schema = T.StructType([*chunks.select(*by).schema, *_RULE])
+    schema = T.StructType([*chunks.select(*by).schema, *RULE_FIELDS])
 
     def strongest(group: pa.Table) -> pa.Table:
         few, key = FewBaskets.of(group.to_pylist()), group.select(by).to_pylist()[0]

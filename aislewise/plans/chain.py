@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import local_table, materialize, spread
 from aislewise.functions.geo import Circle
-from aislewise.operators.baskets.top_rules import contending_rules
+from aislewise.operators.baskets.all_rules import MOST_LISTED_RULES, all_rules
 from aislewise.operators.duplicates import RepeatedKeys
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.quality import complete_columns
@@ -35,9 +35,6 @@ STAGES = ("preparation", "geography", "clustering", "profiling", "rules")
 RULE_SUPPORT = 0.05
 RULE_CONFIDENCE = 0.5
 
-# A segment of a few long baskets has more rules than could ever be stored, so only its strongest are.
-RULES_OF_A_TINY_SEGMENT = 1_000
-
 _MANIFEST = "settings string, input_digests array<string>, previous_run string"
 
 Tables = dict[str, DataFrame]
@@ -114,7 +111,7 @@ class SegmentationChain(Chain):
     ) -> None:
         between = map(Stage, (self._locate, self._cluster, self._profile))
         stages = dict(zip(STAGES, [Stage(self._prepare, [CUSTOMERS]), *between, Stage(self._mine, [BASKETS])]))
-        super().__init__(spark, data_dir, output_dir, stages, (seed, town))
+        super().__init__(spark, data_dir, output_dir, stages, (seed, town, MOST_LISTED_RULES))
         self._seed, self._town = seed, town
 
     def result(self) -> DataFrame:
@@ -147,15 +144,19 @@ class SegmentationChain(Chain):
         segments = self.table("profiling", "customer_segments").select(KEY, "segment_no")
         trusted = RepeatedKeys(raw_baskets(self._spark, self._data_dir), ["invoice_id"]).others()
         baskets = with_items(join_lookup(trusted, segments, [KEY]))
-        rules = contending_rules(baskets, ["segment_no"], [RULE_SUPPORT], RULES_OF_A_TINY_SEGMENT, RULE_CONFIDENCE)
-        rules = materialize(rules)
+        found = all_rules(baskets, ["segment_no"], RULE_SUPPORT, RULE_CONFIDENCE)
         summary = (
             self.table("profiling", "segment_profiles")
             .select("segment_no")
             .join(baskets.groupBy("segment_no").agg(F.count("*").alias("segment_baskets")), "segment_no", "left")
-            .join(rules.groupBy("segment_no").agg(F.max("lift").alias("best_lift")), "segment_no", "left")
+            .join(found.summary, "segment_no", "left")
         )
-        return {"segment_rules": rules, "segment_summary": summary.fillna({"segment_baskets": 0})}
+        return {
+            "segment_rules": found.rules,
+            "segment_rule_classes": found.classes,
+            "segment_item_holders": found.item_holders,
+            "segment_summary": summary.fillna({"segment_baskets": 0, "rule_count": "0", "all_listed": True}),
+        }
 
 
 def segmentation_chain_resume(
@@ -163,7 +164,8 @@ def segmentation_chain_resume(
 ) -> DataFrame:
     """Go from raw customers and baskets to segments and rules, reusing the stages already stored in ``output_dir``.
 
-    ``redo`` names a stage to run again even if it has finished; the stages after it then follow.
+    ``redo`` names a stage to run again even if it has finished; the stages after it then follow. A segment with too
+    many rules to list is marked in ``segment_summary``, and has them all in ``segment_rule_classes``.
     """
     chain = SegmentationChain(spark, data_dir, OutputFolder(spark, output_dir).path, seed)
     if redo:

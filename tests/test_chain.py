@@ -1,6 +1,7 @@
 """The resumable chain from raw tables to segments and rules."""
 
 import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from aislewise.plans.chain import STAGES, SegmentationChain, segmentation_chain_
 from aislewise.sources.schemas import BASKETS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, by_customer
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,25 @@ def test_baskets_and_lifts_follow_from_the_members(unbroken, small_dir):
         assert (count, lift) == pytest.approx((len(lists), best_lift(lists)))
 
 
+def test_tiny_segments_store_all_their_rules(spark, small_dir, tmp_path, unbroken):
+    member = {row.segment_no: row.customer_id for row in unbroken.result().collect()}
+    # Made-up baskets for the test: one in each of two segments.
+    lists = {1: [f"item {number}" for number in range(7)], 2: [f"item {number}" for number in range(50)]}
+    sample = read_rows(small_dir, BASKETS)[0]
+    rows = [sample | {"invoice_id": no, "customer_id": member[no], "list_of_goods": str(lists[no])} for no in lists]
+    output = shutil.copytree(unbroken._output_dir, tmp_path / "out")
+    tiny = SegmentationChain(spark, write_tables(tmp_path / "in", {BASKETS: rows}), str(output))
+    tiny.run("rules")
+
+    listed = tiny.table("rules", "segment_rules").where("segment_no = 1")
+    assert listed.count() == listed.distinct().count() == 1_932
+    endless = str(3**50 - 2 * 2**50 + 1)
+    (stored,) = tiny.table("rules", "segment_rule_classes").collect()
+    assert (stored.segment_no, stored.rule_count, stored.antecedent_items) == (2, endless, sorted(lists[2]))
+    summary = tiny.table("rules", "segment_summary").select("segment_no", "best_lift", "rule_count", "all_listed")
+    assert sorted(summary.collect())[:3] == [(0, None, "0", True), (1, 1.0, "1932", True), (2, 1.0, endless, False)]
+
+
 def test_a_run_broken_inside_a_stage_resumes_there(spark, small_dir, tmp_path, unbroken, monkeypatch):
     write_files = chain.write_files
 

@@ -1,13 +1,14 @@
 """The best rules of tiny groups, against plain enumeration and with baskets too long for it."""
 
 from fractions import Fraction
-from itertools import islice, product
+from itertools import combinations, islice, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewise.execution import local_table
+from aislewise.operators.baskets.all_rules import all_rules
 from aislewise.operators.baskets.rule_classes import FewBaskets, Part
 from aislewise.operators.baskets.stability import rule_stability
 from aislewise.plans.baskets import lift_rules
@@ -51,6 +52,35 @@ def test_a_basket_of_twelve_items_against_enumeration():
     assert sum(count for *_, count in few(baskets).rule_counts([Part(0b1111, 0.2)], 0.4)) == len(expected)
 
 
+def test_listed_rules_and_stored_classes_both_give_every_rule(spark):
+    lists = ["abcdefg", "abcd", "cdeh", "g", "", "abcd", "ah"]
+    baskets = local_table(spark, [(None, list(items)) for items in lists], "name string, items array<string>")
+    expected = sorted(enumerated(list(map(set, lists)), 0.05, 0.5))
+    counts = ["baskets", "total_baskets", "antecedent_baskets", "consequent_baskets"]
+
+    listed = all_rules(baskets, ["name"], 0.05, 0.5, most_listed=len(expected))
+    rows = listed.rules.select("antecedent", "consequent", *counts).collect()
+    assert sorted((tuple(left), tuple(right), *rest) for left, right, *rest in rows) == expected
+    assert len(expected) > 1_000 and listed.classes.isEmpty()
+
+    short = all_rules(baskets, ["name"], 0.05, 0.5, most_listed=len(expected) - 1)
+    holders = {row.item: set(row.holders) for row in short.item_holders.collect()}
+
+    def sides(items):
+        subsets = (subset for size in range(len(items)) for subset in combinations(items, size + 1))
+        whole = set.intersection(*map(holders.get, items))
+        return [subset for subset in subsets if set.intersection(*map(holders.get, subset)) == whole]
+
+    rebuilt = []
+    for row in short.classes.collect():
+        pairs = product(sides(row.antecedent_items), sides(row.consequent_items))
+        rules = [(left, right, *(row[name] for name in counts)) for left, right in pairs if not set(left) & set(right)]
+        assert len(rules) == int(row.rule_count) > 0
+        rebuilt += rules
+    assert sorted(rebuilt) == expected
+    assert short.summary.drop("all_listed").collect() == listed.summary.drop("all_listed").collect()
+
+
 def test_the_stability_of_rules_too_many_to_list(spark):
     def splits(items):
         return 3**items - 2 * 2**items + 1
