@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -9,59 +10,105 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import ArrowBatches, materialize, spread
+from aislewise.execution import ArrowBatches, materialize, single_row, spread
 from aislewise.functions.numeric import as_vector
 from aislewise.operators.clustering.silhouette_exact import exact_silhouettes
+from aislewise.operators.columns import union_all
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.ranking import top_per_group
 from aislewise.operators.vectors.distances import plain_distances
 from aislewise.operators.vectors.points import Batch, vector_matrix
 
+log = logging.getLogger(__name__)
+
+ALLOWED_ERROR = 0.02
 MEMBERS_PER_GROUP = 8_192
 MOST_MEMBERS = 1 << 18
 
 _LOTS = 1 << 40
+_ANCHORS_OF_A_KIND = 128
+# Other rows may be further off than the anchors, so these may use up only a part of the allowed error.
+_ANCHOR_ERROR = ALLOWED_ERROR / 2
+
+Estimator = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def estimated_silhouettes(
     df: DataFrame, key: str, features: Sequence[str], label: str, members: int = MEMBERS_PER_GROUP
 ) -> DataFrame:
-    """Each labelled row's ``silhouette``, from its distances to about so many ``members`` of every group.
+    """Each labelled row's ``silhouette``, from its distances to about so many ``members`` of every group, or more.
 
     A row's distance to a member differs from the centroid's distance to that member by a bounded amount. The latter
     is averaged over the whole group, and only the difference over the drawn members, so extreme rows do no harm. Groups
     of up to ``members`` rows are measured exactly, and so is everything if there are too many members to broadcast.
+
+    The members are doubled until the estimates of some anchor rows are well within :data:`ALLOWED_ERROR` of their
+    exact silhouettes.
     """
     rows = df.dropna(subset=label)
     centroid = F.array(*map(F.avg, features)).alias("_centroid")
     groups = materialize(rows.groupBy(label).agg(F.count("*").alias("_size"), F.min(key).alias("_group"), centroid))
     offset = F.sqrt(sum((F.col(name) - F.col("_centroid")[place]) ** 2 for place, name in enumerate(features)))
     rows = join_lookup(rows, groups, [label]).withColumns({"_vector": as_vector(features), "_offset": offset})
-    drawn = rows.where(F.pmod(F.xxhash64(key), _LOTS) / _LOTS * F.col("_size") < members)
-    if groups.count() < 2 or drawn.count() > MOST_MEMBERS:
-        return exact_silhouettes(df, key, features, label).select(key, label, "silhouette")
-
+    count, largest = single_row(groups, F.count("*"), F.max("_size"))
+    lot, error_of = F.pmod(F.xxhash64(key), _LOTS) / _LOTS * F.col("_size"), None
+    while count > 1 and (drawn := rows.where(lot < members)).count() <= MOST_MEMBERS:
+        estimate, error = _estimator(rows, drawn, key, len(features)), 0.0
+        if members < largest:
+            error_of = error_of or _anchor_check(rows, key, features, members)
+            error = error_of(estimate)
+        log.info("With %d members per group, the anchors' silhouettes are off by at most %.4f.", members, error)
+        if error <= _ANCHOR_ERROR:
+            slim = spread(rows.select(key, label, "_vector", "_group"))
+            return slim.select(key, label, _estimates(estimate, len(features)).alias("silhouette"))
+        members *= 2
+    return exact_silhouettes(df, key, features, label).select(key, label, "silhouette")
+
+
+def _estimator(rows: DataFrame, drawn: DataFrame, key: str, width: int) -> Estimator:
+    """A function from some rows' features and groups to their silhouettes, as judged by the ``drawn`` members."""
     totals = rows.groupBy("_group").agg(F.count("*"), F.avg("_offset")).toArrow().sort_by("_group")
     names, sizes, offsets = (column.to_numpy() for column in totals.columns)
     drawn = drawn.select("_group", key, "_offset", "_vector").toArrow()
     drawn = drawn.sort_by([("_group", "ascending"), (key, "ascending")])
-    targets = vector_matrix(drawn["_vector"], len(features))
+    targets = vector_matrix(drawn["_vector"], width)
     _, starts, counts = np.unique(drawn["_group"], return_index=True, return_counts=True)
     corrections = offsets - np.add.reduceat(drawn["_offset"].to_numpy(), starts) / counts
     corrections[counts == sizes] = 0.0
 
-    @F.arrow_udf("double")
-    def score(vectors: pa.Array, own_groups: pa.Array) -> pa.Array:
-        tiles = plain_distances(vector_matrix(vectors, targets.shape[1]), targets)
-        owns, scores = np.searchsorted(names, own_groups.to_numpy()), np.zeros(len(vectors))
-        for tile, distances in tiles:
+    def estimate(matrix: np.ndarray, own_groups: np.ndarray) -> np.ndarray:
+        owns, scores = np.searchsorted(names, own_groups), np.zeros(len(matrix))
+        for tile, distances in plain_distances(matrix, targets):
             means = np.maximum(np.add.reduceat(distances, starts, axis=1) / counts + corrections, 0.0)
             own, size = (np.arange(len(means)), owns[tile]), sizes[owns[tile]]
             total, means[own] = means[own] * size, np.inf
             scores[tile] = _silhouettes(total, size, means.min(axis=1))
-        return pa.array(scores)
+        return scores
+
+    return estimate
+
 
-    slim = spread(rows.select(key, label, "_vector", "_group"))
-    return slim.select(key, label, score("_vector", "_group").alias("silhouette"))
+def _estimates(estimate: Estimator, width: int) -> Column:
+    @F.arrow_udf("double")
+    def score(vectors: pa.Array, own_groups: pa.Array) -> pa.Array:
+        return pa.array(estimate(vector_matrix(vectors, width), own_groups.to_numpy()))
+
+    return score("_vector", "_group")
+
+
+def _anchor_check(rows: DataFrame, key: str, features: Sequence[str], members: int) -> Callable[[Estimator], float]:
+    """A function for an estimator's largest error on random, innermost and outermost rows.
+
+    Each group of over ``members`` rows has anchors of its own, and the smaller groups share one set.
+    """
+    strata = rows.withColumn("_stratum", F.when(F.col("_size") > members, F.col("_group")))
+    kinds = F.xxhash64(F.lit("anchor"), key), F.asc("_offset"), F.desc("_offset")
+    chosen = union_all([top_per_group(strata, ["_stratum"], [kind, key], _ANCHORS_OF_A_KIND, "_no") for kind in kinds])
+    table = chosen.select(key, "_group", "_vector").toArrow()
+    matrix, groups = vector_matrix(table["_vector"], len(features)), table["_group"].to_numpy()
+    anchors = Batch(table[key].to_numpy(), matrix, groups[:, None])
+    exact = many_group_scorer(rows, key, features, F.col("_group").cast("long"))(anchors)
+    return lambda estimate: float(np.abs(estimate(matrix, groups) - exact).max())
 
 
 def many_group_scorer(df: DataFrame, key: str, features: Sequence[str], group: Column) -> Callable[[Batch], np.ndarray]:

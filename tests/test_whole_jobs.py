@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from aislewise.execution import local_table
+from aislewise.operators.clustering import silhouette_rows
 from aislewise.operators.clustering.silhouette_rows import estimated_silhouettes
 from aislewise.operators.columns import MissingColumnsError
 from aislewise.operators.segments import name_labels
@@ -97,6 +98,17 @@ def test_silhouettes_from_a_part_of_each_group_are_close(spark):
     assert_allclose(found["silhouette"], brute_force.silhouettes(matrix, labels), atol=0.02)
 
 
+@pytest.mark.parametrize("most_members", [100_000, 100], ids=["more_members", "exact"])
+def test_silhouettes_from_too_few_members_are_improved_until_close(spark, monkeypatch, most_members):
+    monkeypatch.setattr(silhouette_rows, "MOST_MEMBERS", most_members)
+    random = np.random.default_rng(0)
+    labels = np.r_[random.integers(0, 2, 2990), [2] * 10]
+    matrix = random.normal(size=(3000, 2)) + labels[:, None]
+    df, columns = frame_of(spark, matrix, group=labels)
+    found = estimated_silhouettes(df, "id", columns, "group", members=20).toPandas().sort_values("id")
+    assert_allclose(found["silhouette"], brute_force.silhouettes(matrix, labels), atol=0.02)
+
+
 def test_records_are_scored_by_the_stored_model_alone(spark, small_dir, tmp_path, bounded_points):
     model, customers = OutputFolder(spark, str(tmp_path / "model")), read_table(spark, small_dir, CUSTOMERS)
     first = scoring.score_raw_customers(spark, small_dir, model.path)
