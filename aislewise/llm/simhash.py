@@ -71,7 +71,7 @@ def near_duplicate_groups(
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(own).alias("leader"), F.count("*").alias("rows")))
 
-    components = connected_components(fingerprint_links(distinct, max_distance))
+    components = connected_components(fingerprint_links(distinct, max_distance), finish_in_task=False)
     grouped = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where("component IS NOT NULL OR rows > 1")

@@ -7,22 +7,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import materialize
+from aislewise.execution import local_table, materialize
 from aislewise.operators.joins import join_lookup
 
 EDGES_PER_TASK = 1_000_000
 
+_COMPONENTS = "node long, component long"
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
+
+def connected_components(edges: DataFrame, depth: int = 0, finish_in_task: bool = True) -> DataFrame:
     """Give every ``node`` of the edges ``(left, right)`` a ``component``, which is one of the nodes in it.
 
     While the graph is too large for a task, every node merges into its neighbour with the lowest hash. That
     shrinks it by a constant factor whatever its shape, so even a long chain takes only logarithmically many steps.
+    Without ``finish_in_task`` the merging goes on until no edge is left, and no task ever holds the whole graph.
     """
     ends = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
     edges = materialize(ends.where(F.col("left") < F.col("right")).distinct())
-    if edges.count() <= EDGES_PER_TASK:
-        return edges.groupBy(F.lit(0).alias("_all")).applyInArrow(_solve, "node long, component long")
+    if finish_in_task and edges.count() <= EDGES_PER_TASK:
+        return edges.groupBy(F.lit(0).alias("_all")).applyInArrow(_solve, _COMPONENTS)
+    if edges.isEmpty():
+        return local_table(edges.sparkSession, [], _COMPONENTS)
 
     arcs = edges.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
     lots = [F.struct(F.xxhash64(F.lit(depth), end).alias("lot"), F.col(end).alias("node")) for end in edges.columns]
@@ -30,7 +35,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     for end in ("left", "right"):
         merged = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
         edges = merged.drop(end).withColumnRenamed("leader", end)
-    inner = materialize(connected_components(edges, depth + 1).withColumnRenamed("node", "leader"))
+    inner = materialize(connected_components(edges, depth + 1, finish_in_task).withColumnRenamed("node", "leader"))
     resolved = join_lookup(leaders, inner, ["leader"], "left")
     return resolved.select("node", F.coalesce("component", "leader").alias("component"))
 

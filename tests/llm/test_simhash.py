@@ -11,6 +11,7 @@ from aislewise.execution import local_table
 from aislewise.llm import reports
 from aislewise.llm.bk_tree import BkForest
 from aislewise.llm.simhash import block_masks, drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from aislewise.operators.components import connected_components
 from tests.llm.brute_force import close_pairs, components, fingerprint
 from tests.llm.corpora import bag
 
@@ -61,6 +62,19 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_docs, odd_rows):
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id, _, first in set(expected) if doc_id == first)
 
 
+def test_no_single_task_solves_the_graph_of_fingerprints(odd_docs, odd_rows, monkeypatch):
+    monkeypatch.delattr("aislewise.operators.components._solve")
+    found, expected = near_duplicate_groups(odd_docs).collect(), expected_groups(odd_rows)
+    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == Counter(expected)
+
+
+def test_merging_alone_finds_the_components_of_a_chain_and_a_star(spark):
+    edges = [*((node, node + 1) for node in range(99)), *((100, node) for node in range(101, 200)), (200, 201)]
+    found = connected_components(local_table(spark, edges, "left long, right long"), finish_in_task=False).collect()
+    groups = [sorted(node for node, own in found if own == name) for name in {row.component for row in found}]
+    assert sorted(groups) == [list(range(100)), list(range(100, 200)), [200, 201]]
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
