@@ -1,20 +1,78 @@
-"""Which features tell the groups of a labeling apart, according to a random forest."""
+"""Which features tell the groups of a labeling apart, according to a random forest.
+
+Fully grown trees are as large as the table, so the forest is never put together. A large node is split by counts
+that Spark adds up over all blocks of rows, in one pass per level for all trees. Once a node is small enough, its
+rows are shuffled to a task that grows it to the end and gives back only each feature's decrease in impurity.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import block_count, cached, shared_folder
+from aislewise.execution import ArrowBatches, block_count, materialize, task_count
+from aislewise.functions.numeric import as_vector
+from aislewise.operators.clustering.gini import BINS, best_splits, bin_borders, bin_counts, subtree_decreases
 from aislewise.operators.encoding import category_index
 from aislewise.operators.joins import join_lookup
+from aislewise.operators.vectors.points import vector_matrix
+
+MOST_ROWS_PER_SUBTREE = 524_288
+
+_BORDER_SAMPLE = 10_000
+
+# How often a bootstrap sample holds a row, for each value of sixteen random bits: a Poisson number with mean 1.
+_POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+_TIMES_DRAWN = np.searchsorted(_POISSON_SHARES, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+
+
+class _Node(NamedTuple):
+    """A ``path`` from the root in steps of (feature, last lower bin, whether above), and the features ``ruled_out``."""
+
+    tree: int
+    path: tuple[tuple[int, int, bool], ...] = ()
+    ruled_out: int = 0
+
 
-_DEEPEST_TREE_IN_MLLIB = 30
+class _Forest(NamedTuple):
+    """Trees that try ``tried`` of ``width`` features per split. All their random choices follow from ``seed``."""
+
+    seed: int
+    width: int
+    tried: int
+
+    def random(self, node: _Node) -> np.random.Generator:
+        return np.random.default_rng([self.seed, node.tree, 1, *(1 + above for _, _, above in node.path)])
+
+    def candidates(self, node: _Node) -> np.ndarray:
+        return self.random(node).permutation(self.width)[node.ruled_out :][: self.tried]
+
+    def members(self, blocks: ArrowBatches, nodes: Sequence[_Node]) -> Iterator[tuple]:
+        """For each block and each of the sorted ``nodes``: its number, the block's bins, and its rows there.
+
+        The rows come with their groups and with the times that they were drawn.
+        """
+        for block in [block for batch in blocks for block in batch.to_pylist()]:
+            bins = np.frombuffer(block["bins"], np.uint8).reshape(self.width, -1)
+            groups, last = np.frombuffer(block["groups"], np.int32), _Node(-1)
+            for number, node in enumerate(nodes):
+                if node.tree != last.tree:
+                    random = np.random.default_rng([self.seed, node.tree, 0, block["block"]])
+                    times = _TIMES_DRAWN.take(random.integers(1 << 16, size=len(groups), dtype=np.uint16))
+                    trail = [np.flatnonzero(times > 0)]
+                while node.path[: len(trail) - 1] != last.path[: len(trail) - 1]:
+                    trail.pop()
+                for feature, border, above in node.path[len(trail) - 1 :]:
+                    trail.append(trail[-1].compress((bins[feature].take(trail[-1]) > border) == above))
+                rows, last = trail[-1], node
+                if len(rows):
+                    yield number, bins, rows, groups.take(rows), times.take(rows)
 
 
 def feature_importances(
@@ -25,24 +83,114 @@ def feature_importances(
     Every tree grows fully on a bootstrap sample of all labelled rows, and tries the square root of the number of
     features, rounded down, at each split. Rows are laid out by ``key``, so that a seed always grows the same forest.
     """
-    labelled = df.dropna(subset=label)
-    groups = category_index(labelled, label, "_group")
-    group_count = groups.count()
-    if group_count < 2:
+    labelled = df.dropna(subset=label).select(key, as_vector(features), label)
+    labelled = materialize(labelled.toDF("id", "vector", "label"))
+    groups = category_index(labelled, "label", "group")
+    if groups.count() < 2:
         return dict.fromkeys(features, 0.0)
 
-    tasks = block_count(labelled.count(), 2_000, 500_000)
-    indexed = join_lookup(labelled, groups, [label]).repartition(tasks, key).sortWithinPartitions(key)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(indexed)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": group_count}}
-    shared_folder(df.sparkSession)
-    forest = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=_DEEPEST_TREE_IN_MLLIB,
-        featureSubsetStrategy=str(math.isqrt(len(features))),
-        seed=seed,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    )
-    with cached(vectors.select("features", F.col("_group").cast("double").alias("label", metadata=classes))) as rows:
-        return dict(zip(features, forest.fit(rows).featureImportances.toArray().tolist()))
+    count, forest = labelled.count(), _Forest(seed % 2**64, len(features), math.isqrt(len(features)))
+    rows = join_lookup(labelled, groups, ["label"]).select("id", "vector", F.col("group").cast("int"))
+    blocks = _binned_blocks(rows, count, forest.width)
+    decreases, small = np.zeros((trees, forest.width)), {}
+    sizes = {_Node(tree): count for tree in range(trees)}
+    while sizes:
+        small |= {node: size for node, size in sizes.items() if size <= MOST_ROWS_PER_SUBTREE}
+        large = sorted(sizes.keys() - small.keys())
+        sizes = _split_large_nodes(blocks, forest, large, decreases) if large else {}
+    if small:
+        _grow_small_nodes(blocks, forest, small, decreases)
+
+    totals = decreases.sum(axis=1, keepdims=True)
+    shares = (decreases / np.where(totals, totals, 1.0)).sum(axis=0)
+    return dict(zip(features, (shares / (shares.sum() or 1.0)).tolist()))
+
+
+def _binned_blocks(rows: DataFrame, count: int, width: int) -> DataFrame:
+    """One row per ``block`` of rows, with their ``groups`` and, feature by feature, their ``bins``."""
+    sample = rows.orderBy(F.xxhash64("id", "vector")).limit(_BORDER_SAMPLE).toArrow()
+    borders = [bin_borders(values) for values in vector_matrix(sample["vector"], width).T]
+
+    def pack(batches: ArrowBatches) -> ArrowBatches:
+        bins, groups = [], []
+        for batch in batches:
+            matrix, block = vector_matrix(batch["vector"], width), batch["block"][:1]
+            if np.isnan(matrix).any():
+                raise ValueError("Features must be filled; impute or drop the other rows first.")
+            bins.append(np.array(list(map(np.searchsorted, borders, matrix.T)), np.uint8))
+            groups.append(batch["group"].to_numpy().tobytes())
+        if bins:
+            yield pa.record_batch({"block": block, "bins": [np.hstack(bins).tobytes()], "groups": [b"".join(groups)]})
+
+    dealt = rows.repartition(block_count(count, 5_000, 500_000), "id").sortWithinPartitions(*rows.columns)
+    numbered = dealt.withColumn("block", F.spark_partition_id())
+    return materialize(numbered.mapInArrow(pack, "block int, bins binary, groups binary"))
+
+
+def _split_large_nodes(
+    blocks: DataFrame, forest: _Forest, nodes: Sequence[_Node], decreases: np.ndarray
+) -> dict[_Node, int]:
+    """Split ``nodes`` once and add to their trees' ``decreases``. Returns the nodes to go on with, and their sizes."""
+
+    def tally(batches: ArrowBatches) -> ArrowBatches:
+        for number, bins, rows, groups, times in forest.members(batches, nodes):
+            present = np.bincount(groups) > 0
+            slots = (np.cumsum(present) - 1).take(groups)
+            values = (bins[feature].take(rows) for feature in forest.candidates(nodes[number]))
+            counts = np.column_stack([np.flatnonzero(present), *bin_counts(values, slots, times)]).astype(np.int32)
+            yield pa.record_batch({"node": [number], "counts": [counts.tobytes()]})
+
+    def choose(tallies: pa.Table) -> pa.Table:
+        columns = 1 + len(forest.candidates(nodes[tallies["node"][0].as_py()])) * BINS
+        parts = np.frombuffer(b"".join(tallies["counts"].to_pylist()), np.int32).reshape(-1, columns)
+        present, slots = np.unique(parts[:, 0], return_inverse=True)
+        counts = np.zeros((len(present), columns - 1))
+        np.add.at(counts, slots, parts[:, 1:])
+        split = best_splits(counts.reshape(len(present), -1, BINS).swapaxes(0, 1), np.zeros(1, np.int64))
+        return pa.table({"node": tallies["node"][:1], **split._asdict(), "mixed": [len(present) > 1]})
+
+    schema = "node long, candidate long, border long, decrease double, below long, above long, mixed boolean"
+    tallies, sizes = blocks.mapInArrow(tally, "node long, counts binary"), {}
+    tasks = task_count(blocks.sparkSession, len(nodes), 16, 256)
+    for split in sorted(tallies.repartition(tasks, "node").groupBy("node").applyInArrow(choose, schema).collect()):
+        node = nodes[split.node]
+        if split.mixed and split.above:
+            feature = int(forest.candidates(node)[split.candidate])
+            decreases[node.tree, feature] += split.decrease
+            for above, size in ((False, split.below), (True, split.above)):
+                sizes[_Node(node.tree, (*node.path, (feature, split.border, above)))] = size
+        elif split.mixed and node.ruled_out + forest.tried < forest.width:
+            sizes[node._replace(ruled_out=node.ruled_out + forest.tried)] = split.below
+    return sizes
+
+
+def _grow_small_nodes(blocks: DataFrame, forest: _Forest, sizes: Mapping[_Node, int], decreases: np.ndarray) -> None:
+    """Grow the nodes of ``sizes`` to the end, each in one task, and add to their trees' ``decreases``."""
+    nodes = sorted(sizes)
+
+    def send(batches: ArrowBatches) -> ArrowBatches:
+        for number, bins, rows, groups, times in forest.members(batches, nodes):
+            packed = groups.tobytes() + times.tobytes() + bins.take(rows, axis=1).tobytes()
+            content = pa.compress(packed, "zstd", asbytes=True)
+            yield pa.record_batch({"node": [number], "rows": [len(rows)], "content": [content]})
+
+    def unpacked(part: dict) -> tuple[np.ndarray, ...]:
+        content = pa.decompress(part["content"], part["rows"] * (5 + forest.width), "zstd")
+        groups = np.frombuffer(content, np.int32, part["rows"])
+        rest = np.frombuffer(content, np.uint8, offset=groups.nbytes).reshape(-1, part["rows"])
+        return rest[1:].T, groups, rest[0]
+
+    def grow(parts: pa.Table) -> pa.Table:
+        node = nodes[parts["node"][0].as_py()]
+        bins, groups, times = map(np.concatenate, zip(*map(unpacked, parts.to_pylist())))
+        found = subtree_decreases(bins, groups, times, forest.tried, forest.random(node))
+        return pa.table({"tree": np.full(len(found), node.tree), "feature": np.arange(len(found)), "decrease": found})
+
+    tasks = task_count(blocks.sparkSession, sum(sizes.values()), 10_000, 4_000_000)
+    parts = blocks.mapInArrow(send, "node long, rows long, content binary")
+    dealt = parts.withColumn("node", F.col("node").cast("int")).repartitionById(tasks, "node").groupBy("node")
+    grown = dealt.applyInArrow(grow, "tree long, feature long, decrease double")
+    # Decimals add up to the same digits in any order.
+    totals = grown.groupBy("tree", "feature").agg(F.sum(F.col("decrease").cast("decimal(28,12)")))
+    for tree, feature, total in totals.collect():
+        decreases[tree, feature] += float(total)
