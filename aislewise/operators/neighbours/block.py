@@ -12,7 +12,8 @@ from aislewise.operators.vectors.points import vector_matrix
 
 LEAF_ROWS = 1024
 NOWHERE = -1
-_LEAVES_AT_ONCE = 256
+_ROWS_AT_ONCE = 8_192
+_CHOICES_AT_ONCE = 262_144
 
 
 class Block:
@@ -21,12 +22,13 @@ class Block:
     def __init__(self, rows: pa.Table, spread: np.ndarray) -> None:
         self.rows, self.spread = rows.sort_by("id"), spread
         self.ids, self.vectors = self.rows["id"].to_numpy(), self.vectors_of(self.rows)
-        scaled, stride = self.vectors / spread, max(1, LEAF_ROWS // (2 * SAMPLE_PER_LEAF))
-        tree = SplitTree.grow(scaled[::stride], LEAF_ROWS / stride)
-        self.leaves = dict(_positions_by_value(tree.leaves_of(scaled)))
+        stride = max(1, LEAF_ROWS // (2 * SAMPLE_PER_LEAF))
+        tree = SplitTree.grow(self.vectors[::stride] / spread, LEAF_ROWS / stride)
+        runs = np.split(self.vectors, range(_ROWS_AT_ONCE, len(self.ids), _ROWS_AT_ONCE))
+        self.leaves = dict(_positions_by_value(np.concatenate([tree.leaves_of(run / spread) for run in runs])))
         figures = Extents.blank(tree)
         for leaf, hosts in self.leaves.items():
-            figures[:, leaf] = Extents.measure(scaled[hosts])
+            figures[:, leaf] = Extents.measure(self.vectors[hosts] / spread)
         self.extents = Extents.gather(tree, figures)
 
     def vectors_of(self, rows: pa.Table) -> np.ndarray:
@@ -60,11 +62,12 @@ def likeliest_leaves(
         kept = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < most[row[order]]]
         return row[kept], leaf[kept], remoteness[kept]
 
-    held = []
+    held, added = [], 0
     for leaf, rows in extents.leaves_in_reach(scaled, reach, wanted):
         held.append((rows, np.full(len(rows), leaf), extents.remoteness(leaf, scaled, rows)))
-        if len(held) > _LEAVES_AT_ONCE:
-            held = [thinned(held)]
+        added += len(rows)
+        if added > _CHOICES_AT_ONCE:
+            held, added = [thinned(held)], 0
     return lists_by_row(len(scaled), *thinned(held)[:2])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
 from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists, likeliest_leaves, lists_by_row, stacked
-from aislewise.operators.neighbours.index import RegionIndex
+from aislewise.operators.neighbours.index import Kernel, RegionIndex
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.vectors.distances import COARSE_ROUNDING, paired_distances, screened, true_cells
 from aislewise.operators.vectors.points import vector_matrix
@@ -34,6 +34,10 @@ REGIONS_IN_ONE_WAVE = 24
 REGIONS_WITHOUT_GATHERING = 24
 _FIRST_WAVE_PROBES = 2
 
+# A task works on this many visitors, and measures this many pairs, at a time. Both affect its memory only.
+VISITORS_AT_ONCE = 32_768
+PAIRS_AT_ONCE = 16_384
+
 _CELL = ["id", "column_no"]
 _ROUTED_BY = ["vector", "column_no", "reach", "region"]
 _FINDS = "id long, column_no int, finds array<struct<neighbour_id: long, value: double, distance: double>>, region long"
@@ -109,7 +113,8 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, toleran
         rows = search_first(block, visitors)
         return {**rows, "leaves": route(*pa.table(rows).select(_ROUTED_BY).columns)}
 
-    step = (search_first, _FIRST_FINDS) if tolerance else (search_and_route, f"{_FIRST_FINDS}, leaves array<long>")
+    schema = _FIRST_FINDS if tolerance else f"{_FIRST_FINDS}, leaves array<long>"
+    step = _in_runs(search_first if tolerance else search_and_route), schema
     first = materialize(index.at_home(*step) if cells is None else index.visit(cells, *step))
     if tolerance:
         first = _routed(index, first, _probes_needed(index, first, count, tolerance))
@@ -119,6 +124,20 @@ def _candidates(index: RegionIndex, cells: DataFrame | None, count: int, toleran
     return found.drop("region")
 
 
+def _in_runs(kernel: Kernel) -> Kernel:
+    """The same ``kernel`` on a bounded number of visitors at a time. Gaps that travel together count one by one."""
+
+    def run(block: Block, visitors: pa.Table) -> dict[str, Any]:
+        gaps = np.ones(len(visitors), np.int64)
+        if "column_no" in visitors.column_names and pa.types.is_list(visitors["column_no"].type):
+            gaps = visitors["column_no"].combine_chunks().value_lengths().to_numpy()
+        _, starts, sizes = np.unique((gaps.cumsum() - 1) // VISITORS_AT_ONCE, return_index=True, return_counts=True)
+        results = pa.concat_tables(pa.table(kernel(block, visitors.slice(*run))) for run in zip(starts, sizes))
+        return dict(zip(results.column_names, results.columns))
+
+    return run
+
+
 def _routed(index: RegionIndex, rows: DataFrame, probes: float | None) -> DataFrame:
     """Store ``rows`` with the ``leaves`` in reach that they have not visited yet, or the ``probes`` likeliest."""
     leaves = F.arrow_udf(_router(index, probes), "array<long>")(*_ROUTED_BY)
@@ -156,7 +175,7 @@ def _finds(index: RegionIndex, routed: DataFrame, count: int, together: bool = F
         return {**finds, "region": visitors["region"]}
 
     visits = _joint_visits(index, routed) if together else index.onward(routed.drop("finds"))
-    further = index.visit(visits, search_on, _FINDS)
+    further = index.visit(visits, _in_runs(search_on), _FINDS)
     return further.unionByName(routed.select(*further.columns)).select(*_CELL, "region", F.inline("finds"))
 
 
@@ -217,36 +236,53 @@ def search_block(block: Block, visitors: pa.Table, reach: np.ndarray, count: int
     scaled, looking = vectors / block.spread, reach.copy()
     first = np.where(np.isinf(reach), block.extents.nearby_leaves_having(scaled, needed, count), NOWHERE)
 
-    # Each row holds a visitor's smallest distances so far, followed by room for those from one more leaf.
-    best, found = np.repeat(reach[:, None], 2 * count, axis=1), []
+    # Each visitor's nearest hosts so far. An empty place lies at the edge of its reach, and loses any tie.
+    nobody = len(block.ids)
+    best, best_hosts = np.repeat(reach[:, None], count, axis=1), np.full((len(reach), count), nobody)
     for leaf, guests in block.tour(scaled, looking, first):
         guests, hosts = guests[block.extents.filled[leaf, needed[guests]] > 0], block.leaves[leaf]
+        if not len(guests):
+            continue
         host_vectors = block.vectors[hosts] / block.spread
-        guest, host = _screen(scaled[guests], needed[guests], best[guests, count - 1], host_vectors, count)
-        guest, host = guests[guest], hosts[host]
-        distance = paired_distances(vectors[guest], block.vectors[host], block.spread)
-        kept, place = _first_per_guest(guest, host, distance, count)
-        found.append((guest[kept], host[kept], distance[kept]))
-
-        best[guest[kept], count + place] = distance[kept]
-        improved = guest[kept][place == 0]
-        best[improved] = np.sort(best[improved], axis=1)
-        looking[improved] = best[improved, count - 1]
-
-    guest, host, distance = stacked(found, np.int64, np.int64, np.float64)
-    reach = best[:, count - 1]
-    near = np.flatnonzero(distance <= reach[guest])
-    kept = near[_first_per_guest(guest[near], host[near], distance[near], count)[0]]
-    fields = [block.ids[host[kept]], block.vectors[host[kept], needed[guest[kept]]], distance[kept]]
+        for guest, host in _screen(scaled[guests], needed[guests], looking[guests], host_vectors, count):
+            guest, host = guests[guest], hosts[host]
+            hopeful = (looking[guest] > 0) | (host < best_hosts[guest, -1])
+            guest, host = guest[hopeful], host[hopeful]
+            distance = paired_distances(vectors[guest], block.vectors[host], block.spread)
+            _keep_nearest(best, best_hosts, guest, host, distance)
+            looking[guest] = best[guest, -1]
+
+    guest, place = true_cells(best_hosts != nobody)
+    host = best_hosts[guest, place]
+    fields = [block.ids[host], block.vectors[host, needed[guest]], best[guest, place]]
     finds = pa.StructArray.from_arrays(fields, ["neighbour_id", "value", "distance"])
-    return {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest[kept], finds)}, reach
+    return {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest, finds)}, looking
+
+
+def _keep_nearest(
+    best: np.ndarray, best_hosts: np.ndarray, guest: np.ndarray, host: np.ndarray, distance: np.ndarray
+) -> None:
+    """Merge measured pairs into each guest's sorted row of ``best`` distances and ``best_hosts``."""
+    count, near = best.shape[1], np.flatnonzero(distance <= best[guest, -1])
+    kept, place = _first_per_guest(guest[near], host[near], distance[near], count)
+    kept, row = near[kept], np.cumsum(place == 0) - 1
+    improved = guest[kept][place == 0]
+    # The room for the newcomers is filled with copies of the last place, which displace nothing.
+    places = improved[:, None], np.minimum(np.arange(2 * count), count - 1)
+    distances, hosts = best[places], best_hosts[places]
+    distances[row, count + place], hosts[row, count + place] = distance[kept], host[kept]
+    order = np.lexsort((hosts, distances))[:, :count]
+    best[improved], best_hosts[improved] = (np.take_along_axis(part, order, axis=1) for part in (distances, hosts))
 
 
 def _screen(
     guests: np.ndarray, needed: np.ndarray, reach: np.ndarray, hosts: np.ndarray, count: int
-) -> list[np.ndarray]:
-    """The (guest, host) pairs that are worth measuring: in reach, and possibly among the guest's ``count`` nearest."""
-    lacking, pairs = np.isnan(hosts.T), []
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The (guest, host) pairs that are worth measuring: in reach, and possibly among the guest's ``count`` nearest.
+
+    Where distances tie, that can be every pair, so they come in runs of bounded length.
+    """
+    lacking, pairs, held = np.isnan(hosts.T), [], 0
     gapped = lacking.any(axis=1)
     for tile, squared, slack in screened(guests, hosts, coarse=True):
         limit = _generous(reach[tile] ** 2, slack, squared.dtype)
@@ -260,7 +296,17 @@ def _screen(
             mask &= squared <= _generous(kth, slack, squared.dtype)[:, None]
         guest, host = true_cells(mask)
         pairs.append((near[guest], host))
-    return stacked(pairs, np.int64, np.int64)
+        held += len(host)
+        if held >= PAIRS_AT_ONCE:
+            yield from _runs_of_pairs(pairs)
+            pairs, held = [], 0
+    yield from _runs_of_pairs(pairs)
+
+
+def _runs_of_pairs(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    guest, host = stacked(pairs, np.int64, np.int64)
+    for start in range(0, len(guest), PAIRS_AT_ONCE):
+        yield guest[start : start + PAIRS_AT_ONCE], host[start : start + PAIRS_AT_ONCE]
 
 
 def _generous(limit: np.ndarray, slack: np.ndarray, precision: np.dtype) -> np.ndarray:
