@@ -63,7 +63,7 @@ class Cover:
 
         cover = self
         while True:
-            outermost = lowest_scoring(cover.cells(points), closeness, 1)
+            outermost = lowest_scoring(cover.cells(points), closeness, 1, len(cover.centres))
             added = min(cells - len(cover.centres), cells // 8, np.count_nonzero(outermost.scores))
             if added <= 0:
                 return Cover(cover.centres, float(-outermost.scores.min()))
@@ -106,7 +106,7 @@ def _leaves(points: PointSet, cover: Cover, linkage: str, leaves: int, seed: int
 
 def _with_copies_apart(cells: PointSet, count: int, leaves: int) -> PointSet:
     """With fewer different rows than leaves, some copies get leaves of their own."""
-    firsts = lowest_scoring(cells, lambda batch: np.zeros(len(batch.ids)), leaves)
+    firsts = lowest_scoring(cells, lambda batch: np.zeros(len(batch.ids)), leaves, count)
     copies = np.sort(firsts.ids[1:][np.diff(firsts.labels) == 0])[: leaves - count]
 
     def label(batch: Batch) -> np.ndarray:

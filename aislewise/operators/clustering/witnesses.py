@@ -34,8 +34,11 @@ class Witnesses(NamedTuple):
         return Witnesses(*(part[rows] for part in self))
 
 
-def lowest_scoring(points: PointSet, scores: Callable[[Batch], np.ndarray], count: int) -> Witnesses:
-    """Each group's ``count`` lowest rows in every column of ``scores``, each row once. Ties go to the smaller key."""
+def lowest_scoring(points: PointSet, scores: Callable[[Batch], np.ndarray], count: int, lists: int) -> Witnesses:
+    """Each group's ``count`` lowest rows in every column of ``scores``, each row once. Ties go to the smaller key.
+
+    ``lists``, the number of groups times the number of columns, tells how large a task's result can be.
+    """
 
     def lowest(*parts: tuple) -> tuple:
         rows = _joined(*parts)
@@ -47,7 +50,8 @@ def lowest_scoring(points: PointSet, scores: Callable[[Batch], np.ndarray], coun
         columns = scores(batch).reshape(len(batch.ids), -1).T
         return [lowest((batch.labels[:, 0], column, batch.ids, batch.matrix)) for column in columns]
 
-    found = _joined(*points.aggregate(pick, lambda left, right: list(map(lowest, left, right))))
+    result_bytes = lists * count * 8 * (3 + len(points.features))
+    found = _joined(*points.aggregate(pick, lambda left, right: list(map(lowest, left, right)), result_bytes))
     return found.take(np.unique([found.labels, found.ids], axis=1, return_index=True)[1])
 
 
@@ -69,7 +73,7 @@ def group_distances(
 
     sums = points.aggregate(totals)
     sizes, means = sums[:, 0].astype(np.int64), sums[:, 1:] / sums[:, :1]
-    chosen = lowest_scoring(points, first_choice, witnesses)
+    chosen = lowest_scoring(points, first_choice, witnesses, groups)
     gaps = _to_witnesses(points, groups, chosen, linkage)
     if linkage == "average":
         gaps /= np.maximum(sizes[:, None] - np.eye(groups), 1) * np.minimum(sizes, witnesses)
@@ -80,20 +84,20 @@ def group_distances(
     extreme, large = REDUCTIONS[linkage][0], sizes > witnesses
     gaps, before = extreme(gaps, gaps.T), None
     while close_in and large.any() and (before is None or not np.allclose(gaps, before, atol=0)):
-        chosen = _facing(points, chosen.take(large[chosen.labels]), linkage)
+        chosen = _facing(points, groups, chosen.take(large[chosen.labels]), linkage)
         measured = _to_witnesses(points, groups, chosen.take(large[chosen.labels]), linkage)
         gaps, before = extreme(gaps, extreme(measured, measured.T)), gaps
     return gaps, sizes
 
 
-def _facing(points: PointSet, chosen: Witnesses, linkage: str) -> Witnesses:
+def _facing(points: PointSet, groups: int, chosen: Witnesses, linkage: str) -> Witnesses:
     """The rows of each group that are nearest to, or farthest from, the ``chosen`` ones of each other group."""
     sign = 1 if linkage == "single" else -1
 
     def scores(batch: Batch) -> np.ndarray:
         return sign * np.vstack([tile for _, tile in _reduced_distances(batch.matrix, chosen, linkage)])
 
-    return lowest_scoring(points, scores, _WITNESSES_PER_PAIR)
+    return lowest_scoring(points, scores, _WITNESSES_PER_PAIR, groups * len(np.unique(chosen.labels)))
 
 
 def _to_witnesses(points: PointSet, groups: int, chosen: Witnesses, linkage: str) -> np.ndarray:

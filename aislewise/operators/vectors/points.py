@@ -25,6 +25,7 @@ from aislewise.operators.columns import require_columns
 FEWEST_ROWS_PER_TASK = 1_000
 MOST_ROWS_PER_TASK = 500_000
 RESULTS_PER_MERGE = 32
+BYTES_PER_MERGE = 64 << 20
 BYTES_PER_FETCH = 16 << 20
 
 _BOX = "box binary"
@@ -106,6 +107,7 @@ class PointSet:
         """Run ``kernel`` on every batch and ``merge`` the results.
 
         They are merged in a tree of tasks until few enough are left to fetch, given the ``result_bytes`` of each.
+        The larger they are, the fewer of them meet in one task.
         """
         if not self.count:
             raise ValueError("There are no rows to work on.")
@@ -117,8 +119,9 @@ class PointSet:
 
         partials = self.packed.mapInArrow(lambda boxes: merged(map(kernel, batches(boxes))), _BOX)
         pending, fetchable = self.tasks, min(RESULTS_PER_MERGE, max(1, BYTES_PER_FETCH // result_bytes))
+        per_merge = min(RESULTS_PER_MERGE, max(2, BYTES_PER_MERGE // result_bytes))
         while pending > fetchable:
-            pending = math.ceil(pending / RESULTS_PER_MERGE)
+            pending = math.ceil(pending / per_merge)
             numbered = partials.withColumn("block", F.spark_partition_id())
             dealt = numbered.repartitionById(pending, F.col("block") % pending).sortWithinPartitions("block")
             partials = dealt.mapInArrow(lambda boxes: merged(_unboxed(boxes)), _BOX)
