@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import local_table
 from aislewise.operators.clustering.pca import PrincipalAxes, principal_axes
-from aislewise.operators.vectors.distances import (
-    nearest_centre_column,
-    nearest_centres,
-    paired_distances,
-    sums_by_label,
-    tiles,
-)
+from aislewise.operators.vectors.distances import COARSE_ROUNDING, nearest_centre_column, nearest_centres, tiles
 from aislewise.operators.vectors.points import Batch, PointSet
+from aislewise.operators.vectors.shells import Shells
 
 NEIGHBOURHOODS = ("gaussian", "mexican_hat")
 
+# The more rows a batch has, the narrower are its shells, and the fewer nodes each row has to meet.
+_BATCH_ROWS = 100_000
+
+# Tiles of this many scores stay in the processor's cache.
+_TILE_CELLS = 40_000
+_SMALLEST_SCORE = 1e-30
+
 
 class MapSettings(NamedTuple):
     """A map's shape and its starting neighbourhood width and learning rate; both fall as training goes on."""
@@ -119,14 +121,29 @@ def map_errors(points: PointSet, maps: Sequence[SelfOrganizingMap]) -> list[MapE
     grids = [(one.weights, one.settings.cols) for one in maps]
 
     def tally(batch: Batch) -> np.ndarray:
-        totals = []
+        shells, totals = Shells(batch.matrix, sum(len(weights) for weights, _ in grids)), []
+        origin, distances = np.median(batch.matrix, axis=0), np.empty(len(batch.ids))
+        parts = [_probes(batch.matrix[rows], origin) for rows in shells.members]
+        norms = ((batch.matrix - origin) ** 2).sum(axis=1)
         for weights, cols in grids:
-            nearest = nearest_centres(batch.matrix, weights, 2)
+            nearest, scores = np.empty((len(norms), 2), np.int32), np.empty((3, len(norms)), np.float32)
+            scorer = _scorer(weights, origin)
+            for rows, part, nodes in zip(shells.members, parts, shells.contenders(weights, origin, 2)):
+                places, scores[:, rows] = _three_lowest(part, scorer.take(nodes, axis=1))
+                nearest[rows] = nodes[places[:2].T]
+            # Rows whose order single precision cannot tell for certain are measured again.
+            doubt = COARSE_ROUNDING * (norms + np.abs(scores[1])) + _SMALLEST_SCORE
+            close_calls = np.flatnonzero(~(np.diff(scores, axis=0) > doubt).all(axis=0))
+            nearest[close_calls] = nearest_centres(batch.matrix[close_calls], weights, 2)
+            for rows in tiles(len(norms), 8 * len(origin)):
+                gaps = batch.matrix[rows] - weights.take(nearest[rows, 0], axis=0)
+                distances[rows] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
             steps = np.abs(np.diff(np.divmod(nearest, cols))).max(axis=0)
-            totals.append((paired_distances(batch.matrix, weights[nearest[:, 0]]).sum(), (steps > 1).sum()))
+            totals.append((distances.sum(), (steps > 1).sum()))
         return np.array(totals)
 
-    return [MapErrors(*errors) for errors in (points.aggregate(tally) / points.count).tolist()]
+    totals = points.in_batches_of(_BATCH_ROWS).aggregate(tally)
+    return [MapErrors(*errors) for errors in (totals / points.count).tolist()]
 
 
 def _flat_sheet(plane: PrincipalAxes, settings: MapSettings, seed: int) -> np.ndarray:
@@ -141,21 +158,58 @@ def _sums_per_node(points: PointSet, grids: Sequence[np.ndarray], origin: np.nda
     """For each map and node, the number of rows nearest to it followed by the sums of their features.
 
     Measured from ``origin``, single precision is enough to find the nearest node. The sums are in double precision.
+    Equal maps, such as those of one shape before training, are measured once.
     """
-    centred = [weights - origin for weights in grids]
-    scorers = [np.vstack([(nodes**2).sum(axis=1), -2 * nodes.T]).astype(np.float32) for nodes in centred]
+    different = {weights.tobytes(): weights for weights in grids}
+    maps = list(different.values())
+    sizes = [len(weights) for weights in maps]
 
     def tally(batch: Batch) -> np.ndarray:
-        probes, sums = np.hstack([np.ones((len(batch.ids), 1)), batch.matrix - origin], dtype=np.float32), []
-        for scorer in scorers:
-            nodes = scorer.shape[1]
-            nearest = np.concatenate([(probes[rows] @ scorer).argmin(axis=1) for rows in tiles(len(probes), nodes)])
-            sums.append(sums_by_label(nearest, probes, nodes))
+        probes, sums = _probes(batch.matrix, origin), []
+        shells, nearest = Shells(batch.matrix, sum(sizes)), np.empty(len(probes), np.int64)
+        parts, columns = [probes[rows] for rows in shells.members], np.ascontiguousarray(probes.T, float)
+        for weights in maps:
+            scorer = _scorer(weights, origin)
+            for rows, part, nodes in zip(shells.members, parts, shells.contenders(weights, origin)):
+                nearest[rows] = nodes[_lowest_scores(part, scorer.take(nodes, axis=1))]
+            sums.append(np.column_stack([np.bincount(nearest, column, len(weights)) for column in columns]))
         return np.vstack(sums)
 
-    sums = points.aggregate(tally, result_bytes=2 * sum(scorer.nbytes for scorer in scorers)).copy()
+    sums = points.in_batches_of(_BATCH_ROWS).aggregate(tally, result_bytes=8 * sum(sizes) * (len(origin) + 1)).copy()
     sums[:, 1:] += sums[:, :1] * origin
-    return np.split(sums, np.cumsum([len(weights) for weights in grids])[:-1])
+    by_map = dict(zip(different, np.split(sums, np.cumsum(sizes)[:-1])))
+    return [by_map[weights.tobytes()] for weights in grids]
+
+
+def _probes(matrix: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    return np.hstack([np.ones((len(matrix), 1)), matrix - origin], dtype=np.float32)
+
+
+def _scorer(weights: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """A column per node. Its product with a row's probe is their squared distance less the row's to ``origin``."""
+    centred = weights - origin
+    return np.ascontiguousarray(np.vstack([(centred**2).sum(axis=1), -2 * centred.T]), np.float32)
+
+
+def _three_lowest(probes: np.ndarray, scorer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of ``scorer`` with which each of the ``probes`` has its three lowest products, and those."""
+    places, scores = np.empty((3, len(probes)), np.int64), np.empty((3, len(probes)), np.float32)
+    for rows in tiles(len(probes), scorer.shape[1]):
+        tile = probes[rows] @ scorer
+        starts = np.arange(0, tile.size, tile.shape[1])
+        for place in range(3):
+            cells = starts + tile.argmin(axis=1, out=places[place, rows])
+            scores[place, rows] = tile.take(cells)
+            tile.put(cells, np.inf)
+    return places, scores
+
+
+def _lowest_scores(probes: np.ndarray, scorer: np.ndarray) -> np.ndarray:
+    """For each of the ``probes``, the column of ``scorer`` with which it has the lowest product."""
+    lowest, step = np.empty(len(probes), np.int64), max(32, _TILE_CELLS // scorer.shape[1])
+    for start in range(0, len(probes), step):
+        (probes[start : start + step] @ scorer).argmin(axis=1, out=lowest[start : start + step])
+    return lowest
 
 
 def _moved(som: SelfOrganizingMap, sums: np.ndarray, progress: float) -> SelfOrganizingMap:

@@ -48,6 +48,7 @@ class PointSet:
     count: int
     features: tuple[str, ...]
     views: tuple[Callable[[Batch], Batch], ...] = ()
+    batch_rows: int = 0
 
     @classmethod
     @contextmanager
@@ -92,6 +93,10 @@ class PointSet:
         """The same rows with one labeling, which may follow from their keys and their labels so far."""
         return self._viewed(lambda batch: batch._replace(labels=label(batch)[:, None]))
 
+    def in_batches_of(self, rows: int) -> PointSet:
+        """The same rows, with the batches of a block joined until they have at least so many ``rows``."""
+        return replace(self, batch_rows=rows)
+
     def label_table(self) -> DataFrame:
         """Each row's ``id`` and its ``label`` in the first labeling."""
         batches = self._reader()
@@ -150,12 +155,12 @@ class PointSet:
 
     def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Batch]]:
         """A function for tasks, which cannot be sent the set itself, that unpacks batches and applies the views."""
-        views = self.views
+        views, batch_rows = self.views, self.batch_rows
 
         def seen(stored: tuple) -> Batch:
             return reduce(lambda batch, view: view(batch), views, Batch(*stored))
 
-        return lambda boxes: map(seen, _unboxed(boxes))
+        return lambda boxes: map(seen, _joined(_unboxed(boxes), batch_rows) if batch_rows else _unboxed(boxes))
 
     def _viewed(self, view: Callable[[Batch], Batch]) -> PointSet:
         return replace(self, views=(*self.views, view))
@@ -180,6 +185,17 @@ def _unboxed(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (pickle.loads(box.as_buffer()) for batch in batches for box in batch["box"])
 
 
+def _joined(batches: Iterable[tuple], rows: int) -> Iterator[tuple]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(len(ids) for ids, _, _ in held) >= rows:
+            joined, held = tuple(map(np.concatenate, zip(*held))), []
+            yield joined
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def _side_by_side(rows: pa.RecordBatch, columns: Sequence[str], dtype: type) -> np.ndarray:
     matrix = np.empty((len(rows), len(columns)), dtype)
     for place, name in enumerate(columns):
