@@ -9,10 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aislewise.execution import local_table, materialize, single_row
+from aislewise.execution import ArrowBatches, local_table, map_batches, materialize, single_row, task_count
 from aislewise.functions.numeric import as_vector, clamp, exact_product
 from aislewise.operators.columns import melt, numbered_values
 from aislewise.operators.inversions import discordant_pairs
@@ -20,6 +23,9 @@ from aislewise.operators.joins import join_lookup
 from aislewise.operators.moments import SUMS, pair_moments
 from aislewise.operators.ranking import with_position
 
+FEWEST_RANKS_PER_TASK = 50_000
+MOST_RANKS_PER_TASK = 2_000_000
+
 
 def pearson(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``pair_count`` and linear ``correlation``; null with under two rows or a constant column."""
@@ -48,12 +54,14 @@ def spearman(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     if all(count == rows for count in filled):
         values = numbered_values(df, columns, [key]).toDF(key, "_series", "_value")
         ranks = [F.max(F.when(F.col("_series") == place, F.col("_rank"))) for place in range(len(columns))]
-        return pearson(_mean_ranks(values).groupBy(key).agg(*ranks).toDF(key, *columns), columns)
+        ranked = _mean_ranks(values, key, sum(filled))
+        return pearson(ranked.groupBy(key).agg(*ranks).toDF(key, *columns), columns)
 
     sides = _value_pairs(df, columns, [key]).select(key, "pair", F.posexplode(F.array("x", "y")))
     values = sides.select(key, (F.col("pair") * 2 + F.col("pos")).alias("_series"), F.col("col").alias("_value"))
     ranks = [F.max(F.when(F.col("_series") % 2 == side, F.col("_rank"))).alias(name) for side, name in enumerate("xy")]
-    paired = _mean_ranks(values).groupBy(key, F.shiftright("_series", 1).alias("pair")).agg(*ranks)
+    ranked = _mean_ranks(values, key, sum(filled) * (len(columns) - 1))
+    paired = ranked.groupBy(key, F.shiftright("_series", 1).alias("pair")).agg(*ranks)
     return _named(_linear_correlation(paired), columns)
 
 
@@ -107,13 +115,39 @@ def _named(figures: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return named.select(*by, "column_a", "column_b", *figures.drop(*by, "pair").columns).fillna({"pair_count": 0})
 
 
-def _mean_ranks(values: DataFrame) -> DataFrame:
-    """Add each value's mean ``_rank``, up to an offset per series, to which a correlation is blind."""
-    numbered = with_position(values, ["_series", "_value"])
-    runs = numbered.groupBy("_series", "_value").agg(F.min("position").alias("_from"), F.max("position").alias("_to"))
-    ties = materialize(runs.where(F.col("_from") < F.col("_to")))
-    rank = F.coalesce((F.col("_from") + F.col("_to")) / 2, F.col("position"))
-    return join_lookup(numbered, ties, ["_series", "_value"], "left").withColumn("_rank", rank)
+def _mean_ranks(values: DataFrame, key: str, count: int) -> DataFrame:
+    """Each value's ``key``, ``_series`` and mean ``_rank``, up to an offset per series that no correlation sees.
+
+    The ``count`` of values sets the number of tasks that sort them, and that get them by ``key`` afterwards. Equal
+    values lie side by side once sorted, so only the runs at the two ends of a batch have to be joined with others.
+    """
+    tasks = task_count(values.sparkSession, count, FEWEST_RANKS_PER_TASK, MOST_RANKS_PER_TASK)
+    same = ["_series", "_value"]
+    numbered = with_position(values, same, tasks=tasks)
+
+    def outer_runs(batches: ArrowBatches) -> ArrowBatches:
+        for batch in batches:
+            firsts, lasts = _runs_of_ties(batch)
+            yield batch.take([firsts[0], lasts[0], firsts[-1], lasts[-1]])
+
+    def rank_within(batches: ArrowBatches) -> ArrowBatches:
+        for batch in batches:
+            (firsts, lasts), positions = _runs_of_ties(batch), batch["position"].to_numpy()
+            ranks = np.repeat((positions[firsts] + positions[lasts]) / 2, lasts - firsts + 1)
+            yield batch.drop_columns("position").append_column("_rank", pa.array(ranks))
+
+    ends = map_batches(numbered.drop(key), outer_runs, numbered.drop(key).schema)
+    outer = materialize(ends.groupBy(*same).agg(((F.min("position") + F.max("position")) / 2).alias("_outer")))
+    ranked = map_batches(numbered, rank_within, T.StructType([*values.schema, T.StructField("_rank", T.DoubleType())]))
+    ranked = join_lookup(ranked, outer, same, "left")
+    return ranked.select(key, "_series", F.coalesce("_outer", "_rank").alias("_rank")).repartition(tasks, key)
+
+
+def _runs_of_ties(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last row of each run of equal values in a sorted batch. As in Spark, NaN equals NaN."""
+    series, values = batch["_series"].to_numpy(), batch["_value"].to_numpy()
+    changes = np.flatnonzero((series[1:] != series[:-1]) | (values[1:] != values[:-1]) & ~np.isnan(values[:-1]))
+    return np.append(0, changes + 1), np.append(changes, len(batch) - 1)
 
 
 def _row_pairs(rows: Column) -> Column:

@@ -29,16 +29,18 @@ def top_rows(df: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
     return kept.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def with_position(df: DataFrame, order: Order, position: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Order, position: str = "position", tasks: int | None = None) -> DataFrame:
     """Number all rows from 1 in the given order, with every task sorting only its own range.
 
     The sorted ranges are checkpointed, because their borders come from a sample. A row's position is its place
     in its range plus the sizes of the ranges before it. Rows that tie are numbered in no particular order.
+    There are as many ranges as ``tasks``, or else as the session's settings give.
     """
     # Ranging on the input partition as well lets a long run of ties straddle several ranges.
+    ranging = [tasks, *order, "_origin"] if tasks else [*order, "_origin"]
     ranges = materialize(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*ranging)
         .sortWithinPartitions(*order)
         .select(*df.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial"))
     )
