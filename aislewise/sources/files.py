@@ -25,6 +25,9 @@ FOLDER_SEPARATOR = "::"
 MULTI_LINE_SETTING = "spark.aislewise.csvMultiLine"
 WITHDRAWN = "_WITHDRAWN"
 
+# A CSV file whose fields may hold line breaks is read by one task, so a large table is written as many files.
+ROWS_PER_CSV_FILE = 100_000
+
 # Standard CSV (quotes are doubled) that keeps padding and microseconds.
 _CSV_DIALECT = {
     "header": "true",
@@ -74,7 +77,8 @@ def absent_input(spark: SparkSession, path: str, schema: T.StructType, missing:
 
 def write_files(df: DataFrame, path: str, file_format: Format = "parquet") -> None:
     """Write ``df`` to a folder that does not exist yet."""
-    options = {**_CSV_DIALECT, "timestampFormat": _CSV_TIMESTAMP} if file_format == "csv" else {}
+    for_csv = {**_CSV_DIALECT, "timestampFormat": _CSV_TIMESTAMP, "maxRecordsPerFile": ROWS_PER_CSV_FILE}
+    options = for_csv if file_format == "csv" else {}
     df.write.format(file_format).options(**options).save(path)
 
 
