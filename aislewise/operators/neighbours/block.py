@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,14 @@ class Block:
     """A region's ``rows`` in id order, divided further by a tree of their own so that searches can skip most."""
 
     def __init__(self, rows: pa.Table, spread: np.ndarray) -> None:
-        self.rows, self.spread = rows.sort_by("id"), spread
-        self.ids, self.vectors = self.rows["id"].to_numpy(), self.vectors_of(self.rows)
+        self._arrived, self.spread = rows, spread
+        ids = rows["id"].to_numpy()
+        self._order = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[self._order], np.empty((len(ids), len(spread)))
+        # Sorting the table, and then making a matrix of it, would copy the whole region up to four times.
+        places = np.argsort(self._order)
+        for start in range(0, len(ids), _ROWS_AT_ONCE):
+            self.vectors[places[start : start + _ROWS_AT_ONCE]] = self.vectors_of(rows.slice(start, _ROWS_AT_ONCE))
         stride = max(1, LEAF_ROWS // (2 * SAMPLE_PER_LEAF))
         tree = SplitTree.grow(self.vectors[::stride] / spread, LEAF_ROWS / stride)
         runs = np.split(self.vectors, range(_ROWS_AT_ONCE, len(self.ids), _ROWS_AT_ONCE))
@@ -31,6 +38,11 @@ class Block:
             figures[:, leaf] = Extents.measure(self.vectors[hosts] / spread)
         self.extents = Extents.gather(tree, figures)
 
+    @cached_property
+    def rows(self) -> pa.Table:
+        """The region as a table in id order, which is made only for those who need more than ids and vectors."""
+        return self._arrived.take(self._order)
+
     def vectors_of(self, rows: pa.Table) -> np.ndarray:
         """The ``vector`` column of hosts or visitors as a matrix."""
         return vector_matrix(rows["vector"], len(self.spread))

@@ -43,3 +43,14 @@ def test_gaps_that_travel_together_are_searched_in_bounded_runs(monkeypatch):
     found = nearest._in_runs(kernel)(None, visitors)
     assert found["id"].to_pylist() == np.repeat(range(5), 3).tolist()
     assert found["run"].to_pylist() == [6] * 12 + [3] * 3
+
+
+def test_a_region_is_copied_only_once():
+    random = np.random.default_rng(0)
+    matrix, ids = random.normal(size=(100_000, 20)), random.permutation(100_000)
+    rows = pa.Table.from_batches(pa.table({"id": ids, "vector": vector_column(matrix)}).to_batches(10_000))
+    in_arrow = pa.total_allocated_bytes()
+    hosts, peak = with_peak_megabytes(lambda: block.Block(rows, np.ones(20)))
+    assert peak * 2**20 + pa.total_allocated_bytes() - in_arrow < 2 * matrix.nbytes
+    assert np.array_equal(hosts.vectors[ids], matrix) and np.array_equal(hosts.ids, np.arange(100_000))
+    assert hosts.rows.equals(rows.sort_by("id"))
