@@ -59,8 +59,17 @@ class Block:
 
 def leaf_lists(extents: Extents, scaled: np.ndarray, reach: np.ndarray, wanted: Wanted | None = None) -> pa.Array:
     """For each row, the list of the ``wanted`` leaves within its ``reach``."""
-    found = ((rows, np.full(len(rows), leaf)) for leaf, rows in extents.leaves_in_reach(scaled, reach, wanted))
-    return lists_by_row(len(scaled), *stacked(found, np.int64, np.int64))
+    # A row that lacks the widest column reaches every leaf, so the lists are filled in place and not sorted.
+    narrow, found, offsets = np.min_scalar_type(len(scaled)), [], np.zeros(len(scaled) + 1, np.int64)
+    for leaf, rows in extents.leaves_in_reach(scaled, reach, wanted):
+        found.append((leaf, rows.astype(narrow)))
+        offsets[rows + 1] += 1
+    offsets = offsets.cumsum()
+    leaves, ends = np.empty(offsets[-1], np.int64), offsets[:-1].copy()
+    for leaf, rows in found:
+        leaves[ends[rows]] = leaf
+        ends[rows] += 1
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), leaves)
 
 
 def likeliest_leaves(

@@ -54,3 +54,12 @@ def test_a_region_is_copied_only_once():
     assert peak * 2**20 + pa.total_allocated_bytes() - in_arrow < 2 * matrix.nbytes
     assert np.array_equal(hosts.vectors[ids], matrix) and np.array_equal(hosts.ids, np.arange(100_000))
     assert hosts.rows.equals(rows.sort_by("id"))
+
+
+def test_rows_that_reach_every_leaf_are_routed_in_little_more_memory_than_their_lists(monkeypatch):
+    monkeypatch.setattr(block, "LEAF_ROWS", 100)
+    matrix = np.column_stack([np.arange(10_000.0), np.ones(10_000)])
+    extents, lacking = block_of(matrix).extents, matrix * [np.nan, 1]
+    lists, peak = with_peak_megabytes(lambda: block.leaf_lists(extents, lacking, np.zeros(10_000)))
+    assert (np.sort(lists.flatten().to_numpy().reshape(10_000, -1)) == extents.filled_leaves()).all()
+    assert peak * 2**20 < 1.5 * lists.nbytes
