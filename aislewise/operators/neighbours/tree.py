@@ -137,10 +137,14 @@ class Extents:
             at = node[rows]
             axis, sides = self.tree.axis[at], (self.tree.child[at], self.tree.child[at] + 1)
             first_stock, second_stock = (self.filled[side, columns[rows]] for side in sides)
-            first_gap, second_gap = (np.nansum((vectors[rows] - centres[side]) ** 2, axis=1) for side in sides)
             value = vectors[rows, axis % width]
-            by_place = np.where(np.isnan(value), second_gap < first_gap, value > self.tree.threshold[at])
+            by_place = value > self.tree.threshold[at]
             by_stock = (axis >= width) | (np.minimum(first_stock, second_stock) < needed)
+            unplaced = np.flatnonzero(np.isnan(value) & ~by_stock)
+            for start in range(0, len(unplaced), _ROWS_PER_RUN):
+                run = unplaced[start : start + _ROWS_PER_RUN]
+                gaps = [np.nansum((vectors[rows[run]] - centres[side[run]]) ** 2, axis=1) for side in sides]
+                by_place[run] = gaps[1] < gaps[0]
             node[rows] = sides[0] + np.where(by_stock, second_stock > first_stock, by_place)
         return node
 

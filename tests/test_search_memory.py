@@ -63,3 +63,12 @@ def test_rows_that_reach_every_leaf_are_routed_in_little_more_memory_than_their_
     lists, peak = with_peak_megabytes(lambda: block.leaf_lists(extents, lacking, np.zeros(10_000)))
     assert (np.sort(lists.flatten().to_numpy().reshape(10_000, -1)) == extents.filled_leaves()).all()
     assert peak * 2**20 < 1.5 * lists.nbytes
+
+
+def test_first_leaves_are_chosen_without_copying_the_rows():
+    matrix = np.random.default_rng(0).normal(size=(30_000, 40))
+    matrix[15_000:] += 10
+    extents, lacking = block_of(matrix).extents, matrix * np.tile([np.nan, 1], 20)
+    leaves, peak = with_peak_megabytes(lambda: extents.nearby_leaves_having(lacking, np.zeros(30_000, int), 5))
+    assert not set(leaves[:15_000]) & set(leaves[15_000:])
+    assert peak * 2**20 < matrix.nbytes
