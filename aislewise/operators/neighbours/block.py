@@ -47,13 +47,17 @@ class Block:
         """The ``vector`` column of hosts or visitors as a matrix."""
         return vector_matrix(rows["vector"], len(self.spread))
 
-    def tour(self, scaled: np.ndarray, reach: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def tour(
+        self, scaled: np.ndarray, reach: np.ndarray, first: np.ndarray, roughly: bool = False
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Yield ``(leaf, visitors)``: each visitor's ``first`` leaf, if any, and then the others within its ``reach``.
 
-        The caller may shorten ``reach`` on the way, as it finds neighbours.
+        The caller may shorten ``reach`` on the way, as it finds neighbours. A tour that is planned ``roughly`` is
+        quicker to plan, and also takes in some leaves just out of reach.
         """
         yield from ((leaf, visitors) for leaf, visitors in _positions_by_value(first) if leaf in self.leaves)
-        for leaf, visitors in self.extents.leaves_in_reach(scaled, reach):
+        in_reach = self.extents.leaves_roughly_in_reach if roughly else self.extents.leaves_in_reach
+        for leaf, visitors in in_reach(scaled, reach):
             yield leaf, visitors[first[visitors] != leaf]
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from aislewise.execution import materialize
 from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists, likeliest_leaves, lists_by_row, stacked
 from aislewise.operators.neighbours.index import Kernel, RegionIndex
+from aislewise.operators.neighbours.sieve import Sieve, sieve_order
 from aislewise.operators.ranking import top_per_group
-from aislewise.operators.vectors.distances import COARSE_ROUNDING, paired_distances, screened, true_cells
+from aislewise.operators.vectors.distances import COARSE_ROUNDING, middle, paired_distances, screened, true_cells
 from aislewise.operators.vectors.points import vector_matrix
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,9 @@ _FIRST_WAVE_PROBES = 2
 VISITORS_AT_ONCE = 32_768
 PAIRS_AT_ONCE = 16_384
 
+# Where more than this share of a leaf's pairs pass the sieve, as ties do, it costs more than it saves.
+_MOST_SIEVED = 1 / 32
+
 _CELL = ["id", "column_no"]
 _ROUTED_BY = ["vector", "column_no", "reach", "region"]
 _FINDS = "id long, column_no int, finds array<struct<neighbour_id: long, value: double, distance: double>>, region long"
@@ -233,37 +237,71 @@ def search_block(block: Block, visitors: pa.Table, reach: np.ndarray, count: int
     vectors = block.vectors_of(visitors)
     has_column = "column_no" in visitors.column_names
     needed = visitors["column_no"].to_numpy() if has_column else np.zeros(len(visitors), np.int32)
-    scaled, looking = vectors / block.spread, reach.copy()
-    first = np.where(np.isinf(reach), block.extents.nearby_leaves_having(scaled, needed, count), NOWHERE)
+    nearby = block.extents.nearby_leaves_having(vectors / block.spread, needed, count)
+    order = sieve_order(vectors, nearby)
+    vectors, places = vectors[order], np.argsort(order)
+    found = _nearest_hosts(block, vectors, needed[order], reach[order], nearby[order], count)
+    best, best_hosts = (part[places] for part in found)
+
+    guest, place = true_cells(best_hosts != len(block.ids))
+    host = best_hosts[guest, place]
+    fields = [block.ids[host], block.vectors[host, needed[guest]], best[guest, place]]
+    finds = pa.StructArray.from_arrays(fields, ["neighbour_id", "value", "distance"])
+    results = {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest, finds)}
+    return results, best[:, -1].copy()
+
+
+def _nearest_hosts(
+    block: Block, vectors: np.ndarray, needed: np.ndarray, reach: np.ndarray, nearby: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and positions of each row's nearest hosts. A row of endless reach starts in its ``nearby`` leaf."""
+    scaled, looking, first = vectors / block.spread, reach.copy(), np.where(np.isinf(reach), nearby, NOWHERE)
 
     # Each visitor's nearest hosts so far. An empty place lies at the edge of its reach, and loses any tie.
     nobody = len(block.ids)
     best, best_hosts = np.repeat(reach[:, None], count, axis=1), np.full((len(reach), count), nobody)
-    for leaf, guests in block.tour(scaled, looking, first):
-        guests, hosts = guests[block.extents.filled[leaf, needed[guests]] > 0], block.leaves[leaf]
+    sieve = Sieve(scaled, middle(block.vectors) / block.spread)
+
+    def hopeful(guest: np.ndarray, host: np.ndarray) -> np.ndarray:
+        return (looking[guest] > 0) | (host < best_hosts[guest, -1])
+
+    def pairs(guests: np.ndarray, hosts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that pass the sieve. Where a guest has many, a closer screening picks its nearest among them."""
+        host_vectors, crowded = block.vectors[hosts] / block.spread, np.isinf(looking.take(guests))
+        sieved = np.flatnonzero(~crowded)
+        bounded = guests.take(sieved)
+        for guest, host in sieve.pairs(bounded, looking.take(bounded), host_vectors, PAIRS_AT_ONCE):
+            if len(guest) >= PAIRS_AT_ONCE and len(guest) > _MOST_SIEVED * (np.ptp(guest) + 1) * len(hosts):
+                crowded[sieved[guest[0] :]] = True
+                break
+            useful = hopeful(bounded[guest], hosts[host]) & ~np.isnan(host_vectors[host, needed[bounded[guest]]])
+            guest, host = guest[useful], host[useful]
+            few = np.bincount(guest)[guest] <= 2 * count
+            crowded[sieved[guest[~few]]] = True
+            yield from _runs_of_pairs([(bounded[guest[few]], hosts[host[few]])])
+        if len(guests := guests[crowded]):
+            for guest, host in _screen(scaled[guests], needed[guests], looking[guests], host_vectors, count):
+                yield guests[guest], hosts[host]
+
+    for leaf, guests in block.tour(scaled, looking, first, roughly=True):
+        if not block.extents.filled[leaf].all():
+            guests = guests[block.extents.filled[leaf, needed[guests]] > 0]
         if not len(guests):
             continue
-        host_vectors = block.vectors[hosts] / block.spread
-        for guest, host in _screen(scaled[guests], needed[guests], looking[guests], host_vectors, count):
-            guest, host = guests[guest], hosts[host]
-            hopeful = (looking[guest] > 0) | (host < best_hosts[guest, -1])
-            guest, host = guest[hopeful], host[hopeful]
+        for guest, host in pairs(guests, block.leaves[leaf]):
+            kept = hopeful(guest, host)
+            guest, host = guest[kept], host[kept]
             distance = paired_distances(vectors[guest], block.vectors[host], block.spread)
             _keep_nearest(best, best_hosts, guest, host, distance)
             looking[guest] = best[guest, -1]
-
-    guest, place = true_cells(best_hosts != nobody)
-    host = best_hosts[guest, place]
-    fields = [block.ids[host], block.vectors[host, needed[guest]], best[guest, place]]
-    finds = pa.StructArray.from_arrays(fields, ["neighbour_id", "value", "distance"])
-    return {"id": visitors["id"], "column_no": needed, "finds": lists_by_row(len(visitors), guest, finds)}, looking
+    return best, best_hosts
 
 
 def _keep_nearest(
     best: np.ndarray, best_hosts: np.ndarray, guest: np.ndarray, host: np.ndarray, distance: np.ndarray
 ) -> None:
     """Merge measured pairs into each guest's sorted row of ``best`` distances and ``best_hosts``."""
-    count, near = best.shape[1], np.flatnonzero(distance <= best[guest, -1])
+    count, near = best.shape[1], np.flatnonzero((distance <= best[guest, -1]) & np.isfinite(distance))
     kept, place = _first_per_guest(guest[near], host[near], distance[near], count)
     kept, row = near[kept], np.cumsum(place == 0) - 1
     improved = guest[kept][place == 0]

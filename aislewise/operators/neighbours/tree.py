@@ -11,6 +11,7 @@ SAMPLE_PER_LEAF = 24
 _LEAF = -1
 _ROWS_PER_RUN = 512
 _CENTRE_WEIGHT = 0.25
+_ROWS_WORTH_A_BOX = 4096
 
 # Takes a node and some row numbers, and marks the rows that have any interest in the leaves below that node.
 Wanted = Callable[[int, np.ndarray], np.ndarray]
@@ -128,6 +129,31 @@ class Extents:
             elif len(rows):
                 pending += [(child, rows), (child + 1, rows)]
 
+    def leaves_roughly_in_reach(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Like :meth:`leaves_in_reach`, and missing none either. It is quicker, but yields a few more.
+
+        Only large nodes are measured in all columns. A small one has its parent's box, narrowed along the split.
+        """
+        known_share, columns = (~np.isnan(vectors)).mean(axis=1) * (1 + 1e-9), np.ascontiguousarray(vectors.T)
+        sizes, boxes = self.filled.max(axis=1), np.stack([self.low, self.high], axis=2)
+        pending = [(0, len(columns), np.arange(len(vectors)), None, None)]
+        while pending:
+            node, axis, rows, squared, box = pending.pop()
+            if not sizes[node]:
+                continue
+            if axis >= len(columns) or sizes[node] >= _ROWS_WORTH_A_BOX:
+                squared, box = self._squared_gaps(node, vectors, rows), boxes[node]
+            else:
+                values, wider, box = columns[axis].take(rows), box[axis], box.copy()
+                box[axis] = boxes[node, axis]
+                squared = squared + (_outside(values, *box[axis]) ** 2 - _outside(values, *wider) ** 2)
+            near = np.flatnonzero(~(squared > reach.take(rows) ** 2 * known_share.take(rows)))
+            rows, squared, child = rows.take(near), squared.take(near), self.tree.child[node]
+            if len(rows) and child == _LEAF:
+                yield node, rows
+            elif len(rows):
+                pending += [(side, self.tree.axis[node], rows, squared, box) for side in (child, child + 1)]
+
     def nearby_leaves_having(self, vectors: np.ndarray, columns: np.ndarray, needed: int) -> np.ndarray:
         """For each row, a leaf close to it that has, if possible, ``needed`` values of that row's column."""
         width = vectors.shape[1]
@@ -159,12 +185,16 @@ class Extents:
         squared = np.empty(len(rows))
         for start in range(0, len(rows), _ROWS_PER_RUN):
             run = slice(start, start + _ROWS_PER_RUN)
-            near = vectors.take(rows[run], axis=0)
-            gaps = np.fmax(np.maximum(self.low[node] - near, near - self.high[node]), 0.0)
+            gaps = _outside(vectors.take(rows[run], axis=0), self.low[node], self.high[node])
             squared[run] = np.einsum("ij,ij->i", gaps, gaps)
         return squared
 
 
+def _outside(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far each value lies outside its range; 0 for a missing one."""
+    return np.fmax(np.maximum(low - values, values - high), 0.0)
+
+
 def _coordinates(vectors: np.ndarray, fill: np.ndarray) -> np.ndarray:
     missing = np.isnan(vectors)
     return np.column_stack([np.where(missing, fill, vectors), missing, missing.sum(axis=1)])

@@ -40,7 +40,7 @@ def screened(
     Each value is off by at most ``slack + ROUNDING * squared``. A ``coarse`` screening is twice as fast and has
     ``COARSE_ROUNDING`` in that place. Each tile is overwritten by the next.
     """
-    origin = _middle(targets)
+    origin = middle(targets)
     query, target = _Centred.of(queries, origin), _Centred.of(targets, origin)
     fits_single = query.norms.max(initial=target.norms.max()) < _COARSE_RANGE[1]
     precision = np.float32 if coarse and fits_single else np.float64
@@ -190,8 +190,8 @@ def _mixed_gap_factors(query: _Centred, target: _Centred) -> tuple[list, list]:
     return left, [-2 * target.values, target.values**2, target.known]
 
 
-def _middle(matrix: np.ndarray) -> np.ndarray:
+def middle(matrix: np.ndarray) -> np.ndarray:
     """A point amid the rows, to measure from with little rounding. It is NaN where a column has no values."""
     probes = np.sort(matrix[:: len(matrix) // 16 + 1], axis=0)
-    middle = probes[len(probes) // 2]
-    return np.where(np.isnan(middle), np.fmax.reduce(matrix, axis=0), middle) if np.isnan(middle).any() else middle
+    median = probes[len(probes) // 2]
+    return np.where(np.isnan(median), np.fmax.reduce(matrix, axis=0), median) if np.isnan(median).any() else median
