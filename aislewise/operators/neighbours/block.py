@@ -43,6 +43,11 @@ class Block:
         """The region as a table in id order, which is made only for those who need more than ids and vectors."""
         return self._arrived.take(self._order)
 
+    def release_table(self) -> None:
+        """Free the table that the region arrived in. From then on its vectors are in the matrix but not in ``rows``."""
+        self.rows = self._arrived.drop_columns("vector").take(self._order)
+        del self._arrived, self._order
+
     def vectors_of(self, rows: pa.Table) -> np.ndarray:
         """The ``vector`` column of hosts or visitors as a matrix."""
         return vector_matrix(rows["vector"], len(self.spread))

@@ -8,7 +8,7 @@ reach. No step forms pairs of rows in Spark: only each row's few results leave a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Any
@@ -16,10 +16,11 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aislewise.execution import block_count, in_parallel, local_table, materialize
+from aislewise.execution import ArrowBatches, block_count, in_parallel, local_table, map_batches, materialize
 from aislewise.functions.numeric import as_vector
 from aislewise.operators.joins import join_lookup
 from aislewise.operators.neighbours.block import Block
@@ -30,6 +31,9 @@ from aislewise.operators.vectors.points import vector_matrix
 FEWEST_ROWS_PER_REGION = 4096
 MOST_ROWS_PER_REGION = 131_072
 
+# A task works on this many visitors at a time. That affects its memory only.
+VISITORS_AT_ONCE = 32_768
+
 # This bounds the tree and the sample that it is grown from. A table that needs more regions than that has the rows
 # of each leaf dealt out over several regions, which share the leaf's bounding box.
 MOST_LEAVES = 16_384
@@ -110,17 +114,21 @@ class RegionIndex:
             return pa.table(kernel(block, block.rows))
 
         shares = dict.fromkeys(self.regions().tolist(), 1)
-        return _by_task(self.members, shares, F.col("_first")).applyInArrow(run, schema)
+        rows = _by_task(_with_task(self.members, shares, F.col("_first")), shares)
+        return rows.groupBy("_task").applyInArrow(run, schema)
 
     def visit(self, visitors: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        """Shuffle ``visitors`` to their ``region`` and run ``kernel`` there.
+        """Shuffle ``visitors`` to their ``region`` and run ``kernel`` there, on one run of them after another.
 
         The visitors are counted first. A region with too many is copied to several tasks, which share them.
+        A task keeps its region and lets the visitors pass through, whereas a cogroup would load them all at once.
         """
-        spread = self.spread
+        spread, names = self.spread, T.StructType.fromDDL(schema).names
+        host_columns, guest_columns = self.members.columns, visitors.columns
 
-        def run(rows: pa.Table, guests: pa.Table) -> pa.Table:
-            return pa.table(kernel(Block(rows, spread), guests)) if len(guests) else pa.table({})
+        def run(batches: ArrowBatches) -> ArrowBatches:
+            for block, guests in _meetings(batches, spread, host_columns, guest_columns):
+                yield from pa.table(kernel(block, guests)).select(names).to_batches()
 
         crowds = visitors.groupBy("region").count().collect()
         if not crowds:
@@ -128,9 +136,13 @@ class RegionIndex:
         capacity = _rows_per_task(sum(crowd for _, crowd in crowds))
         shares = {region: math.ceil(crowd / capacity) for region, crowd in crowds}
         first, count = F.col("_first"), F.col("_shares")
-        hosts = _by_task(self.members, shares, F.explode(F.sequence(first, first + count - 1)))
-        guests = _by_task(visitors, shares, first + F.pmod(F.hash("id"), count))
-        return hosts.cogroup(guests).applyInArrow(run, schema)
+        hosts = _with_task(self.members, shares, F.explode(F.sequence(first, first + count - 1)))
+        guests = _with_task(visitors, shares, first + F.pmod(F.hash("id"), count)).withColumn("_is_guest", F.lit(True))
+        # Long runs of null lists are slow to convert to Arrow, so hosts get empty ones where only guests have lists.
+        lists = [(name, kind) for name, kind in guests.dtypes if kind.startswith("array") and name not in host_columns]
+        hosts = hosts.select("*", *[F.array().cast(kind).alias(name) for name, kind in lists])
+        rows = hosts.withColumn("_is_guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
+        return map_batches(_by_task(rows, shares).sortWithinPartitions("_is_guest"), run, schema)
 
     def with_surplus_copies(self, results: DataFrame) -> DataFrame:
         """Give each copy that was left out of the index the ``results``, keyed by ``id``, of the last one kept."""
@@ -147,17 +159,44 @@ def _rows_per_task(count: int) -> int:
     return min(max(share, FEWEST_ROWS_PER_REGION), MOST_ROWS_PER_REGION)
 
 
-def _by_task(rows: DataFrame, shares: Mapping[int, int], task: Column) -> GroupedData:
-    """Group ``rows`` by ``task``, each group in a partition of its own.
+def _with_task(rows: DataFrame, shares: Mapping[int, int], task: Column) -> DataFrame:
+    """Add the number of the ``_task`` that each row goes to.
 
     Every region in ``shares`` gets that many task numbers. ``task`` picks among them by ``_first`` and ``_shares``.
     """
     ranges = zip(shares, shares.values(), accumulate(shares.values(), initial=0))
     tasks = local_table(rows.sparkSession, ranges, "region long, _shares int, _first int")
     placed = join_lookup(rows, tasks, ["region"], lookup_bytes=32 * len(shares))
-    # New aliases let Spark tell the two sides of a cogroup apart although they stem from the same table.
-    numbered = placed.select(*rows.columns, task).toDF(*rows.columns, "_task")
-    return numbered.repartitionById(max(sum(shares.values()), 1), "_task").groupBy("_task")
+    return placed.select(*rows.columns, task.alias("_task"))
+
+
+def _by_task(rows: DataFrame, shares: Mapping[int, int]) -> DataFrame:
+    """Put the rows of each ``_task`` in a partition of their own."""
+    return rows.repartitionById(max(sum(shares.values()), 1), "_task")
+
+
+def _meetings(
+    batches: ArrowBatches, spread: np.ndarray, host_columns: Sequence[str], guest_columns: Sequence[str]
+) -> Iterator[tuple[Block, pa.Table]]:
+    """Make a block of a task's hosts, which arrive first, and yield it with each run of the guests that follow."""
+    held = []
+    for batch in batches:
+        hosts = batch["_is_guest"].false_count
+        held.append(batch.slice(0, hosts))
+        if hosts < len(batch):
+            break
+    else:
+        return
+    block = Block(pa.Table.from_batches(held).select(host_columns), spread)
+    block.release_table()
+
+    held = [batch.slice(hosts)]
+    for batch in batches:
+        if sum(map(len, held)) + len(batch) > VISITORS_AT_ONCE:
+            yield block, pa.Table.from_batches(held).select(guest_columns)
+            held = []
+        held.append(batch)
+    yield block, pa.Table.from_batches(held).select(guest_columns)
 
 
 def _region_in(leaf: Column, regions_per_leaf: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import materialize
 from aislewise.operators.neighbours.block import NOWHERE, Block, leaf_lists, likeliest_leaves, lists_by_row, stacked
-from aislewise.operators.neighbours.index import Kernel, RegionIndex
+from aislewise.operators.neighbours.index import VISITORS_AT_ONCE, Kernel, RegionIndex
 from aislewise.operators.neighbours.sieve import Sieve, sieve_order
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.vectors.distances import COARSE_ROUNDING, middle, paired_distances, screened, true_cells
@@ -35,8 +35,7 @@ REGIONS_IN_ONE_WAVE = 24
 REGIONS_WITHOUT_GATHERING = 24
 _FIRST_WAVE_PROBES = 2
 
-# A task works on this many visitors, and measures this many pairs, at a time. Both affect its memory only.
-VISITORS_AT_ONCE = 32_768
+# A task measures this many pairs at a time. That affects its memory only.
 PAIRS_AT_ONCE = 16_384
 
 # Where more than this share of a leaf's pairs pass the sieve, as ties do, it costs more than it saves.

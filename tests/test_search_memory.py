@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from aislewise.operators.neighbours import block, nearest
+from aislewise.operators.neighbours import block, index, nearest
 from aislewise.operators.vectors.points import vector_column
 from tests.support.memory import with_peak_megabytes
 
@@ -72,3 +73,33 @@ def test_first_leaves_are_chosen_without_copying_the_rows():
     leaves, peak = with_peak_megabytes(lambda: extents.nearby_leaves_having(lacking, np.zeros(30_000, int), 5))
     assert not set(leaves[:15_000]) & set(leaves[15_000:])
     assert peak * 2**20 < matrix.nbytes
+
+
+def test_the_visitors_of_one_task_meet_the_whole_region_in_bounded_runs(spark, monkeypatch):
+    monkeypatch.setattr(index, "FEWEST_ROWS_PER_REGION", index.MOST_ROWS_PER_REGION)
+    regions = index.RegionIndex.build(spark.range(25_000).withColumn("x", F.col("id") / 2), "id", ["x"], copies=1)
+    visitors = regions.members.withColumn("visit", F.explode(F.lit([1, 2, 3, 4])))
+
+    def attendance(hosts, guests):
+        return {"visits": [guests["visit"].to_numpy().sum()], "guests": [len(guests)], "hosts": [len(hosts.ids)]}
+
+    runs = regions.visit(visitors, attendance, "hosts long, guests long, visits long").toPandas()
+    assert (runs["hosts"] == 25_000).all()
+    assert runs["guests"].sum() == 100_000 and runs["visits"].sum() == 250_000
+    assert runs["guests"].max() <= nearest.VISITORS_AT_ONCE
+
+
+def test_a_task_keeps_neither_the_table_of_its_region_nor_all_its_visitors():
+    def batch(start):
+        ids = np.arange(start, start + 10_000)
+        vectors = vector_column(np.outer(ids, np.ones(20)))
+        # Taking the rows copies them into Arrow's own memory, which is what is measured.
+        return pa.record_batch({"id": ids, "vector": vectors, "_is_guest": ids >= 100_000}).take(ids - start)
+
+    at_start, met = pa.total_allocated_bytes(), []
+    batches = map(batch, range(0, 400_000, 10_000))
+    for hosts, guests in index._meetings(batches, np.ones(20), ["id", "vector"], ["id", "vector"]):
+        assert pa.total_allocated_bytes() - at_start < 0.75 * hosts.vectors.nbytes
+        met += guests["id"].to_pylist()
+    assert met == list(range(100_000, 400_000))
+    assert hosts.rows["id"].to_pylist() == hosts.vectors[:, 0].tolist() == list(range(100_000))
